@@ -98,7 +98,7 @@ def demand_rollup(trips: DataFrame) -> DataFrame:
     station = F.when(has_station("start_station_id"), F.col("start_station_id")).alias("station_id")
     per_station = trips.groupBy(trip_month(), *others, station).agg(
         F.count("*").alias("rides"),
-        F.sum(micro_minutes(duration_seconds()).cast("double")).alias("micro_minutes"),
+        F.sum(clock.micro_minutes(duration_seconds()).cast("double")).alias("micro_minutes"),
     )
     return (
         per_station.cube("trip_month", *others)

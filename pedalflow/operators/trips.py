@@ -19,13 +19,17 @@ def _label(column: str) -> Column:
     return F.expr(f"lower(trim({column}))")
 
 
+def _parsed_time(column: str) -> Column:
+    return F.col(f"parsed_{column}")
+
+
 # The typed columns, in output order, and how each is read from its raw text.
 COLUMN_READERS = {
     "ride_id": F.col,
     "rideable_type": F.col,
     "member_casual": _label,
-    "started_at": parse_time,
-    "ended_at": parse_time,
+    "started_at": _parsed_time,
+    "ended_at": _parsed_time,
     "start_station_name": F.trim,
     "start_station_id": F.col,
     "end_station_name": F.trim,
@@ -57,7 +61,10 @@ COPY_ORDER = (
 
 def type_trips(raw: DataFrame, *carried: str | Column) -> DataFrame:
     """One typed row per raw row, followed by the `carried` columns. Unreadable values become null."""
-    return raw.select(*(read(column).alias(column) for column, read in COLUMN_READERS.items()), *carried)
+    # A generator parses each time once. Spark would copy a plain expression into every rule that filters on it.
+    times = F.stack(F.lit(1), parse_time("started_at"), parse_time("ended_at"))
+    parsed = raw.select("*", times.alias("parsed_started_at", "parsed_ended_at"))
+    return parsed.select(*(read(column).alias(column) for column, read in COLUMN_READERS.items()), *carried)
 
 
 def packed_copy() -> Column:

@@ -50,7 +50,7 @@ def restate_weather(warehouse: Warehouse, revisions: DataFrame, hourly: DataFram
     revised = on_dates("trip_date", dates)
     weather, mart = warehouse.table("stg_weather"), warehouse.table("fct_daily_demand")
     measures = F.struct(*marts.DAILY_WEATHER)
-    before = materialize(mart.read_dates(dates).select("trip_date", measures.alias("before")).distinct())
+    before = materialize(mart.read().where(revised).select("trip_date", measures.alias("before")).distinct())
 
     weather.merge(revisions, revisions.select("weather_hour"), dates)
     mart.replace_dates(marts.daily_demand(attach_both(hourly.where(revised), weather.read(), holidays)), dates)
