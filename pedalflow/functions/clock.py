@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pedalflow.city import TIME_ZONE
+
 SECONDS_PER_HOUR = 3600
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -39,11 +41,21 @@ def utc_clock(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
+def city_now() -> Column:
+    """What the city's clocks show now, which is how load times compare with trip times."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), utc_clock("current_timestamp()"))
+
+
 def minute_text(time: str) -> Column:
     """The time written as `yyyy-MM-ddTHH:mm`."""
     return F.expr(f"replace(left(CAST({time} AS STRING), 16), ' ', 'T')")
 
 
+def midnight(day: date) -> Column:
+    """The time at which a date begins."""
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def date_of(time: str) -> Column:
     return F.expr(f"CAST({time} AS DATE)")
 

@@ -1 +1 @@
-"""Analyses of the station network that need repeated rounds of joins."""
+"""Analyses of the station network that need repeated passes of joins."""

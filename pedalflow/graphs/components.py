@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs O(log^2 n)
-rounds even for a long chain, never adds edges, and never gathers a node's neighbours in one place.
+passes even for a long chain, never adds edges, and never gathers a node's neighbours in one place.
 """
 
 from pyspark.sql import DataFrame

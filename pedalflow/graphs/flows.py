@@ -1,22 +1,32 @@
-"""Where bikes end up in the long run if they keep following the observed trips."""
+"""Where bikes end up in the long run if they keep following the observed trips.
 
-from pyspark.sql import DataFrame
+A bike follows one of its station's departures with a fixed probability, and is otherwise moved to any station.
+The long-run shares are proportional to the stock that builds up if every station is given one new bike per step
+and a bike that follows no trip is removed. That stock is what is computed here, one join and sum per step.
+"""
+
+from itertools import combinations_with_replacement, pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.operators.routes import route_counts
 from pedalflow.sources.scratch import materialize
 
-STEPS_PER_CHECK = 6
+STEPS_PER_PASS = 8
+_PATH = [f"stock_{step}" for step in range(STEPS_PER_PASS + 1)]
+_CHANGES = [f"({after} - {before})" for before, after in pairwise(_PATH)]
 
 
 def flow_equilibrium(trips: DataFrame, follow_probability: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each station's long-run share of the bikes, within the relative `tolerance`.
 
-    A bike follows one of its station's departures with `follow_probability`, and is otherwise moved to any
-    station. The shares are proportional to the stock that builds up if every station is given one new bike
-    per step and a bike that follows no trip is removed. Once a step changes no station's stock by more than
-    e bikes, every stock is within the fraction e of its limit, which gives a proven point to stop.
+    Once a step changes no station's stock by more than e bikes, every stock is within the fraction e of its
+    limit, which gives a proven point to stop.
     """
+    if not 0 <= follow_probability < 1:
+        raise ValueError("follow_probability must be at least 0 and below 1.")
     routes = materialize(route_counts(trips))
     ends = routes.selectExpr(
         "stack(2, start_station_id, rides, 0L, end_station_id, 0L, rides) AS (station_id, outgoing, incoming)"
@@ -30,23 +40,55 @@ def flow_equilibrium(trips: DataFrame, follow_probability: float = 0.85, toleran
     # A move of probability 0 to itself keeps a station in play when nothing arrives there.
     moves = materialize(followed.union(stations.selectExpr("station_id", "station_id", "0D")))
 
-    stocks = stations.selectExpr("station_id", "1D AS stock")
+    stocks = stations.select("station_id", F.lit(1 / (1 - follow_probability)).alias("stock"))
     largest_change = float("inf")
     while largest_change > tolerance / (2 + tolerance):
-        for _ in range(STEPS_PER_CHECK):
-            stocks = _step(stocks, moves)
-        stocks = materialize(stocks)
-        largest_change, total = stocks.selectExpr("coalesce(max(abs(stock - previous)), 0)", "sum(stock)").first()
-    shares = stocks.select("station_id", (F.col("stock") / total).alias("bike_share"))
-    return stations.join(shares, "station_id")
+        stocks, largest_change = _advance(stocks, moves)
+    share = F.col("stock") / stocks.agg(F.sum("stock")).scalar()
+    return stations.join(stocks.select("station_id", share.alias("bike_share")), "station_id")
+
+
+def _advance(stocks: DataFrame, moves: DataFrame) -> tuple[DataFrame, float]:
+    """Take several steps, then jump to the blend of their stocks that one more step would change least.
+
+    This is reduced rank extrapolation. The jump is taken only if it beats the last plain step, so the stocks
+    converge at least as fast as without it. Returns the new stocks and the largest change that led to them.
+    """
+    path = stocks.toDF("station_id", _PATH[0])
+    for _ in range(STEPS_PER_PASS):
+        path = _step(path, moves)
+    seen = Observation()
+    products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(_CHANGES, 2))
+    path = materialize(path.observe(seen, F.expr(f"array({products}) AS products")))
 
+    blends = [_least_changing_blend(seen.get["products"]), np.eye(STEPS_PER_PASS)[-1]]
+    sizes = (F.abs(_weighted(weights, _CHANGES)) for weights in blends)
+    outcomes = path.agg(*(F.array(F.sum(size), F.max(size)) for size in sizes)).first()
+    (_, largest), weights = min(zip(outcomes, blends, strict=True), key=lambda tried: tried[0][0] or 0)
+    return path.select("station_id", _weighted(weights, _PATH[1:]).alias("stock")), largest or 0
 
-def _step(stocks: DataFrame, moves: DataFrame) -> DataFrame:
+
+def _step(path: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add the next stock to each station's path. The earlier ones travel along the station's move to itself."""
+    so_far = path.columns[1:]
     return (
-        moves.join(stocks, "station_id")
+        moves.join(path, "station_id")
         .groupBy(F.col("target").alias("station_id"))
         .agg(
-            F.expr("1 + sum(stock * probability) AS stock"),
-            F.expr("max(if(target = station_id, stock, NULL)) AS previous"),
+            *(F.expr(f"max(if(target = station_id, {stock}, NULL)) AS {stock}") for stock in so_far),
+            F.expr(f"1 + sum({so_far[-1]} * probability) AS {_PATH[len(so_far)]}"),
         )
     )
+
+
+def _least_changing_blend(products: list[float]) -> np.ndarray:
+    """The weights, summing to 1, under which the steps' changes cancel best, from their summed products."""
+    upper = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
+    upper[np.triu_indices(STEPS_PER_PASS)] = products
+    gram = (upper + np.triu(upper, 1).T) / (upper.max() or 1)
+    weights = np.linalg.solve(gram + 1e-14 * np.eye(STEPS_PER_PASS), np.ones(STEPS_PER_PASS))
+    return weights / weights.sum()
+
+
+def _weighted(weights: np.ndarray, terms: list[str]) -> Column:
+    return F.expr(" + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms, strict=True)))

@@ -1,5 +1,7 @@
 """Places that are larger than one id or one map cell."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from pedalflow.functions.geo import in_service_area
 from pedalflow.graphs.components import label_components
 from pedalflow.operators.stations import sightings
 from pedalflow.sources.scratch import materialize
+from pedalflow.sources.tables import small_table
 
 CELL_MICRODEGREES = 2000
 
@@ -14,6 +17,8 @@ CELL_MICRODEGREES = 2000
 DENSE_MIN_TRIPS = 2
 DENSE_ONE_IN = 1000
 
+Cell = tuple[int, int]
+
 
 def identity_groups(trips: DataFrame) -> DataFrame:
     """Group the station ids that a chain of shared names connects, ignoring the case of names.
@@ -24,7 +29,7 @@ def identity_groups(trips: DataFrame) -> DataFrame:
     names = materialize(
         sightings(trips).groupBy("station_id", "station_name").agg(F.count_if("is_departure").alias("departures"))
     )
-    named = names.where("station_name != ''").selectExpr("station_id", "lower(station_name) AS name")
+    named = names.where("station_name != ''").select("station_id", F.lower("station_name").alias("name"))
     first_bearers = named.groupBy("name").agg(F.min("station_id").alias("first_id"))
     links = named.join(first_bearers, "name").select("station_id", "first_id")
 
@@ -39,8 +44,10 @@ def identity_groups(trips: DataFrame) -> DataFrame:
 def dockless_hotspots(trips: DataFrame) -> DataFrame:
     """The map cells where many trips end away from any station, joined into hotspots where they touch.
 
-    By the definition of dense there are at most `DENSE_ONE_IN` such cells, whatever the number of trips.
+    By the definition of dense there are at most `DENSE_ONE_IN` such cells, whatever the number of trips. So
+    once Spark has counted the trips, finding which dense cells touch needs no further job.
     """
+    cell = ["cell_y", "cell_x"]
     cells = materialize(
         trips.where(F.expr("coalesce(end_station_id, '') = ''") & in_service_area("end_lat", "end_lng"))
         .groupBy(
@@ -50,21 +57,27 @@ def dockless_hotspots(trips: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"))
     )
     total = cells.agg(F.sum("trips")).first()[0] or 0
-    dense = cells.where(f"trips >= {DENSE_MIN_TRIPS} AND trips * {DENSE_ONE_IN} >= {total}").selectExpr(
-        "struct(cell_y, cell_x) AS cell", "trips"
-    )
-    # Looking in half of the eight directions finds every touching pair once.
-    links = (
-        dense.selectExpr("cell", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dy, dx)")
-        .selectExpr("cell", "struct(cell.cell_y + dy AS cell_y, cell.cell_x + dx AS cell_x) AS neighbour")
-        .join(dense.selectExpr("cell AS neighbour"), "neighbour", "left_semi")
+    dense = cells.where(f"trips >= {DENSE_MIN_TRIPS} AND trips * {DENSE_ONE_IN} >= {total}")
+    smallest = smallest_touching({tuple(row) for row in dense.select(cell).collect()})
+    hotspots = small_table(
+        trips.sparkSession,
+        [(*member, *first) for member, first in smallest.items()],
+        "cell_y bigint, cell_x bigint, hotspot_y bigint, hotspot_x bigint",
     )
-    hotspot = Window.partitionBy("component")
-    return label_components(dense, "cell", links).select(
-        "cell.*",
-        "trips",
-        F.col("component.cell_y").alias("hotspot_y"),
-        F.col("component.cell_x").alias("hotspot_x"),
-        F.count("*").over(hotspot).alias("hotspot_cells"),
-        F.sum("trips").over(hotspot).alias("hotspot_trips"),
+    hotspot = Window.partitionBy("hotspot_y", "hotspot_x")
+    return dense.join(hotspots, cell).withColumns(
+        {"hotspot_cells": F.count("*").over(hotspot), "hotspot_trips": F.sum("trips").over(hotspot)}
     )
+
+
+def smallest_touching(cells: set[Cell]) -> dict[Cell, Cell]:
+    """For each cell, the smallest one that a chain of cells touching by a side or corner leads to."""
+    smallest = {}
+    for first in sorted(cells):
+        frontier = [first]
+        while frontier:
+            y, x = cell = frontier.pop()
+            if cell in cells and cell not in smallest:
+                smallest[cell] = first
+                frontier += product((y - 1, y, y + 1), (x - 1, x, x + 1))
+    return smallest

@@ -1,6 +1,6 @@
 """Zones of stations that keep most trips inside, found by raising modularity.
 
-Stations start in the squares of a coarse map grid, of which the service area has a few dozen. Rounds then move
+Stations start in the squares of a coarse map grid, of which the service area has a few dozen. Passes then move
 stations to the zone that they are most tied to, on Spark, and merge whole zones, which needs only the table of
 trips between those few dozen zones.
 """
@@ -8,11 +8,12 @@ trips between those few dozen zones.
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.city import LATITUDE_RANGE, LONGITUDE_RANGE
-from pedalflow.operators.routes import route_counts
+from pedalflow.operators.stations import counts_and_positions
+from pedalflow.operators.trips import has_station
 from pedalflow.sources.scratch import materialize
 
 SQUARES_PER_DEGREE = 10
@@ -30,21 +31,16 @@ class _Zoning(NamedTuple):
     modularity: float
 
 
-def rebalancing_zones(trips: DataFrame, directory: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def rebalancing_zones(trips: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each station's zone, its trips to and from other stations, and how many of them stay in the zone.
 
     The zoning is never worse than the starting grid, and no two zones gain by merging. Stations are moved
-    until a round raises modularity by less than `min_gain`.
+    until a pass raises modularity by less than `min_gain`.
     """
-    edges = materialize(
-        route_counts(trips)
-        .where("start_station_id != end_station_id")
-        .selectExpr(
-            "stack(2, start_station_id, end_station_id, end_station_id, start_station_id) AS (station_id, other_id)",
-            "rides",
-        )
-    )
-    best = _assess(edges, directory.select("station_id", _grid_square().alias("zone")))
+    partners, positions = counts_and_positions(trips, "other_id")
+    edges = materialize(partners.where(has_station("other_id") & F.expr("other_id != station_id")))
+    stations = edges.select("station_id").distinct().join(positions, "station_id", "left")
+    best = _assess(edges, materialize(stations.select("station_id", _grid_square().alias("zone"))))
     gain = min_gain
     while gain >= min_gain and best.trip_ends.any():
         moved = _assess(edges, _preferred_zones(best))
@@ -52,11 +48,11 @@ def rebalancing_zones(trips: DataFrame, directory: DataFrame, min_gain: float =
         if gain > 0:
             best = moved
 
-    stations = best.ties.groupBy("station_id", "zone").agg(
+    members = best.ties.groupBy("station_id", "zone").agg(
         F.sum("trips").alias("station_trips"), F.expr("sum(if(zone = other_zone, trips, 0)) AS inside_trips")
     )
     names = best.ties.groupBy("zone").agg(F.min("station_id").alias("zone_id"))
-    return stations.join(names, "zone").select("station_id", "station_trips", "zone_id", "inside_trips")
+    return members.join(names, "zone").select("station_id", "station_trips", "zone_id", "inside_trips")
 
 
 def _grid_square() -> Column:
@@ -74,7 +70,7 @@ def _assess(edges: DataFrame, zones: DataFrame) -> _Zoning:
     ties = materialize(
         edges.join(zones.toDF("other_id", "other_zone"), "other_id")
         .groupBy("station_id", "other_zone")
-        .agg(F.sum("rides").alias("trips"))
+        .agg(F.sum("n").alias("trips"))
         .join(zones, "station_id")
     )
     between = np.zeros((MAX_ZONES, MAX_ZONES))
@@ -106,9 +102,15 @@ def merge_zones(between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _preferred_zones(zoning: _Zoning) -> DataFrame:
     """For each station, the neighbouring zone in which it would add most to modularity if it alone moved."""
-    ties = zoning.ties.groupBy("station_id", "zone", "other_zone").agg(F.sum("trips").alias("trips"))
-    degrees = zoning.ties.groupBy("station_id").agg(F.sum("trips").alias("degree"))
     others_ends = _lookup(zoning.trip_ends, "other_zone") - F.expr("if(zone = other_zone, degree, 0)")
     surplus = F.col("trips") - F.col("degree") * others_ends / float(zoning.trip_ends.sum())
     choice = F.struct(surplus, F.expr("zone = other_zone"), "other_zone")
-    return ties.join(degrees, "station_id").groupBy("station_id").agg(F.max(choice)["other_zone"].alias("zone"))
+    # A station has at most MAX_ZONES ties, and one shuffle by station serves all three steps.
+    return (
+        zoning.ties.repartition("station_id")
+        .groupBy("station_id", "zone", "other_zone")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumn("degree", F.sum("trips").over(Window.partitionBy("station_id")))
+        .groupBy("station_id")
+        .agg(F.max(choice)["other_zone"].alias("zone"))
+    )

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.sources.scratch import materialize
@@ -42,8 +42,10 @@ def fit_glm(
             VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features"),
         ]
     )
-    examples = materialize(encoding.fit(declared).transform(declared).select("label", "weight", "features"))
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    seen = Observation()
+    examples = encoding.fit(declared).transform(declared).select("label", "weight", "features")
+    examples = materialize(examples.observe(seen, F.min("label"), F.max("label")))
+    lowest, highest = seen.get.values()
     if lowest == highest:
         return F.lit(lowest).cast("double")
 

@@ -22,19 +22,22 @@ def rounded_tenths(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator.cast(exact) * 20 + denominator, denominator.cast(exact) * 2)
 
 
-def _rider_durations(trips: DataFrame) -> DataFrame:
-    rider = Window.partitionBy("member_casual")
-    histogram = trips.groupBy("member_casual", micro_minutes(duration_seconds()).alias("value")).agg(
-        F.count("*").alias("n"), F.count_if("is_weekend").alias("weekend_rides")
-    )
-    riding_time = F.sum(F.col("value").cast("decimal(10, 0)") * F.col("n")).over(rider)
+def duration_rides(trips: DataFrame) -> DataFrame:
+    """Rides per rider type, weekend flag and whole seconds of duration."""
+    seconds = duration_seconds().alias("seconds")
+    return trips.groupBy("member_casual", "is_weekend", seconds).agg(F.count("*").alias("rides"))
+
+
+def _rider_durations(counts: DataFrame) -> DataFrame:
+    histogram = counts.withColumns({"value": micro_minutes(F.col("seconds")), "n": F.col("rides")})
+    riding_time = F.sum(F.col("value").cast("decimal(10, 0)") * F.col("n")).over(Window.partitionBy("member_casual"))
     return (
         with_ranks(histogram, ["member_casual"])
         .withColumn("avg_tenths", rounded_tenths(riding_time, F.col("total") * MICROS))
         .groupBy("member_casual", "total", "avg_tenths")
         .agg(
             rounded_tenths(middle_sum(), F.lit(2 * MICROS)).alias("median_tenths"),
-            rounded_tenths(F.sum("weekend_rides") * 100, F.col("total")).alias("weekend_tenths"),
+            rounded_tenths(F.expr("100 * sum(if(is_weekend, n, 0))"), F.col("total")).alias("weekend_tenths"),
             F.expr(f"sum(if(value * 10 > avg_tenths * {MICROS}, n, 0)) AS above_avg"),
         )
         .selectExpr(
@@ -49,14 +52,14 @@ def _rider_durations(trips: DataFrame) -> DataFrame:
     )
 
 
-def rider_summary(trips: DataFrame) -> DataFrame:
-    """Per rider type: rides, mean and exact median minutes, and the weekend percentage, to one decimal."""
-    return _rider_durations(trips).drop("gap_min", "pct_above_avg")
+def rider_summary(counts: DataFrame) -> DataFrame:
+    """Per rider type, from `duration_rides`: rides, mean and exact median minutes, and the weekend percentage."""
+    return _rider_durations(counts).drop("gap_min", "pct_above_avg")
 
 
-def duration_skew(trips: DataFrame) -> DataFrame:
-    """Per rider type: how far long rides pull the mean above the median, and how many exceed the mean."""
-    return _rider_durations(trips).drop("pct_weekend_rides")
+def duration_skew(counts: DataFrame) -> DataFrame:
+    """Per rider type, from `duration_rides`: how far the mean lies above the median, and how many exceed it."""
+    return _rider_durations(counts).drop("pct_weekend_rides")
 
 
 def duration_distribution(trips: DataFrame) -> DataFrame:

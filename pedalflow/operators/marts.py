@@ -1,13 +1,14 @@
 """The demand marts.
 
-Trips are counted once, per start hour and rider type, and every mart is derived from those counts. They grow
-with the calendar and not with the number of trips, so a very busy date costs no more than a quiet one.
+Trips are counted once, per start hour and rider type, and weather and holidays are joined to those counts. They
+grow with the calendar and not with the number of trips, so a very busy date costs no more than a quiet one.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import bands, clock
+from pedalflow.operators.conditions import attach_both, attach_weather
 from pedalflow.operators.trips import duration_seconds, has_station, trip_month
 
 WEATHER_DECIMALS = 6
@@ -26,9 +27,7 @@ DAILY_GRAIN = ("trip_date", "member_casual", "is_weekend")
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the trip_date and is_weekend of trip_hour."""
-    return rows.withColumns(
-        {"trip_date": clock.date_of("trip_hour"), "is_weekend": clock.is_weekend("trip_hour")}
-    )
+    return rows.withColumns({"trip_date": clock.date_of("trip_hour"), "is_weekend": clock.is_weekend("trip_hour")})
 
 
 def with_daypart(rows: DataFrame) -> DataFrame:
@@ -36,56 +35,66 @@ def with_daypart(rows: DataFrame) -> DataFrame:
     return rows.withColumn("daypart", bands.daypart("trip_hour"))
 
 
-def hourly_rides(trips: DataFrame, *carried: str) -> DataFrame:
-    """Rides per trip_hour and rider type. The `carried` columns must depend on the hour alone."""
-    return with_calendar(trips.groupBy("trip_hour", "member_casual", *carried).agg(F.count("*").alias("rides")))
+def hourly_rides(trips: DataFrame) -> DataFrame:
+    """Rides per trip_hour and rider type, with the hour's calendar columns."""
+    return with_calendar(trips.groupBy("trip_hour", "member_casual").agg(F.count("*").alias("rides")))
 
 
-def ride_counts(hourly: DataFrame, *further_keys: str) -> DataFrame:
+def daily_rides(trips: DataFrame, *further_keys: str) -> DataFrame:
     """Rides per date and rider type, and per any further keys."""
-    return hourly.groupBy(*DAILY_GRAIN, *further_keys).agg(F.sum("rides").alias("rides"))
+    return trips.groupBy(*DAILY_GRAIN, *further_keys).agg(F.count("*").alias("rides"))
+
 
+def _demand(hours: DataFrame, period: list[str], measures: tuple[str, ...], *labels: str) -> DataFrame:
+    """Rides per period and rider type, with the weather over the period's hours that have a ride of any type.
 
-def _with_period_weather(hourly: DataFrame, period: list[str], measures: tuple[str, ...]) -> DataFrame:
-    """Add weather measures over the period's hours that have a ride of any type, each hour counted once."""
+    An hour has a row for each of its rider types, of which only the first counts towards the weather.
+    """
     by_hour = Window.partitionBy(*period).orderBy("trip_hour")
     whole_period = by_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = {}
+    weather = {}
     for measure in measures:
         combine, source = WEATHER_MEASURES[measure]
-        combined = combine(F.expr(f"if(trip_hour <=> previous_hour, NULL, {source})")).over(whole_period)
-        columns[measure] = F.round(combined, WEATHER_DECIMALS)
-    return hourly.withColumn("previous_hour", F.lag("trip_hour").over(by_hour)).withColumns(columns)
-
-
-def _with_buckets(mart: DataFrame) -> DataFrame:
-    return mart.withColumns(
-        {"temp_bucket": bands.temp_bucket("avg_temp_c"), "precip_bucket": bands.precip_bucket("total_precip_mm")}
+        combined = combine(F.when(F.col("opens_hour"), F.col(source))).over(whole_period)
+        weather[measure] = F.round(combined, WEATHER_DECIMALS)
+    keys = list(dict.fromkeys([*DAILY_GRAIN, *period]))
+    return (
+        hours.withColumn("opens_hour", ~F.lag("trip_hour").over(by_hour).eqNullSafe(F.col("trip_hour")))
+        .withColumns(weather)
+        .groupBy(*keys, *measures, *labels)
+        .agg(F.sum("rides").alias("rides"))
+        .select(
+            *keys,
+            "rides",
+            *measures,
+            *labels,
+            bands.temp_bucket("avg_temp_c").alias("temp_bucket"),
+            bands.precip_bucket("total_precip_mm").alias("precip_bucket"),
+        )
     )
 
 
-def daily_demand(hourly: DataFrame) -> DataFrame:
-    """Rides per date and rider type with the day's weather, from hourly rides with weather and holidays."""
-    conditions = (*DAILY_WEATHER, "is_holiday")
-    counts = ride_counts(_with_period_weather(hourly, ["trip_date"], DAILY_WEATHER), *conditions)
-    return _with_buckets(counts.select(*DAILY_GRAIN, "rides", *conditions))
+def daily_demand(hourly: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Rides per date and rider type with the day's weather, its buckets and the holiday flag."""
+    return _demand(attach_both(hourly, weather, holidays), ["trip_date"], DAILY_WEATHER, "is_holiday")
 
 
-def daypart_demand(hourly: DataFrame) -> DataFrame:
-    """Rides per date, rider type and daypart with the daypart's weather, from hourly rides with weather."""
-    hours = _with_period_weather(with_daypart(hourly), ["trip_date", "daypart"], DAYPART_WEATHER)
-    counts = ride_counts(hours, "daypart", *DAYPART_WEATHER)
-    return _with_buckets(counts.select(*DAILY_GRAIN, "daypart", "rides", *DAYPART_WEATHER))
+def daypart_demand(hourly: DataFrame, weather: DataFrame) -> DataFrame:
+    """Rides per date, rider type and daypart with the daypart's own weather and its buckets."""
+    return _demand(with_daypart(attach_weather(hourly, weather)), ["trip_date", "daypart"], DAYPART_WEATHER)
 
 
 def hourly_pattern(hourly: DataFrame) -> DataFrame:
-    """Rides per hour of the day, rider type and weekend flag: the commute and leisure curves."""
-    hour_of_day = F.hour("trip_hour").cast("long").alias("hour_of_day")
-    return hourly.groupBy(hour_of_day, "member_casual", "is_weekend").agg(F.sum("rides").alias("rides"))
-
+    """Rides per hour of the day, rider type and weekend flag: the commute and leisure curves.
 
-def in_curve_order(pattern: DataFrame) -> DataFrame:
-    return pattern.orderBy("hour_of_day", F.asc_nulls_last("member_casual"), "is_weekend")
+    There are 48 rows per rider type, so they are kept in one sorted partition and stay in order when stored.
+    """
+    return (
+        hourly.groupBy(F.hour("trip_hour").cast("long").alias("hour_of_day"), "member_casual", "is_weekend")
+        .agg(F.sum("rides").alias("rides"))
+        .coalesce(1)
+        .orderBy("hour_of_day", F.asc_nulls_last("member_casual"), "is_weekend")
+    )
 
 
 def demand_rollup(trips: DataFrame) -> DataFrame:

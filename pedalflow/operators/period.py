@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow import city
+from pedalflow.functions.clock import date_of
 from pedalflow.functions.parsing import parse_time
 
 NO_TRIPS_MESSAGE = "No trip has a readable start time: trips must be loaded first."
@@ -50,6 +51,19 @@ def loaded_period(raw_trips: DataFrame) -> Period:
     return Period(span.start_date, span.end_date)
 
 
+def distinct_dates(rows: DataFrame, column: str = "trip_date") -> list[date]:
+    """The dates on which the rows lie. The calendar bounds their number."""
+    return sorted(row.day for row in rows.select(date_of(column).alias("day")).dropna().distinct().collect())
+
+
+def arrival_batch(raw_trips: DataFrame, batches: int) -> Column:
+    """A row's batch, from 0, if the load times are split into batches of about equally many, earliest first."""
+    fractions = [batch / batches for batch in range(1, batches)]
+    load_times = raw_trips.select("loaded_at").distinct()
+    limits = load_times.agg(F.percentile_approx("loaded_at", fractions)).first()[0] if fractions else []
+    return sum((F.expr(f"int(loaded_at > TIMESTAMP_NTZ '{limit}')") for limit in limits or []), F.lit(0))
+
+
 def request_plan(date_range: DataFrame) -> DataFrame:
     """The service calls that cover a date range: one for weather, and one per calendar year for holidays."""
     years = "array_prepend(sequence(year(start_date), year(end_date)), NULL)"

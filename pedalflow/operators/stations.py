@@ -1,13 +1,10 @@
 """Stations as the trips describe them. There is no station list, so it is derived here."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.city import LATITUDE_RANGE
 from pedalflow.functions import clock
-from pedalflow.functions.geo import EARTH_RADIUS_KM, distance_km, in_service_area
+from pedalflow.functions.geo import in_service_area
 from pedalflow.operators.conditions import attach_holidays
 from pedalflow.operators.ranks import exact_median
 from pedalflow.operators.trips import has_station, known_rider
@@ -21,11 +18,11 @@ COORDINATE_BIN = 1e-7
 
 
 def sightings(trips: DataFrame) -> DataFrame:
-    """One row for each end of a trip that is at a station."""
+    """One row for each end of a trip that is at a station. other_id is the station id at its other end."""
     return trips.selectExpr("""
-        stack(2, start_station_id, start_station_name, start_lat, start_lng, started_at, true,
-                 end_station_id, end_station_name, end_lat, end_lng, ended_at, false)
-        AS (station_id, station_name, lat, lng, seen_at, is_departure)
+        stack(2, start_station_id, start_station_name, start_lat, start_lng, started_at, true, end_station_id,
+                 end_station_id, end_station_name, end_lat, end_lng, ended_at, false, start_station_id)
+        AS (station_id, station_name, lat, lng, seen_at, is_departure, other_id)
     """).where(has_station("station_id"))
 
 
@@ -34,36 +31,39 @@ def _usual_name() -> Column:
     return F.expr("min(if(station_name != '', struct(-n, station_name), NULL)).station_name AS station_name")
 
 
-def _coordinate_medians(histogram: DataFrame) -> DataFrame:
-    medians = exact_median(histogram, ["station_id", "is_lat"], COORDINATE_BIN)
-    return medians.groupBy("station_id").agg(
-        F.expr("max(if(is_lat, median, NULL)) AS lat"), F.expr("max(if(is_lat, NULL, median)) AS lng")
-    )
-
+def counts_and_positions(trips: DataFrame, trait: str, *measures: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the trips: the sightings `n` per station and trait, and the stations' positions.
 
-def station_directory(trips: DataFrame) -> DataFrame:
-    """Each station's usual name, median position within the service area, traffic and active times.
-
-    One pass counts the sightings per name, per latitude and per longitude; the rest reads only those counts.
+    The counts carry any further `measures`. A position is the median lat and lng of the station's sightings
+    within the service area; a station without such a sighting has no row.
     """
     located = in_service_area("lat", "lng")
-    traits = ("station_name", "lat", "lng")
+    traits = (trait, "lat", "lng")
     counts = materialize(
         sightings(trips)
         .withColumns({"lat": F.when(located, F.col("lat")), "lng": F.when(located, F.col("lng"))})
-        .groupingSets([("station_id", trait) for trait in traits], "station_id", *traits)
-        .agg(
-            (F.grouping("station_name") == 0).alias("by_name"),
-            F.count("*").alias("n"),
-            F.count_if("is_departure").alias("departures"),
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-        )
+        .groupingSets([("station_id", each) for each in traits], "station_id", *traits)
+        .agg((F.grouping(trait) == 0).alias("by_trait"), F.count("*").alias("n"), *measures)
     )
     coordinates = counts.selectExpr("station_id", "lat IS NOT NULL AS is_lat", "coalesce(lat, lng) AS value", "n")
+    medians = exact_median(coordinates.where("value IS NOT NULL"), ["station_id", "is_lat"], COORDINATE_BIN)
+    positions = medians.groupBy("station_id").agg(
+        F.expr("max(if(is_lat, median, NULL)) AS lat"), F.expr("max(if(is_lat, NULL, median)) AS lng")
+    )
+    return counts.where("by_trait").drop("by_trait", "lat", "lng"), positions
+
+
+def station_directory(trips: DataFrame) -> DataFrame:
+    """Each station's usual name, median position within the service area, traffic and active times."""
+    names, positions = counts_and_positions(
+        trips,
+        "station_name",
+        F.count_if("is_departure").alias("departures"),
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
+    )
     return (
-        counts.where("by_name")
-        .groupBy("station_id")
+        names.groupBy("station_id")
         .agg(
             _usual_name(),
             F.sum("departures").alias("departures"),
@@ -71,7 +71,7 @@ def station_directory(trips: DataFrame) -> DataFrame:
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        .join(_coordinate_medians(coordinates.where("value IS NOT NULL")), "station_id", "left")
+        .join(positions, "station_id", "left")
         .select("station_id", "station_name", "lat", "lng", "departures", "arrivals", "first_seen", "last_seen")
     )
 
@@ -128,49 +128,3 @@ def rider_mix(trips: DataFrame, holidays: DataFrame) -> DataFrame:
         "try_divide(casual_commutes, casual_rides) AS casual_commute_share",
         "commute_rank",
     )
-
-
-def _grid_cell(lat: str, lng: str, size_m: float) -> tuple[str, str]:
-    """Row and column in a grid whose cells are wider than `size_m` everywhere in the service area."""
-    height = math.degrees((size_m + 1) / (EARTH_RADIUS_KM * 1000))
-    width = height / math.cos(math.radians(max(map(abs, LATITUDE_RANGE))))
-    return f"floor({lat} / {height}D)", f"floor({lng} / {width}D)"
-
-
-def fill_nearest_station(trips: DataFrame, directory: DataFrame, radius_m: float = 250) -> DataFrame:
-    """For each trip without a station name, the nearest station within the radius, if there is one.
-
-    Each station is entered in its grid cell and the eight around it, so an equi-join on the trip's cell finds
-    every station in reach. Of stations at one position only the smallest id can win, and only it is entered.
-    """
-    row, column = _grid_cell("lat", "lng", radius_m)
-    stations = materialize(
-        directory.where("lat IS NOT NULL")
-        .groupBy("lat", "lng")
-        .agg(F.expr("min(struct(station_id, station_name)) AS station"))
-        .selectExpr("*", f"explode(sequence({row} - 1, {row} + 1)) AS cell_y")
-        .selectExpr("*", f"explode(sequence({column} - 1, {column} + 1)) AS cell_x")
-    )
-    row, column = _grid_cell("start_lat", "start_lng", radius_m)
-    starts = trips.where("station_missing").selectExpr(
-        "ride_id",
-        "start_lat",
-        "start_lng",
-        "geo_bad",
-        f"if(NOT geo_bad, {row}, NULL) AS cell_y",
-        f"if(NOT geo_bad, {column}, NULL) AS cell_x",
-    )
-    centimetres = F.floor(distance_km("start_lat", "start_lng", "lat", "lng") * 100_000 + 0.5)
-    return (
-        starts.join(stations, ["cell_y", "cell_x"], "left")
-        .withColumn("distance_m", centimetres / 100)
-        .groupBy("ride_id", "geo_bad")
-        .agg(F.expr(f"min(if(distance_m <= {radius_m}, struct(distance_m, station), NULL)) AS nearest"))
-        .selectExpr(
-            "ride_id",
-            "nearest.station.*",
-            "nearest.distance_m",
-            """CASE WHEN nearest IS NOT NULL THEN 'matched' WHEN NOT geo_bad THEN 'too_far'
-                    ELSE 'no_position' END AS outcome""",
-        )
-    )

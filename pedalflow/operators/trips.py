@@ -115,8 +115,13 @@ def trip_defect(prefix: str = "") -> Column:
 
 
 def valid_trips(typed: DataFrame, *carried: str) -> DataFrame:
-    """The rows without a defect, each judged on its own, with their duration, flags and calendar columns."""
-    return typed.where(trip_defect().isNull()).select(
+    """The rows without a defect, each judged on its own, `with_derived_columns`."""
+    return with_derived_columns(typed.where(trip_defect().isNull()), *carried)
+
+
+def with_derived_columns(typed: DataFrame, *carried: str) -> DataFrame:
+    """The typed columns, then duration, flags and calendar columns, then the `carried` ones."""
+    return typed.select(
         *TYPED_COLUMNS,
         (clock.micro_minutes(duration_seconds()) / 1e6).alias("trip_duration_min"),
         F.isnull("start_station_name").alias("station_missing"),
@@ -138,9 +143,9 @@ def clean_trips(raw: DataFrame, start: date | None = None, end: date | None = No
     typed = type_trips(raw)
     if end:
         # A copy that starts after the period never beats one inside it, so it need not be shuffled.
-        typed = typed.where(f"started_at < TIMESTAMP_NTZ '{end.isoformat()}'")
+        typed = typed.where(F.col("started_at") < clock.midnight(end))
     trips = valid_trips(choose_copies(typed))
-    return trips.where(f"started_at >= TIMESTAMP_NTZ '{start.isoformat()}'") if start else trips
+    return trips.where(F.col("started_at") >= clock.midnight(start)) if start else trips
 
 
 def known_rider() -> Column:

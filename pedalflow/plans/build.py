@@ -1,114 +1,96 @@
 """Building the warehouse layer by layer, and testing it.
 
 Staging is stored, so the one wide shuffle that chooses each ride's copy is paid once per build. The enriched
-trips stay a view on it, because they add only two joins to small tables.
+trips stay a view on it, because they add only two joins to small tables. Beside them the intermediate layer
+stores hourly_rides, the counts that three of the four marts are made from.
 """
 
 import logging
-from collections.abc import Collection, Mapping
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
-from pedalflow.operators import conditions, durations, marts
-from pedalflow.plans.models import Models
-from pedalflow.quality.checks import run_checks
-from pedalflow.sources.scratch import materialize
+from pedalflow.operators.conditions import attach_both
+from pedalflow.plans.models import DATED_MARTS, LAYERS, Models
+from pedalflow.quality.checks import Report, run_checks
 from pedalflow.sources.warehouse import Layout, Warehouse
 
 log = logging.getLogger(__name__)
 
-DATED_MARTS = ("fct_daily_demand", "fct_daypart_demand")
+_STORED = LAYERS | {"intermediate": ("hourly_rides",)}
 
-# The models of each layer. A layer reads only the layers before it.
-LAYERS = {
-    "staging": ("stg_trips", "stg_weather", "stg_holidays"),
-    "intermediate": ("int_trips_enriched",),
-    "marts": (*DATED_MARTS, "fct_hourly_pattern", "fct_rider_summary"),
-}
 
+def build_models(models: Models, layers: Collection[str] = tuple(LAYERS), mart_layout: Layout = Layout.WHOLE) -> None:
+    """Build the chosen layers in dependency order. `mart_layout` partitions the dated marts if they are new."""
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {list(LAYERS)}.")
+    for layer, names in _STORED.items():
+        if layer in layers:
+            store_models(models, names, mart_layout)
+            log.info("Built %s: %s", layer, ", ".join(names))
 
-class Outcome(NamedTuple):
-    """The stored result of every data test, and whether all of them passed."""
 
-    results: DataFrame
-    passed: bool
+def store_models(models: Models, names: Collection[str], mart_layout: Layout = Layout.WHOLE) -> None:
+    """Replace the named models, of which none may be an input of another, all at the same time."""
 
+    def replace(name: str) -> None:
+        layout = mart_layout if name in DATED_MARTS else Layout.WHOLE
+        models.warehouse.table(name, layout).replace(models.derive(name))
 
-def read_model(warehouse: Warehouse, name: str) -> DataFrame:
-    """A built model by name, from any session."""
-    if name == "int_trips_enriched":
-        return conditions.enrich_trips(*map(warehouse.read, LAYERS["staging"]))
-    return warehouse.read(name)
+    together(models.spark, replace, names)
 
 
-def build_models(
-    warehouse: Warehouse,
-    raw_folder: str | None = None,
-    layers: Collection[str] = tuple(LAYERS),
-    mart_layout: Layout = Layout.WHOLE,
-) -> None:
-    """Build the chosen layers in dependency order and register their models as views for Spark SQL.
+def rewrite_dates(models: Models, hourly: DataFrame, dates: Collection[date]) -> None:
+    """Replace these dates in the dated marts that are stored. `hourly` is the hourly_rides of just these dates."""
+    of_these_dates = models.using(hourly_rides=hourly)
 
-    The raw tables are the warehouse's own unless `raw_folder` names others. `mart_layout` partitions the two
-    marts that are keyed by date, if they are new.
-    """
-    if unknown := set(layers) - set(LAYERS):
-        raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {list(LAYERS)}.")
-    for layer in (layer for layer in LAYERS if layer in layers):
-        if layer == "staging":
-            models = Models(warehouse.spark, raw_folder or warehouse.root)
-            _publish(warehouse, {name: models.read(name) for name in LAYERS[layer]}, mart_layout)
-        elif layer == "marts":
-            _publish(warehouse, _marts(read_model(warehouse, "int_trips_enriched")), mart_layout)
-        for name in LAYERS[layer]:
-            read_model(warehouse, name).createOrReplaceTempView(name)
-        log.info("Built %s: %s", layer, ", ".join(LAYERS[layer]))
-
-
-def _marts(enriched: DataFrame) -> dict[str, DataFrame]:
-    hourly = materialize(marts.hourly_rides(enriched, *conditions.WEATHER_COLUMNS, "is_holiday"))
-    return {
-        "fct_daily_demand": marts.daily_demand(hourly),
-        "fct_daypart_demand": marts.daypart_demand(hourly),
-        "fct_hourly_pattern": marts.in_curve_order(marts.hourly_pattern(hourly)),
-        "fct_rider_summary": durations.rider_summary(enriched),
-    }
-
-
-def _publish(warehouse: Warehouse, models: Mapping[str, DataFrame], mart_layout: Layout) -> None:
-    def replace(name: str) -> None:
-        warehouse.table(name, mart_layout if name in DATED_MARTS else Layout.WHOLE).replace(models[name])
+    def rewrite(name: str) -> None:
+        mart = models.warehouse.table(name)
+        if dates and mart.exists():
+            mart.replace_dates(of_these_dates[name], dates)
 
-    together(warehouse.spark, replace, models)
+    together(models.spark, rewrite, DATED_MARTS)
 
 
-def check_models(warehouse: Warehouse) -> Outcome:
-    """Run the declared tests on the built models."""
-    return report_results(warehouse, run_checks(partial(read_model, warehouse)))
+def register_views(models: Models) -> None:
+    """Make every published model available to Spark SQL under its name. Call it again after a build."""
+    for names in LAYERS.values():
+        for name in names:
+            models[name].createOrReplaceTempView(name)
 
 
-def report_results(warehouse: Warehouse, results: DataFrame) -> Outcome:
-    """Store test results as the table test_results, and report the run as failed if any test failed."""
-    stored = warehouse.publish("test_results", results)
-    failed = [f"{row.test} of {row.model}.{row.column_name}" for row in stored.where("NOT passed").collect()]
-    if failed:
-        log.warning("The run failed %d tests: %s", len(failed), ", ".join(sorted(failed)))
-    else:
+def ready_for_tests(models: Models) -> Models:
+    """Models that are not built, with the trips cleaned just once, in the columns that the tests depend on."""
+    if models.is_built("stg_trips"):
+        return models
+    times = ("started_at", "ended_at", "trip_date", "trip_hour", "is_weekend")
+    trips = models.stored("stg_trips", "ride_id", "member_casual", *times)
+    enriched = attach_both(trips, models["stg_weather"], models["stg_holidays"])
+    return models.using(stg_trips=trips, int_trips_enriched=enriched)
+
+
+def check_models(models: Models, warehouse: Warehouse | None = None) -> Report:
+    """Run the declared tests, and store their results as test_results in the models' or the given warehouse."""
+    report = run_checks(models)
+    (warehouse or models.warehouse).table("test_results").replace(report.results.coalesce(1))
+    if report.passed:
         log.info("The run passed all tests")
-    return Outcome(stored, passed=not failed)
+    else:
+        log.warning("The run failed %d tests: %s", len(report.failed), ", ".join(map(str, report.failed)))
+    return report
 
 
-def model_sizes(warehouse: Warehouse) -> DataFrame:
-    """layer, table_name and row_count of every built model, and for a mart the rides that it accounts for."""
+def model_sizes(models: Models) -> DataFrame:
+    """layer, table_name and row_count of every published model, and for a mart the rides that it accounts for."""
 
     def size(layer: str, name: str) -> DataFrame:
         counted = "total_rides" if name == "fct_rider_summary" else "rides"
-        rides = f"coalesce(sum({counted}), 0)" if layer == "marts" else "bigint(NULL)"
-        return read_model(warehouse, name).selectExpr(
-            f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count", f"{rides} AS rides"
-        )
+        rides = F.coalesce(F.sum(counted), F.lit(0)) if layer == "marts" else F.lit(None).cast("long")
+        return models[name].agg(F.lit(layer), F.lit(name), F.count("*"), rides)
 
-    return reduce(DataFrame.union, (size(layer, name) for layer, names in LAYERS.items() for name in names))
+    sizes = (size(layer, name) for layer, names in LAYERS.items() for name in names)
+    return reduce(DataFrame.union, sizes).toDF("layer", "table_name", "row_count", "rides")

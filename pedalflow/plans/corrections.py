@@ -1,59 +1,64 @@
 """Correcting stored tables after the fact: late trips, revised weather, files loaded twice."""
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.clock import on_dates
+from pedalflow.functions.clock import midnight, on_dates
 from pedalflow.functions.parsing import parse_time
 from pedalflow.operators import marts
-from pedalflow.operators.conditions import attach_both
+from pedalflow.operators.period import distinct_dates
 from pedalflow.operators.trips import clean_trips
-from pedalflow.plans.incremental import distinct_dates
-from pedalflow.schemas import WEATHER_METRICS
+from pedalflow.plans.build import rewrite_dates
+from pedalflow.plans.models import Models
+from pedalflow.schemas import LOAD_KEY, WEATHER_METRICS
 from pedalflow.sources.responses import latest_weather, weather_entries
-from pedalflow.sources.scratch import materialize
-from pedalflow.sources.warehouse import Layout, Warehouse
+from pedalflow.sources.scratch import materialize, materialized
+from pedalflow.sources.warehouse import Warehouse
 
 
-def backfill_month(
-    warehouse: Warehouse, month: date, raw_trips: DataFrame, weather: DataFrame, holidays: DataFrame
-) -> None:
-    """Rebuild the month that holds the date `month` in the stored daily mart. Other months keep their rows.
+def _require_built(models: Models, *names: str) -> None:
+    if missing := [name for name in names if not models.warehouse.holds(name)]:
+        raise ValueError(f"There is nothing to correct: build {' and '.join(missing)} first.")
 
-    `raw_trips` must be the whole raw table, because a copy in an earlier month can claim a ride.
+
+def backfill_month(models: Models, month: date) -> None:
+    """Rebuild the month that holds the date `month` in the stored dated marts. Other months keep their rows.
+
+    Copies are chosen from the whole raw table, because one in an earlier month can claim a ride.
     """
+    _require_built(models, "fct_daily_demand")
     _, length = calendar.monthrange(month.year, month.month)
     dates = [month.replace(day=day + 1) for day in range(length)]
-    trips = clean_trips(raw_trips, start=dates[0], end=date.fromordinal(dates[-1].toordinal() + 1))
-    rebuilt = marts.daily_demand(attach_both(marts.hourly_rides(trips), weather, holidays))
-    warehouse.table("fct_daily_demand", Layout.MONTH).replace_dates(rebuilt, dates)
+    trips = clean_trips(models["raw_trips"], start=dates[0], end=dates[-1] + timedelta(days=1))
+    with materialized(marts.hourly_rides(trips)) as hourly:
+        if models.warehouse.holds("hourly_rides"):
+            models.warehouse.table("hourly_rides").replace_dates(hourly, dates)
+        rewrite_dates(models, hourly, dates)
 
 
 def weather_revisions(responses: DataFrame, since: date) -> DataFrame:
     """The latest values that the weather service sent on or after a date, in the form of stg_weather."""
-    recent = responses.where(f"fetched_at >= TIMESTAMP_NTZ '{since.isoformat()}'")
+    recent = responses.where(F.col("fetched_at") >= midnight(since))
     entries = weather_entries(recent).withColumn("weather_hour", parse_time("weather_time"))
     return latest_weather(entries, key="weather_hour").withColumnsRenamed(WEATHER_METRICS)
 
 
-def restate_weather(warehouse: Warehouse, revisions: DataFrame, hourly: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Upsert revisions into the stored stg_weather and rewrite their dates in the stored daily mart.
+def restate_weather(models: Models, revisions: DataFrame) -> DataFrame:
+    """Upsert revisions into the stored stg_weather and rewrite their dates in the stored dated marts.
 
-    `hourly` is the `hourly_rides` that the mart was built from. Returns the whole mart, with `restated` true
-    where a row's weather changed.
+    Returns the whole daily mart, with `restated` true where a row's weather changed.
     """
+    _require_built(models, "stg_weather", "hourly_rides", "fct_daily_demand")
     revisions = materialize(revisions)
     dates = distinct_dates(revisions, "weather_hour")
-    revised = on_dates("trip_date", dates)
-    weather, mart = warehouse.table("stg_weather"), warehouse.table("fct_daily_demand")
-    measures = F.struct(*marts.DAILY_WEATHER)
-    before = materialize(mart.read().where(revised).select("trip_date", measures.alias("before")).distinct())
+    mart, measures = models.warehouse.table("fct_daily_demand"), F.struct(*marts.DAILY_WEATHER)
+    before = materialize(mart.read_dates(dates).select("trip_date", measures.alias("before")).distinct())
 
-    weather.merge(revisions, revisions.select("weather_hour"), dates)
-    mart.replace_dates(marts.daily_demand(attach_both(hourly.where(revised), weather.read(), holidays)), dates)
+    models.warehouse.table("stg_weather").merge(revisions, revisions.select("weather_hour"), dates)
+    rewrite_dates(models, models["hourly_rides"].where(on_dates("trip_date", dates)), dates)
 
     restated = F.isnotnull("before") & ~measures.eqNullSafe(F.col("before"))
     return mart.read().join(before, "trip_date", "left").withColumn("restated", restated).drop("before")
@@ -62,7 +67,7 @@ def restate_weather(warehouse: Warehouse, revisions: DataFrame, hourly: DataFram
 def repair_double_load(warehouse: Warehouse, raw_trips: DataFrame) -> DataFrame:
     """Store each file's earliest load as raw_trips_repaired, and audit its rows per file before and after."""
     files = materialize(
-        raw_trips.groupBy("source_file", "loaded_at")
+        raw_trips.groupBy(*LOAD_KEY)
         .count()
         .groupBy("source_file")
         .agg(
@@ -72,6 +77,6 @@ def repair_double_load(warehouse: Warehouse, raw_trips: DataFrame) -> DataFrame:
         )
     )
     first_loads = files.selectExpr("source_file", "kept_loaded_at AS loaded_at")
-    kept = raw_trips.join(first_loads, ["source_file", "loaded_at"], "left_semi").select(*raw_trips.columns)
+    kept = raw_trips.join(first_loads, list(LOAD_KEY), "left_semi").select(*raw_trips.columns)
     repaired = warehouse.publish("raw_trips_repaired", kept)
     return files.join(repaired.groupBy("source_file").agg(F.count("*").alias("rows_after")), "source_file")

@@ -6,28 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.quality.checks import CHECK_KEY
-from pedalflow.sources.scratch import materialize
 from pedalflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def record_run(warehouse: Warehouse, run_id: int, results: DataFrame) -> None:
+def record_run(warehouse: Warehouse, results: DataFrame, run_id: int | None = None) -> None:
     """Append a run's results to test_history and its newly failing tests to test_alerts, once per run_id.
 
-    The history is written last, so a run that counts as recorded always has its alerts.
+    Without a run_id the run takes the next number. The history is written last, so a run that counts as
+    recorded always has its alerts.
     """
     history = warehouse.log("test_history", "run_id")
     recorded = history.batches()
     if run_id in recorded:
         return
-    earlier = [run for run in recorded if run < run_id]
-    if earlier:
-        previous = history.read(earlier[-1:]).selectExpr(*CHECK_KEY, "failures AS previous_failures")
+    if run_id is None:
+        run_id = max(recorded, default=0) + 1
+    if earlier := [run for run in recorded if run < run_id]:
+        previous = history.read_batch(earlier[-1]).selectExpr(*CHECK_KEY, "failures AS previous_failures")
         results = results.join(previous, list(CHECK_KEY), "left")
     else:
-        results = results.withColumn("previous_failures", F.expr("bigint(NULL)"))
-    compared = materialize(results.selectExpr("*", "NOT passed AND coalesce(previous_failures, 0) = 0 AS newly_failing"))
+        results = results.withColumn("previous_failures", F.lit(None).cast("long"))
+    newly_failing = F.expr("NOT passed AND coalesce(previous_failures, 0) = 0")
+    compared = results.withColumn("newly_failing", newly_failing).coalesce(1)
 
     alerts = compared.where("newly_failing").select(*CHECK_KEY, "failures")
     if raised := warehouse.log("test_alerts", "run_id").put(run_id, alerts):
@@ -36,4 +38,5 @@ def record_run(warehouse: Warehouse, run_id: int, results: DataFrame) -> None:
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
+    """Every recorded result, with its run_id first."""
     return warehouse.log("test_history", "run_id").read().selectExpr("run_id", "* EXCEPT (run_id)")

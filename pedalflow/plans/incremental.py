@@ -1,14 +1,10 @@
-"""Keeping clean trips and marts current as batches of raw trips arrive.
+"""Keeping clean trips and marts current as batches of raw trips arrive, without rebuilding them.
 
-A late copy can displace a ride's chosen copy, and so move the ride to another date or remove it. Each batch is
-therefore first turned into its changes, the old and new chosen copy of every ride it affects, and these are
-stored in the log ride_changes before anything else is touched. Tables are then updated from the stored changes,
-so a batch that failed half-way is completed by applying it again under the same number.
-
-Batches are numbered in rising order. One job owns a warehouse's log; give a second job a warehouse of its own.
+Each job first records the batch's `Changes` and then applies them, so any of them may be repeated. The first
+batch replaces whatever the job's tables held.
 """
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,126 +12,106 @@ from pyspark.sql import functions as F
 from pedalflow.concurrency import together
 from pedalflow.functions.clock import on_dates
 from pedalflow.operators import marts
-from pedalflow.operators.conditions import attach_both
-from pedalflow.operators.trips import packed_copy, trip_defect, type_trips, unpack_copy, valid_trips
-from pedalflow.sources.scratch import materialize
+from pedalflow.operators.period import NO_TRIPS_MESSAGE, NoTripsError
+from pedalflow.plans.build import rewrite_dates, store_models
+from pedalflow.plans.changes import Changes, record_changes
+from pedalflow.plans.load import recorded_loads, trip_loads
+from pedalflow.plans.models import CONDITIONS, DATED_MARTS, DEFINITIONS, MARTS, Models
 from pedalflow.sources.warehouse import BatchLog, Layout, Warehouse
 
+# The counts from which all four marts follow.
+_MART_COUNTS = ("hourly_rides", "duration_rides")
 
-def distinct_dates(rows: DataFrame, column: str = "trip_date") -> list[date]:
-    """The dates on which the rows lie. The calendar bounds their number."""
-    dates = rows.selectExpr(f"CAST({column} AS DATE) AS day").where("day IS NOT NULL").distinct()
-    return [row.day for row in dates.collect()]
 
+def merge_clean_trips(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> Changes | None:
+    """Insert, update and delete rides in the stored stg_trips. Only months with a change are rewritten."""
+    changes = record_changes(warehouse, raw_trips, batch_id)
+    if changes:
+        _merge(warehouse, changes)
+    return changes
 
-def record_changes(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> DataFrame | None:
-    """The batch's changes: ride_id, `old` and `new` as packed copies, and whether each is a valid trip.
 
-    Invalid copies are logged too, since they keep later, valid copies of their ride out. A batch that is
-    already logged keeps its changes, and one that later batches have overtaken gives None.
-    """
-    log = warehouse.log("ride_changes")
-    latest = max(log.batches(), default=None)
-    if latest is not None and batch_id <= latest:
-        return log.read([batch_id]) if batch_id == latest else None
-
-    copies = type_trips(raw_trips).select("ride_id", packed_copy().alias("copy"), F.lit(False).alias("logged"))
-    if latest is not None:
-        copies = copies.union(_logged_copies(log, raw_trips))
-    changes = (
-        copies.groupBy("ride_id")
-        .agg(F.expr("min(if(logged, copy, NULL)) AS old"), F.min("copy").alias("new"))
-        .where("NOT old <=> new")
-        .withColumns({f"{side}_valid": trip_defect(f"{side}.").isNull() for side in ("old", "new")})
-    )
-    log.put(batch_id, changes)
-    return log.read([batch_id])
-
-
-def _logged_copies(log: BatchLog, raw_trips: DataFrame) -> DataFrame:
-    """The chosen copies so far of the rides in `raw_trips`.
-
-    Most rides of a batch are new. So the whole log is searched by its id column alone, and full copies are
-    read only from the batches that hold one of the few rides sent again.
-    """
-    wanted = F.expr("ride_id <=> wanted_id")
-    incoming = raw_trips.selectExpr("ride_id AS wanted_id").distinct()
-    sent_again = materialize(
-        log.read()
-        .join(incoming, wanted, "left_semi")
-        .groupBy(F.col("ride_id").alias("wanted_id"))
-        .agg(F.max("batch_id").alias("last_batch"))
-    )
-    batches = [row.last_batch for row in sent_again.select("last_batch").distinct().collect()]
-    holders = log.read(batches) if batches else log.read().limit(0)
-    return holders.join(sent_again, wanted, "left_semi").selectExpr("ride_id", "new AS copy", "true AS logged")
-
-
-def merge_clean_trips(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> None:
-    """Insert, update and delete rides in the stored stg_trips. Only months with a change are rewritten."""
+def update_daily_counts(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> Changes | None:
+    """Bring the stored daily_ride_counts up to date with a batch."""
     changes = record_changes(warehouse, raw_trips, batch_id)
-    if changes is None:
-        return
-    starts = "explode(array(if(old_valid, old.started_at, NULL), if(new_valid, new.started_at, NULL))) AS start"
-    warehouse.table("stg_trips", Layout.MONTH).merge(
-        rows=valid_trips(unpack_copy(changes, "new")),
-        keys=changes.select("ride_id"),
-        dates=distinct_dates(changes.selectExpr(starts), "start"),
-    )
-
-
-def clean_trip_changes(warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """The rides that a batch inserted into, updated in or deleted from the clean trips."""
-    before_and_after = (
-        f"if({side}_valid, {side}.{column}, NULL) AS {side}_{column}"
-        for side in ("old", "new")
-        for column in ("started_at", "ended_at", "member_casual")
-    )
-    change_type = "CASE WHEN NOT old_valid THEN 'insert' WHEN new_valid THEN 'update' ELSE 'delete' END"
-    changes = warehouse.log("ride_changes").read([batch_id]).where("old_valid OR new_valid")
-    return changes.selectExpr("ride_id", f"{change_type} AS change_type", *before_and_after)
-
-
-def _recount(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> tuple[list[date], DataFrame | None]:
-    """The dates whose counts the batch changes, and the hourly rides that these dates now have.
-
-    The log ride_count_changes keeps each batch's gain or loss per hour and rider type, so recounting a date
-    adds up a few small rows and reads none of its trips.
+    if changes:
+        counts = _running_totals(warehouse, "daily_rides", marts.daily_rides, changes)
+        warehouse.table("daily_ride_counts").replace(counts)
+    return changes
+
+
+def update_dated_marts(models: Models, raw_trips: DataFrame, batch_id: int) -> Changes | None:
+    """Rewrite the dates that a batch affects in the daily and daypart marts. `models` supplies the conditions."""
+    changes = record_changes(models.warehouse, raw_trips, batch_id)
+    if changes:
+        hourly = _running_totals(models.warehouse, "hourly_rides", marts.hourly_rides, changes)
+        if changes.is_first:
+            store_models(models.using(hourly_rides=hourly), DATED_MARTS, Layout.DAY)
+        else:
+            rewrite_dates(models, hourly.where(on_dates("trip_date", changes.dates)), changes.dates)
+    return changes
+
+
+def update_models(warehouse: Warehouse) -> None:
+    """Bring every model up to date with the raw tables, reading only the trip loads not applied before.
+
+    Each load is a batch. The marts and conditions, whose size the calendar sets, are replaced whole.
     """
-    changes = record_changes(warehouse, raw_trips, batch_id)
-    if changes is None:
-        return [], None
+    loads = recorded_loads(warehouse)
+    if not loads:
+        raise NoTripsError(NO_TRIPS_MESSAGE)
+    applied = set.intersection(*(set(_totals(warehouse, name).batches()) for name in _MART_COUNTS))
+    for load_id in loads:
+        if load_id not in applied:
+            raw_trips = trip_loads(warehouse).read_batch(load_id)
+            _apply_load(warehouse, record_changes(warehouse, raw_trips, load_id, since=loads[0]))
 
-    def net_rides(rows: DataFrame) -> DataFrame:
-        net = rows.groupBy("trip_hour", "member_casual").agg(F.sum("rides").alias("rides"))
-        return marts.with_calendar(net.where("rides != 0"))
+    counts = {name: _totals(warehouse, name).read_batch(loads[-1]) for name in _MART_COUNTS}
+    models = Models.of(warehouse)
+    store_models(models, CONDITIONS)
+    warehouse.table("hourly_rides").replace(counts["hourly_rides"])
+    store_models(models.using(**counts), MARTS)
 
-    gained = valid_trips(unpack_copy(changes, "new")).withColumn("rides", F.lit(1))
-    lost = valid_trips(unpack_copy(changes, "old")).withColumn("rides", F.lit(-1))
-    log = warehouse.log("ride_count_changes")
-    log.put(batch_id, net_rides(gained.union(lost)))
-    dates = distinct_dates(log.read([batch_id]))
-    return dates, net_rides(log.read().where(on_dates("trip_date", dates)))
 
+def _apply_load(warehouse: Warehouse, changes: Changes) -> None:
+    """The totals come last, because having them is what marks a load as applied."""
 
-def update_daily_counts(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> None:
-    """Bring the stored daily_ride_counts up to date with a batch."""
-    dates, hourly = _recount(warehouse, raw_trips, batch_id)
-    if hourly is not None:
-        warehouse.table("daily_ride_counts", Layout.MONTH).replace_dates(marts.ride_counts(hourly), dates)
-
-
-def update_marts(
-    warehouse: Warehouse, raw_trips: DataFrame, batch_id: int, weather: DataFrame, holidays: DataFrame
-) -> list[date]:
-    """Rewrite the dates that a batch affects in the daily and daypart marts, and return these dates."""
-    dates, hourly = _recount(warehouse, raw_trips, batch_id)
-    if hourly is not None:
-        hours = attach_both(hourly, weather, holidays)
-        rebuilt = {"fct_daily_demand": marts.daily_demand(hours), "fct_daypart_demand": marts.daypart_demand(hours)}
-        together(
-            warehouse.spark,
-            lambda name: warehouse.table(name, Layout.DAY).replace_dates(rebuilt[name], dates),
-            rebuilt,
+    def add_up(name: str) -> None:
+        _running_totals(warehouse, name, DEFINITIONS[name].compute, changes)
+
+    _merge(warehouse, changes)
+    together(warehouse.spark, add_up, _MART_COUNTS)
+
+
+def _merge(warehouse: Warehouse, changes: Changes) -> None:
+    table = warehouse.table("stg_trips", Layout.MONTH)
+    if changes.is_first:
+        table.replace(changes.gained)
+    else:
+        table.merge(changes.gained, changes.rides.select("ride_id"), changes.dates)
+
+
+def _totals(warehouse: Warehouse, name: str) -> BatchLog:
+    return warehouse.log(f"{name}_by_batch")
+
+
+def _running_totals(
+    warehouse: Warehouse, name: str, count: Callable[[DataFrame], DataFrame], changes: Changes
+) -> DataFrame:
+    """Store and return what `count` gives over all clean trips so far: the totals before, plus the changes.
+
+    Each batch writes its own version of the totals, so repeating it cannot count a ride twice.
+    """
+    log, totals = _totals(warehouse, name), count(changes.gained)
+    if not changes.is_first:
+        keys = [column for column in totals.columns if column != "rides"]
+        totals = (
+            totals.union(count(changes.lost).withColumn("rides", -F.col("rides")))
+            .union(log.read_batch(changes.previous_id))
+            .groupBy(*keys)
+            .agg(F.sum("rides").alias("rides"))
+            .where("rides != 0")
+            .select(*totals.columns)
         )
-    return dates
+    log.put(changes.batch_id, totals)
+    return log.read_batch(changes.batch_id)

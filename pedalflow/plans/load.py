@@ -1,18 +1,19 @@
 """Loading CSV folders into the raw tables. Malformed lines are skipped and counted; values stay text."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
+from pedalflow.functions.clock import city_now
 from pedalflow.schemas import HOLIDAY_FIELDS, TRIP_FIELDS, WEATHER_FIELDS
 from pedalflow.sources import csv_files
 from pedalflow.sources.tables import read_input, small_table
-from pedalflow.sources.warehouse import Warehouse
+from pedalflow.sources.warehouse import BatchLog, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,35 +46,51 @@ def _load(warehouse: Warehouse, kind: str, paths: list[str], store: Callable[[Da
     return loaded
 
 
+def trip_loads(warehouse: Warehouse) -> BatchLog:
+    """The table raw_trips, which has one batch per load."""
+    return warehouse.log("raw_trips", "load_id")
+
+
+def recorded_loads(warehouse: Warehouse) -> list[int]:
+    """The numbers of the loads whose files are recorded in loaded_files, in rising order."""
+    if not warehouse.holds("loaded_files"):
+        return []
+    return sorted(row.load_id for row in warehouse.read("loaded_files").select("load_id").distinct().collect())
+
+
 def load_new_trips(warehouse: Warehouse, folder: str, files_per_load: int = FILES_PER_LOAD) -> Loaded:
     """Append to raw_trips the files whose names are not yet in the table loaded_files.
 
     Files are committed in numbered loads, so a stop loses the work of one load at most. A load's rows are
-    stored before its files are recorded. If the job stops in between, the next run takes the same number and
-    replaces those rows, so no file is ever loaded twice.
+    stored before its files are recorded. If the job stops in between, the next run's first load replaces those
+    rows, so no file is ever loaded twice.
     """
-    spark = warehouse.spark
-    raw, history = warehouse.log("raw_trips", "load_id"), warehouse.table("loaded_files")
-    pending, load_id = csv_files.list_files(spark, folder), 1
-    if history.exists():
-        pending = pending.join(history.read(), "source_file", "left_anti")
-        load_id += history.read().agg(F.max("load_id")).first()[0] or 0
+    pending, recorded = csv_files.list_files(warehouse.spark, folder), recorded_loads(warehouse)
+    if recorded:
+        pending = pending.join(warehouse.read("loaded_files"), "source_file", "left_anti")
     files = sorted(pending.collect())
+    groups = [files[first : first + files_per_load] for first in range(0, len(files), files_per_load)]
 
+    # With no file on record, the first load starts the table afresh, even if there is nothing to load.
+    unrecorded = [] if recorded else trip_loads(warehouse).batches()
+    if not recorded and not groups:
+        groups = [[]]
+    loads = []
+    for load_id, group in enumerate(groups, start=max(recorded or unrecorded, default=0) + 1):
+        loads.append(_commit_load(warehouse, load_id, group, replacing=() if loads else unrecorded))
+    return Loaded(*map(sum, zip(*loads, strict=True)))
+
+
+def _commit_load(warehouse: Warehouse, load_id: int, files: list[Row], replacing: Collection[int]) -> Loaded:
     def store(rows: DataFrame) -> int:
-        stamped = rows.select(*TRIP_FIELDS, "source_file", F.localtimestamp().alias("loaded_at"))
-        return raw.put(load_id, stamped, replacing=raw.batches() if load_id == 1 else ())
-
-    total = Loaded()
-    # The first load runs even without files: it creates the table and clears rows that no record accounts for.
-    while files or load_id == 1:
-        batch, files = files[:files_per_load], files[files_per_load:]
-        loaded = _load(warehouse, "trips", [file.path for file in batch], store)
-        recorded = small_table(spark, [(file.source_file, load_id) for file in batch], _HISTORY_SCHEMA)
-        history.replace((recorded if load_id == 1 else recorded.union(history.read())).coalesce(1))
-        total = Loaded(*map(sum, zip(total, loaded, strict=True)))
-        load_id += 1
-    return total
+        stamped = rows.select(*TRIP_FIELDS, "source_file", city_now().alias("loaded_at"))
+        return trip_loads(warehouse).put(load_id, stamped, replacing)
+
+    loaded = _load(warehouse, "trips", [file.path for file in files], store)
+    history = warehouse.table("loaded_files")
+    names = small_table(warehouse.spark, [(file.source_file, load_id) for file in files], _HISTORY_SCHEMA)
+    history.replace((names.union(history.read()) if history.exists() else names).coalesce(1))
+    return loaded
 
 
 def reload_trips(warehouse: Warehouse, folder: str) -> Loaded:

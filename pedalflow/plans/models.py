@@ -1,68 +1,93 @@
-"""The models over a folder of raw tables, as lazy DataFrames. Nothing is stored."""
+"""The models: what each is computed from, and how to get at it by name."""
 
-from functools import cached_property
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import conditions, durations, marts, trips
+from pedalflow.schemas import INPUT_SCHEMAS
+from pedalflow.sources.scratch import materialize
 from pedalflow.sources.tables import read_input
+from pedalflow.sources.warehouse import Warehouse
 
 
-class Models:
-    """Every table and model as an attribute. A DataFrame given by keyword stands in for the one so named."""
-
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
-        self.spark = spark
-        self.folder = folder
-        vars(self).update(given)
-
-    def read(self, name: str) -> DataFrame:
-        return getattr(self, name)
-
-    @cached_property
-    def raw_trips(self) -> DataFrame:
-        return read_input(self.spark, self.folder, "raw_trips")
+class Definition(NamedTuple):
+    compute: Callable[..., DataFrame]
+    inputs: tuple[str, ...]
 
-    @cached_property
-    def raw_weather(self) -> DataFrame:
-        return read_input(self.spark, self.folder, "raw_weather")
 
-    @cached_property
-    def raw_holidays(self) -> DataFrame:
-        return read_input(self.spark, self.folder, "raw_holidays")
+DEFINITIONS = {
+    "stg_trips": Definition(trips.clean_trips, ("raw_trips",)),
+    "stg_weather": Definition(conditions.clean_weather, ("raw_weather",)),
+    "stg_holidays": Definition(conditions.clean_holidays, ("raw_holidays",)),
+    "int_trips_enriched": Definition(conditions.enrich_trips, ("stg_trips", "stg_weather", "stg_holidays")),
+    "hourly_rides": Definition(marts.hourly_rides, ("stg_trips",)),
+    "duration_rides": Definition(durations.duration_rides, ("stg_trips",)),
+    "fct_daily_demand": Definition(marts.daily_demand, ("hourly_rides", "stg_weather", "stg_holidays")),
+    "fct_daypart_demand": Definition(marts.daypart_demand, ("hourly_rides", "stg_weather")),
+    "fct_hourly_pattern": Definition(marts.hourly_pattern, ("hourly_rides",)),
+    "fct_rider_summary": Definition(durations.rider_summary, ("duration_rides",)),
+}
 
-    @cached_property
-    def stg_trips(self) -> DataFrame:
-        return trips.clean_trips(self.raw_trips)
+CONDITIONS = ("stg_weather", "stg_holidays")
+DATED_MARTS = ("fct_daily_demand", "fct_daypart_demand")
+MARTS = (*DATED_MARTS, "fct_hourly_pattern", "fct_rider_summary")
 
-    @cached_property
-    def stg_weather(self) -> DataFrame:
-        return conditions.clean_weather(self.raw_weather)
+# The published models of each layer. A layer reads only the layers before it.
+LAYERS = {"staging": ("stg_trips", *CONDITIONS), "intermediate": ("int_trips_enriched",), "marts": MARTS}
 
-    @cached_property
-    def stg_holidays(self) -> DataFrame:
-        return conditions.clean_holidays(self.raw_holidays)
 
-    @cached_property
-    def int_trips_enriched(self) -> DataFrame:
-        return conditions.enrich_trips(self.stg_trips, self.stg_weather, self.stg_holidays)
-
-    @cached_property
-    def hourly_rides(self) -> DataFrame:
-        return marts.hourly_rides(self.stg_trips)
-
-    @cached_property
-    def fct_daily_demand(self) -> DataFrame:
-        return marts.daily_demand(conditions.attach_both(self.hourly_rides, self.stg_weather, self.stg_holidays))
-
-    @cached_property
-    def fct_daypart_demand(self) -> DataFrame:
-        return marts.daypart_demand(conditions.attach_weather(self.hourly_rides, self.stg_weather))
+class Models:
+    """Input tables and models by name, as in `models["stg_trips"]`.
 
-    @cached_property
-    def fct_hourly_pattern(self) -> DataFrame:
-        return marts.hourly_pattern(self.hourly_rides)
+    Input tables come from `folder`. A model that has been built is read from `warehouse`, which is that same
+    folder unless given, and any other is derived lazily. So queries over a built warehouse do not clean the
+    trips again.
+    """
 
-    @cached_property
-    def fct_rider_summary(self) -> DataFrame:
-        return durations.rider_summary(self.stg_trips)
+    def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.warehouse = warehouse or Warehouse(spark, folder)
+        self._given: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "Models":
+        """The models of a warehouse that holds its own raw tables."""
+        return cls(warehouse.spark, warehouse.root, warehouse)
+
+    def using(self, **given: DataFrame) -> "Models":
+        """These models with the given DataFrames in place of those so named, and all that follows from them."""
+        models = Models(self.spark, self.folder, self.warehouse)
+        models._given = self._given | given
+        return models
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name in INPUT_SCHEMAS:
+            return read_input(self.spark, self.folder, name)
+        if self.is_built(name):
+            return self.warehouse.read(name)
+        if name not in self._derived:
+            self._derived[name] = self.derive(name)
+        return self._derived[name]
+
+    def derive(self, name: str) -> DataFrame:
+        """The model as its inputs now give it, whether or not an earlier version is stored."""
+        compute, inputs = DEFINITIONS[name]
+        return compute(*(self[needed] for needed in inputs))
+
+    def is_built(self, name: str) -> bool:
+        return not self._follows_from_given(name) and self.warehouse.holds(name)
+
+    def stored(self, name: str, *columns: str) -> DataFrame:
+        """The model, or some of its columns, in a form that can be read many times without being recomputed."""
+        rows = self[name].select(*columns or "*")
+        return rows if self.is_built(name) else materialize(rows)
+
+    def _follows_from_given(self, name: str) -> bool:
+        inputs = DEFINITIONS[name].inputs if name in DEFINITIONS else ()
+        return name in self._given or any(map(self._follows_from_given, inputs))

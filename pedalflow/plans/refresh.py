@@ -1,26 +1,63 @@
 """Rebuilding raw weather and holidays from the services' responses, for the dates that the trips span."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalflow.city import COUNTRY_CODE
+from pedalflow.functions.clock import city_now
 from pedalflow.functions.parsing import parse_time
-from pedalflow.operators.period import Period
-from pedalflow.schemas import HOLIDAY_FIELDS, WEATHER_FIELDS
+from pedalflow.operators.period import Period, request_plan
+from pedalflow.schemas import HOLIDAY_FIELDS, INPUT_SCHEMAS, WEATHER_FIELDS
 from pedalflow.sources import responses as service
 from pedalflow.sources.csv_files import write_csv
+from pedalflow.sources.scratch import materialized
+from pedalflow.sources.services import call_services
+from pedalflow.sources.tables import small_table
 from pedalflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RESPONSE_LOGS = {"weather": "weather_responses", "holidays": "holiday_responses"}
+
+
+@dataclass(frozen=True)
+class Services:
+    """Where to ask. In each URL, `{column}` stands for that column of the `request_plan`."""
+
+    weather_url: str
+    holiday_url: str
+    timeout_seconds: float = 120
+
+
+def fetch_responses(warehouse: Warehouse, services: Services, period: Period) -> None:
+    """Make the calls that cover the period and append them to weather_responses and holiday_responses.
+
+    Failed calls are logged like the others, and then raised as a ConnectionError so that a run tries again.
+    """
+    logs = {kind: warehouse.log(name, "fetch_id") for kind, name in _RESPONSE_LOGS.items()}
+    fetch_id = 1 + max((batch for logged in logs.values() for batch in logged.batches()), default=0)
+    # A response's id is the number of its fetch followed by the year asked for, or by 0000 for weather.
+    response_id = F.coalesce("request_year", F.lit(0)).cast("long") + fetch_id * 10_000
+    plan = request_plan(small_table(warehouse.spark, [period], "start_date date, end_date date"))
+    requests = plan.withColumns({"response_id": response_id, "fetched_at": city_now()})
+
+    templates = {"weather": services.weather_url, "holidays": services.holiday_url}
+    with materialized(call_services(requests, templates, services.timeout_seconds)) as calls:
+        for kind, name in _RESPONSE_LOGS.items():
+            logs[kind].put(fetch_id, calls.where(F.col("kind") == kind).to(StructType.fromDDL(INPUT_SCHEMAS[name])))
+        if failed := calls.where(~F.col("http_status").eqNullSafe(service.HTTP_OK)).count():
+            raise ConnectionError(f"{failed} service calls failed; they are logged under fetch_id {fetch_id}.")
+
 
 def refresh_weather(warehouse: Warehouse, responses: DataFrame, period: Period) -> int:
     """Replace raw_weather by the latest entry for each time in the period. Returns the rows loaded."""
     entries = service.weather_entries(responses).where(period.holds_text(F.expr("left(weather_time, 10)")))
-    as_text = (f"CAST({field} AS STRING) AS {field}" for field in WEATHER_FIELDS)
-    rows = service.latest_weather(entries).selectExpr(*as_text, "localtimestamp() AS _ingested_at")
+    as_text = (F.col(field).cast("string") for field in WEATHER_FIELDS)
+    rows = service.latest_weather(entries).select(*as_text, city_now().alias("_ingested_at"))
     loaded = warehouse.table("raw_weather").replace(rows)
     log.info("Loaded %d weather readings for %s to %s", loaded, *period)
     return loaded

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
-from pedalflow.operators.period import NoTripsError, loaded_period
-from pedalflow.plans.build import LAYERS, Outcome, build_models, check_models, model_sizes
+from pedalflow.operators.period import NoTripsError, Period, loaded_period
+from pedalflow.plans.build import build_models, check_models, model_sizes
+from pedalflow.plans.incremental import update_models
 from pedalflow.plans.load import FILES_PER_LOAD, CsvFolders, load_new_trips, raw_row_counts, reload_raw
-from pedalflow.plans.refresh import refresh_holidays, refresh_weather
+from pedalflow.plans.models import LAYERS, Models
+from pedalflow.plans.refresh import Services, fetch_responses, refresh_holidays, refresh_weather
+from pedalflow.quality.checks import Report
 from pedalflow.sources.tables import read_input
 from pedalflow.sources.warehouse import Warehouse
 
@@ -30,17 +33,17 @@ class Retries:
     times: int = 3
     delay_seconds: float = 120
 
-    def run(self, step: Callable, *args, **kwargs):
+    def run(self, step: Callable, *args):
         """Call the step until it succeeds. Having no trips is not retried, as waiting cannot cure it."""
         for attempt in range(1, self.times + 1):
             try:
-                return step(*args, **kwargs)
+                return step(*args)
             except NoTripsError:
                 raise
             except Exception:
                 log.exception("Attempt %d of %s failed; trying again", attempt, step.__name__)
                 time.sleep(self.delay_seconds)
-        return step(*args, **kwargs)
+        return step(*args)
 
 
 DEFAULT_RETRIES = Retries()
@@ -49,47 +52,67 @@ DEFAULT_RETRIES = Retries()
 def run_all(
     warehouse: Warehouse,
     trip_folder: str,
-    responses_folder: str,
+    responses: str | Services,
     retries: Retries = DEFAULT_RETRIES,
+    incremental: bool = False,
     files_per_load: int = FILES_PER_LOAD,
-) -> Outcome:
+) -> Report:
     """Load new trip files, fit weather and holidays to the trips' dates, build every model, and test.
 
-    `responses_folder` holds the tables weather_responses and holiday_responses.
+    `responses` is either the services to call, or a folder in which their responses are already logged as
+    weather_responses and holiday_responses. An `incremental` run gives the same tables as a full one, but
+    cleans only the new trips and merges them in.
     """
-    spark = warehouse.spark
     retries.run(load_new_trips, warehouse, trip_folder, files_per_load)
-    period = retries.run(loaded_period, read_input(spark, warehouse.root, "raw_trips"))
-
-    refreshes = {"weather_responses": refresh_weather, "holiday_responses": refresh_holidays}
-    together(
-        spark,
-        lambda name: retries.run(refreshes[name], warehouse, read_input(spark, responses_folder, name), period),
-        refreshes,
-    )
+    period = retries.run(stored_period, warehouse)
+    refresh_conditions(warehouse, responses, period, retries)
+    if incremental:
+        retries.run(update_models, warehouse)
+        return retries.run(check_models, Models.of(warehouse))
     return _build_and_test(warehouse, retries)
 
 
-def rebuild_from_files(warehouse: Warehouse, folders: CsvFolders, retries: Retries = DEFAULT_RETRIES) -> Outcome:
+def rebuild_from_files(warehouse: Warehouse, folders: CsvFolders, retries: Retries = DEFAULT_RETRIES) -> Report:
     """Replace and audit the three raw tables from CSV folders alone, build every model, and test."""
     retries.run(reload_raw, warehouse, folders)
     return _build_and_test(warehouse, retries)
 
 
-def _build_and_test(warehouse: Warehouse, retries: Retries) -> Outcome:
+def stored_period(warehouse: Warehouse) -> Period:
+    """The dates that the warehouse's raw trips span."""
+    return loaded_period(Models.of(warehouse)["raw_trips"])
+
+
+def refresh_conditions(
+    warehouse: Warehouse, responses: str | Services, period: Period, retries: Retries = DEFAULT_RETRIES
+) -> None:
+    """Replace raw weather and raw holidays, side by side, with what the services say about the period."""
+    if isinstance(responses, Services):
+        retries.run(fetch_responses, warehouse, responses, period)
+        responses = warehouse.root
+    refreshes = {"weather_responses": refresh_weather, "holiday_responses": refresh_holidays}
+
+    def refresh(table: str) -> None:
+        retries.run(refreshes[table], warehouse, read_input(warehouse.spark, responses, table), period)
+
+    together(warehouse.spark, refresh, refreshes)
+
+
+def _build_and_test(warehouse: Warehouse, retries: Retries) -> Report:
+    models = Models.of(warehouse)
     for layer in LAYERS:
-        retries.run(build_models, warehouse, layers=[layer])
-    return retries.run(check_models, warehouse)
+        retries.run(build_models, models, [layer])
+    return retries.run(check_models, models)
 
 
-def run_summary(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
+def run_summary(warehouse: Warehouse, report: Report) -> DataFrame:
     """One row per raw table and model: its size, and how many of its tests ran and failed."""
     raw = raw_row_counts(warehouse).selectExpr("'raw' AS layer", "*", "bigint(NULL) AS rides")
-    tests = outcome.results.groupBy(F.col("model").alias("table_name")).agg(
-        F.count("*").alias("tests_run"), F.expr("count_if(NOT passed) AS tests_failed")
+    tests = report.results.groupBy(F.col("model").alias("table_name")).agg(
+        F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
     )
     return (
-        raw.union(model_sizes(warehouse))
+        raw.union(model_sizes(Models.of(warehouse)))
         .join(tests, "table_name", "left")
         .fillna(0, ["tests_run", "tests_failed"])
         .select(*raw.columns, "tests_run", "tests_failed")

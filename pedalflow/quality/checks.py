@@ -1,8 +1,9 @@
 """Declared data tests. All tests of a model share one scan of it, and all models share one shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,24 @@ from pedalflow.sources.tables import small_table
 CHECK_KEY = ("model", "column_name", "test")
 
 
+class Tables(Protocol):
+    """Anything that gives a DataFrame by name, such as `Models` or a dict."""
+
+    def __getitem__(self, name: str, /) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Check:
+    """One test of one column. Make it with `unique`, `not_null` or `accepted_values`."""
+
     model: str
     column_name: str
     test: str
     accepted: tuple[str, ...] = ()
 
+    def __str__(self) -> str:
+        return f"{self.test} of {self.model}.{self.column_name}"
+
     def suspects(self) -> Column:
         """The rows that break the test or, for uniqueness, that might."""
         value = F.col(self.column_name)
@@ -29,6 +41,18 @@ class Check:
         return value.isNull() if self.test == "not_null" else value.isNotNull()
 
 
+@dataclass(frozen=True)
+class Report:
+    """`results` has a row per check with its failures and whether it passed; `failed` lists those that did not."""
+
+    results: DataFrame
+    failed: list[Check]
+
+    @property
+    def passed(self) -> bool:
+        return not self.failed
+
+
 def unique(model: str, column: str) -> Check:
     """Fails once for each non-null value that occurs more than once."""
     return Check(model, column, "unique")
@@ -74,47 +98,44 @@ RAW_KEYS = (
 )
 
 
-def _offences(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _offences(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """check_no, offending_value and row_count. Rows carry the check's position instead of its three names."""
 
     def suspects(model: str) -> DataFrame:
-        probes = (
-            F.struct(
-                F.when(check.suspects(), number).alias("check_no"),
-                F.expr(f"CAST({check.column_name} AS STRING) AS offending_value"),
-            )
-            for number, check in enumerate(checks)
-            if check.model == model
-        )
-        return read(model).select(F.inline(F.array(*probes))).where("check_no IS NOT NULL")
-
-    models = dict.fromkeys(check.model for check in checks)
-    rows_tolerated = F.lit([int(check.test == "unique") for check in checks])[F.col("check_no")]
+        probes = []
+        for number, check in enumerate(checks):
+            if check.model == model:
+                suspect = check.suspects()
+                probes += [F.when(suspect, number), F.when(suspect, F.col(check.column_name).cast("string"))]
+        pairs = F.stack(F.lit(len(probes) // 2), *probes).alias("check_no", "offending_value")
+        return tables[model].select(pairs)
+
+    must_repeat = F.col("check_no").isin([number for number, check in enumerate(checks) if check.test == "unique"])
     return (
-        reduce(DataFrame.union, map(suspects, models))
+        reduce(DataFrame.union, map(suspects, dict.fromkeys(check.model for check in checks)))
+        .where("check_no IS NOT NULL")
         .groupBy("check_no", "offending_value")
         .agg(F.count("*").alias("row_count"))
-        .where(F.col("row_count") > rows_tolerated)
+        .where((F.col("row_count") > 1) | ~must_repeat)
     )
 
 
-def _named(rows: DataFrame, checks: Sequence[Check], how: str) -> DataFrame:
-    names = [(number, check.model, check.column_name, check.test) for number, check in enumerate(checks)]
-    schema = "check_no int, model string, column_name string, test string"
-    return small_table(rows.sparkSession, names, schema).join(rows, "check_no", how).drop("check_no")
+def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """Each value that breaks a check, as text, with the number of rows that hold it."""
+    names = (F.lit([getattr(check, name) for check in checks])[F.col("check_no")].alias(name) for name in CHECK_KEY)
+    return _offences(tables, checks).select(*names, "offending_value", "row_count")
 
 
-def offending_values(read: Callable[[str], DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Each value that breaks a check, as text, with the rows that hold it. `read` gives a model by name."""
-    return _named(_offences(read, checks), checks, "inner")
-
-
-def run_checks(read: Callable[[str], DataFrame], checks: Sequence[Check] = SUITE) -> DataFrame:
-    """One row per check with its failures. A failing check is a row like any other and stops nothing."""
-    totals = _offences(read, checks).groupBy("check_no").agg(
-        F.count("*").alias("bad_values"), F.sum("row_count").alias("bad_rows")
-    )
-    failures = "coalesce(if(test = 'not_null', bad_rows, bad_values), 0)"
-    return _named(totals, checks, "left").selectExpr(
-        *CHECK_KEY, f"{failures} AS failures", f"{failures} = 0 AS passed"
+def run_checks(tables: Tables, checks: Sequence[Check] = SUITE) -> Report:
+    """Run all the checks in one job. A failing check is reported like any other and stops nothing."""
+    offences = _offences(tables, checks)
+    failures = [0] * len(checks)
+    for number, values, rows in offences.groupBy("check_no").agg(F.count("*"), F.sum("row_count")).collect():
+        failures[number] = rows if checks[number].test == "not_null" else values
+    outcomes = list(zip(checks, failures, strict=True))
+    results = small_table(
+        offences.sparkSession,
+        [(check.model, check.column_name, check.test, count, count == 0) for check, count in outcomes],
+        "model string, column_name string, test string, failures bigint, passed boolean",
     )
+    return Report(results, failed=[check for check, count in outcomes if count])

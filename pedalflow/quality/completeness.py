@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions import clock
 from pedalflow.functions.parsing import parse_time
 from pedalflow.operators.trips import TYPED_COLUMNS, known_rider, trip_defect, trip_month, type_trips
-
-LOAD_KEY = ("source_file", "loaded_at")
+from pedalflow.schemas import LOAD_KEY
 
 
 def null_profile(raw_trips: DataFrame, trips: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-"""Ready-made queries over a folder of input tables. Each takes (spark, folder) and returns a DataFrame.
+"""Ready-made queries. Each takes (spark, folder) and returns a DataFrame.
 
-A query that stores something takes an optional `output` folder, and otherwise uses a scratch folder.
+The folder holds the input tables. If it is a built warehouse, its stored models are used. A query that stores
+something takes an optional `output` folder, and otherwise uses a scratch folder.
 """

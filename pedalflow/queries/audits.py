@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.period import loaded_period
-from pedalflow.plans.build import report_results
+from pedalflow.plans.build import check_models, ready_for_tests
 from pedalflow.plans.models import Models
 from pedalflow.quality import alignment, checks, completeness, duplicates
 from pedalflow.sources.responses import latest_weather, weather_entries
@@ -13,30 +13,30 @@ from pedalflow.sources.warehouse import Warehouse
 
 def suite_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the declared tests on the staging, enriched and mart models, and return each one's failures."""
-    return report_results(Warehouse(spark, output), checks.run_checks(Models(spark, folder).read)).results
+    return check_models(ready_for_tests(Models(spark, folder)), Warehouse(spark, output)).results
 
 
 def repeated_raw_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key values that occur more than once in each raw table."""
-    repeats = checks.offending_values(Models(spark, folder).read, checks.RAW_KEYS)
+    repeats = checks.offending_values(Models(spark, folder), checks.RAW_KEYS)
     return repeats.withColumnRenamed("model", "table_name").drop("test")
 
 
 def unaccepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """The rider types and dayparts outside the allowed lists, with the rows that hold them."""
     lists = [check for check in checks.SUITE if check.accepted]
-    return checks.offending_values(Models(spark, folder).read, lists).drop("test")
+    return checks.offending_values(ready_for_tests(Models(spark, folder)), lists).drop("test")
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and unreadable values in every trip column, before and after cleaning."""
     models = Models(spark, folder)
-    return completeness.null_profile(models.raw_trips, models.stg_trips)
+    return completeness.null_profile(models["raw_trips"], models["stg_trips"])
 
 
 def flag_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How many clean trips lack a station or a sound position, by month and overall."""
-    return completeness.flag_rates(Models(spark, folder).stg_trips)
+    return completeness.flag_rates(Models(spark, folder)["stg_trips"])
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,17 +57,17 @@ def conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
 def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The hours that have trips but no weather reading."""
     models = Models(spark, folder)
-    return alignment.weather_coverage(models.stg_trips, models.stg_weather)
+    return alignment.weather_coverage(models["stg_trips"], models["stg_weather"])
 
 
 def range_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the weather covers the dates of the loaded trips and the holidays lie within them."""
     models = Models(spark, folder)
-    return alignment.range_alignment(loaded_period(models.raw_trips), models.stg_weather, models.stg_holidays)
+    return alignment.range_alignment(loaded_period(models["raw_trips"]), models["stg_weather"], models["stg_holidays"])
 
 
 def weather_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The temperatures attached to trips against the weather service's own latest values."""
     models = Models(spark, folder)
     service = latest_weather(weather_entries(read_input(spark, folder, "weather_responses")))
-    return alignment.weather_accuracy(models.stg_trips, models.stg_weather, service)
+    return alignment.weather_accuracy(models["stg_trips"], models["stg_weather"], service)

@@ -12,18 +12,18 @@ from pedalflow.sources.warehouse import Warehouse
 
 def approximate_rider_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The rider summary with an estimated median."""
-    return sketches.approximate_rider_summary(Models(spark, folder).stg_trips)
+    return sketches.approximate_rider_summary(Models(spark, folder)["stg_trips"])
 
 
 def duration_quantiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store daily sketches of trip duration, and return monthly and overall percentiles from them alone."""
-    daily = sketches.daily_duration_sketches(Models(spark, folder).stg_trips)
+    daily = sketches.daily_duration_sketches(Models(spark, folder)["stg_trips"])
     return sketches.duration_quantiles(Warehouse(spark, output).publish("duration_sketches", daily))
 
 
 def distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     """About how many routes and start stations each rider type uses, per month and overall."""
-    return sketches.distinct_routes(Models(spark, folder).stg_trips)
+    return sketches.distinct_routes(Models(spark, folder)["stg_trips"])
 
 
 def distinct_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def distinct_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_demand_regression(spark: SparkSession, folder: str) -> DataFrame:
     """How much temperature, rain, wind, weekends and holidays each move a rider type's daily demand."""
-    return demand.daily_regression(Models(spark, folder).fct_daily_demand)
+    return demand.daily_regression(Models(spark, folder)["fct_daily_demand"])
 
 
 def expected_hourly_rides(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,9 +43,9 @@ def expected_hourly_rides(spark: SparkSession, folder: str) -> DataFrame:
 
 def casual_rider_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every trip's probability of being a casual rider's, also where the rider type is unknown."""
-    return rider_type.score_trips(Models(spark, folder).int_trips_enriched)
+    return rider_type.score_trips(Models(spark, folder)["int_trips_enriched"])
 
 
 def station_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The stations in four kinds, by the hours at which their trips start."""
-    return station_kinds.usage_clusters(Models(spark, folder).stg_trips)
+    return station_kinds.usage_clusters(Models(spark, folder)["stg_trips"])

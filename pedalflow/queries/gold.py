@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import marts
-from pedalflow.plans.build import build_models, model_sizes
+from pedalflow.plans.build import build_models, model_sizes, register_views
 from pedalflow.plans.models import Models
 from pedalflow.sources.warehouse import Warehouse
 
 
 def _published(name: str, spark: SparkSession, folder: str, output: str | None) -> DataFrame:
-    return Warehouse(spark, output).publish(name, Models(spark, folder).read(name))
+    return Warehouse(spark, output).publish(name, Models(spark, folder).derive(name))
 
 
 def daily_demand(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def daypart_demand(spark: SparkSession, folder: str, output: str | None = None)
 
 def hourly_pattern(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace and return, in order, the mart of rides per hour of the day, rider type and weekend flag."""
-    return marts.in_curve_order(_published("fct_hourly_pattern", spark, folder, output))
+    return _published("fct_hourly_pattern", spark, folder, output)
 
 
 def rider_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -33,37 +33,40 @@ def rider_summary(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def built_models(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build all layers from the raw tables and return the size of each model."""
-    warehouse = Warehouse(spark, output)
-    build_models(warehouse, raw_folder=folder)
-    return model_sizes(warehouse)
+    """Build all layers from the raw tables, register the models as views, and return the size of each."""
+    models = Models(spark, folder, Warehouse(spark, output))
+    build_models(models)
+    register_views(models)
+    return model_sizes(models)
 
 
 def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's weather over the hours in which somebody rode, and its holiday flag."""
-    return Models(spark, folder).fct_daily_demand.select("trip_date", *marts.DAILY_WEATHER, "is_holiday").distinct()
+    mart = Models(spark, folder)["fct_daily_demand"]
+    return mart.select("trip_date", *marts.DAILY_WEATHER, "is_holiday").distinct()
 
 
 def daily_ride_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per date and rider type."""
-    return marts.ride_counts(Models(spark, folder).hourly_rides)
+    return marts.daily_rides(Models(spark, folder)["stg_trips"])
 
 
 def trips_with_daypart(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched trips, each tagged as morning, afternoon, evening or overnight."""
-    return marts.with_daypart(Models(spark, folder).int_trips_enriched)
+    return marts.with_daypart(Models(spark, folder)["int_trips_enriched"])
 
 
 def daypart_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather of each date's dayparts over the hours in which somebody rode."""
-    return Models(spark, folder).fct_daypart_demand.select("trip_date", "daypart", *marts.DAYPART_WEATHER).distinct()
+    mart = Models(spark, folder)["fct_daypart_demand"]
+    return mart.select("trip_date", "daypart", *marts.DAYPART_WEATHER).distinct()
 
 
 def daypart_ride_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rides per date, rider type and daypart."""
-    return marts.ride_counts(marts.with_daypart(Models(spark, folder).hourly_rides), "daypart")
+    return marts.daily_rides(marts.with_daypart(Models(spark, folder)["stg_trips"]), "daypart")
 
 
 def demand_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Rides and riding time by month, rider type, bike type and weekend flag, with all subtotals."""
-    return marts.demand_rollup(Models(spark, folder).stg_trips)
+    return marts.demand_rollup(Models(spark, folder)["stg_trips"])

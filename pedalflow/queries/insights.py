@@ -4,48 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators import durations, occupancy, riders, timeline, weather_effects
 from pedalflow.plans.models import Models
-from pedalflow.sources.scratch import materialize
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each rider type's three busiest hours on weekdays and at weekends."""
-    return riders.peak_hours(Models(spark, folder).fct_hourly_pattern)
+    return riders.peak_hours(Models(spark, folder)["fct_hourly_pattern"])
 
 
 def hourly_share(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly curves as shares of their rider type's rides."""
-    return riders.hourly_share(Models(spark, folder).fct_hourly_pattern)
+    return riders.hourly_share(Models(spark, folder)["fct_hourly_pattern"])
 
 
 def rider_differentiators(spark: SparkSession, folder: str) -> DataFrame:
     """Hour, weekend, holiday, duration and weather, ranked by how well they separate the rider types."""
     models = Models(spark, folder)
-    return riders.rider_differentiators(models.stg_trips, models.stg_weather, models.stg_holidays)
+    return riders.rider_differentiators(models["stg_trips"], models["stg_weather"], models["stg_holidays"])
 
 
 def distance_and_speed(spark: SparkSession, folder: str) -> DataFrame:
     """How far and how fast each rider type travels on each kind of bike."""
-    return riders.distance_and_speed(Models(spark, folder).stg_trips)
+    return riders.distance_and_speed(Models(spark, folder)["stg_trips"])
 
 
 def duration_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far long rides pull each rider type's mean duration above its median."""
-    return durations.duration_skew(Models(spark, folder).stg_trips)
+    return durations.duration_skew(Models(spark, folder)["duration_rides"])
 
 
 def duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duration percentiles and unusually long rides per rider type, bike type and weekend flag."""
-    return durations.duration_distribution(Models(spark, folder).stg_trips)
+    return durations.duration_distribution(Models(spark, folder)["stg_trips"])
 
 
 def weather_response(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily rides of each rider type across temperature and precipitation buckets."""
-    return weather_effects.weather_response(Models(spark, folder).fct_daily_demand)
+    return weather_effects.weather_response(Models(spark, folder)["fct_daily_demand"])
 
 
 def daypart_weather_response(spark: SparkSession, folder: str) -> DataFrame:
     """Whether riders respond to weather differently at different times of day."""
-    return weather_effects.daypart_weather_response(Models(spark, folder).fct_daypart_demand)
+    return weather_effects.daypart_weather_response(Models(spark, folder)["fct_daypart_demand"])
 
 
 def matched_rain_effect(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,37 +55,37 @@ def matched_rain_effect(spark: SparkSession, folder: str) -> DataFrame:
 def rain_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How much riding time is spent in rain, over every hour that a trip touches."""
     models = Models(spark, folder)
-    return weather_effects.rain_exposure(models.stg_trips, models.stg_weather)
+    return weather_effects.rain_exposure(models["stg_trips"], models["stg_weather"])
 
 
 def calendar_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily rides of each rider type on holidays, weekends and workdays."""
-    return timeline.calendar_effect(Models(spark, folder).fct_daily_demand)
+    return timeline.calendar_effect(Models(spark, folder)["fct_daily_demand"])
 
 
 def holiday_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Each holiday's rides against the same weekday in the weeks around it."""
     models = Models(spark, folder)
-    return timeline.holiday_lift(materialize(models.hourly_rides), models.stg_holidays)
+    return timeline.holiday_lift(models.stored("hourly_rides"), models["stg_holidays"])
 
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free hourly series of rides with weather and calendar."""
     models = Models(spark, folder)
-    return timeline.hourly_series(materialize(models.hourly_rides), models.stg_weather, models.stg_holidays)
+    return timeline.hourly_series(models.stored("hourly_rides"), models["stg_weather"], models["stg_holidays"])
 
 
 def rolling_week(spark: SparkSession, folder: str) -> DataFrame:
     """The trend in demand: trailing seven-day totals, week-on-week growth and each rider type's share."""
-    return timeline.rolling_week(materialize(Models(spark, folder).hourly_rides))
+    return timeline.rolling_week(Models(spark, folder).stored("hourly_rides"))
 
 
 def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dates with far more or fewer rides than like dates nearby, with the weather that may explain them."""
     models = Models(spark, folder)
-    return timeline.unusual_days(materialize(models.fct_daily_demand), models.stg_holidays)
+    return timeline.unusual_days(models.stored("fct_daily_demand"), models["stg_holidays"])
 
 
 def peak_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """The largest number of bikes out at once on each date."""
-    return occupancy.peak_bikes_in_use(Models(spark, folder).stg_trips)
+    return occupancy.peak_bikes_in_use(Models(spark, folder)["stg_trips"])

@@ -3,65 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.graphs import flows, places, zones
-from pedalflow.operators import occupancy, routes, stations
+from pedalflow.operators import nearest, occupancy, routes, stations
 from pedalflow.operators.trips import TYPED_COLUMNS
 from pedalflow.plans.models import Models
-from pedalflow.sources.scratch import materialize
 
 
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's usual name, position, traffic and active dates."""
-    return stations.station_directory(Models(spark, folder).stg_trips)
+    return stations.station_directory(Models(spark, folder)["stg_trips"])
 
 
 def station_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each station was renamed, as dated versions."""
-    return stations.name_history(Models(spark, folder).stg_trips)
+    return stations.name_history(Models(spark, folder)["stg_trips"])
 
 
 def station_rider_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's mix of riders, and where casual riders set off at commuting times."""
     models = Models(spark, folder)
-    return stations.rider_mix(models.stg_trips, models.stg_holidays)
+    return stations.rider_mix(models["stg_trips"], models["stg_holidays"])
 
 
 def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest known station for each trip that lacks one."""
-    trips = materialize(Models(spark, folder).stg_trips.select(*TYPED_COLUMNS, "station_missing", "geo_bad"))
-    return stations.fill_nearest_station(trips, stations.station_directory(trips))
+    trips = Models(spark, folder).stored("stg_trips", *TYPED_COLUMNS, "station_missing", "geo_bad")
+    return nearest.fill_nearest_station(trips, stations.station_directory(trips))
 
 
 def station_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The station ids that are one place under changing ids and names."""
-    return places.identity_groups(Models(spark, folder).stg_trips)
+    return places.identity_groups(Models(spark, folder)["stg_trips"])
 
 
 def dockless_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """The connected areas where many trips end away from any station: candidates for new stations."""
-    return places.dockless_hotspots(Models(spark, folder).stg_trips)
+    return places.dockless_hotspots(Models(spark, folder)["stg_trips"])
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most ridden routes of members and of casual riders in each month."""
-    return routes.top_routes(Models(spark, folder).stg_trips)
+    return routes.top_routes(Models(spark, folder)["stg_trips"])
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The routes that carry at least one trip in a thousand."""
-    return routes.frequent_routes(Models(spark, folder).stg_trips).withColumnRenamed("rides", "approx_rides")
+    return routes.frequent_routes(Models(spark, folder)["stg_trips"]).withColumnRenamed("rides", "approx_rides")
 
 
 def rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
     """The bikes and free docks that each station needed at the start of each day."""
-    return occupancy.rebalancing_need(Models(spark, folder).stg_trips)
+    return occupancy.rebalancing_need(Models(spark, folder)["stg_trips"])
 
 
 def flow_equilibrium(spark: SparkSession, folder: str) -> DataFrame:
     """Where bikes would pile up in the long run under the observed flows."""
-    return flows.flow_equilibrium(Models(spark, folder).stg_trips)
+    return flows.flow_equilibrium(Models(spark, folder)["stg_trips"])
 
 
 def rebalancing_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Zones of stations that keep most trips inside and can each be rebalanced on their own."""
-    trips = materialize(Models(spark, folder).stg_trips.select(*TYPED_COLUMNS).drop("ride_id"))
-    return zones.rebalancing_zones(trips, materialize(stations.station_directory(trips)))
+    return zones.rebalancing_zones(Models(spark, folder)["stg_trips"])

@@ -5,63 +5,63 @@ Each shows what a job would have done at the time. Each starts from an empty scr
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
+from pedalflow.functions.clock import midnight
+from pedalflow.operators.period import arrival_batch
 from pedalflow.plans import corrections, history, incremental
-from pedalflow.plans.models import Models
+from pedalflow.plans.build import ready_for_tests, store_models
+from pedalflow.plans.models import CONDITIONS, Models
 from pedalflow.quality.checks import run_checks
-from pedalflow.sources.scratch import materialize
-from pedalflow.sources.tables import read_input
 from pedalflow.sources.warehouse import Layout, Warehouse
 
 
-def _loaded_before(cutoff: date) -> Column:
-    return F.expr(f"loaded_at < TIMESTAMP_NTZ '{cutoff.isoformat()}'")
+def _from_scratch(spark: SparkSession, folder: str) -> Models:
+    return Models(spark, folder, Warehouse(spark))
 
 
-def incremental_daily_demand(
-    spark: SparkSession, folder: str, cutoffs: Sequence[date] = (date(2022, 2, 1), date(2022, 5, 1))
-) -> DataFrame:
-    """Update the dated marts batch by batch, a new batch starting at each cutoff, and return the daily one."""
-    models, warehouse = Models(spark, folder), Warehouse(spark)
-    arrived = [F.lit(False), *map(_loaded_before, cutoffs), F.lit(True)]
-    for batch_id, (earlier, so_far) in enumerate(pairwise(arrived)):
-        batch = models.raw_trips.where(so_far & ~earlier)
-        incremental.update_marts(warehouse, batch, batch_id, models.stg_weather, models.stg_holidays)
-    return warehouse.read("fct_daily_demand")
+def _as_of(models: Models, cutoff: date) -> Models:
+    return models.using(raw_trips=models["raw_trips"].where(F.col("loaded_at") < midnight(cutoff)))
+
+
+def incremental_daily_demand(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Update the dated marts batch by batch, in the order in which trips were loaded, and return the daily one."""
+    models = _from_scratch(spark, folder)
+    store_models(models, CONDITIONS)
+    raw = models["raw_trips"]
+    batch_of_row = arrival_batch(raw, batches)
+    for batch_id in range(batches):
+        incremental.update_dated_marts(models, raw.where(batch_of_row == batch_id), batch_id)
+    return models.warehouse.read("fct_daily_demand")
 
 
 def merged_trip_changes(spark: SparkSession, folder: str, cutoff: date = date(2022, 6, 1)) -> DataFrame:
     """Store the clean trips as of the cutoff, merge in all later rows, and return the rides that changed."""
-    raw, warehouse = read_input(spark, folder, "raw_trips"), Warehouse(spark)
-    incremental.merge_clean_trips(warehouse, raw.where(_loaded_before(cutoff)), batch_id=0)
-    incremental.merge_clean_trips(warehouse, raw.where(~_loaded_before(cutoff)), batch_id=1)
-    return incremental.clean_trip_changes(warehouse, batch_id=1)
+    models = _from_scratch(spark, folder)
+    raw, is_later = models["raw_trips"], F.col("loaded_at") >= midnight(cutoff)
+    incremental.merge_clean_trips(models.warehouse, raw.where(~is_later), batch_id=0)
+    return incremental.merge_clean_trips(models.warehouse, raw.where(is_later), batch_id=1).summary()
 
 
 def backfilled_daily_demand(
     spark: SparkSession, folder: str, month: date = date(2022, 3, 1), cutoff: date = date(2022, 5, 1)
 ) -> DataFrame:
     """Store the daily mart as of the cutoff, rebuild one month from all trips, and return the mart."""
-    models, warehouse = Models(spark, folder), Warehouse(spark)
-    earlier = Models(spark, folder, raw_trips=models.raw_trips.where(_loaded_before(cutoff)))
-    warehouse.table("fct_daily_demand", Layout.MONTH).replace(earlier.fct_daily_demand)
-    corrections.backfill_month(warehouse, month, models.raw_trips, models.stg_weather, models.stg_holidays)
-    return warehouse.read("fct_daily_demand")
+    models = _from_scratch(spark, folder)
+    store_models(_as_of(models, cutoff), ["fct_daily_demand"], Layout.MONTH)
+    corrections.backfill_month(models, month)
+    return models.warehouse.read("fct_daily_demand")
 
 
 def restated_daily_demand(spark: SparkSession, folder: str, since: date = date(2022, 8, 10)) -> DataFrame:
     """Store the daily mart, apply the weather revisions sent since a date, and mark the rows they changed."""
-    warehouse = Warehouse(spark)
-    models = Models(spark, folder, hourly_rides=materialize(Models(spark, folder).hourly_rides))
-    layouts = {"stg_weather": Layout.MONTH, "fct_daily_demand": Layout.DAY}
-    together(spark, lambda name: warehouse.table(name, layouts[name]).replace(models.read(name)), layouts)
-    revisions = corrections.weather_revisions(read_input(spark, folder, "weather_responses"), since)
-    return corrections.restate_weather(warehouse, revisions, models.hourly_rides, models.stg_holidays)
+    models = _from_scratch(spark, folder)
+    store_models(models, ["hourly_rides", *CONDITIONS])
+    store_models(models, ["fct_daily_demand"], Layout.DAY)
+    return corrections.restate_weather(models, corrections.weather_revisions(models["weather_responses"], since))
 
 
 def suite_history(
@@ -71,12 +71,9 @@ def suite_history(
 
     The last run is recorded twice, as a retry would, which adds nothing.
     """
-    raw, warehouse = read_input(spark, folder, "raw_trips"), Warehouse(spark)
-
-    def results_for(seen: Column) -> DataFrame:
-        return materialize(run_checks(Models(spark, folder, raw_trips=raw.where(seen)).read))
-
-    runs = list(enumerate(together(spark, results_for, [*map(_loaded_before, cutoffs), F.lit(True)]), start=1))
-    for run_id, results in [*runs, runs[-1]]:
-        history.record_run(warehouse, run_id, results)
-    return history.read_history(warehouse)
+    models = _from_scratch(spark, folder)
+    states = [*(_as_of(models, cutoff) for cutoff in cutoffs), models]
+    runs = list(enumerate(together(spark, lambda state: run_checks(ready_for_tests(state)), states), start=1))
+    for run_id, report in [*runs, runs[-1]]:
+        history.record_run(models.warehouse, report.results, run_id)
+    return history.read_history(models.warehouse)

@@ -33,7 +33,7 @@ def trip_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The clean trip table: one row per ride, impossible trips dropped, incomplete ones flagged."""
-    return Models(spark, folder).stg_trips
+    return Models(spark, folder)["stg_trips"]
 
 
 def clean_trips_in_period(
@@ -52,32 +52,32 @@ def cleaning_outcomes(spark: SparkSession, folder: str, output: str | None = Non
 
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The most recently loaded weather reading for each time."""
-    return Models(spark, folder).stg_weather
+    return Models(spark, folder)["stg_weather"]
 
 
 def clean_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The holiday calendar with one name per date."""
-    return Models(spark, folder).stg_holidays
+    return Models(spark, folder)["stg_holidays"]
 
 
 def trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The clean trips with the weather of their start hour."""
     models = Models(spark, folder)
-    return conditions.attach_weather(models.stg_trips, models.stg_weather)
+    return conditions.attach_weather(models["stg_trips"], models["stg_weather"])
 
 
 def trips_with_holidays(spark: SparkSession, folder: str) -> DataFrame:
     """The clean trips with the holiday of their start date."""
     models = Models(spark, folder)
-    return conditions.attach_holidays(models.stg_trips, models.stg_holidays)
+    return conditions.attach_holidays(models["stg_trips"], models["stg_holidays"])
 
 
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The clean trips with both weather and holidays, none lost and none doubled."""
-    return Models(spark, folder).int_trips_enriched
+    return Models(spark, folder)["int_trips_enriched"]
 
 
 def trips_with_latest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's latest reading of the three hours before it, which bridges short gaps in the weather."""
     models = Models(spark, folder)
-    return conditions.weather_as_of(models.stg_trips, models.stg_weather)
+    return conditions.weather_as_of(models["stg_trips"], models["stg_weather"])

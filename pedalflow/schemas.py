@@ -27,6 +27,9 @@ WEATHER_METRICS = {
     "apparent_temperature": "feels_like_c",
 }
 
+# The raw trips that share these columns came in one load of one file.
+LOAD_KEY = ("source_file", "loaded_at")
+
 # The expected values of member_casual once it is typed.
 RIDER_TYPES = ("member", "casual")
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +30,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from a scratch table.
 
     This cuts the lineage and gives Spark the true size of the rows, so a later join broadcasts them only if
     they are below the session's broadcast threshold and shuffles them otherwise.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream does not pile up a table per batch."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        file_system, own_folder = locate(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)
+        file_system.cancelDeleteOnExit(own_folder)

@@ -9,10 +9,10 @@ from collections.abc import Collection
 from datetime import date
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions.clock import on_dates
+from pedalflow.functions.clock import date_of, on_dates
 from pedalflow.sources.folders import child_names
 from pedalflow.sources.scratch import scratch_folder
 from pedalflow.sources.tables import table_path
@@ -22,23 +22,29 @@ DATE_COLUMNS = {"stg_weather": "weather_hour", "station_hourly_departures": "tri
 
 
 class Layout(Enum):
-    """How a table is partitioned, and so how much an update rewrites. Values name the partition column."""
+    """How a table is partitioned, and so how much an update rewrites. Values name the partition column.
+
+    MONTH suits tables of any size. DAY is for marts, whose days have a few rows each.
+    """
 
     WHOLE = "edition"
     MONTH = "month"
     DAY = "day"
 
-    @property
-    def _width(self) -> int:
-        return len("yyyy-MM" if self is Layout.MONTH else "yyyy-MM-dd")
-
     def partition_of(self, day: date) -> str:
-        return "current" if self is Layout.WHOLE else day.isoformat()[: self._width]
+        return {Layout.WHOLE: "current", Layout.MONTH: day.isoformat()[:7], Layout.DAY: day.isoformat()}[self]
 
-    def partition_column(self, date_column: str) -> Column:
+    def arrange(self, rows: DataFrame, date_column: str) -> DataFrame:
+        """Add the partition column, and spread the rows over tasks so that a partition gets few files."""
         if self is Layout.WHOLE:
-            return F.lit("current")
-        return F.expr(f"left(CAST(CAST({date_column} AS DATE) AS STRING), {self._width})")
+            return rows.withColumn(self.value, F.lit("current"))
+        day = date_of(date_column).cast("string")
+        if self is Layout.MONTH:
+            # Unlike a repartition, this splits a very full month over many tasks.
+            return rows.withColumn(self.value, day.substr(1, 7)).hint("rebalance", self.value)
+        # Opening a file costs more than writing a day's rows, so all cores take a share of the days.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.withColumn(self.value, day).repartition(cores, self.value)
 
 
 class _PartitionedFolder:
@@ -49,7 +55,7 @@ class _PartitionedFolder:
         self._schema = None
 
     def exists(self) -> bool:
-        return bool(self._partitions())
+        return self._schema is not None or bool(self._partitions())
 
     def _partitions(self) -> set[str]:
         return {name.partition("=")[2] for name in child_names(self.spark, self.path)}
@@ -58,9 +64,10 @@ class _PartitionedFolder:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema:
             reader = reader.schema(self._schema)
-        if partitions is None:
-            return reader.parquet(self.path)
-        return reader.parquet(*(f"{self.path}/{self.column}={value}" for value in sorted(partitions)))
+        if partitions:
+            return reader.parquet(*(f"{self.path}/{self.column}={value}" for value in sorted(partitions)))
+        everything = reader.parquet(self.path)
+        return everything if partitions is None else everything.limit(0)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str], blank: str) -> int:
         """Store the rows, empty those of `partitions` that receive none, and return the number stored.
@@ -76,28 +83,35 @@ class _PartitionedFolder:
             .partitionBy(self.column)
             .parquet(self.path)
         )
+        written = seen.get
         nothing = rows.drop(self.column).limit(0)
-        emptied = set(partitions) - set(seen.get["filled"])
-        if not seen.get["rows"] and not emptied and not self.exists():
+        emptied = set(partitions) - set(written["filled"])
+        if not written["rows"] and not emptied and not self.exists():
             emptied = {blank}
         for value in emptied:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={value}")
         self._schema = nothing.schema
-        return seen.get["rows"]
+        return written["rows"]
 
 
 class Table(_PartitionedFolder):
     """A table that is replaced as a whole, by date or by key."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, date_column: str):
-        stored = child_names(spark, path)
-        self.layout = Layout(stored[0].partition("=")[0]) if stored else layout
+        stored = {name.partition("=")[0] for name in child_names(spark, path)}
+        if len(stored) > 1 or stored - {known.value for known in Layout}:
+            raise ValueError(f"{path} holds files that are not a warehouse table; choose another folder.")
+        self.layout = Layout(stored.pop()) if stored else layout
         self.date_column = date_column
         super().__init__(spark, path, self.layout.value)
 
     def read(self) -> DataFrame:
         return self._read().drop(self.column)
 
+    def read_dates(self, dates: Collection[date]) -> DataFrame:
+        """The rows of these dates. Other partitions are not even listed."""
+        return self._read(self._stored_partitions(dates)).drop(self.column).where(on_dates(self.date_column, dates))
+
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the whole content of the table and return their number."""
         return self._store(rows, self._partitions())
@@ -127,11 +141,8 @@ class Table(_PartitionedFolder):
         return {self.layout.partition_of(day) for day in dates} & self._partitions()
 
     def _store(self, rows: DataFrame, partitions: Collection[str]) -> int:
-        rows = rows.withColumn(self.column, self.layout.partition_column(self.date_column))
-        if self.layout is not Layout.WHOLE:
-            # Few files per partition, while a very full partition is still written by many tasks.
-            rows = rows.hint("rebalance", self.column)
-        return self._overwrite(rows, partitions, blank=self.layout.partition_of(date.max))
+        arranged = self.layout.arrange(rows, self.date_column)
+        return self._overwrite(arranged, partitions, blank=self.layout.partition_of(date.max))
 
 
 class BatchLog(_PartitionedFolder):
@@ -144,6 +155,10 @@ class BatchLog(_PartitionedFolder):
         """All batches or the given ones, with the batch number as the last column."""
         return self._read(None if batches is None else [str(batch) for batch in batches])
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch as they were put."""
+        return self.read([batch]).drop(self.column)
+
     def put(self, batch: int, rows: DataFrame, replacing: Collection[int] = ()) -> int:
         """Store one batch, empty the batches it is `replacing`, and return the number of rows stored."""
         partitions = {str(number) for number in (batch, *replacing)}
@@ -161,14 +176,19 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout = Layout.WHOLE) -> Table:
         """The named table. `layout` applies to a new table; a stored one keeps the layout it has."""
-        if name not in self._tables or not self._tables[name].exists():
+        table = self._tables.get(name)
+        if table is None or not table.exists():
             date_column = DATE_COLUMNS.get(name, "trip_date")
-            self._tables[name] = Table(self.spark, table_path(self.root, name), layout, date_column)
-        return self._tables[name]
+            table = self._tables[name] = Table(self.spark, table_path(self.root, name), layout, date_column)
+        return table
 
     def log(self, name: str, column: str = "batch_id") -> BatchLog:
+        """The named log, whose batch numbers are in `column`."""
         return self._logs.setdefault(name, BatchLog(self.spark, table_path(self.root, name), column))
 
+    def holds(self, name: str) -> bool:
+        return self.table(name).exists()
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -4,15 +4,14 @@ Lateness is judged from a row's own load time. A watermark would judge it from t
 the counts would depend on where batches end, and it would discard the late rows instead of keeping them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.concurrency import together
 from pedalflow.functions.clock import on_dates
 from pedalflow.operators.trips import has_station, type_trips, valid_trips
-from pedalflow.plans.incremental import distinct_dates
-from pedalflow.quality.completeness import LOAD_KEY
+from pedalflow.schemas import LOAD_KEY
 from pedalflow.sources.warehouse import Layout, Warehouse
 from pedalflow.streaming.arrivals import start
 
@@ -27,7 +26,7 @@ def count_departures(
     """Keep exact counts of distinct rides per station and hour, and set rows for closed hours aside.
 
     Each batch logs the departures that it brings and recounts their dates from the log. A closed date never
-    receives another departure, so the work per batch does not grow with history.
+    receives another departure, so it is never counted again.
     """
     departures = warehouse.log("counted_departures")
     late = F.expr(f"loaded_at > trip_hour + INTERVAL '{open_days}' DAY")
@@ -35,13 +34,16 @@ def count_departures(
     def count(batch: DataFrame, batch_id: int) -> None:
         identified = batch.where(F.isnotnull("ride_id") & has_station("start_station_id"))
         trips = valid_trips(type_trips(identified, *LOAD_KEY), *LOAD_KEY)
-        on_time = trips.where(~late).selectExpr(
-            "trip_date", *_STATION_HOUR, "ride_id", "member_casual <=> 'casual' AS casual"
+        seen = Observation()
+        on_time = (
+            trips.where(~late)
+            .selectExpr("trip_date", *_STATION_HOUR, "ride_id", "member_casual <=> 'casual' AS casual")
+            .observe(seen, F.collect_set("trip_date").alias("dates"))
         )
         logs = {departures: on_time, warehouse.log(LATE_ROWS): trips.where(late)}
         together(warehouse.spark, lambda log: log.put(batch_id, logs[log]), logs)
 
-        dates = distinct_dates(departures.read([batch_id]))
+        dates = seen.get["dates"]
         counts = (
             departures.read()
             .where(on_dates("trip_date", dates))

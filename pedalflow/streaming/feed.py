@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.operators.conditions import enrich_trips
 from pedalflow.operators.trips import packed_copy, trip_defect, type_trips, unpack_copy, valid_trips
+from pedalflow.plans.models import Models
 from pedalflow.sources.warehouse import Warehouse
 from pedalflow.streaming.arrivals import start
 
@@ -25,11 +26,12 @@ def first_valid_copies(raw_trips: DataFrame) -> DataFrame:
 
 
 def publish_enriched_trips(
-    raw_trips: DataFrame, weather: DataFrame, holidays: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw_trips: DataFrame, warehouse: Warehouse, conditions: Models | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Append each ride to the feed once, as its first valid copy to arrive. Later copies are ignored.
 
-    The feed is its own memory: a batch is checked against the id column of what is already published.
+    The feed is its own memory: a batch is checked against the id column of what is already published. Weather
+    and holidays are those of `conditions`, or else the warehouse's own as they stand at each batch.
     """
     feed = warehouse.log(FEED)
 
@@ -40,6 +42,7 @@ def publish_enriched_trips(
         rides = first_valid_copies(batch)
         if published:
             rides = rides.join(feed.read(), "ride_id", "left_anti")
-        feed.put(batch_id, enrich_trips(rides, weather, holidays, "loaded_at"))
+        models = conditions or Models.of(warehouse)
+        feed.put(batch_id, enrich_trips(rides, models["stg_weather"], models["stg_holidays"], "loaded_at"))
 
     return start(raw_trips, warehouse, FEED, publish, interval)
