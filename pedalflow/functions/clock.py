@@ -16,9 +16,19 @@ SECONDS_PER_HOUR = 3600
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def _whole_seconds(time: str) -> str:
+    # unix_timestamp cuts a fraction off towards 1970, which for an earlier time is the wrong direction.
+    return f"unix_timestamp(if({time} < {_EPOCH}, {time} - INTERVAL '0.999999' SECOND, {time}))"
+
+
+def second_number(time: str) -> Column:
+    """Number of the clock second that holds the time, counted from 1970."""
+    return F.expr(_whole_seconds(time))
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from one time to another, both fractions dropped first."""
-    return F.expr(f"unix_timestamp({end}) - unix_timestamp({start})")
+    return F.expr(f"{_whole_seconds(end)} - {_whole_seconds(start)}")
 
 
 def micro_minutes(seconds: Column) -> Column:
@@ -28,7 +38,7 @@ def micro_minutes(seconds: Column) -> Column:
 
 def hour_number(time: str) -> Column:
     """Number of the clock hour that holds the time. Differences count the hour boundaries crossed."""
-    return F.expr(f"floor(unix_timestamp({time}) / {SECONDS_PER_HOUR})")
+    return F.expr(f"floor({_whole_seconds(time)} / {SECONDS_PER_HOUR})")
 
 
 def hour_start(number: Column) -> Column:

@@ -1,6 +1,6 @@
 """Kinds of station, such as commuter, leisure and night stations, found from when their trips start."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,14 +36,16 @@ def usage_clusters(trips: DataFrame, kinds: int = 4, min_departures: int = 20, s
     K-means runs to convergence from several starts, and the tightest result that fills most clusters is kept.
     """
     profiles = materialize(usage_profiles(trips, min_departures))
-    if profiles.isEmpty():
+    # Spark's k-means fails if it finds fewer starting points than clusters. Each of its initial steps finds one.
+    kinds = profiles.select("profile").distinct().limit(kinds).count()
+    if kinds < 2:
         return profiles.selectExpr("station_id", "departures", "1 AS cluster_id", "0D AS distance")
     points = profiles.withColumn("features", array_to_vector("profile"))
 
-    def fit(seed: int):
-        return KMeans(k=kinds, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=kinds, initSteps=kinds, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster").fit(points)
 
-    def merit(model) -> tuple[int, float]:
+    def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     best = max(together(trips.sparkSession, fit, range(starts)), key=merit)

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions import clock
+from pedalflow.functions import bands, clock
 from pedalflow.operators.stations import sightings
 
-SLICE_SECONDS = 600
 
-
-def daily_extremes(changes: DataFrame, keys: list[str], tally: str) -> DataFrame:
+def daily_extremes(changes: DataFrame, keys: list[str], tally: str, slice_seconds: int) -> DataFrame:
     """Follow a balance that starts each day at 0 and moves by `change` at each `instant`.
 
     Returns, per keys and day: the net change, the lowest and highest balance after any instant, the first
     instant with the highest, and the sum of the column `tally`. Changes at one instant apply together.
 
-    No task sorts a whole day. Balances are first run within slices of a few minutes, each reduced to one row,
+    No task sorts a whole day. Balances are first run within slices of `slice_seconds`, each reduced to one row,
     and a day then needs only the running sum of its slices.
     """
 
@@ -28,7 +26,7 @@ def daily_extremes(changes: DataFrame, keys: list[str], tally: str) -> DataFrame
         changes.groupBy(*keys, "instant")
         .agg(*sums)
         .withColumn("day", clock.date_of("instant"))
-        .withColumn("slice", F.expr(f"floor(unix_timestamp(instant) / {SLICE_SECONDS})"))
+        .withColumn("slice", F.floor(clock.second_number("instant") / slice_seconds))
         .withColumn("balance", running_change("day", "slice", order="instant"))
         .groupBy(*keys, "day", "slice")
         .agg(
@@ -72,7 +70,7 @@ def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
         .selectExpr(events)
         .where("instant IS NOT NULL")
     )
-    return daily_extremes(changes, [], "carried_over").selectExpr(
+    return daily_extremes(changes, [], "carried_over", slice_seconds=60).selectExpr(
         "day AS ride_date", "highest AS peak_trips", "highest_at AS peak_at", "carried_over"
     )
 
@@ -82,7 +80,7 @@ def rebalancing_need(trips: DataFrame) -> DataFrame:
     changes = sightings(trips).selectExpr(
         "station_id", "seen_at AS instant", "if(is_departure, -1, 1) AS change", "int(is_departure) AS departures"
     )
-    return daily_extremes(changes, ["station_id"], "departures").selectExpr(
+    return daily_extremes(changes, ["station_id"], "departures", slice_seconds=clock.SECONDS_PER_HOUR).selectExpr(
         "station_id",
         "day AS flow_date",
         "departures",
@@ -91,3 +89,23 @@ def rebalancing_need(trips: DataFrame) -> DataFrame:
         "greatest(-lowest, 0) AS bikes_needed",
         "greatest(highest, 0) AS docks_needed",
     )
+
+
+def station_tides(trips: DataFrame) -> DataFrame:
+    """How many bikes each station gains or loses in each part of a weekday and of a weekend day.
+
+    net_per_day is a mean over active_days, the dates of that kind on which the station was used at all.
+    """
+    kind = ("station_id", "is_weekend")
+    day_number = F.dense_rank().over(Window.partitionBy(*kind).orderBy("day"))
+    return (
+        sightings(trips)
+        .groupBy("station_id", clock.date_of("seen_at").alias("day"), bands.daypart("seen_at").alias("daypart"))
+        .agg(F.count_if("is_departure").alias("departures"), F.count_if(~F.col("is_departure")).alias("arrivals"))
+        .withColumn("is_weekend", clock.is_weekend("day"))
+        .withColumn("day_number", day_number.cast("long"))
+        .withColumn("active_days", F.max("day_number").over(Window.partitionBy(*kind)))
+        .groupBy(*kind, "daypart", "active_days")
+        .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+        .withColumn("net_per_day", F.expr("(arrivals - departures) / active_days"))
+    )

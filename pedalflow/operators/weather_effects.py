@@ -69,14 +69,15 @@ def rain_exposure(trips: DataFrame, weather: DataFrame) -> DataFrame:
     hour = SECONDS_PER_HOUR
     run = ["member_casual", "first_hour", "last_hour"]
     runs = (
-        trips.selectExpr("member_casual", "unix_timestamp(started_at) AS t0", "unix_timestamp(ended_at) AS t1")
-        .selectExpr("*", f"floor(t0 / {hour}) AS first_hour", f"floor(greatest(t0, t1 - 1) / {hour}) AS last_hour")
+        trips.withColumns({"begins": clock.second_number("started_at"), "ends": clock.second_number("ended_at")})
+        .withColumn("first_hour", F.expr(f"floor(begins / {hour})"))
+        .withColumn("last_hour", F.expr(f"floor(greatest(begins, ends - 1) / {hour})"))
         .groupBy(*run)
         .agg(
             F.count("*").alias("trips"),
-            F.expr("count_if(t1 > t0) AS timed_trips"),
-            F.expr(f"sum(t0 - first_hour * {hour}) AS before_start"),
-            F.expr(f"sum((last_hour + 1) * {hour} - t1) AS after_end"),
+            F.expr("count_if(ends > begins) AS timed_trips"),
+            F.expr(f"sum(begins - first_hour * {hour}) AS before_start"),
+            F.expr(f"sum((last_hour + 1) * {hour} - ends) AS after_end"),
         )
     )
     seconds = f"trips * {hour} - if(hour_no = first_hour, before_start, 0) - if(hour_no = last_hour, after_end, 0)"

@@ -88,5 +88,5 @@ def export_holidays(responses: DataFrame, period: Period, folder: str) -> str:
         .where(period.holds_text(F.col("holiday_date")))
     )
     target = f"{folder}/holidays_{period.start}_{period.end}"
-    write_csv(rows.coalesce(1), target)
+    write_csv(rows, target)
     return target

@@ -1,11 +1,22 @@
 """What the trips lack, and how late they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import clock
 from pedalflow.functions.parsing import parse_time
-from pedalflow.operators.trips import TYPED_COLUMNS, known_rider, trip_defect, trip_month, type_trips
+from pedalflow.operators.trips import (
+    TYPED_COLUMNS,
+    known_rider,
+    packed_copy,
+    trip_defect,
+    trip_month,
+    type_trips,
+    unpack_copy,
+    valid_trips,
+)
 from pedalflow.schemas import LOAD_KEY
 
 
@@ -67,6 +78,33 @@ def late_arrivals(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def stale_months(raw_trips: DataFrame, built_on: date) -> DataFrame:
+    """The months whose daily counts have changed since marts were built from the rows loaded before a date.
+
+    Each ride's copy then and now is chosen in the same shuffle.
+    """
+    was_loaded = F.col("loaded_at") < clock.midnight(built_on)
+    copies = (
+        type_trips(raw_trips, "loaded_at")
+        .withColumn("copy", packed_copy())
+        .groupBy("ride_id")
+        .agg(F.array(F.min(F.when(was_loaded, F.col("copy"))), F.min("copy")).alias("then_and_now"))
+        .select("ride_id", F.posexplode("then_and_now").alias("is_now", "copy"))
+    )
+    return (
+        valid_trips(unpack_copy(copies, "copy", "is_now"), "is_now")
+        .groupBy("trip_date", "member_casual")
+        .agg(F.sum(1 - F.col("is_now")).alias("built"), F.sum("is_now").alias("now"))
+        .groupBy(trip_month())
+        .agg(
+            F.count_distinct(F.when(F.col("built") != F.col("now"), F.col("trip_date"))).alias("stale_dates"),
+            F.sum("built").alias("rides_built"),
+            F.sum("now").alias("rides_now"),
+        )
+        .where("stale_dates > 0")
+    )
+
+
 def load_health(raw_trips: DataFrame, tolerated_percent: int = 10) -> DataFrame:
     """Counts of broken rows per load, and whether they call for an alert. Works on batches and on streams."""
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.operators.trips import TYPED_COLUMNS, type_trips
+from pedalflow.schemas import LOAD_KEY, TRIP_FIELDS
 from pedalflow.sources.scratch import materialize
 
 
@@ -22,6 +23,28 @@ def double_loads(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def repeated_uploads(raw_trips: DataFrame) -> DataFrame:
+    """Each load with the first load that holds the same rows, under whatever file name and in whatever order.
+
+    Loads are compared by their row count and two sums of 64-bit row hashes, so no trip is shuffled.
+    """
+    # Hashing skips nulls, so their positions are hashed as well.
+    content = [*TRIP_FIELDS, *map(F.isnull, TRIP_FIELDS)]
+    sums = (F.sum(F.xxhash64(F.lit(salt), *content).cast("decimal(20, 0)")) for salt in range(2))
+    same_content = ["row_count", "fingerprint"]
+    loads = materialize(
+        raw_trips.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"), F.struct(*sums).alias("fingerprint"))
+    )
+    this_load = F.struct("loaded_at", "source_file")
+    return loads.join(loads.groupBy(same_content).agg(F.min(this_load).alias("first")), same_content).select(
+        *LOAD_KEY,
+        "row_count",
+        F.col("first.source_file").alias("first_file"),
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        (this_load != F.col("first")).alias("is_repeat"),
+    )
+
+
 def conflicting_copies(raw_trips: DataFrame) -> DataFrame:
     """The rides whose typed copies disagree, and in which columns.
 

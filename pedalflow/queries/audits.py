@@ -1,11 +1,14 @@
 """Data tests and quality reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.period import loaded_period
 from pedalflow.plans.build import check_models, ready_for_tests
 from pedalflow.plans.models import Models
-from pedalflow.quality import alignment, checks, completeness, duplicates
+from pedalflow.quality import alignment, checks, clock_changes, completeness, duplicates
+from pedalflow.queries import staging
 from pedalflow.sources.responses import latest_weather, weather_entries
 from pedalflow.sources.tables import read_input
 from pedalflow.sources.warehouse import Warehouse
@@ -44,6 +47,21 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return completeness.late_arrivals(read_input(spark, folder, "raw_trips"))
 
 
+def stale_months(spark: SparkSession, folder: str, built_on: date = date(2022, 5, 1)) -> DataFrame:
+    """The months that need a backfill, because trips loaded since the marts were built change their counts."""
+    return completeness.stale_months(read_input(spark, folder, "raw_trips"), built_on)
+
+
+def clock_change_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """The rides whose duration is an hour off because they span a clock change, and whether they were kept."""
+    return clock_changes.distorted_rides(staging.deduplicated_trips(spark, folder))
+
+
+def repeated_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads that repeat an earlier load row for row, also under another file name."""
+    return duplicates.repeated_uploads(read_input(spark, folder, "raw_trips"))
+
+
 def double_loads(spark: SparkSession, folder: str) -> DataFrame:
     """How often ride ids repeat within each file, and which files were loaded more than once."""
     return duplicates.double_loads(read_input(spark, folder, "raw_trips"))

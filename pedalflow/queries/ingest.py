@@ -13,8 +13,6 @@ from pedalflow.sources.scratch import scratch_folder
 from pedalflow.sources.tables import read_input
 from pedalflow.sources.warehouse import Warehouse
 
-FIRST_HALF_OF_2022 = period.Period(date(2022, 1, 1), date(2022, 6, 30))
-
 
 def raw_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each raw table."""
@@ -60,11 +58,15 @@ def refreshed_holidays(spark: SparkSession, folder: str, output: str | None = No
 
 
 def exported_holidays(
-    spark: SparkSession, folder: str, output: str | None = None, dates: period.Period = FIRST_HALF_OF_2022
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    first: date = date(2022, 1, 1),
+    last: date = date(2022, 6, 30),
 ) -> DataFrame:
-    """Export a period's public holidays as CSV and return what the file holds."""
+    """Export the public holidays from the first to the last date as CSV, and return what the file holds."""
     logged = read_input(spark, folder, "holiday_responses")
-    export = refresh.export_holidays(logged, dates, output or scratch_folder(spark))
+    export = refresh.export_holidays(logged, period.Period(first, last), output or scratch_folder(spark))
     return csv_files.read_export(spark, export, INPUT_SCHEMAS["raw_holidays"])
 
 

@@ -55,6 +55,11 @@ def rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.rebalancing_need(Models(spark, folder)["stg_trips"])
 
 
+def station_tides(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stations drain and which fill in each part of the day, to plan standing rebalancing tours."""
+    return occupancy.station_tides(Models(spark, folder)["stg_trips"])
+
+
 def flow_equilibrium(spark: SparkSession, folder: str) -> DataFrame:
     """Where bikes would pile up in the long run under the observed flows."""
     return flows.flow_equilibrium(Models(spark, folder)["stg_trips"])

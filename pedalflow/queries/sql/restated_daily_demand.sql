@@ -2,7 +2,8 @@
 WITH entries AS (
     SELECT *, try_cast(left(regexp_extract(
         weather_time,
-        '^ *(\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?) *$', 1), 26) AS TIMESTAMP) AS weather_hour
+        '^ *(\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?) *$', 1), 26) AS TIMESTAMP
+    ) AS weather_hour
     FROM $weather_entries
     WHERE fetched_at >= DATE '2022-08-10' AND weather_hour IS NOT NULL
 ), revised (weather_time, temperature_2m, precipitation, wind_speed_10m, apparent_temperature) AS (

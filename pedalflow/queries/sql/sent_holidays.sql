@@ -2,7 +2,7 @@
 WITH usable AS (
     SELECT
         *,
-        row_number() OVER (PARTITION BY request_year, country_code ORDER BY fetched_at DESC, response_id DESC) AS recency
+        rank() OVER (PARTITION BY request_year, country_code ORDER BY fetched_at DESC, response_id DESC) AS recency
     FROM (SELECT *, if(json_valid(payload), payload, NULL)::JSON AS body FROM holiday_responses)
     WHERE http_status = 200
         AND json_type(body) = 'ARRAY'

@@ -12,6 +12,8 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
         .config("spark.ui.showConsoleProgress", "false")
         # Split a hot join key even where the split costs a later shuffle.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # A run generates several hundred classes, and a stream needs the same ones again for every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Recording the Python call site of each expression costs several JVM calls apiece.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -19,6 +21,7 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m")
             .config("spark.sql.shuffle.partitions", local_cores)
         )
     return builder.getOrCreate()

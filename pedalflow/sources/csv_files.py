@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.functions.clock import utc_clock
+from pedalflow.sources.tables import small_table
 
 NULL_MARKER = r"\N"
 
@@ -109,19 +110,22 @@ def _without_first_lines(text: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder by CSV files with a header, in the dialect that `read_files` loads."""
-    rows.write.csv(
-        folder,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        nullValue="",
-        emptyValue='""',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Replace the folder by one sorted CSV file with a header, in the dialect that `read_files` loads.
+
+    It is meant for small tables of text. Spark's CSV writer cannot be made to quote just the null marker.
+    """
+
+    def cell(column: str) -> Column:
+        value = F.col(column)
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.isin("", NULL_MARKER) | value.rlike(r'[",\r\n]'), quoted), value, F.lit(""))
+
+    header = small_table(rows.sparkSession, [(0, ",".join(rows.columns))], "part int, line string")
+    lines = header.union(rows.select(F.lit(1), F.concat_ws(",", *map(cell, rows.columns))))
+    lines.coalesce(1).orderBy("part", "line").select("line").write.mode("overwrite").text(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read back what `write_csv` wrote. Unlike a load, this also restores values that span several lines."""
-    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, nullValue=NULL_MARKER)
+    # With a null marker that never occurs, Spark takes only a bare empty field for null.
+    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True, nullValue="\0null\0")

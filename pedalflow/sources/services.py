@@ -29,7 +29,7 @@ def call_services(requests: DataFrame, templates: Mapping[str, str], timeout_sec
     whenever the result is computed, so store it before using it twice.
     """
 
-    @F.udf("http_status int, payload string")
+    @F.udf(returnType="http_status int, payload string", useArrow=False)
     def call(url: str) -> tuple[int | None, str | None]:
         try:
             with urlopen(url, timeout=timeout_seconds) as response:

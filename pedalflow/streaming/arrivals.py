@@ -16,11 +16,12 @@ def _new_files(spark: SparkSession) -> DataStreamReader:
 
 
 def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The well-formed lines of the trip CSV files that land in a folder, oldest file first."""
+    """The well-formed lines of the trip CSV files that land in a folder, oldest file first, as raw trips."""
     reader = _new_files(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return csv_files.accepted(csv_files.parse_lines(reader.text(folder), TRIP_FIELDS))
+    lines = csv_files.parse_lines(reader.text(folder), TRIP_FIELDS)
+    return csv_files.accepted(lines).withColumnRenamed("landed_at", "loaded_at")
 
 
 def raw_trip_stream(spark: SparkSession, folder: str) -> DataFrame:

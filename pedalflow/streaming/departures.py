@@ -1,6 +1,6 @@
 """Departures per station and hour, each hour closing a fixed time after it began.
 
-Lateness is judged from a row's own load time. A watermark would judge it from the other rows seen so far, so
+Lateness follows from a row's own load time. A watermark would take it from the other rows seen so far, so
 the counts would depend on where batches end, and it would discard the late rows instead of keeping them.
 """
 

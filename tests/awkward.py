@@ -68,12 +68,12 @@ def raw_trips(random: Random, rides: int = 1200) -> list[dict]:
         other = ride(original["ride_id"])
         rows.append(original | {field: other[field] for field in random.sample(TRIP_FIELDS, random.randrange(5))})
     rows += [ride("0000") for _ in range(len(rows) // 4)] * 2
-    return [row | {"source_file": f"f{random.randrange(6)}.csv", "loaded_at": random.choice(LOAD_TIMES)} for row in rows]
+    return [dict(row, source_file=f"f{random.randrange(6)}.csv", loaded_at=random.choice(LOAD_TIMES)) for row in rows]
 
 
 def _metrics(random: Random) -> dict:
     values = (random.choice((-3.5, 5, 18, 30.1)), random.choice((0, 0, 0, 0, 0, 0.1, 2.5)), random.randrange(30), 4.4)
-    return {metric: random.choice((value,) * 9 + (None,)) for metric, value in zip(WEATHER_METRICS, values, strict=True)}
+    return {name: random.choice((value,) * 9 + (None,)) for name, value in zip(WEATHER_METRICS, values, strict=True)}
 
 
 def raw_weather(random: Random) -> list[dict]:
@@ -84,7 +84,7 @@ def raw_weather(random: Random) -> list[dict]:
             metric: random.choice(ODD_NUMBERS) if value is None else str(value)
             for metric, value in _metrics(random).items()
         }
-        rows.append({"weather_time": _spell(random, time), **metrics, "_ingested_at": random.choice([None, *DATES[:2]])})
+        rows.append(dict(metrics, weather_time=_spell(random, time), _ingested_at=random.choice([None, *DATES[:2]])))
     return rows
 
 

@@ -1,10 +1,15 @@
+import json
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pedalflow.plans.load import CsvFolders
+from pedalflow.plans.refresh import Services
+from pedalflow.schemas import HOLIDAY_FIELDS, WEATHER_FIELDS, WEATHER_METRICS
 from pedalflow.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.support import reading, trip, write_csv
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +18,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -42,3 +48,22 @@ def awkward(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def csv_folders(tmp_path):
+    """Two trips on a holiday with its weather. The malformed lines among them are made up for the tests."""
+    write_csv(tmp_path / "trips" / "january.csv", [trip("a"), "too,short", '"cut short', trip("b")])
+    write_csv(tmp_path / "weather" / "january.csv", [reading("2022-01-05T08:00"), "too,short"], WEATHER_FIELDS)
+    write_csv(tmp_path / "holidays" / "2022.csv", ["2022-01-05,Bell Day"], HOLIDAY_FIELDS)
+    return CsvFolders(*(str(tmp_path / kind) for kind in CsvFolders._fields))
+
+
+@pytest.fixture
+def services(tmp_path):
+    """Files that stand in for the two services. Their answers are made up for the tests."""
+    hourly = {"time": ["2022-01-05T08:00", "2022-02-21T08:00"]} | {metric: [5, 21] for metric in WEATHER_METRICS}
+    (tmp_path / "41.88_-87.63.json").write_text(json.dumps({"hourly": hourly}))
+    (tmp_path / "2022_US.json").write_text(json.dumps([{"date": "2022-02-21", "name": "Spoke Day"}]))
+    folder = tmp_path.as_uri()
+    return Services(folder + "/{latitude}_{longitude}.json", folder + "/{request_year}_{country_code}.json")

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalflow.queries.sql import statement
 from pedalflow.schemas import INPUT_SCHEMAS, TRIP_FIELDS
 
 _ARROW_TYPES = {
@@ -102,6 +104,28 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def expected_rows(folder: str, name: str) -> pa.Table:
+    """What the statement of that name gives for the folder's tables."""
+    return run_sql(folder, statement(name))
+
+
+def data_files(table_path: str) -> dict[str, set[str]]:
+    """The Parquet files of each partition. Their names change whenever the partition is written."""
+    return {part.name: {file.name for file in part.glob("*.parquet")} for part in Path(table_path).glob("*=*")}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Set options below `spark.sql.` for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last."""
     if isinstance(table, DataFrame):
