@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.period import NoTripsError
 from pedalflow.plans import build, corrections, history, load, run
-from pedalflow.plans.models import LAYERS, Models
+from pedalflow.plans.models import BY_MONTH, LAYERS, Models
 from pedalflow.plans.refresh import Services
 from pedalflow.quality.checks import Report
 from pedalflow.queries import audits, estimates, gold, ingest, insights, network, replays, staging
 from pedalflow.session import build_session
 from pedalflow.sources.tables import read_input
-from pedalflow.sources.warehouse import Layout, Warehouse
+from pedalflow.sources.warehouse import Warehouse
 from pedalflow.streaming import alerts, arrivals, corrected, departures, feed
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -100,7 +100,7 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
 
 def _build(warehouse: Warehouse, args: Namespace) -> None:
     """Build all layers, or the chosen ones."""
-    build.build_models(_models(warehouse, args), args.layers, Layout[args.mart_layout.upper()])
+    build.build_models(_models(warehouse, args), args.layers)
 
 
 def _test(warehouse: Warehouse, args: Namespace) -> int:
@@ -172,9 +172,8 @@ def _raw_option(parser: ArgumentParser) -> None:
     parser.add_argument("--raw", help="folder of raw tables, if they are not the warehouse's own")
 
 
-def _build_options(parser: ArgumentParser) -> None:
+def _layer_option(parser: ArgumentParser) -> None:
     parser.add_argument("--layers", nargs="+", choices=LAYERS, default=list(LAYERS))
-    parser.add_argument("--mart-layout", choices=[layout.name.lower() for layout in Layout], default="whole")
 
 
 def _month_option(parser: ArgumentParser) -> None:
@@ -204,7 +203,7 @@ _WAREHOUSE_COMMANDS = {
     "reload": (_reload, _csv_options),
     "quarantine": (_quarantine, _csv_options),
     "refresh": (_refresh, _response_options, _retry_options),
-    "build": (_build, _raw_option, _build_options),
+    "build": (_build, _raw_option, _layer_option),
     "test": (_test, _raw_option),
     "backfill": (_backfill, _month_option, _raw_option),
     "restate": (_restate, _restate_options),
@@ -219,6 +218,7 @@ def build_parser() -> ArgumentParser:
     for name, (action, *options) in _WAREHOUSE_COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.add_argument("warehouse", help="folder of the stored tables")
+        command.add_argument("--by-month", action="store_true", help="partition new trip tables and marts by month")
         command.set_defaults(action=action)
         for add_options in options:
             add_options(command)
@@ -245,6 +245,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if args.command == "query":
             return _query(spark, args) or 0
-        return args.action(Warehouse(spark, args.warehouse), args) or 0
+        return args.action(Warehouse(spark, args.warehouse, BY_MONTH if args.by_month else None), args) or 0
     except NoTripsError as error:
         parser.exit(2, f"{error}\n")

@@ -14,6 +14,7 @@ LIGHT_BELOW_MM = 2.5
 
 
 def daypart(time: str) -> Column:
+    """The part of the day in which a time lies."""
     by_hour = [DAYPARTS[-1]] * 24
     for name, (first, last) in DAYPART_HOURS.items():
         by_hour[first : last + 1] = [name] * (last + 1 - first)

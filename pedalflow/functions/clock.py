@@ -67,6 +67,7 @@ def midnight(day: date) -> Column:
 
 
 def date_of(time: str) -> Column:
+    """The date of a date or time."""
     return F.expr(f"CAST({time} AS DATE)")
 
 
@@ -76,6 +77,7 @@ def month_of(time: str) -> Column:
 
 
 def is_weekend(time: str) -> Column:
+    """Whether a date or time falls on a Saturday or Sunday."""
     return F.expr(f"weekday(CAST({time} AS DATE)) >= 5")
 
 

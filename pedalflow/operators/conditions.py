@@ -74,6 +74,7 @@ def attach_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def attach_both(rows: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the weather of trip_hour and the holiday of trip_date."""
     return attach_holidays(attach_weather(rows, weather), holidays)
 
 

@@ -1,6 +1,6 @@
 """Running balances through the day: bikes on the road, and bikes at each station."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import bands, clock
@@ -17,7 +17,7 @@ def daily_extremes(changes: DataFrame, keys: list[str], tally: str, slice_second
     and a day then needs only the running sum of its slices.
     """
 
-    def running_change(*partition: str, order: str):
+    def running_change(*partition: str, order: str) -> Column:
         ordered = Window.partitionBy(*keys, *partition).orderBy(order)
         return F.sum("change").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
@@ -51,25 +51,16 @@ def daily_extremes(changes: DataFrame, keys: list[str], tally: str, slice_second
 def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each date, when that was, and those carried over midnight.
 
-    A trip is started afresh at each midnight that it outlasts, of which a clean trip has at most two. That
-    makes every date independent of the dates before it.
+    A clean trip crosses at most 24 hour boundaries, and so at most one midnight. It is started afresh there,
+    which makes every date independent of the dates before it.
     """
     events = """
-        stack(4, started_at, 1, 0,
-                 if(ended_at IN (midnight, next_midnight), NULL, ended_at), -1, 0,
-                 if(ended_at > midnight, midnight, NULL), 1, 1,
-                 if(ended_at > next_midnight, next_midnight, NULL), 1, 1) AS (instant, change, carried_over)
+        stack(3, started_at, 1, 0,
+                 nullif(ended_at, midnight), -1, 0,
+                 if(ended_at > midnight, midnight, NULL), 1, 1) AS (instant, change, carried_over)
     """
-    changes = (
-        trips.selectExpr(
-            "started_at",
-            "ended_at",
-            "CAST(trip_date + 1 AS TIMESTAMP_NTZ) AS midnight",
-            "CAST(trip_date + 2 AS TIMESTAMP_NTZ) AS next_midnight",
-        )
-        .selectExpr(events)
-        .where("instant IS NOT NULL")
-    )
+    midnight = F.date_add("trip_date", 1).cast("timestamp_ntz")
+    changes = trips.withColumn("midnight", midnight).selectExpr(events).where("instant IS NOT NULL")
     return daily_extremes(changes, [], "carried_over", slice_seconds=60).selectExpr(
         "day AS ride_date", "highest AS peak_trips", "highest_at AS peak_at", "carried_over"
     )

@@ -1,48 +1,48 @@
 """The raw rows that cleaning removes, each with the rule that removed it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.operators.trips import COPY_ORDER, trip_defect, type_trips
+from pedalflow.operators.trips import packed_copy, trip_defect, type_trips
 from pedalflow.sources.scratch import materialize
 
 
+def repeated_ids(raw: DataFrame) -> DataFrame:
+    """The ride ids, null included, that more than one row has, as repeated_id. Only that column is read."""
+    ids = raw.groupBy(F.col("ride_id").alias("repeated_id")).count()
+    return materialize(ids.where("count > 1").drop("count"))
+
+
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that are not clean trips, unchanged, with their outcome: duplicate or a `trip_defect`.
 
-    Most rides have a single row and need no ranking, so the repeated ids are found first, from that column
-    alone.
+    Most rides have a single row, which only needs checking. Just the others' rows compete for their ride.
     """
-    ids = raw.groupBy(F.col("ride_id").alias("repeated_id")).count()
-    repeated = materialize(ids.where("count > 1").drop("count"))
-    is_repeated = F.expr("ride_id <=> repeated_id")
-    original = F.struct(*raw.columns).alias("original")
-
+    repeated, is_repeated = repeated_ids(raw), F.expr("ride_id <=> repeated_id")
     broken_singles = (
-        type_trips(raw, original)
-        .select("ride_id", "original", trip_defect().alias("outcome"))
+        type_trips(raw.withColumn("original", F.struct(*raw.columns)), "original")
+        .select("original.*", trip_defect().alias("outcome"))
         .where("outcome IS NOT NULL")
         .join(repeated, is_repeated, "left_anti")
     )
-    copies = _mark_chosen(type_trips(materialize(raw.join(repeated, is_repeated, "left_semi")), original))
-    outcome = F.when(F.col("chosen"), trip_defect()).otherwise("duplicate").alias("outcome")
-    lost_copies = copies.select("ride_id", "original", outcome).where("outcome IS NOT NULL")
-    return broken_singles.unionByName(lost_copies).select("original.*", "outcome")
+    return broken_singles.unionByName(_lost_copies(raw.join(repeated, is_repeated, "left_semi")))
 
 
-def _mark_chosen(typed: DataFrame) -> DataFrame:
-    """Flag exactly one copy of each ride as chosen, keeping all rows.
+def _lost_copies(copies: DataFrame) -> DataFrame:
+    """All copies but each ride's chosen one, and that too if it has a defect.
 
-    Copies compete first within the input partition that they come from, and only the winners meet in a final.
-    The losers stay spread out, so no task receives all copies of a heavily repeated ride.
+    The copies are numbered and stored, which tells identical ones apart for good. The winners are then joined
+    back by number, so no task receives all copies of a heavily repeated ride.
     """
-    order = [*(F.asc_nulls_last(column) for column in COPY_ORDER), "original"]
-    heat = Window.partitionBy("ride_id", "heat").orderBy(*order)
-    return (
-        typed.withColumn("heat", F.spark_partition_id())
-        .withColumn("heat", F.when(F.row_number().over(heat) > 1, F.col("heat")))
-        .withColumn("chosen", F.isnull("heat") & (F.row_number().over(heat) == 1))
+    numbered = materialize(copies.withColumn("copy_no", F.monotonically_increasing_id()))
+    chosen = (
+        type_trips(numbered, "copy_no")
+        .groupBy("ride_id")
+        .agg(F.min(F.struct(packed_copy().alias("copy"), "copy_no")).alias("best"))
+        .select("best.copy_no", F.coalesce(trip_defect("best.copy."), F.lit("kept")).alias("outcome"))
     )
+    judged = numbered.join(chosen, "copy_no", "left").fillna("duplicate", ["outcome"])
+    return judged.where("outcome != 'kept'").drop("copy_no")
 
 
 def outcome_counts(raw: DataFrame, removed: DataFrame) -> DataFrame:

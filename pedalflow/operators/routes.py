@@ -10,10 +10,12 @@ ROUTE = ("start_station_id", "end_station_id")
 
 
 def routed_trips(trips: DataFrame) -> DataFrame:
+    """The trips that have a station at both ends."""
     return trips.where(has_station(*ROUTE))
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
+    """Rides per route."""
     return routed_trips(trips).groupBy(*ROUTE).agg(F.count("*").alias("rides"))
 
 

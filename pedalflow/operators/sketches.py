@@ -1,6 +1,6 @@
 """Estimates from small summaries that can be combined without reading the trips again."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pedalflow.functions.clock import micro_minutes
@@ -30,7 +30,7 @@ def approximate_rider_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def _by_month_and_overall(rows: DataFrame):
+def _by_month_and_overall(rows: DataFrame) -> GroupedData:
     keys = ("member_casual", "trip_month")
     return rows.groupingSets([keys, keys[:1]], *keys)
 

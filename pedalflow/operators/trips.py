@@ -14,57 +14,28 @@ from pedalflow.schemas import RIDER_TYPES
 MAX_HOUR_BOUNDARIES = 24
 MIN_ROUND_TRIP_SECONDS = 60
 
-
-def _label(column: str) -> Column:
-    return F.expr(f"lower(trim({column}))")
-
-
-def _parsed_time(column: str) -> Column:
-    return F.col(f"parsed_{column}")
-
-
-# The typed columns, in output order, and how each is read from its raw text.
-COLUMN_READERS = {
-    "ride_id": F.col,
-    "rideable_type": F.col,
-    "member_casual": _label,
-    "started_at": _parsed_time,
-    "ended_at": _parsed_time,
-    "start_station_name": F.trim,
-    "start_station_id": F.col,
-    "end_station_name": F.trim,
-    "end_station_id": F.col,
-    "start_lat": parse_number,
-    "start_lng": parse_number,
-    "end_lat": parse_number,
-    "end_lng": parse_number,
-}
-TYPED_COLUMNS = tuple(COLUMN_READERS)
+COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
+STATION_COLUMNS = ("start_station_name", "start_station_id", "end_station_name", "end_station_id")
+TYPED_COLUMNS = ("ride_id", "rideable_type", "member_casual", "started_at", "ended_at", *STATION_COLUMNS, *COORDINATES)
 
 # Copies of a ride are compared by these columns in turn, nulls last, and the smallest is chosen. The
 # earliest start decides; the others only make the choice independent of row order.
-COPY_ORDER = (
-    "started_at",
-    "ended_at",
-    "rideable_type",
-    "start_station_name",
-    "start_station_id",
-    "end_station_name",
-    "end_station_id",
-    "start_lat",
-    "start_lng",
-    "end_lat",
-    "end_lng",
-    "member_casual",
-)
-
-
-def type_trips(raw: DataFrame, *carried: str | Column) -> DataFrame:
+COPY_ORDER = ("started_at", "ended_at", "rideable_type", *STATION_COLUMNS, *COORDINATES, "member_casual")
+
+
+def type_trips(raw: DataFrame, *carried: str) -> DataFrame:
     """One typed row per raw row, followed by the `carried` columns. Unreadable values become null."""
     # A generator parses each time once. Spark would copy a plain expression into every rule that filters on it.
-    times = F.stack(F.lit(1), parse_time("started_at"), parse_time("ended_at"))
-    parsed = raw.select("*", times.alias("parsed_started_at", "parsed_ended_at"))
-    return parsed.select(*(read(column).alias(column) for column, read in COLUMN_READERS.items()), *carried)
+    times = F.stack(F.lit(1), parse_time("started_at"), parse_time("ended_at")).alias("start_time", "end_time")
+    typed = {
+        "member_casual": F.lower(F.trim("member_casual")),
+        "started_at": F.col("start_time"),
+        "ended_at": F.col("end_time"),
+        "start_station_name": F.trim("start_station_name"),
+        "end_station_name": F.trim("end_station_name"),
+        **{coordinate: parse_number(coordinate) for coordinate in COORDINATES},
+    }
+    return raw.select("*", times).withColumns(typed).selectExpr(*TYPED_COLUMNS, *carried)
 
 
 def packed_copy() -> Column:
@@ -94,6 +65,7 @@ def choose_copies(typed: DataFrame) -> DataFrame:
 
 
 def duration_seconds() -> Column:
+    """A typed trip's whole seconds on the wall clock."""
     return clock.seconds_between("started_at", "ended_at")
 
 
@@ -121,17 +93,16 @@ def valid_trips(typed: DataFrame, *carried: str) -> DataFrame:
 
 def with_derived_columns(typed: DataFrame, *carried: str) -> DataFrame:
     """The typed columns, then duration, flags and calendar columns, then the `carried` ones."""
-    return typed.select(
-        *TYPED_COLUMNS,
-        (clock.micro_minutes(duration_seconds()) / 1e6).alias("trip_duration_min"),
-        F.isnull("start_station_name").alias("station_missing"),
-        (~in_service_area("start_lat", "start_lng")).alias("geo_bad"),
-        clock.date_of("started_at").alias("trip_date"),
-        clock.hour_start(clock.hour_number("started_at")).alias("trip_hour"),
-        F.dayname(clock.date_of("started_at")).alias("day_of_week"),
-        clock.is_weekend("started_at").alias("is_weekend"),
-        *carried,
-    )
+    derived = {
+        "trip_duration_min": clock.micro_minutes(duration_seconds()) / 1e6,
+        "station_missing": F.isnull("start_station_name"),
+        "geo_bad": ~in_service_area("start_lat", "start_lng"),
+        "trip_date": clock.date_of("started_at"),
+        "trip_hour": clock.hour_start(clock.hour_number("started_at")),
+        "day_of_week": F.dayname(clock.date_of("started_at")),
+        "is_weekend": clock.is_weekend("started_at"),
+    }
+    return typed.withColumns(derived).selectExpr(*TYPED_COLUMNS, *derived, *carried)
 
 
 def clean_trips(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -149,6 +120,7 @@ def clean_trips(raw: DataFrame, start: date | None = None, end: date | None = No
 
 
 def known_rider() -> Column:
+    """True for members and casual riders, but not for null or unexpected rider types."""
     return F.expr(f"member_casual IN {RIDER_TYPES}")
 
 
@@ -158,4 +130,5 @@ def has_station(*id_columns: str) -> Column:
 
 
 def trip_month() -> Column:
+    """First day of the month of trip_date."""
     return clock.month_of("trip_date").alias("trip_month")

@@ -24,24 +24,19 @@ log = logging.getLogger(__name__)
 _STORED = LAYERS | {"intermediate": ("hourly_rides",)}
 
 
-def build_models(models: Models, layers: Collection[str] = tuple(LAYERS), mart_layout: Layout = Layout.WHOLE) -> None:
-    """Build the chosen layers in dependency order. `mart_layout` partitions the dated marts if they are new."""
+def build_models(models: Models, layers: Collection[str] = tuple(LAYERS)) -> None:
+    """Build the chosen layers in dependency order."""
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {list(LAYERS)}.")
     for layer, names in _STORED.items():
         if layer in layers:
-            store_models(models, names, mart_layout)
+            store_models(models, names)
             log.info("Built %s: %s", layer, ", ".join(names))
 
 
-def store_models(models: Models, names: Collection[str], mart_layout: Layout = Layout.WHOLE) -> None:
+def store_models(models: Models, names: Collection[str], layout: Layout = Layout.WHOLE) -> None:
     """Replace the named models, of which none may be an input of another, all at the same time."""
-
-    def replace(name: str) -> None:
-        layout = mart_layout if name in DATED_MARTS else Layout.WHOLE
-        models.warehouse.table(name, layout).replace(models.derive(name))
-
-    together(models.spark, replace, names)
+    together(models.spark, lambda name: models.warehouse.table(name, layout).replace(models.derive(name)), names)
 
 
 def rewrite_dates(models: Models, hourly: DataFrame, dates: Collection[date]) -> None:

@@ -79,8 +79,11 @@ def record_changes(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int, si
 
 
 def _log_batch(log: BatchLog, batch_id: int, raw_trips: DataFrame, earlier: list[int]) -> None:
-    """Most rides of a batch are new. So the log is searched by its id column alone, and full copies are read
-    only from the batches that hold one of the few rides sent again."""
+    """Let the batch's copies compete with those logged in the `earlier` batches, and log the outcome.
+
+    Most rides of a batch are new. So the log is searched by its id column alone, and full copies are read only
+    from the batches that hold one of the few rides sent again.
+    """
     copies = type_trips(raw_trips).select("ride_id", packed_copy().alias("copy"), F.lit(False).alias("logged"))
     if not earlier:
         log.put(batch_id, _displacements(copies))

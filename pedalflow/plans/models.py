@@ -9,7 +9,7 @@ from pedalflow.operators import conditions, durations, marts, trips
 from pedalflow.schemas import INPUT_SCHEMAS
 from pedalflow.sources.scratch import materialize
 from pedalflow.sources.tables import read_input
-from pedalflow.sources.warehouse import Warehouse
+from pedalflow.sources.warehouse import Layout, Warehouse
 
 
 class Definition(NamedTuple):
@@ -37,6 +37,9 @@ MARTS = (*DATED_MARTS, "fct_hourly_pattern", "fct_rider_summary")
 # The published models of each layer. A layer reads only the layers before it.
 LAYERS = {"staging": ("stg_trips", *CONDITIONS), "intermediate": ("int_trips_enriched",), "marts": MARTS}
 
+# Layouts for a warehouse that others read by date. They cost each build a second shuffle of the trips.
+BY_MONTH = dict.fromkeys(("stg_trips", *DATED_MARTS), Layout.MONTH)
+
 
 class Models:
     """Input tables and models by name, as in `models["stg_trips"]`.

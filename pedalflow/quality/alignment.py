@@ -32,24 +32,20 @@ def weather_coverage(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 def range_alignment(period: Period, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """One row per source. Weather must enclose the trips' period and holidays must lie within it."""
-    start, end = (f"DATE '{day.isoformat()}'" for day in period)
-    inside = f"day BETWEEN {start} AND {end}"
-
-    def summary(source: str, rows: DataFrame, time: str, ok: str, days_missing: str) -> DataFrame:
-        days = rows.groupBy(clock.date_of(time).alias("day")).agg(F.count("*").alias("n"))
-        rows_outside = f"coalesce(sum(if({inside}, 0, n)), 0)"
-        return days.selectExpr(f"'{source}'", "min(day)", "max(day)", ok, rows_outside, days_missing)
-
-    trips = small_table(
+    inside, first, last = F.col("day").between(*period), F.min("day"), F.max("day")
+    rows_outside = F.count_if(~inside)
+    trip_row = small_table(
         weather.sparkSession,
         [("trips", *period, True, 0, None)],
         "source string, min_date date, max_date date, ok boolean, rows_outside bigint, days_missing bigint",
     )
-    encloses = f"coalesce(min(day) <= {start} AND max(day) >= {end}, false)"
-    uncovered = f"datediff({end}, {start}) + 1 - count_if({inside})"
-    return trips.union(summary("weather", weather, "weather_hour", encloses, uncovered)).union(
-        summary("holidays", holidays, "holiday_date", f"count_if(NOT {inside}) = 0", "NULL")
-    )
+    encloses = F.coalesce((first <= period.start) & (last >= period.end), F.lit(False))
+    days_missing = (period.end - period.start).days + 1 - F.count_distinct(F.when(inside, F.col("day")))
+    weather_days = weather.select(clock.date_of("weather_hour").alias("day"))
+    weather_row = weather_days.agg(F.lit("weather"), first, last, encloses, rows_outside, days_missing)
+    holiday_days = holidays.select(F.col("holiday_date").alias("day"))
+    holiday_row = holiday_days.agg(F.lit("holidays"), first, last, rows_outside == 0, rows_outside, F.lit(None))
+    return trip_row.union(weather_row).union(holiday_row)
 
 
 def weather_accuracy(

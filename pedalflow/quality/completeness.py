@@ -1,8 +1,9 @@
 """What the trips lack, and how late they arrive."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import clock
@@ -18,46 +19,46 @@ from pedalflow.operators.trips import (
     valid_trips,
 )
 from pedalflow.schemas import LOAD_KEY
+from pedalflow.sources.tables import small_table
 
 
 def null_profile(raw_trips: DataFrame, trips: DataFrame) -> DataFrame:
     """Per trip column: raw nulls, raw values that typing cannot read, and nulls left in the clean trips."""
+    originals = {f"raw_{column}": F.col(column) for column in TYPED_COLUMNS}
+    before = _counts_per_column(
+        type_trips(raw_trips.withColumns(originals), *originals),
+        raw_nulls=lambda column: f"raw_{column} IS NULL",
+        unreadable=lambda column: f"raw_{column} IS NOT NULL AND {column} IS NULL",
+    )
+    after = _counts_per_column(trips, clean_nulls=lambda column: f"{column} IS NULL")
+    return before.join(after, "column_name").withColumn("passed", F.col("clean_nulls") == 0)
 
-    def per_column(rows: DataFrame, *conditions: str) -> DataFrame:
-        counts = ", ".join(f"count_if({condition})" for condition in conditions)
-        entries = ", ".join(f"struct('{column}', {counts.format(column)})" for column in TYPED_COLUMNS)
-        return rows.selectExpr(f"array({entries}) AS entries").selectExpr(
-            "inline(entries) AS (column_name, raw_nulls, unreadable, clean_nulls)"
-        )
 
-    typed = type_trips(raw_trips, *(F.expr(f"{column} AS raw_{column}") for column in TYPED_COLUMNS))
-    return (
-        per_column(typed, "raw_{0} IS NULL", "raw_{0} IS NOT NULL AND {0} IS NULL", "false")
-        .union(per_column(trips, "false", "false", "{0} IS NULL"))
-        .groupBy("column_name")
-        .agg(*(F.sum(count).alias(count) for count in ("raw_nulls", "unreadable", "clean_nulls")))
-        .withColumn("passed", F.col("clean_nulls") == 0)
-    )
+def _counts_per_column(rows: DataFrame, **conditions: Callable[[str], str]) -> DataFrame:
+    """From one aggregation, a row per trip column with the number of rows that meet each condition on it."""
+
+    def counts(column: str) -> Column:
+        counted = ", ".join(f"count_if({condition(column)}) AS {name}" for name, condition in conditions.items())
+        return F.expr(f"struct('{column}' AS column_name, {counted})")
+
+    return rows.agg(F.array(*map(counts, TYPED_COLUMNS)).alias("columns")).select(F.inline("columns"))
 
 
 def flag_rates(trips: DataFrame) -> DataFrame:
     """Shares of trips without a station or with a bad or unknown position, by month and overall (null)."""
-    counts = {
-        "trips": "count(*)",
-        "station_missing": "count_if(station_missing)",
-        "geo_bad": "count_if(geo_bad)",
-        "geo_unknown": "count_if(geo_bad IS NULL)",
-    }
-    monthly = trips.groupBy(trip_month()).agg(*(F.expr(count).alias(name) for name, count in counts.items()))
-    # The row of zeros keeps the overall row when there are no trips.
-    zeros = trips.sparkSession.range(0, 1, 1, 1).selectExpr("NULL", *["0L"] * len(counts))
+    flags = {"station_missing": "station_missing", "geo_bad": "geo_bad", "geo_unknown": F.isnull("geo_bad")}
+    monthly = trips.groupBy(trip_month()).agg(
+        F.count("*").alias("trips"), *(F.count_if(flag).alias(name) for name, flag in flags.items())
+    )
+    # The added row keeps the overall row when there are no trips.
+    no_trips = small_table(trips.sparkSession, [(0,)], "trips bigint")
     return (
-        monthly.selectExpr("explode(array(trip_month, NULL)) AS trip_month", *counts)
-        .union(zeros)
+        monthly.withColumn("trip_month", F.explode(F.array("trip_month", F.lit(None))))
+        .unionByName(no_trips, allowMissingColumns=True)
         .groupBy("trip_month")
         .agg(
             F.sum("trips").alias("trips"),
-            *(F.expr(f"try_divide(sum({flag}), sum(trips)) AS {flag}_rate") for flag in list(counts)[1:]),
+            *(F.try_divide(F.sum(name), F.sum("trips")).alias(f"{name}_rate") for name in flags),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pedalflow.operators.rejects import repeated_ids
 from pedalflow.operators.trips import TYPED_COLUMNS, type_trips
 from pedalflow.schemas import LOAD_KEY, TRIP_FIELDS
 from pedalflow.sources.scratch import materialize
@@ -50,9 +51,8 @@ def conflicting_copies(raw_trips: DataFrame) -> DataFrame:
 
     Repeated ids are found from that column alone, so only their rows are typed and compared.
     """
-    ids = raw_trips.where("ride_id IS NOT NULL").groupBy("ride_id").count()
-    repeated = materialize(ids.where("count > 1").drop("count"))
-    rows = materialize(type_trips(raw_trips.join(repeated, "ride_id", "left_semi"), "source_file"))
+    copies = raw_trips.join(repeated_ids(raw_trips), F.expr("ride_id = repeated_id"), "left_semi")
+    rows = materialize(type_trips(copies, "source_file"))
 
     differing = ", ".join(
         f"if(min({column}) != max({column}) OR count({column}) NOT IN (0, count(*)), '{column}', NULL)"

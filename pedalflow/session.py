@@ -14,6 +14,7 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         # A run generates several hundred classes, and a stream needs the same ones again for every batch.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         # Recording the Python call site of each expression costs several JVM calls apiece.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -21,7 +22,9 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
-            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m")
             .config("spark.sql.shuffle.partitions", local_cores)
+            # Short tasks spend much of their time claiming fresh memory.
+            .config("spark.buffer.pageSize", "4m")
+            .config("spark.driver.extraJavaOptions", "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages")
         )
     return builder.getOrCreate()

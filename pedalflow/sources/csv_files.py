@@ -70,10 +70,12 @@ def parse_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def accepted(lines: DataFrame) -> DataFrame:
+    """The fields, source_file and landed_at of the well-formed lines."""
     return lines.where("reason IS NULL").drop("line_text", "reason")
 
 
 def rejected(lines: DataFrame) -> DataFrame:
+    """The malformed lines, each with its file and reason."""
     return lines.where("reason IS NOT NULL").select("source_file", "line_text", "reason")
 
 

@@ -16,7 +16,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return tempfile.gettempdir()
     raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
 

@@ -11,6 +11,7 @@ from pedalflow.schemas import INPUT_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table of this name."""
     return f"{folder}/{name}.parquet"
 
 

@@ -5,7 +5,7 @@ partitions in once all tasks have succeeded. A job that fails while computing le
 a job may read the partitions that it replaces. One job at a time may write to a table.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from enum import Enum
 
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pedalflow.functions.clock import date_of, on_dates
 from pedalflow.sources.folders import child_names
 from pedalflow.sources.scratch import scratch_folder
-from pedalflow.sources.tables import table_path
+from pedalflow.sources.tables import small_table, table_path
 
 # The column that dates a table's rows, where it is not trip_date.
 DATE_COLUMNS = {"stg_weather": "weather_hour", "station_hourly_departures": "trip_hour"}
+_ONLY_PARTITION = "current"
 
 
 class Layout(Enum):
@@ -32,12 +33,10 @@ class Layout(Enum):
     DAY = "day"
 
     def partition_of(self, day: date) -> str:
-        return {Layout.WHOLE: "current", Layout.MONTH: day.isoformat()[:7], Layout.DAY: day.isoformat()}[self]
+        return {Layout.MONTH: day.isoformat()[:7], Layout.DAY: day.isoformat()}.get(self, _ONLY_PARTITION)
 
     def arrange(self, rows: DataFrame, date_column: str) -> DataFrame:
-        """Add the partition column, and spread the rows over tasks so that a partition gets few files."""
-        if self is Layout.WHOLE:
-            return rows.withColumn(self.value, F.lit("current"))
+        """Add the month or day, and spread the rows over tasks so that a partition gets few files."""
         day = date_of(date_column).cast("string")
         if self is Layout.MONTH:
             # Unlike a repartition, this splits a very full month over many tasks.
@@ -69,29 +68,26 @@ class _PartitionedFolder:
         everything = reader.parquet(self.path)
         return everything if partitions is None else everything.limit(0)
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str], blank: str) -> int:
-        """Store the rows, empty those of `partitions` that receive none, and return the number stored.
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.column).parquet(self.path)
+        self._schema = rows.drop(self.column).schema
 
-        A new table without rows gets the empty partition `blank`, so that its columns can still be read.
-        """
+    def _overwrite_one(self, partition: str | int, rows: DataFrame) -> int:
+        """Make the rows the content of one partition and return their number."""
         seen = Observation()
-        filled = F.collect_set(self.column).cast("array<string>")
-        (
-            rows.observe(seen, F.count("*").alias("rows"), filled.alias("filled"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.column)
-            .parquet(self.path)
-        )
-        written = seen.get
-        nothing = rows.drop(self.column).limit(0)
-        emptied = set(partitions) - set(written["filled"])
-        if not written["rows"] and not emptied and not self.exists():
-            emptied = {blank}
-        for value in emptied:
+        # The partition is added last, where Spark sees that it is constant and does not sort the rows by it.
+        self._overwrite(rows.observe(seen, F.count("*").alias("rows")).withColumn(self.column, F.lit(partition)))
+        if not seen.get["rows"]:
+            self._empty([partition])
+        return seen.get["rows"]
+
+    def _empty(self, partitions: Collection[str | int]) -> None:
+        """Give the partitions no rows. They keep their columns, so that an empty table can still be read."""
+        for value in partitions:
+            nothing = small_table(self.spark, [], self._schema.toDDL())
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={value}")
-        self._schema = nothing.schema
-        return written["rows"]
 
 
 class Table(_PartitionedFolder):
@@ -101,10 +97,15 @@ class Table(_PartitionedFolder):
         stored = {name.partition("=")[0] for name in child_names(spark, path)}
         if len(stored) > 1 or stored - {known.value for known in Layout}:
             raise ValueError(f"{path} holds files that are not a warehouse table; choose another folder.")
-        self.layout = Layout(stored.pop()) if stored else layout
+        self._was_stored = bool(stored)
+        self.layout = Layout(*stored) if stored else layout
         self.date_column = date_column
         super().__init__(spark, path, self.layout.value)
 
+    @property
+    def layout_is_fixed(self) -> bool:
+        return self._was_stored or self._schema is not None
+
     def read(self) -> DataFrame:
         return self._read().drop(self.column)
 
@@ -141,8 +142,16 @@ class Table(_PartitionedFolder):
         return {self.layout.partition_of(day) for day in dates} & self._partitions()
 
     def _store(self, rows: DataFrame, partitions: Collection[str]) -> int:
+        """Store the rows, empty those of `partitions` that receive none, and return the number stored."""
+        if self.layout is Layout.WHOLE:
+            return self._overwrite_one(_ONLY_PARTITION, rows)
+        seen = Observation()
         arranged = self.layout.arrange(rows, self.date_column)
-        return self._overwrite(arranged, partitions, blank=self.layout.partition_of(date.max))
+        self._overwrite(arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("filled")))
+        self._empty(set(partitions) - set(seen.get["filled"]))
+        if not seen.get["rows"] and not self._partitions():
+            self._empty([self.layout.partition_of(date.max)])
+        return seen.get["rows"]
 
 
 class BatchLog(_PartitionedFolder):
@@ -161,24 +170,29 @@ class BatchLog(_PartitionedFolder):
 
     def put(self, batch: int, rows: DataFrame, replacing: Collection[int] = ()) -> int:
         """Store one batch, empty the batches it is `replacing`, and return the number of rows stored."""
-        partitions = {str(number) for number in (batch, *replacing)}
-        return self._overwrite(rows.withColumn(self.column, F.lit(batch)), partitions, blank=str(batch))
+        stored = self._overwrite_one(batch, rows)
+        self._empty(set(replacing) - {batch})
+        return stored
 
 
 class Warehouse:
-    """A folder of named tables. Without a `root` it is a scratch folder that ends with the application."""
+    """A folder of named tables. Without a `root` it is a scratch folder that ends with the application.
+
+    `layouts` says how to partition tables that do not exist yet. A stored table keeps the layout it has.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, layouts: Mapping[str, Layout] | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
+        self._layouts = layouts or {}
         self._tables: dict[str, Table] = {}
         self._logs: dict[str, BatchLog] = {}
 
     def table(self, name: str, layout: Layout = Layout.WHOLE) -> Table:
-        """The named table. `layout` applies to a new table; a stored one keeps the layout it has."""
+        """The named table. If it is new and the warehouse names no layout for it, it gets `layout`."""
         table = self._tables.get(name)
-        if table is None or not table.exists():
-            date_column = DATE_COLUMNS.get(name, "trip_date")
+        if table is None or not table.layout_is_fixed:
+            layout, date_column = self._layouts.get(name, layout), DATE_COLUMNS.get(name, "trip_date")
             table = self._tables[name] = Table(self.spark, table_path(self.root, name), layout, date_column)
         return table
 

@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )

@@ -28,7 +28,7 @@ def test_steps_can_be_run_one_by_one(warehouse, csv_folders):
         ["reload", *folders],
         ["quarantine", *folders],
         ["load", "--trips", csv_folders.trips],
-        ["build", "--mart-layout", "month"],
+        ["build", "--by-month"],
         ["backfill", "--month", "2022-01"],
         ["stream", "alerts", "--trips", csv_folders.trips],
         ["test"],

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.plans import build, corrections, history, incremental
-from pedalflow.plans.models import DATED_MARTS, Models
+from pedalflow.plans.models import BY_MONTH, DATED_MARTS, Models
 from pedalflow.quality import checks
 from pedalflow.quality.duplicates import repeated_uploads
 from pedalflow.sources.tables import small_table
-from pedalflow.sources.warehouse import Layout
+from pedalflow.sources.warehouse import Warehouse
 from tests.support import assert_same, data_files, frame, reading, rows_of, trip, trip_on, write_inputs
 
 
@@ -50,14 +50,15 @@ def test_merge_reports_inserts_updates_and_deletes(spark, warehouse):
     assert rows_of(warehouse.read("stg_trips"), "ride_id") == [("kept",), ("new",), (None,)]
 
 
-def test_backfill_changes_one_month_and_a_restatement_keeps_its_rides(spark, warehouse, tmp_path):
+def test_backfill_changes_one_month_and_a_restatement_keeps_its_rides(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), BY_MONTH)
     trips = [trip_on("february", "2022-02-28"), trip_on("claimed", "2022-03-01"), trip_on("march", "2022-03-31")]
     late = [trip_on("claimed", "2022-02-28"), trip_on("late", "2022-03-31"), trip_on("april", "2022-04-01")]
     weather = [reading("2022-02-28T08:00"), reading("2022-03-31T08:00")]
     models = Models(spark, write_inputs(tmp_path / "then", raw_trips=trips, raw_weather=weather), warehouse)
     with pytest.raises(ValueError, match="build fct_daily_demand first"):
         corrections.backfill_month(models, date(2022, 3, 1))
-    build.build_models(models, mart_layout=Layout.MONTH)
+    build.build_models(models)
     february = data_files(warehouse.table("fct_daily_demand").path)["month=2022-02"]
 
     models = Models(spark, write_inputs(tmp_path / "now", raw_trips=trips + late), warehouse)

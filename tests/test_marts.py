@@ -82,7 +82,7 @@ def test_latest_weather_reaches_back_exactly_three_hours(spark, tmp_path):
 
 def test_peak_counts_trips_over_midnight_but_not_those_that_only_touch(spark, tmp_path):
     trips = [
-        trip("two midnights", "2022-01-05 23:30:00", "2022-01-06 23:59:00"),
+        trip("all day", "2022-01-05 23:30:00", "2022-01-06 23:59:00"),
         trip("until midnight", "2022-01-05 23:00:00", "2022-01-06 00:00:00"),
         trip("from midnight", "2022-01-06 00:00:00", "2022-01-07 00:00:00"),
     ]
