@@ -1,11 +1,13 @@
-"""Load, clean, test and analyse bike-share trips. The exit status is 1 if a data test fails."""
+"""Load, clean, test and analyse bike-share trips. The exit status is 1 if a data test fails, and 2 on an error."""
 
 import inspect
 import logging
+import traceback
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.period import NoTripsError
@@ -246,5 +248,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "query":
             return _query(spark, args) or 0
         return args.action(Warehouse(spark, args.warehouse, BY_MONTH if args.by_month else None), args) or 0
-    except NoTripsError as error:
+    except (NoTripsError, AnalysisException) as error:
         parser.exit(2, f"{error}\n")
+    except Exception:
+        parser.exit(2, traceback.format_exc())

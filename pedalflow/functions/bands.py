@@ -15,10 +15,8 @@ LIGHT_BELOW_MM = 2.5
 
 def daypart(time: str) -> Column:
     """The part of the day in which a time lies."""
-    by_hour = [DAYPARTS[-1]] * 24
-    for name, (first, last) in DAYPART_HOURS.items():
-        by_hour[first : last + 1] = [name] * (last + 1 - first)
-    return F.expr(f"array{tuple(by_hour)}[hour({time})]")
+    named = (F.when(F.hour(time).between(*hours), name) for name, hours in DAYPART_HOURS.items())
+    return F.coalesce(*named, F.lit("overnight"))
 
 
 def temp_bucket(temp_c: str) -> Column:

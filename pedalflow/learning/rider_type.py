@@ -9,7 +9,7 @@ from pedalflow.learning.glm import band, fit_glm
 from pedalflow.operators.trips import has_station, known_rider
 from pedalflow.sources.scratch import materialize
 
-BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
+BIKE_TYPES = ["classic_bike", "electric_bike", "docked_bike"]
 DURATION_LIMITS_MIN = (3, 5, 7, 10, 14, 20, 30, 45, 70, 120)
 
 # Limits for how far a station's casual share lies from the city's, and the number of average trips that are
@@ -24,10 +24,11 @@ def score_trips(enriched: DataFrame) -> DataFrame:
     All features are banded, so training sees one weighted row per combination of bands and costs the same for
     any number of trips.
     """
+    bike = F.coalesce(F.array_position(F.lit(BIKE_TYPES), F.col("rideable_type")).cast("int"), F.lit(0))
     factors = {
         "curve_point": (F.expr("24 * int(is_weekend OR is_holiday) + hour(started_at)"), 48),
         "duration": (band("trip_duration_min", DURATION_LIMITS_MIN), len(DURATION_LIMITS_MIN) + 2),
-        "bike": (F.expr(f"int(coalesce(array_position(array{BIKE_TYPES}, rideable_type), 0))"), 4),
+        "bike": (bike, len(BIKE_TYPES) + 1),
         "warmth": (band("temp_c", (COLD_BELOW_C, MILD_BELOW_C)), 4),
         "wet": (F.expr("if(precip_mm > 0, 1, 0)"), 2),
     }

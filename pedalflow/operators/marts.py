@@ -84,6 +84,12 @@ def daypart_demand(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     return _demand(with_daypart(attach_weather(hourly, weather)), ["trip_date", "daypart"], DAYPART_WEATHER)
 
 
+def with_rides_before(daily: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The daily mart with each row's rides in an earlier version of it, null where the row is new."""
+    before = earlier.selectExpr("trip_date AS day", "member_casual AS rider", "rides AS rides_before")
+    return daily.join(before, F.expr("trip_date = day AND member_casual <=> rider"), "left").drop("day", "rider")
+
+
 def hourly_pattern(hourly: DataFrame) -> DataFrame:
     """Rides per hour of the day, rider type and weekend flag: the commute and leisure curves.
 

@@ -56,21 +56,21 @@ def distance_and_speed(trips: DataFrame) -> DataFrame:
 
 def rider_differentiators(trips: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """Six features of a trip, ranked by how strongly each is associated with rider type (Cramér's V)."""
+    minutes = F.col("trip_duration_min")
+    band = F.when(minutes < SHORT_BELOW_MIN, "short").when(minutes < MEDIUM_BELOW_MIN, "medium").otherwise("long")
+    counts = (
+        trips.where(known_rider())
+        .groupBy("trip_hour", band.alias("duration_band"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("member_casual") == "casual").alias("casual"))
+    )
     features = {
         "hour_of_day": F.hour("trip_hour"),
         "is_weekend": F.col("is_weekend"),
         "is_holiday": F.col("is_holiday"),
         "duration_band": F.col("duration_band"),
         "temp_band": F.when(F.isnotnull("temp_c"), bands.temp_bucket("temp_c")),
-        "is_wet": F.expr("precip_mm > 0"),
+        "is_wet": F.col("precip_mm") > 0,
     }
-    minutes = F.col("trip_duration_min")
-    band = F.when(minutes < SHORT_BELOW_MIN, "short").when(minutes < MEDIUM_BELOW_MIN, "medium").otherwise("long")
-    counts = (
-        trips.where(known_rider())
-        .groupBy("trip_hour", band.alias("duration_band"))
-        .agg(F.count("*").alias("n"), F.expr("count_if(member_casual = 'casual') AS casual"))
-    )
     levels = (
         attach_both(with_calendar(counts), weather, holidays)
         .select("n", "casual", *(level.cast("string").alias(name) for name, level in features.items()))
@@ -79,20 +79,27 @@ def rider_differentiators(trips: DataFrame, weather: DataFrame, holidays: DataFr
         .groupBy("feature", "level")
         .agg(F.sum("n").alias("n"), F.sum("casual").alias("casual"))
     )
-    # With two rider types, Pearson's statistic is the spread of the levels' casual shares about the overall one.
+    # Equal strengths may differ in their last digits, depending on the order in which levels were added up.
+    among_the_six = Window.orderBy(F.round("cramers_v", 12).desc_nulls_last(), "feature")
+    return _associations(levels, list(features)).withColumn("strength_rank", F.row_number().over(among_the_six))
+
+
+def _associations(levels: DataFrame, features: list[str]) -> DataFrame:
+    """Pearson's statistic and Cramér's V for each feature, from its trips `n` and `casual` ones per level.
+
+    With two rider types, the statistic is the spread of the levels' casual shares about the overall share.
+    """
     feature = Window.partitionBy("feature")
-    chi_square = "try_divide(sum(n * pow(casual / n - share, 2)), max(share * (1 - share)))"
-    every_feature = small_table(trips.sparkSession, [(name,) for name in features], "feature string")
-    among_the_six = Window.orderBy(F.desc_nulls_last("cramers_v"), "feature")
+    chi_square = F.expr("try_divide(sum(n * pow(casual / n - share, 2)), max(share * (1 - share)))")
+    every_feature = small_table(levels.sparkSession, [(name,) for name in features], "feature string")
     return (
         levels.withColumn("share", F.sum("casual").over(feature) / F.sum("n").over(feature))
         .unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
-            F.expr("coalesce(sum(n), 0) AS trips"),
-            F.expr("int(count(level)) AS levels"),
-            F.expr(f"if(count(level) >= 2, {chi_square}, NULL) AS chi_square"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("trips"),
+            F.count("level").cast("int").alias("levels"),
+            F.when(F.count("level") >= 2, chi_square).alias("chi_square"),
         )
-        .withColumn("cramers_v", F.expr("sqrt(try_divide(chi_square, trips))"))
-        .withColumn("strength_rank", F.row_number().over(among_the_six))
+        .withColumn("cramers_v", F.sqrt(F.try_divide("chi_square", "trips")))
     )

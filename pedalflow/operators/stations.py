@@ -102,11 +102,11 @@ def name_history(trips: DataFrame) -> DataFrame:
 
 def rider_mix(trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Each station's departures by rider type, their share at commuting times, and its casual commute rank."""
-    commute = f"hour(started_at) IN {COMMUTE_HOURS} AND NOT is_weekend AND NOT is_holiday"
+    commute = F.hour("started_at").isin(*COMMUTE_HOURS) & F.expr("NOT is_weekend AND NOT is_holiday")
     stations = materialize(
         attach_holidays(trips.where(known_rider() & has_station("start_station_id")), holidays)
-        .selectExpr("start_station_id AS station_id", "member_casual = 'casual' AS casual", f"{commute} AS commute")
-        .groupBy("station_id")
+        .withColumns({"casual": F.col("member_casual") == "casual", "commute": commute})
+        .groupBy(F.col("start_station_id").alias("station_id"))
         .agg(
             F.expr("count_if(NOT casual) AS member_rides"),
             F.expr("count_if(casual) AS casual_rides"),

@@ -13,8 +13,6 @@ from pedalflow.operators.marts import with_calendar
 from pedalflow.operators.trips import known_rider
 from pedalflow.schemas import RIDER_TYPES
 
-_EACH_RIDER_TYPE = f"explode(array{RIDER_TYPES}) AS member_casual"
-
 
 def every_date(counts: DataFrame) -> DataFrame:
     """One row per date from the first to the last trip_date."""
@@ -25,7 +23,7 @@ def every_date(counts: DataFrame) -> DataFrame:
 def _zero_filled(counts: DataFrame, spine: DataFrame) -> DataFrame:
     """Rides of members and of casual riders for each row of the spine, 0 where there are none."""
     keys = [*spine.columns, "member_casual"]
-    zeros = spine.selectExpr("*", _EACH_RIDER_TYPE, "0L AS rides")
+    zeros = spine.select("*", F.explode(F.lit(list(RIDER_TYPES))), F.lit(0))
     rows = counts.where(known_rider()).select(*keys, "rides").union(zeros)
     return rows.groupBy(*keys).agg(F.sum("rides").alias("rides"))
 

@@ -105,23 +105,31 @@ def with_derived_columns(typed: DataFrame, *carried: str) -> DataFrame:
     return typed.withColumns(derived).selectExpr(*TYPED_COLUMNS, *derived, *carried)
 
 
-def clean_trips(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The clean trip table, optionally for starts from `start` up to but excluding `end`.
+def clean_trips(raw: DataFrame) -> DataFrame:
+    """The clean trip table. A ride whose chosen copy is invalid is absent, even if another copy would pass."""
+    return valid_trips(choose_copies(type_trips(raw)))
 
-    The copy is chosen first, so a ride whose chosen copy is invalid or starts before the period is absent
-    even if another copy would pass.
+
+def clean_trips_between(raw: DataFrame, start: date, end: date) -> DataFrame:
+    """The `clean_trips` that start from `start` up to but excluding `end`, shuffling only these in full.
+
+    A copy that starts after the period never beats one inside it, and is left out. A copy that starts before
+    the period always does, so its id alone is enough to claim the ride.
     """
-    typed = type_trips(raw)
-    if end:
-        # A copy that starts after the period never beats one inside it, so it need not be shuffled.
-        typed = typed.where(F.col("started_at") < clock.midnight(end))
-    trips = valid_trips(choose_copies(typed))
-    return trips.where(F.col("started_at") >= clock.midnight(start)) if start else trips
+    started_at = F.col("started_at")
+    rides = (
+        type_trips(raw)
+        .where(started_at < clock.midnight(end))
+        .select("ride_id", F.when(started_at >= clock.midnight(start), packed_copy()).alias("copy"))
+        .groupBy("ride_id")
+        .agg(F.min("copy").alias("chosen"), F.bool_or(F.isnull("copy")).alias("claimed"))
+    )
+    return valid_trips(unpack_copy(rides.where("NOT claimed"), "chosen"))
 
 
 def known_rider() -> Column:
     """True for members and casual riders, but not for null or unexpected rider types."""
-    return F.expr(f"member_casual IN {RIDER_TYPES}")
+    return F.col("member_casual").isin(*RIDER_TYPES)
 
 
 def has_station(*id_columns: str) -> Column:

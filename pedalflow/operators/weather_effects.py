@@ -7,6 +7,8 @@ from pedalflow.functions import bands, clock
 from pedalflow.functions.clock import SECONDS_PER_HOUR
 from pedalflow.operators.conditions import attach_weather
 
+_SPAN = ("member_casual", "first_hour", "last_hour")
+
 
 def _rides_by_bucket(mart: DataFrame, *keys: str) -> DataFrame:
     return mart.groupBy(*keys, "temp_bucket", "precip_bucket").agg(
@@ -26,7 +28,7 @@ def weather_response(daily: DataFrame) -> DataFrame:
 
 
 def daypart_weather_response(dayparts: DataFrame) -> DataFrame:
-    """Mean rides per rider type, daypart and weather bucket, and their ratio to dry weather as warm."""
+    """Mean rides per rider type, daypart and weather bucket, and their ratio to equally warm dry weather."""
     as_warm = Window.partitionBy("member_casual", "daypart", "temp_bucket")
     dry_rides = F.expr("max(if(precip_bucket = 'none', mean_rides, NULL))").over(as_warm)
     return _rides_by_bucket(dayparts, "member_casual", "daypart").select(
@@ -63,30 +65,12 @@ def matched_rain_effect(series: DataFrame) -> DataFrame:
 def rain_exposure(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Per month and rider type: riding time in wet and in unknown hours, and the trips that met rain.
 
-    Trips that touch the same run of hours meet the same weather. They are added up first, and only these
-    runs are split into hours and joined to the readings.
+    Trips that touch the same span of hours meet the same weather. They are added up first, and only these
+    spans are split into hours and joined to the readings.
     """
-    hour = SECONDS_PER_HOUR
-    run = ["member_casual", "first_hour", "last_hour"]
-    runs = (
-        trips.withColumns({"begins": clock.second_number("started_at"), "ends": clock.second_number("ended_at")})
-        .withColumn("first_hour", F.expr(f"floor(begins / {hour})"))
-        .withColumn("last_hour", F.expr(f"floor(greatest(begins, ends - 1) / {hour})"))
-        .groupBy(*run)
-        .agg(
-            F.count("*").alias("trips"),
-            F.expr("count_if(ends > begins) AS timed_trips"),
-            F.expr(f"sum(begins - first_hour * {hour}) AS before_start"),
-            F.expr(f"sum((last_hour + 1) * {hour} - ends) AS after_end"),
-        )
-    )
-    seconds = f"trips * {hour} - if(hour_no = first_hour, before_start, 0) - if(hour_no = last_hour, after_end, 0)"
-    hours = runs.selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour_no").withColumns(
-        {"seconds": F.expr(seconds), "clock_hour": clock.hour_start(F.col("hour_no"))}
-    )
-    return (
-        attach_weather(hours, weather, hour="clock_hour")
-        .groupBy(*run, "trips")
+    spans = (
+        attach_weather(_hours_of_spans(trips), weather, hour="clock_hour")
+        .groupBy(*_SPAN, "trips")
         .agg(
             F.min("clock_hour").alias("trip_hour"),
             F.sum("seconds").alias("ride_seconds"),
@@ -95,12 +79,31 @@ def rain_exposure(trips: DataFrame, weather: DataFrame) -> DataFrame:
             F.expr("max(if(precip_mm > 0, timed_trips, 0)) AS wet_trips"),
             F.expr("bool_or(hour_no = first_hour AND precip_mm <= 0) AS started_dry"),
         )
-        .groupBy(clock.month_of("trip_hour").alias("trip_month"), "member_casual")
+    )
+    totals = ("trips", "ride_seconds", "wet_seconds", "unknown_seconds", "wet_trips")
+    return spans.groupBy(clock.month_of("trip_hour").alias("trip_month"), "member_casual").agg(
+        *(F.sum(total).alias(total) for total in totals), F.expr("sum(if(started_dry, wet_trips, 0)) AS caught_trips")
+    )
+
+
+def _hours_of_spans(trips: DataFrame) -> DataFrame:
+    """One row per span and clock hour, with the seconds that the span's trips spend in that hour.
+
+    timed_trips are those of the span's trips that last at least a whole second, and so spend one in each hour.
+    """
+    hour = SECONDS_PER_HOUR
+    seconds = f"trips * {hour} - if(hour_no = first_hour, before_start, 0) - if(hour_no = last_hour, after_end, 0)"
+    return (
+        trips.withColumns({"begins": clock.second_number("started_at"), "ends": clock.second_number("ended_at")})
+        .withColumn("first_hour", F.expr(f"floor(begins / {hour})"))
+        .withColumn("last_hour", F.expr(f"floor(greatest(begins, ends - 1) / {hour})"))
+        .groupBy(*_SPAN)
         .agg(
-            *(
-                F.sum(total).alias(total)
-                for total in ("trips", "ride_seconds", "wet_seconds", "unknown_seconds", "wet_trips")
-            ),
-            F.expr("sum(if(started_dry, wet_trips, 0)) AS caught_trips"),
+            F.count("*").alias("trips"),
+            F.expr("count_if(ends > begins) AS timed_trips"),
+            F.expr(f"sum(begins - first_hour * {hour}) AS before_start"),
+            F.expr(f"sum((last_hour + 1) * {hour} - ends) AS after_end"),
         )
+        .withColumn("hour_no", F.explode(F.sequence("first_hour", "last_hour")))
+        .withColumns({"seconds": F.expr(seconds), "clock_hour": clock.hour_start(F.col("hour_no"))})
     )

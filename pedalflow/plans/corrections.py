@@ -10,7 +10,7 @@ from pedalflow.functions.clock import midnight, on_dates
 from pedalflow.functions.parsing import parse_time
 from pedalflow.operators import marts
 from pedalflow.operators.period import distinct_dates
-from pedalflow.operators.trips import clean_trips
+from pedalflow.operators.trips import clean_trips_between
 from pedalflow.plans.build import rewrite_dates
 from pedalflow.plans.models import Models
 from pedalflow.schemas import LOAD_KEY, WEATHER_METRICS
@@ -32,7 +32,7 @@ def backfill_month(models: Models, month: date) -> None:
     _require_built(models, "fct_daily_demand")
     _, length = calendar.monthrange(month.year, month.month)
     dates = [month.replace(day=day + 1) for day in range(length)]
-    trips = clean_trips(models["raw_trips"], start=dates[0], end=dates[-1] + timedelta(days=1))
+    trips = clean_trips_between(models["raw_trips"], dates[0], dates[-1] + timedelta(days=1))
     with materialized(marts.hourly_rides(trips)) as hourly:
         if models.warehouse.holds("hourly_rides"):
             models.warehouse.table("hourly_rides").replace_dates(hourly, dates)

@@ -93,6 +93,12 @@ def _commit_load(warehouse: Warehouse, load_id: int, files: list[Row], replacing
     return loaded
 
 
+def loaded_file_counts(warehouse: Warehouse) -> DataFrame:
+    """Each file with rows in raw_trips: the load that brought it, its rows, and its distinct rides."""
+    files = trip_loads(warehouse).read().groupBy("source_file", "load_id")
+    return files.agg(F.count("*").alias("rows_loaded"), F.count_distinct("ride_id").alias("distinct_rides"))
+
+
 def reload_trips(warehouse: Warehouse, folder: str) -> Loaded:
     """Forget which files were loaded, and replace raw_trips by the whole folder."""
     history = warehouse.table("loaded_files")

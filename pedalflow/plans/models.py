@@ -88,7 +88,7 @@ class Models:
 
     def stored(self, name: str, *columns: str) -> DataFrame:
         """The model, or some of its columns, in a form that can be read many times without being recomputed."""
-        rows = self[name].select(*columns or "*")
+        rows = self[name].select(*columns) if columns else self[name]
         return rows if self.is_built(name) else materialize(rows)
 
     def _follows_from_given(self, name: str) -> bool:

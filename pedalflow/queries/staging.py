@@ -40,7 +40,7 @@ def clean_trips_in_period(
     spark: SparkSession, folder: str, start: date = date(2022, 1, 1), end: date = date(2022, 2, 1)
 ) -> DataFrame:
     """The clean trips that start from `start` up to but excluding `end`, for a thin trial build."""
-    return trips.clean_trips(read_input(spark, folder, "raw_trips"), start, end)
+    return trips.clean_trips_between(read_input(spark, folder, "raw_trips"), start, end)
 
 
 def cleaning_outcomes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

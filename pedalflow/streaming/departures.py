@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.concurrency import together
 from pedalflow.functions.clock import on_dates
-from pedalflow.operators.trips import has_station, type_trips, valid_trips
+from pedalflow.operators.trips import TYPED_COLUMNS, has_station, type_trips, valid_trips
 from pedalflow.schemas import LOAD_KEY
 from pedalflow.sources.warehouse import Layout, Warehouse
 from pedalflow.streaming.arrivals import start
@@ -25,33 +25,47 @@ def count_departures(
 ) -> StreamingQuery:
     """Keep exact counts of distinct rides per station and hour, and set rows for closed hours aside.
 
-    Each batch logs the departures that it brings and recounts their dates from the log. A closed date never
-    receives another departure, so it is never counted again.
+    Each batch is read once, into a log of departures, and its dates are then recounted from that log. A closed
+    date never receives another departure, so it is never counted again.
     """
-    departures = warehouse.log("counted_departures")
-    late = F.expr(f"loaded_at > trip_hour + INTERVAL '{open_days}' DAY")
+    log = warehouse.log("departures_by_batch")
+    on_time = F.isnull("late_row")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        identified = batch.where(F.isnotnull("ride_id") & has_station("start_station_id"))
-        trips = valid_trips(type_trips(identified, *LOAD_KEY), *LOAD_KEY)
         seen = Observation()
-        on_time = (
-            trips.where(~late)
-            .selectExpr("trip_date", *_STATION_HOUR, "ride_id", "member_casual <=> 'casual' AS casual")
-            .observe(seen, F.collect_set("trip_date").alias("dates"))
-        )
-        logs = {departures: on_time, warehouse.log(LATE_ROWS): trips.where(late)}
-        together(warehouse.spark, lambda log: log.put(batch_id, logs[log]), logs)
-
+        open_dates = F.collect_set(F.when(on_time, F.col("trip_date"))).alias("dates")
+        log.put(batch_id, _departures(batch, open_days).observe(seen, open_dates))
         dates = seen.get["dates"]
-        counts = (
-            departures.read()
-            .where(on_dates("trip_date", dates))
-            .groupBy(*_STATION_HOUR, "ride_id")
-            .agg(F.bool_or("casual").alias("casual"))
-            .groupBy(*_STATION_HOUR)
-            .agg(F.count("*").alias("rides"), F.count_if("casual").alias("casual_rides"))
-        )
-        warehouse.table(COUNTS, Layout.MONTH).replace_dates(counts, dates)
+
+        def recount() -> None:
+            counts = _distinct_rides(log.read().where(on_time & on_dates("trip_date", dates)))
+            warehouse.table(COUNTS, Layout.MONTH).replace_dates(counts, dates)
+
+        def set_aside() -> None:
+            warehouse.log(LATE_ROWS).put(batch_id, log.read_batch(batch_id).where(~on_time).select("late_row.*"))
+
+        together(warehouse.spark, lambda step: step(), (recount, set_aside))
 
     return start(raw_trips, warehouse, COUNTS, count, interval)
+
+
+def _departures(raw_trips: DataFrame, open_days: int) -> DataFrame:
+    """The valid rows with a ride id and a start station. late_row is the whole row if its hour had closed."""
+    identified = raw_trips.where(F.isnotnull("ride_id") & has_station("start_station_id"))
+    late = F.expr(f"loaded_at > trip_hour + INTERVAL '{open_days}' DAY")
+    return valid_trips(type_trips(identified, *LOAD_KEY), *LOAD_KEY).select(
+        "trip_date",
+        *_STATION_HOUR,
+        "ride_id",
+        F.col("member_casual").eqNullSafe("casual").alias("casual"),
+        F.when(late, F.struct(*TYPED_COLUMNS, *LOAD_KEY)).alias("late_row"),
+    )
+
+
+def _distinct_rides(departures: DataFrame) -> DataFrame:
+    return (
+        departures.groupBy(*_STATION_HOUR, "ride_id")
+        .agg(F.bool_or("casual").alias("casual"))
+        .groupBy(*_STATION_HOUR)
+        .agg(F.count("*").alias("rides"), F.count_if("casual").alias("casual_rides"))
+    )

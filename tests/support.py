@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.queries.sql import statement
@@ -126,6 +128,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(f"spark.sql.{name}")
 
 
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, queries: Mapping[str, Callable]) -> Iterator[dict]:
+    """Future results for the module's selected tests, by their parameters `name` and `tables`.
+
+    A query on small tables leaves most cores idle, so several run at a time.
+    """
+    spark, pool = request.getfixturevalue("spark"), ThreadPoolExecutor(6)
+
+    def result(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    try:
+        yield {
+            (case["name"], case["tables"]): pool.submit(result, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last."""
     if isinstance(table, DataFrame):

@@ -34,6 +34,7 @@ def test_files_load_once_by_name(warehouse, tmp_path):
     assert load_afresh(warehouse, folder) == (1, 1, 0)
     assert load_afresh(warehouse, folder) == (0, 0, 0)
     assert stored_rides(warehouse) == [("a.csv", "1"), ("b.csv", "1")]
+    assert rows_of(load.loaded_file_counts(warehouse)) == [("a.csv", 2, 1, 1), ("b.csv", 3, 1, 1)]
 
 
 @pytest.mark.parametrize("recorded_loads", [0, 1])

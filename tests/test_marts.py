@@ -4,7 +4,7 @@ from datetime import date, datetime
 from random import Random
 from statistics import median
 
-from pedalflow.operators import conditions
+from pedalflow.operators import conditions, marts
 from pedalflow.operators.ranks import exact_median
 from pedalflow.plans.models import Models
 from pedalflow.queries import gold, insights, staging
@@ -59,6 +59,13 @@ def test_summary_takes_exact_halves_upwards(spark, tmp_path):
     assert rows_of(summary) == [("member", 2, 10.1, 10.1, 0.0)]
 
 
+def test_earlier_rides_are_matched_also_for_a_null_rider_type(spark):
+    day, columns = date(2022, 1, 5), "trip_date date, member_casual string, rides bigint"
+    now = small_table(spark, [(day, None, 3), (day, "member", 4)], columns)
+    earlier = small_table(spark, [(day, None, 1), (day, "casual", 2)], columns)
+    assert rows_of(marts.with_rides_before(now, earlier)) == [(day, "member", 4, None), (day, None, 3, 1)]
+
+
 def test_stored_hourly_pattern_is_in_order(spark, city):
     keys = [
         (row.hour_of_day, row.member_casual is None, row.member_casual or "", row.is_weekend)

@@ -4,7 +4,7 @@ import pytest
 
 from pedalflow.cli import QUERIES
 from pedalflow.queries import sql
-from tests.support import assert_same, run_sql, trip, write_inputs
+from tests.support import assert_same, expected_rows, started_ahead, trip, write_inputs
 
 STATED = [name for name in QUERIES if (sql.FOLDER / f"{name}.sql").exists()]
 
@@ -15,11 +15,16 @@ def barren(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("barren"), raw_trips=[trip(None, ended_at=None)])
 
 
+@pytest.fixture(scope="module")
+def results(request):
+    with started_ahead(request, QUERIES) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("tables", ["city", "awkward", "barren"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same(QUERIES[name](spark, folder), run_sql(folder, sql.statement(name)))
+def test_query_returns_what_its_statement_says(results, request, name, tables):
+    assert_same(results[name, tables].result(), expected_rows(request.getfixturevalue(tables), name))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

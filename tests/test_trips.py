@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.operators.rejects import removed_rows
-from pedalflow.operators.trips import COPY_ORDER, choose_copies, clean_trips, type_trips
+from pedalflow.operators.trips import COPY_ORDER, choose_copies, clean_trips, clean_trips_between, type_trips
 from pedalflow.quality.clock_changes import distorted_rides
 from pedalflow.sources.tables import read_input
 from tests.support import assert_same, frame, rows_of, trip
@@ -100,7 +100,8 @@ def test_row_order_and_repeated_rows_change_nothing(spark, awkward):
 
 def test_adjacent_periods_make_up_the_whole(spark, awkward):
     raw, cut = read_input(spark, awkward, "raw_trips"), date(2022, 1, 1)
-    assert_same(clean_trips(raw, end=cut).union(clean_trips(raw, start=cut)), clean_trips(raw))
+    periods = clean_trips_between(raw, date.min, cut).union(clean_trips_between(raw, cut, date.max))
+    assert_same(periods, clean_trips(raw))
 
 
 def test_rides_over_a_clock_change_get_their_true_length(spark):
