@@ -19,7 +19,7 @@ from pedalflow.queries import audits, estimates, gold, ingest, insights, network
 from pedalflow.session import build_session
 from pedalflow.sources.tables import read_input
 from pedalflow.sources.warehouse import Warehouse
-from pedalflow.streaming import alerts, arrivals, corrected, departures, feed
+from pedalflow.streaming import alerts, arrivals, corrected, departures, feed, settled
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -32,6 +32,7 @@ STREAMS = {
     "daily-counts": corrected.keep_daily_counts,
     "feed": feed.publish_enriched_trips,
     "departures": departures.count_departures,
+    "settled-hours": settled.publish_settled_hours,
     "alerts": alerts.watch_loads,
 }
 

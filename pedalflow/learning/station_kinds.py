@@ -43,7 +43,7 @@ def usage_clusters(trips: DataFrame, kinds: int = 4, min_departures: int = 20, s
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=kinds, initSteps=kinds, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster").fit(points)
+        return KMeans(k=kinds, initSteps=kinds, seed=seed, tol=1e-9, maxIter=300, predictionCol="cluster").fit(points)
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

@@ -47,6 +47,8 @@ def _candidates(directory: DataFrame, grid: _Grid) -> DataFrame:
         directory.where("lat IS NOT NULL")
         .groupBy("lat", "lng")
         .agg(F.min(F.struct("station_id", "station_name")).alias("station"))
+        # Spark would leave so few rows in one task, not knowing that each is about to become many.
+        .repartition(directory.sparkSession.sparkContext.defaultParallelism, "lat", "lng")
         .withColumn("cell_y", row)
         .withColumn("cell_x", column)
         .withColumns(grid.centre())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pedalflow.plans.models import Models
 from pedalflow.schemas import INPUT_SCHEMAS
 from pedalflow.sources.warehouse import Warehouse
-from pedalflow.streaming import alerts, arrivals, corrected, departures, feed
+from pedalflow.streaming import alerts, arrivals, corrected, departures, feed, settled
 from tests.support import arrow_table, reading, rows_of, trip, trip_on, write_csv, write_inputs
 
 FEBRUARY, MARCH = {"loaded_at": datetime(2022, 2, 2)}, {"loaded_at": datetime(2022, 3, 2)}
@@ -82,6 +82,14 @@ def test_departures_count_distinct_rides_until_their_hour_closes(warehouse, land
     assert rows_of(warehouse.log(departures.LATE_ROWS).read(), "ride_id") == [("late",)]
 
 
+def test_an_hour_is_published_once_it_is_settled_and_a_future_start_settles_nothing(warehouse, land):
+    land(settled.publish_settled_hours, trip("a"), trip_on("dated far ahead", "2030-01-01"))
+    assert warehouse.log(settled.SETTLED).read().isEmpty()
+    later = [trip("a"), trip("b"), trip("late", **MARCH), trip_on("closes the hour", "2022-02-19", 9, **MARCH)]
+    land(settled.publish_settled_hours, *later)
+    assert rows_of(warehouse.log(settled.SETTLED).read().drop("batch_id")) == [(datetime(2022, 1, 5, 8), "member", 2)]
+
+
 def test_a_load_that_spans_batches_has_one_result_and_at_most_one_alert(warehouse, land):
     land(alerts.watch_loads, trip("a", ended_at=None), trip("b", member_casual="Subscriber", **MARCH))
     assert warehouse.read(alerts.ALERTS).count() == 2
