@@ -1,7 +1,7 @@
 """Loading CSV folders into the raw tables. Malformed lines are skipped and counted; values stay text."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,7 +19,6 @@ log = logging.getLogger(__name__)
 
 FIELDS = {"trips": TRIP_FIELDS, "weather": WEATHER_FIELDS, "holidays": HOLIDAY_FIELDS}
 FILES_PER_LOAD = 10_000
-_HISTORY_SCHEMA = "source_file string, load_id int"
 
 
 class CsvFolders(NamedTuple):
@@ -51,45 +50,59 @@ def trip_loads(warehouse: Warehouse) -> BatchLog:
     return warehouse.log("raw_trips", "load_id")
 
 
+def _loaded_files(warehouse: Warehouse) -> BatchLog:
+    return warehouse.log("loaded_files", "load_id")
+
+
 def recorded_loads(warehouse: Warehouse) -> list[int]:
     """The numbers of the loads whose files are recorded in loaded_files, in rising order."""
-    if not warehouse.holds("loaded_files"):
-        return []
-    return sorted(row.load_id for row in warehouse.read("loaded_files").select("load_id").distinct().collect())
+    record = _loaded_files(warehouse)
+    loads = record.read().select("load_id").distinct().collect() if record.exists() else []
+    return sorted(row.load_id for row in loads)
 
 
 def load_new_trips(warehouse: Warehouse, folder: str, files_per_load: int = FILES_PER_LOAD) -> Loaded:
     """Append to raw_trips the files whose names are not yet in the table loaded_files.
 
     Files are committed in numbered loads, so a stop loses the work of one load at most. A load's rows are
-    stored before its files are recorded. If the job stops in between, the next run's first load replaces those
-    rows, so no file is ever loaded twice.
+    stored before its files are recorded. If the job stops in between, the next load takes the same number and
+    replaces those rows, so no file is ever loaded twice.
     """
-    pending, recorded = csv_files.list_files(warehouse.spark, folder), recorded_loads(warehouse)
-    if recorded:
-        pending = pending.join(warehouse.read("loaded_files"), "source_file", "left_anti")
+    pending, record = csv_files.list_files(warehouse.spark, folder), _loaded_files(warehouse)
+    if record.exists():
+        pending = pending.join(record.read(), "source_file", "left_anti")
     files = sorted(pending.collect())
-    groups = [files[first : first + files_per_load] for first in range(0, len(files), files_per_load)]
-
-    # With no file on record, the first load starts the table afresh, even if there is nothing to load.
-    unrecorded = [] if recorded else trip_loads(warehouse).batches()
-    if not recorded and not groups:
-        groups = [[]]
-    loads = []
-    for load_id, group in enumerate(groups, start=max(recorded or unrecorded, default=0) + 1):
-        loads.append(_commit_load(warehouse, load_id, group, replacing=() if loads else unrecorded))
+    if not files and record.exists() and record.batches() == trip_loads(warehouse).batches():
+        return Loaded()
+    # A load without files still creates the table, or clears the rows of a load that was never recorded.
+    groups = [files[first : first + files_per_load] for first in range(0, len(files), files_per_load)] or [[]]
+    loads = [_commit_load(warehouse, group) for group in groups]
     return Loaded(*map(sum, zip(*loads, strict=True)))
 
 
-def _commit_load(warehouse: Warehouse, load_id: int, files: list[Row], replacing: Collection[int]) -> Loaded:
+def reload_trips(warehouse: Warehouse, folder: str) -> Loaded:
+    """Replace raw_trips by the whole folder, as one load.
+
+    The earlier loads are emptied last. So a reload that stops loses no row, and is finished by reloading again.
+    """
+    earlier = _loaded_files(warehouse).batches()
+    loaded = _commit_load(warehouse, csv_files.list_files(warehouse.spark, folder).collect())
+    _loaded_files(warehouse).empty(earlier)
+    trip_loads(warehouse).empty(earlier)
+    return loaded
+
+
+def _commit_load(warehouse: Warehouse, files: list[Row]) -> Loaded:
+    record = _loaded_files(warehouse)
+    load_id = max(record.batches(), default=0) + 1
+
     def store(rows: DataFrame) -> int:
         stamped = rows.select(*TRIP_FIELDS, "source_file", city_now().alias("loaded_at"))
-        return trip_loads(warehouse).put(load_id, stamped, replacing)
+        return trip_loads(warehouse).put(load_id, stamped)
 
     loaded = _load(warehouse, "trips", [file.path for file in files], store)
-    history = warehouse.table("loaded_files")
-    names = small_table(warehouse.spark, [(file.source_file, load_id) for file in files], _HISTORY_SCHEMA)
-    history.replace((names.union(history.read()) if history.exists() else names).coalesce(1))
+    names = small_table(warehouse.spark, [(file.source_file,) for file in files], "source_file string")
+    record.put(load_id, names.coalesce(1))
     return loaded
 
 
@@ -99,14 +112,6 @@ def loaded_file_counts(warehouse: Warehouse) -> DataFrame:
     return files.agg(F.count("*").alias("rows_loaded"), F.count_distinct("ride_id").alias("distinct_rides"))
 
 
-def reload_trips(warehouse: Warehouse, folder: str) -> Loaded:
-    """Forget which files were loaded, and replace raw_trips by the whole folder."""
-    history = warehouse.table("loaded_files")
-    if history.exists():
-        history.replace(small_table(warehouse.spark, [], _HISTORY_SCHEMA))
-    return load_new_trips(warehouse, folder)
-
-
 def _reload(warehouse: Warehouse, kind: str, folder: str, *extra_columns: str) -> Loaded:
     paths = [file.path for file in csv_files.list_files(warehouse.spark, folder).collect()]
     table = warehouse.table(f"raw_{kind}")

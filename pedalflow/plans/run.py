@@ -40,8 +40,8 @@ class Retries:
                 return step(*args)
             except NoTripsError:
                 raise
-            except Exception:
-                log.exception("Attempt %d of %s failed; trying again", attempt, step.__name__)
+            except Exception as error:
+                log.warning("Attempt %d of %s failed and will be repeated: %s", attempt, step.__name__, error)
                 time.sleep(self.delay_seconds)
         return step(*args)
 

@@ -47,6 +47,8 @@ class Layout(Enum):
 
 
 class _PartitionedFolder:
+    """A Parquet table with one partition column. It remembers the columns that it last wrote."""
+
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.spark = spark
         self.path = path
@@ -80,13 +82,13 @@ class _PartitionedFolder:
         # The partition is added last, where Spark sees that it is constant and does not sort the rows by it.
         self._overwrite(rows.observe(seen, F.count("*").alias("rows")).withColumn(self.column, F.lit(partition)))
         if not seen.get["rows"]:
-            self._empty([partition])
+            self.empty([partition])
         return seen.get["rows"]
 
-    def _empty(self, partitions: Collection[str | int]) -> None:
+    def empty(self, partitions: Collection[str | int]) -> None:
         """Give the partitions no rows. They keep their columns, so that an empty table can still be read."""
         for value in partitions:
-            nothing = small_table(self.spark, [], self._schema.toDDL())
+            nothing = small_table(self.spark, [], (self._schema or self._read().drop(self.column).schema).toDDL())
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={value}")
 
 
@@ -148,9 +150,9 @@ class Table(_PartitionedFolder):
         seen = Observation()
         arranged = self.layout.arrange(rows, self.date_column)
         self._overwrite(arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("filled")))
-        self._empty(set(partitions) - set(seen.get["filled"]))
+        self.empty(set(partitions) - set(seen.get["filled"]))
         if not seen.get["rows"] and not self._partitions():
-            self._empty([self.layout.partition_of(date.max)])
+            self.empty([self.layout.partition_of(date.max)])
         return seen.get["rows"]
 
 
@@ -168,11 +170,9 @@ class BatchLog(_PartitionedFolder):
         """The rows of one batch as they were put."""
         return self.read([batch]).drop(self.column)
 
-    def put(self, batch: int, rows: DataFrame, replacing: Collection[int] = ()) -> int:
-        """Store one batch, empty the batches it is `replacing`, and return the number of rows stored."""
-        stored = self._overwrite_one(batch, rows)
-        self._empty(set(replacing) - {batch})
-        return stored
+    def put(self, batch: int, rows: DataFrame) -> int:
+        """Store one batch and return its number of rows."""
+        return self._overwrite_one(batch, rows)
 
 
 class Warehouse:

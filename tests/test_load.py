@@ -4,11 +4,12 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pedalflow.plans import load
 from pedalflow.plans.models import Models
 from pedalflow.schemas import WEATHER_FIELDS
-from pedalflow.sources.warehouse import Table, Warehouse
+from pedalflow.sources.warehouse import BatchLog, Warehouse
 from tests.support import reading, rows_of, trip, write_csv
 
 
@@ -41,15 +42,15 @@ def test_files_load_once_by_name(warehouse, tmp_path):
 def test_a_stop_between_storing_and_recording_loads_nothing_twice(warehouse, tmp_path, monkeypatch, recorded_loads):
     for name in "abc":
         write_csv(tmp_path / "trips" / f"{name}.csv", [trip(name)])
-    record, allowed = Table.replace, iter(range(recorded_loads))
+    put = BatchLog.put
 
-    def record_or_stop(table, rows):
-        if next(allowed, None) is None:
+    def put_or_stop(log, batch, rows):
+        if "loaded_files" in log.path and batch > recorded_loads:
             raise InterruptedError
-        return record(table, rows)
+        return put(log, batch, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace", record_or_stop)
+        patch.setattr(BatchLog, "put", put_or_stop)
         load_afresh(warehouse, tmp_path / "trips", files_per_load=1)
     assert load_afresh(warehouse, tmp_path / "trips").files == 3 - recorded_loads
     assert stored_rides(warehouse) == [("a.csv", "a"), ("b.csv", "b"), ("c.csv", "c")]
@@ -66,6 +67,16 @@ def test_reload_replaces_earlier_loads_and_later_loads_carry_on(warehouse, tmp_p
     assert stored_rides(warehouse) == [("a.csv", "new"), ("b.csv", "newer")]
 
 
+def test_a_failed_reload_costs_no_rows_even_if_their_files_are_gone(warehouse, tmp_path):
+    write_csv(tmp_path / "archived" / "a.csv", [trip("a")])
+    load_afresh(warehouse, tmp_path / "archived")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        load.reload_trips(warehouse, str(tmp_path / "misspelled"))
+    write_csv(tmp_path / "trips" / "b.csv", [trip("b")])
+    load_afresh(warehouse, tmp_path / "trips")
+    assert stored_rides(warehouse) == [("a.csv", "a"), ("b.csv", "b")]
+
+
 def test_every_line_is_either_loaded_or_quarantined(warehouse, csv_folders):
     for _ in range(2):
         audit = load.reload_raw(warehouse, csv_folders)
