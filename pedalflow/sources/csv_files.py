@@ -8,8 +8,7 @@ either accepted or given the reason for its rejection.
 import re
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +54,7 @@ def parse_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
              WHEN size(cells) != {len(fields)} THEN 'expected {len(fields)} fields, found ' || size(cells) END
     """
     return (
-        _without_first_lines(text)
-        .where("line_text != ''")
+        _data_lines(text)
         # A generator splits each line once; a plain column would be recomputed inside later filters.
         .selectExpr("*", f"explode(array({cells})) AS cells")
         .select(
@@ -87,28 +85,29 @@ def _cell_value(position: int) -> Column:
     """)
 
 
-def _without_first_lines(text: DataFrame) -> DataFrame:
-    """Drop each file's first line, whatever it holds, without a shuffle.
+def _data_lines(text: DataFrame) -> DataFrame:
+    """Drop empty lines and each file's first line, whatever it holds, without a shuffle.
 
     Text sources have no line numbers, but a task reads its blocks one after another and in order. So a first
-    line is the row at which the task enters the block that begins a file.
+    line is the row at which the task enters the block that begins a file. Only a number and a flag per line
+    pass through Python to find it; the text stays in the JVM.
     """
 
-    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("boolean")
+    def is_data(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         previous = 0
-        for batch in batches:
-            blocks = np.concatenate(([previous], batch["opening_block"].to_numpy()))
-            previous = blocks[-1]
-            keep = (blocks[1:] == 0) | (blocks[1:] == blocks[:-1])
-            yield batch if keep.all() else batch.filter(keep)
-
-    lines = text.selectExpr(
-        "value AS line_text",
-        _FILE_NAME,
-        "_metadata.file_modification_time AS modified",
-        "if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening_block",
+        for block, has_text in batches:
+            yield has_text & ((block == 0) | (block == block.shift(fill_value=previous)))
+            previous = block.iloc[-1]
+
+    opening_block = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
+    lines = text.select(
+        F.col("value").alias("line_text"),
+        F.expr(_FILE_NAME),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        opening_block.alias("opening_block"),
     )
-    return lines.mapInArrow(drop_first_lines, lines.schema).drop("opening_block")
+    return lines.where(is_data.asNondeterministic()("opening_block", F.col("line_text") != "")).drop("opening_block")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
