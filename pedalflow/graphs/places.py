@@ -27,7 +27,9 @@ def identity_groups(trips: DataFrame) -> DataFrame:
     every pair would.
     """
     names = materialize(
-        sightings(trips).groupBy("station_id", "station_name").agg(F.count_if("is_departure").alias("departures"))
+        sightings(trips, "station_name")
+        .groupBy("station_id", "station_name")
+        .agg(F.count_if("is_departure").alias("departures"))
     )
     named = names.where("station_name != ''").select("station_id", F.lower("station_name").alias("name"))
     first_bearers = named.groupBy("name").agg(F.min("station_id").alias("first_id"))

@@ -16,14 +16,24 @@ COMMUTE_HOURS = (7, 8, 16, 17)
 # distinct doubles, which bounds both steps of a median however many trips a station has.
 COORDINATE_BIN = 1e-7
 
-
-def sightings(trips: DataFrame) -> DataFrame:
-    """One row for each end of a trip that is at a station. other_id is the station id at its other end."""
-    return trips.selectExpr("""
-        stack(2, start_station_id, start_station_name, start_lat, start_lng, started_at, true, end_station_id,
-                 end_station_id, end_station_name, end_lat, end_lng, ended_at, false, start_station_id)
-        AS (station_id, station_name, lat, lng, seen_at, is_departure, other_id)
-    """).where(has_station("station_id"))
+# What is known about each end of a trip: the trip's column for it at the start, and at the end.
+SIGHTING_FIELDS = {
+    "station_id": ("start_station_id", "end_station_id"),
+    "other_id": ("end_station_id", "start_station_id"),
+    "station_name": ("start_station_name", "end_station_name"),
+    "lat": ("start_lat", "end_lat"),
+    "lng": ("start_lng", "end_lng"),
+    "seen_at": ("started_at", "ended_at"),
+    "is_departure": ("true", "false"),
+}
+
+
+def sightings(trips: DataFrame, *further: str) -> DataFrame:
+    """One row for each end of a trip that is at a station: station_id, seen_at, is_departure and `further` fields."""
+    fields = ("station_id", "seen_at", "is_departure", *further)
+    at_start, at_end = zip(*(SIGHTING_FIELDS[field] for field in fields), strict=True)
+    both_ends = F.stack(F.lit(2), *map(F.expr, at_start + at_end)).alias(*fields)
+    return trips.select(both_ends).where(has_station("station_id"))
 
 
 def _usual_name() -> Column:
@@ -40,7 +50,7 @@ def counts_and_positions(trips: DataFrame, trait: str, *measures: Column) -> tup
     located = in_service_area("lat", "lng")
     traits = (trait, "lat", "lng")
     counts = materialize(
-        sightings(trips)
+        sightings(trips, *traits)
         .withColumns({"lat": F.when(located, F.col("lat")), "lng": F.when(located, F.col("lng"))})
         .groupingSets([("station_id", each) for each in traits], "station_id", *traits)
         .agg((F.grouping(trait) == 0).alias("by_trait"), F.count("*").alias("n"), *measures)
@@ -81,7 +91,7 @@ def name_history(trips: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("station_id").orderBy("valid_from")
     valid_to = F.lead("valid_from").over(by_date)
     return (
-        sightings(trips)
+        sightings(trips, "station_name")
         .where("station_name != ''")
         .groupBy("station_id", clock.date_of("seen_at").alias("valid_from"), "station_name")
         .agg(F.count("*").alias("n"))

@@ -110,6 +110,15 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     return valid_trips(choose_copies(type_trips(raw)))
 
 
+def clean_movements(raw: DataFrame) -> DataFrame:
+    """The `clean_trips` without coordinates and rider type, which are then neither read nor shuffled.
+
+    These come last in `COPY_ORDER`, so they only decide between copies that agree in every other column.
+    """
+    unread = (*COORDINATES, "member_casual")
+    return clean_trips(raw.withColumns(dict.fromkeys(unread, F.lit(None).cast("string")))).drop(*unread)
+
+
 def clean_trips_between(raw: DataFrame, start: date, end: date) -> DataFrame:
     """The `clean_trips` that start from `start` up to but excluding `end`, shuffling only these in full.
 

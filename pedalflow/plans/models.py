@@ -86,6 +86,11 @@ class Models:
     def is_built(self, name: str) -> bool:
         return not self._follows_from_given(name) and self.warehouse.holds(name)
 
+    def movements(self) -> DataFrame:
+        """stg_trips for a query that needs neither coordinates nor rider type, which is cheaper to derive."""
+        is_at_hand = "stg_trips" in self._given or self.is_built("stg_trips")
+        return self["stg_trips"] if is_at_hand else trips.clean_movements(self["raw_trips"])
+
     def stored(self, name: str, *columns: str) -> DataFrame:
         """The model, or some of its columns, in a form that can be read many times without being recomputed."""
         rows = self[name].select(*columns) if columns else self[name]

@@ -75,7 +75,7 @@ def conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
 def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The hours that have trips but no weather reading."""
     models = Models(spark, folder)
-    return alignment.weather_coverage(models["stg_trips"], models["stg_weather"])
+    return alignment.weather_coverage(models.movements(), models["stg_weather"])
 
 
 def range_alignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,4 +88,4 @@ def weather_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """The temperatures attached to trips against the weather service's own latest values."""
     models = Models(spark, folder)
     service = latest_weather(weather_entries(read_input(spark, folder, "weather_responses")))
-    return alignment.weather_accuracy(models["stg_trips"], models["stg_weather"], service)
+    return alignment.weather_accuracy(models.movements(), models["stg_weather"], service)

@@ -48,4 +48,4 @@ def casual_rider_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The stations in four kinds, by the hours at which their trips start."""
-    return station_kinds.usage_clusters(Models(spark, folder)["stg_trips"])
+    return station_kinds.usage_clusters(Models(spark, folder).movements())

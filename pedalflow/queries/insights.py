@@ -88,4 +88,4 @@ def unusual_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """The largest number of bikes out at once on each date."""
-    return occupancy.peak_bikes_in_use(Models(spark, folder)["stg_trips"])
+    return occupancy.peak_bikes_in_use(Models(spark, folder).movements())

@@ -15,7 +15,7 @@ def station_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each station was renamed, as dated versions."""
-    return stations.name_history(Models(spark, folder)["stg_trips"])
+    return stations.name_history(Models(spark, folder).movements())
 
 
 def station_rider_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def nearest_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The station ids that are one place under changing ids and names."""
-    return places.identity_groups(Models(spark, folder)["stg_trips"])
+    return places.identity_groups(Models(spark, folder).movements())
 
 
 def dockless_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,22 +47,22 @@ def top_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The routes that carry at least one trip in a thousand."""
-    return routes.frequent_routes(Models(spark, folder)["stg_trips"]).withColumnRenamed("rides", "approx_rides")
+    return routes.frequent_routes(Models(spark, folder).movements()).withColumnRenamed("rides", "approx_rides")
 
 
 def rebalancing_need(spark: SparkSession, folder: str) -> DataFrame:
     """The bikes and free docks that each station needed at the start of each day."""
-    return occupancy.rebalancing_need(Models(spark, folder)["stg_trips"])
+    return occupancy.rebalancing_need(Models(spark, folder).movements())
 
 
 def station_tides(spark: SparkSession, folder: str) -> DataFrame:
     """Which stations drain and which fill in each part of the day, to plan standing rebalancing tours."""
-    return occupancy.station_tides(Models(spark, folder)["stg_trips"])
+    return occupancy.station_tides(Models(spark, folder).movements())
 
 
 def flow_equilibrium(spark: SparkSession, folder: str) -> DataFrame:
     """Where bikes would pile up in the long run under the observed flows."""
-    return flows.flow_equilibrium(Models(spark, folder)["stg_trips"])
+    return flows.flow_equilibrium(Models(spark, folder).movements())
 
 
 def rebalancing_zones(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,4 +80,4 @@ def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
 def trips_with_latest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip's latest reading of the three hours before it, which bridges short gaps in the weather."""
     models = Models(spark, folder)
-    return conditions.weather_as_of(models["stg_trips"], models["stg_weather"])
+    return conditions.weather_as_of(models.movements(), models["stg_weather"])

@@ -28,6 +28,11 @@ def test_a_model_reads_and_shuffles_the_trips_once_and_stays_in_the_jvm(spark, c
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
+def test_movements_read_neither_coordinates_nor_rider_type(spark, city, explain):
+    (read,) = re.findall("ReadSchema: (.*)", explain(Models(spark, city).movements(), "formatted"))
+    assert "end_station_id" in read and not re.search("_lat|_lng|member_casual", read)
+
+
 def test_copies_of_a_ride_are_reduced_before_the_shuffle(spark, city, explain):
     _, below_shuffle = explain(staging.clean_trips(spark, city)).split("Exchange hashpartitioning(ride_id")
     assert "partial_min" in below_shuffle
