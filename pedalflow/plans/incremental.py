@@ -4,6 +4,7 @@ Each job first records the batch's `Changes` and then applies them, so any of th
 batch replaces whatever the job's tables held.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from pedalflow.plans.load import recorded_loads, trip_loads
 from pedalflow.plans.models import CONDITIONS, DATED_MARTS, DEFINITIONS, MARTS, Models
 from pedalflow.sources.warehouse import BatchLog, Layout, Warehouse
 
+log = logging.getLogger(__name__)
+
 # The counts from which all four marts follow.
 _MART_COUNTS = ("hourly_rides", "duration_rides")
 
@@ -65,6 +68,7 @@ def update_models(warehouse: Warehouse) -> None:
         if load_id not in applied:
             raw_trips = trip_loads(warehouse).read_batch(load_id)
             _apply_load(warehouse, record_changes(warehouse, raw_trips, load_id, since=loads[0]))
+            log.info("Merged load %d into the clean trips and their counts", load_id)
 
     counts = {name: _totals(warehouse, name).read_batch(loads[-1]) for name in _MART_COUNTS}
     models = Models.of(warehouse)
@@ -102,16 +106,16 @@ def _running_totals(
 
     Each batch writes its own version of the totals, so repeating it cannot count a ride twice.
     """
-    log, totals = _totals(warehouse, name), count(changes.gained)
+    versions, totals = _totals(warehouse, name), count(changes.gained)
     if not changes.is_first:
         keys = [column for column in totals.columns if column != "rides"]
         totals = (
             totals.union(count(changes.lost).withColumn("rides", -F.col("rides")))
-            .union(log.read_batch(changes.previous_id))
+            .union(versions.read_batch(changes.previous_id))
             .groupBy(*keys)
             .agg(F.sum("rides").alias("rides"))
             .where("rides != 0")
             .select(*totals.columns)
         )
-    log.put(changes.batch_id, totals)
-    return log.read_batch(changes.batch_id)
+    versions.put(changes.batch_id, totals)
+    return versions.read_batch(changes.batch_id)

@@ -35,15 +35,18 @@ class Layout(Enum):
     def partition_of(self, day: date) -> str:
         return {Layout.MONTH: day.isoformat()[:7], Layout.DAY: day.isoformat()}.get(self, _ONLY_PARTITION)
 
-    def arrange(self, rows: DataFrame, date_column: str) -> DataFrame:
-        """Add the month or day, and spread the rows over tasks so that a partition gets few files."""
+    def label(self, rows: DataFrame, date_column: str) -> DataFrame:
+        """Add each row's month or day."""
         day = date_of(date_column).cast("string")
+        return rows.withColumn(self.value, day.substr(1, 7) if self is Layout.MONTH else day)
+
+    def arrange(self, labelled: DataFrame) -> DataFrame:
+        """Spread the rows over tasks so that a partition gets few files."""
         if self is Layout.MONTH:
             # Unlike a repartition, this splits a very full month over many tasks.
-            return rows.withColumn(self.value, day.substr(1, 7)).hint("rebalance", self.value)
+            return labelled.hint("rebalance", self.value)
         # Opening a file costs more than writing a day's rows, so all cores take a share of the days.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.withColumn(self.value, day).repartition(cores, self.value)
+        return labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism, self.value)
 
 
 class _PartitionedFolder:
@@ -121,34 +124,37 @@ class Table(_PartitionedFolder):
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make the rows, which must lie on these dates, the table's whole content for these dates."""
-        touched = self._stored_partitions(dates)
+        touched, kept = self._stored_partitions(dates), None
         if touched and self.layout is not Layout.DAY:
-            others = self._read(touched).drop(self.column).where(~on_dates(self.date_column, dates))
-            rows = rows.unionByName(others)
-        self._store(rows, touched)
+            kept = self._read(touched).drop(self.column).where(~on_dates(self.date_column, dates))
+        self._store(rows, touched, kept)
 
     def merge(self, rows: DataFrame, keys: DataFrame, dates: Collection[date]) -> None:
         """Drop the stored rows whose key is in the one-column frame `keys`, null included, and add `rows`.
 
         `dates` must hold the date of every row that is dropped or added.
         """
-        touched = self._stored_partitions(dates)
+        touched, kept = self._stored_partitions(dates), None
         if touched:
             (key,) = keys.columns
             same_key = F.col(key).eqNullSafe(F.col("merged_key"))
-            stored = self._read(touched).drop(self.column)
-            rows = rows.unionByName(stored.join(keys.toDF("merged_key"), same_key, "left_anti"))
-        self._store(rows, touched)
+            kept = self._read(touched).drop(self.column).join(keys.toDF("merged_key"), same_key, "left_anti")
+        self._store(rows, touched, kept)
 
     def _stored_partitions(self, dates: Collection[date]) -> set[str]:
         return {self.layout.partition_of(day) for day in dates} & self._partitions()
 
-    def _store(self, rows: DataFrame, partitions: Collection[str]) -> int:
-        """Store the rows, empty those of `partitions` that receive none, and return the number stored."""
+    def _store(self, rows: DataFrame, partitions: Collection[str], kept: DataFrame | None = None) -> int:
+        """Store new and `kept` rows, empty those of `partitions` that receive none, and return the number stored.
+
+        Kept rows come from the few partitions being replaced, so only the new ones need arranging.
+        """
         if self.layout is Layout.WHOLE:
-            return self._overwrite_one(_ONLY_PARTITION, rows)
+            return self._overwrite_one(_ONLY_PARTITION, rows if kept is None else rows.unionByName(kept))
+        arranged = self.layout.arrange(self.layout.label(rows, self.date_column))
+        if kept is not None:
+            arranged = arranged.unionByName(self.layout.label(kept, self.date_column))
         seen = Observation()
-        arranged = self.layout.arrange(rows, self.date_column)
         self._overwrite(arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("filled")))
         self.empty(set(partitions) - set(seen.get["filled"]))
         if not seen.get["rows"] and not self._partitions():
