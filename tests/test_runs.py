@@ -1,7 +1,9 @@
 """Builds and whole runs."""
 
 from datetime import date
+from io import BytesIO
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -115,6 +117,19 @@ def test_an_unanswered_call_is_logged_and_raised(warehouse, services):
     assert rows_of(logged["holiday_responses"], "response_id", "request_year") == [(12_022, 2022), (22_022, 2022)]
 
 
+def test_a_refused_call_keeps_its_status_and_body(warehouse, monkeypatch):
+    # The address and the refusal, which echoes the URL, are made up for the test.
+    def refuse(url, timeout):
+        raise HTTPError(url, 429, "Too Many Requests", None, BytesIO(url.encode()))
+
+    monkeypatch.setattr("pedalflow.sources.services.urlopen", refuse)
+    asked = refresh.Services("https://weather.example/{start_date}?tz={time_zone}", "https://holidays.example")
+    with pytest.raises(ConnectionError, match="2 service calls failed"):
+        refresh.fetch_responses(warehouse, asked, JANUARY_5)
+    logged = rows_of(Models.of(warehouse)["weather_responses"], "http_status", "payload")
+    assert logged == [(429, "https://weather.example/2022-01-05?tz=America%2FChicago")]
+
+
 def test_layers_build_separately_and_are_available_by_name(spark, warehouse, awkward):
     build.build_models(Models(spark, awkward, warehouse), ["staging"])
     assert not warehouse.holds("fct_daily_demand")
