@@ -6,10 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES = 16 << 20
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -44,6 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession))
 
 
+def lookup_table(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """`materialize` the small side of a join, and have it broadcast only if its rows take at most `limit` bytes.
+
+    The rows are measured as JSON, since a compressed file says little about their size in memory.
+    """
+    stored = materialize(rows)
+    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream does not pile up a table per batch."""
