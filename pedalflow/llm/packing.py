@@ -90,8 +90,9 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, streams: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to rows with a `length`; every other column is carried along.
 
-    A hash of each row gives it a stream and its turn there, so the result depends neither on the partitioning nor
-    on retried tasks. Sequence ids are unique but not consecutive.
+    A hash of each row gives it a stream. Long pieces arrive first, so that a stream ends on the short ones that close
+    its gaps, and the hash breaks ties. The result thus depends neither on the partitioning nor on retried tasks.
+    Sequence ids are unique but not consecutive.
     """
     rows = pieces.drop("sequence_id", "offset")
     turn = F.xxhash64("piece")
@@ -99,7 +100,7 @@ def place_pieces(pieces: DataFrame, streams: int, capacity: int = SEQUENCE_TOKEN
     placed = StructType([dealt.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
     return (
         dealt.repartitionById(streams, F.col("stream").cast("int"))
-        .sortWithinPartitions("stream", turn)
+        .sortWithinPartitions(F.desc("piece.length"), turn)
         .mapInArrow(partial(_place_batches, streams=streams, capacity=capacity), placed)
         .select("piece.*", "sequence_id", "offset")
     )
