@@ -158,9 +158,9 @@ def _held_chunks(content: pa.BinaryScalar) -> Iterable[bytes]:
     return [memoryview(content.as_buffer())]
 
 
-def _streamed_chunks(uri: pa.StringScalar) -> Iterator[bytes]:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.as_py().replace("s3a://", "s3://", 1))
-    with file_system.open_input_stream(path, compression=None) as stream:
+def _streamed_chunks(path: pa.StringScalar) -> Iterator[bytes]:
+    file_system, location = pyarrow.fs.FileSystem.from_uri(quote(path.as_py(), "/:@").replace("s3a://", "s3://", 1))
+    with file_system.open_input_stream(location, compression=None) as stream:
         yield from iter(partial(stream.read, BATCH_BYTES), b"")
 
 
