@@ -12,7 +12,7 @@ occur, also in documents that hold no identifier themselves.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.llm.corpus import KEY, keyed, with_computed
@@ -52,15 +52,21 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> Data
     """
     rows = keyed(docs)
     identifiers = materialize(find_identifiers(rows, limits.context_chars))
-    columns = [*KEY, "start", "end", "kind"]
-    spans = identifiers.select(columns).union(_term_spans(rows, _disclosures(rows, identifiers, limits)).select(columns))
-    order = F.array_position(F.lit(list(REPLACEMENTS)), F.col("kind")).alias("order")
-    in_order = F.sort_array(F.collect_list(F.struct("start", order, "end", "kind")))
-    by_document = spans.groupBy(*KEY).agg(F.transform(in_order, lambda span: span.dropFields("order")).alias("found"))
-    return (
-        rows.join(lookup_table(by_document), KEY, "left")
-        .withColumn("spans", F.coalesce("found", F.array().cast(_SPANS)))
-        .select("doc_id", "spans", _rewritten(F.col("text"), F.col("spans")).alias("text"))
+    terms = _term_spans(rows, _disclosures(rows, identifiers, limits))
+    earlier = Window.partitionBy(*KEY).orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    by_document = (
+        identifiers.select(terms.columns)
+        .union(terms)
+        .withColumn("order", F.array_position(F.lit(list(REPLACEMENTS)), F.col("kind")))
+        .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "order", "end", "kind", "covered"))).alias("found"))
+    )
+    spans = F.transform("found", lambda span: span.dropFields("order", "covered"))
+    return rows.join(lookup_table(by_document), KEY, "left").select(
+        "doc_id",
+        F.coalesce(spans, F.array().cast(_SPANS)).alias("spans"),
+        _rewritten(F.col("text"), F.col("found")).alias("text"),
     )
 
 
@@ -105,7 +111,8 @@ def _disclosures(rows: DataFrame, identifiers: DataFrame, limits: DisclosureLimi
 
 def _entity(kind: Column, value: Column) -> Column:
     """One name for the spellings of an identifier."""
-    return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value)))
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
 
 
 def _context(chars: int) -> Column:
@@ -127,17 +134,25 @@ def _term_spans(rows: DataFrame, disclosures: DataFrame) -> DataFrame:
         .distinct()
     )
     searched = with_computed(rows.join(holders, KEY, "semi"), kind=F.lit("term"), search=search(TERM))
-    return located(searched).select(*KEY, "start", "end", F.lower("value").alias("term")).join(actions, "term")
+    places = located(searched).select(*KEY, "start", "end", F.lower("value").alias("term"))
+    return places.join(actions, "term").drop("term")
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
-    """The text with its spans replaced. A span that starts inside an earlier one only extends that one."""
+    """The text with its spans replaced. A span that starts inside what is `covered` already only extends that.
+
+    Pieces are cut from the text in UTF-32, where finding a code point takes no scan.
+    """
+    replacements = F.create_map(*(F.lit(part) for pair in REPLACEMENTS.items() for part in pair))
+
+    def spliced(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+        def up_to(span: Column) -> Column:
+            replaced = F.concat(piece(span["covered"], span["start"]), replacements[span["kind"]])
+            return F.when(span["start"] >= span["covered"], replaced)
 
-    def step(done: Column, span: Column) -> Column:
-        gap = span["start"] - done["end"]
-        replacement = F.create_map(*(F.lit(part) for pair in REPLACEMENTS.items() for part in pair))[span["kind"]]
-        added = F.when(gap >= 0, F.concat(F.substr(text, done["end"] + 1, gap), replacement)).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), piece(F.array_max(spans["end"]), F.length(text)))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.when(spans.isNull(), text).otherwise(F.transform(F.array(F.encode(text, "UTF-32")), spliced)[0])
