@@ -31,6 +31,9 @@ LAYOUT_NAMES = frozenset("category has no tag with without".split())
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile("<[A-Za-z/!?]")
+# Eight significant digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,9 +66,13 @@ class _Element(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with character references decoded and white space collapsed."""
+    """The visible blocks in page order, with character references decoded and white space collapsed.
+
+    A tag or comment in which the page breaks off is left out.
+    """
     reader = _BlockReader()
-    reader.feed(html)
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html[: unfinished.start()] if unfinished else html))
     reader.close()
     return reader.blocks
 
