@@ -7,7 +7,7 @@ passes even for a long chain, never adds edges, and never gathers a node's neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.sources.scratch import materialize
+from pedalflow.sources.scratch import Passes
 
 
 def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
     `links` has two columns that hold keys. Direction, repeats and self-links make no difference.
     """
-    edges = materialize(_downhill(links.toDF("a", "b")))
+    passes = Passes()
+    edges = passes.advance(_downhill(links.toDF("a", "b")))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     roots = edges.toDF(key, "component")
     return nodes.join(roots, key, "left").withColumn("component", F.coalesce("component", key))
 

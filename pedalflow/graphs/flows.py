@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.operators.routes import route_counts
-from pedalflow.sources.scratch import materialize
+from pedalflow.sources.scratch import Passes, materialize
 
 STEPS_PER_PASS = 8
 _PATH = [f"stock_{step}" for step in range(STEPS_PER_PASS + 1)]
@@ -41,14 +41,14 @@ def flow_equilibrium(trips: DataFrame, follow_probability: float = 0.85, toleran
     moves = materialize(followed.union(stations.selectExpr("station_id", "station_id", "0D")))
 
     stocks = stations.select("station_id", F.lit(1 / (1 - follow_probability)).alias("stock"))
-    largest_change = float("inf")
+    largest_change, passes = float("inf"), Passes()
     while largest_change > tolerance / (2 + tolerance):
-        stocks, largest_change = _advance(stocks, moves)
+        stocks, largest_change = _advance(stocks, moves, passes)
     share = F.col("stock") / stocks.agg(F.sum("stock")).scalar()
     return stations.join(stocks.select("station_id", share.alias("bike_share")), "station_id")
 
 
-def _advance(stocks: DataFrame, moves: DataFrame) -> tuple[DataFrame, float]:
+def _advance(stocks: DataFrame, moves: DataFrame, passes: Passes) -> tuple[DataFrame, float]:
     """Take several steps, then jump to the blend of their stocks that one more step would change least.
 
     This is reduced rank extrapolation. The jump is taken only if it beats the last plain step, so the stocks
@@ -59,7 +59,7 @@ def _advance(stocks: DataFrame, moves: DataFrame) -> tuple[DataFrame, float]:
         path = _step(path, moves)
     seen = Observation()
     products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(_CHANGES, 2))
-    path = materialize(path.observe(seen, F.expr(f"array({products}) AS products")))
+    path = passes.advance(path.observe(seen, F.expr(f"array({products}) AS products")))
 
     blends = [_least_changing_blend(seen.get["products"]), np.eye(STEPS_PER_PASS)[-1]]
     sizes = (F.abs(_weighted(weights, _CHANGES)) for weights in blends)

@@ -1,52 +1,45 @@
 """Zones of stations that keep most trips inside, found by raising modularity.
 
-Stations start in the squares of a coarse map grid, of which the service area has a few dozen. Passes then move
-stations to the zone that they are most tied to, on Spark, and merge whole zones, which needs only the table of
-trips between those few dozen zones.
+Every station starts as a zone of its own. Passes of joins then move stations to the zone that they are most tied to,
+and merge pairs of zones that prefer each other. The driver sees two numbers per pass.
 """
 
+from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pedalflow.city import LATITUDE_RANGE, LONGITUDE_RANGE
 from pedalflow.operators.stations import counts_and_positions
 from pedalflow.operators.trips import has_station
-from pedalflow.sources.scratch import materialize
+from pedalflow.sources.scratch import Passes, materialize
 
 SQUARES_PER_DEGREE = 10
-_ROWS, _COLUMNS = (
-    range(int(np.floor(low * SQUARES_PER_DEGREE)), int(np.floor(high * SQUARES_PER_DEGREE)) + 1)
-    for low, high in (LATITUDE_RANGE, LONGITUDE_RANGE)
-)
-_NO_POSITION = len(_ROWS) * len(_COLUMNS)
-MAX_ZONES = _NO_POSITION + 1
 
 
 class _Zoning(NamedTuple):
-    ties: DataFrame  # station_id, zone, other_zone, and the trips between the station and other_zone
-    trip_ends: np.ndarray  # per zone
+    ties: DataFrame  # station_id, its degree and zone, other_zone, and the trips between the station and other_zone
+    volumes: DataFrame  # zone, and the trip ends at its stations
     modularity: float
 
 
-def rebalancing_zones(trips: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def rebalancing_zones(trips: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each station's zone, its trips to and from other stations, and how many of them stay in the zone.
 
-    The zoning is never worse than the starting grid, and no two zones gain by merging. Stations are moved
-    until a pass raises modularity by less than `min_gain`.
+    The zoning is never worse than the squares of a map grid, and merging any two zones would raise modularity by
+    less than `min_gain`. The trips alone decide how many zones there are.
     """
     partners, positions = counts_and_positions(trips, "other_id")
     edges = materialize(partners.where(has_station("other_id") & F.expr("other_id != station_id")))
-    stations = edges.select("station_id").distinct().join(positions, "station_id", "left")
-    best = _assess(edges, materialize(stations.select("station_id", _grid_square().alias("zone"))))
-    gain = min_gain
-    while gain >= min_gain and best.trip_ends.any():
-        moved = _assess(edges, _preferred_zones(best))
-        gain = moved.modularity - best.modularity
-        if gain > 0:
-            best = moved
+    degrees = edges.groupBy("station_id").agg(F.sum("n").alias("degree"))
+    stations = materialize(degrees.join(positions, "station_id", "left"))
+    search = _Search(edges, min_gain)
+
+    square = F.concat_ws(" ", *(F.floor(F.col(axis) * SQUARES_PER_DEGREE) for axis in ("lat", "lng")))
+    best = search.improve(search.assess(stations.selectExpr("station_id", "degree", "station_id AS zone")))
+    grid = search.assess(stations.select("station_id", "degree", square.alias("zone")))
+    if grid.modularity > best.modularity:
+        best = search.improve(grid)
 
     members = best.ties.groupBy("station_id", "zone").agg(
         F.sum("trips").alias("station_trips"), F.expr("sum(if(zone = other_zone, trips, 0)) AS inside_trips")
@@ -55,62 +48,79 @@ def rebalancing_zones(trips: DataFrame, min_gain: float = 0.005) -> DataFrame:
     return members.join(names, "zone").select("station_id", "station_trips", "zone_id", "inside_trips")
 
 
-def _grid_square() -> Column:
-    row = F.floor(F.col("lat") * SQUARES_PER_DEGREE) - _ROWS.start
-    column = F.floor(F.col("lng") * SQUARES_PER_DEGREE) - _COLUMNS.start
-    return F.coalesce(row * len(_COLUMNS) + column, F.lit(_NO_POSITION)).cast("int")
-
-
-def _lookup(values: np.ndarray, zone: str) -> Column:
-    return F.lit(values)[F.col(zone)]
-
-
-def _assess(edges: DataFrame, zones: DataFrame) -> _Zoning:
-    """Count each station's trips per zone, and merge the zones that are better off together."""
-    ties = materialize(
-        edges.join(zones.toDF("other_id", "other_zone"), "other_id")
-        .groupBy("station_id", "other_zone")
-        .agg(F.sum("n").alias("trips"))
-        .join(zones, "station_id")
-    )
-    between = np.zeros((MAX_ZONES, MAX_ZONES))
-    for zone, other_zone, count in ties.groupBy("zone", "other_zone").sum("trips").collect():
-        between[zone, other_zone] = count
-    merged_into, between = merge_zones(between)
-    ties = ties.withColumns({zone: _lookup(merged_into, zone) for zone in ("zone", "other_zone")})
-    return _Zoning(ties, between.sum(axis=1), float(np.trace(_surplus(between))))
-
-
-def _surplus(between: np.ndarray) -> np.ndarray:
-    """Each zone pair's share of trip ends beyond what chance gives it. The diagonal sums to modularity."""
-    shares = between / max(between.sum(), 1)
-    return shares - np.outer(shares.sum(axis=1), shares.sum(axis=0))
-
-
-def merge_zones(between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the best pair of zones while that raises modularity. Returns each zone's heir and the new table."""
-    merged_into = np.arange(len(between), dtype=np.int32)
-    between = between.copy()
-    while (gains := np.triu(_surplus(between), 1)).max() > 0:
-        heir, gone = np.unravel_index(gains.argmax(), gains.shape)
-        between[heir] += between[gone]
-        between[:, heir] += between[:, gone]
-        between[gone] = between[:, gone] = 0
-        merged_into[merged_into == gone] = heir
-    return merged_into, between
-
-
-def _preferred_zones(zoning: _Zoning) -> DataFrame:
-    """For each station, the neighbouring zone in which it would add most to modularity if it alone moved."""
-    others_ends = _lookup(zoning.trip_ends, "other_zone") - F.expr("if(zone = other_zone, degree, 0)")
-    surplus = F.col("trips") - F.col("degree") * others_ends / float(zoning.trip_ends.sum())
-    choice = F.struct(surplus, F.expr("zone = other_zone"), "other_zone")
-    # A station has at most MAX_ZONES ties, and one shuffle by station serves all three steps.
-    return (
-        zoning.ties.repartition("station_id")
-        .groupBy("station_id", "zone", "other_zone")
-        .agg(F.sum("trips").alias("trips"))
-        .withColumn("degree", F.sum("trips").over(Window.partitionBy("station_id")))
-        .groupBy("station_id")
-        .agg(F.max(choice)["other_zone"].alias("zone"))
-    )
+class _Search:
+    """Zonings of one graph. Each is given as (station_id, degree, zone)."""
+
+    def __init__(self, edges: DataFrame, min_gain: float):
+        self._edges = edges
+        self._min_gain = min_gain
+        self._trip_ends = float(edges.agg(F.sum("n")).first()[0] or 1)
+        self._passes = Passes()
+
+    def assess(self, zones: DataFrame) -> _Zoning:
+        """Count each station's trips to each zone."""
+        zones, seen = self._passes.store(zones), Observation()
+        ties = self._passes.store(
+            self._edges.join(zones.selectExpr("station_id AS other_id", "zone AS other_zone"), "other_id")
+            .groupBy("station_id", "other_zone")
+            .agg(F.sum("n").alias("trips"))
+            .join(zones, "station_id")
+        )
+        surplus = F.col("inside") / self._trip_ends - (F.col("volume") / self._trip_ends) ** 2
+        volumes = self._passes.store(
+            ties.groupBy("zone")
+            .agg(F.sum("trips").alias("volume"), F.expr("sum(if(zone = other_zone, trips, 0)) AS inside"))
+            .observe(seen, F.sum(surplus).alias("modularity"))
+            .drop("inside")
+        )
+        return _Zoning(ties, volumes, seen.get["modularity"] or 0.0)
+
+    def improve(self, zoning: _Zoning) -> _Zoning:
+        """Move stations while that pays well, then merge zones, and so on until merging no longer pays."""
+        for turn in count():
+            self._passes.keep_only(zoning.ties, zoning.volumes)
+            moved = self.assess(self._moved(zoning, turn))
+            gain = moved.modularity - zoning.modularity
+            zoning = moved if gain > 0 else zoning
+            if gain < 10 * self._min_gain:
+                merged = self.assess(self._merged(zoning))
+                if merged.modularity - zoning.modularity < self._min_gain:
+                    break
+                zoning = merged
+        return zoning
+
+    def _moved(self, zoning: _Zoning, turn: int) -> DataFrame:
+        """Each station in the neighbouring zone where it would add most to modularity if it alone moved.
+
+        Stations that all move at once can swap places for ever, so a quarter of them sit out each turn.
+        """
+        others_volume = F.expr("volume - if(zone = other_zone, degree, 0)")
+        surplus = F.col("trips") - F.col("degree") / self._trip_ends * others_volume
+        choice = F.max(F.struct(surplus.alias("surplus"), F.expr("zone = other_zone"), "other_zone"))
+        moves = (F.pmod(F.xxhash64("station_id", F.lit(turn)), F.lit(4)) > 0) & (choice["surplus"] > 0)
+        return (
+            zoning.ties.join(zoning.volumes.toDF("other_zone", "volume"), "other_zone")
+            .groupBy("station_id", "degree")
+            .agg(F.when(moves, choice["other_zone"]).otherwise(F.min("zone")).alias("zone"))
+        )
+
+    def _merged(self, zoning: _Zoning) -> DataFrame:
+        """The zones that gain most from each other, merged in pairs. The best pair of all is always among them."""
+        pair = F.sort_array(F.array("zone", "other_zone"))
+        gain = F.col("trips") - F.col("volume").cast("double") * F.col("other_volume") / self._trip_ends
+        mutual = (
+            zoning.ties.where("zone != other_zone")
+            .groupBy("zone", "other_zone")
+            .agg(F.sum("trips").alias("trips"))
+            .join(zoning.volumes, "zone")
+            .join(zoning.volumes.toDF("other_zone", "other_volume"), "other_zone")
+            .where(gain > 0)
+            .groupBy("zone")
+            .agg(F.max_by(pair, F.struct(gain, F.xxhash64(pair), pair)).alias("pair"))
+            .groupBy("pair")
+            .count()
+            .where("count = 2")
+        )
+        heirs = mutual.selectExpr("pair[1] AS zone", "pair[0] AS heir")
+        members = zoning.ties.select("station_id", "degree", "zone").distinct()
+        return members.join(heirs, "zone", "left").selectExpr("station_id", "degree", "coalesce(heir, zone) AS zone")

@@ -56,13 +56,38 @@ def lookup_table(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(stored) if size <= limit else stored
 
 
+class Passes:
+    """The scratch tables of an iteration, which frees those of earlier passes as it goes."""
+
+    def __init__(self) -> None:
+        self._tables: dict[str, DataFrame] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows."""
+        folder = scratch_folder(rows.sparkSession)
+        self._tables[folder] = _written(rows, folder)
+        return self._tables[folder]
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Free all other tables that `store` has made."""
+        for folder, table in list(self._tables.items()):
+            if not any(table is other for other in needed):
+                file_system, own_folder = locate(self._tables.pop(folder).sparkSession, folder)
+                file_system.delete(own_folder, True)
+                file_system.cancelDeleteOnExit(own_folder)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and free all earlier tables."""
+        latest = self.store(rows)
+        self.keep_only(latest)
+        return latest
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream does not pile up a table per batch."""
-    folder = scratch_folder(rows.sparkSession)
+    tables = Passes()
     try:
-        yield _written(rows, folder)
+        yield tables.store(rows)
     finally:
-        file_system, own_folder = locate(rows.sparkSession, folder)
-        file_system.delete(own_folder, True)
-        file_system.cancelDeleteOnExit(own_folder)
+        tables.keep_only()

@@ -9,10 +9,12 @@ import pytest
 
 from pedalflow.graphs.components import label_components
 from pedalflow.graphs.flows import flow_equilibrium
+from pedalflow.graphs.zones import rebalancing_zones
 from pedalflow.operators.nearest import fill_nearest_station
+from pedalflow.operators.trips import clean_trips
 from pedalflow.queries import network
 from pedalflow.sources.tables import small_table
-from tests.support import expected_rows, rows_of
+from tests.support import expected_rows, frame, rows_of, trip
 
 
 def routes_of(folder: str) -> list[tuple[str, str]]:
@@ -89,6 +91,16 @@ def test_zones_beat_the_map_grid_and_gain_nothing_by_merging(spark, request, tab
         assert modularity(routes, merged) <= reached + 1e-12
 
 
+@pytest.mark.parametrize(("groups", "bridges"), [(2, 0), (100, 99)])
+def test_trips_and_not_the_map_decide_the_number_of_zones(spark, groups, bridges):
+    routes = [(f"{group} {a}", f"{group} {b}") for group in range(groups) for a, b in combinations(range(4), 2)] * 20
+    routes += [(f"{group} 0", f"{group + 1} 1") for group in range(bridges)]
+    raw = [trip(str(number), start_station_id=a, end_station_id=b) for number, (a, b) in enumerate(routes)]
+    zones = rebalancing_zones(clean_trips(frame(spark, "raw_trips", raw)))
+    expected = [(f"{group} {station}", f"{group} 0") for group in range(groups) for station in range(4)]
+    assert rows_of(zones, "station_id", "zone_id") == sorted(expected)
+
+
 @pytest.mark.parametrize("station_count", [12, 600])
 def test_nearest_station_equals_a_search_of_all_stations(spark, station_count):
     random = np.random.default_rng(station_count)
