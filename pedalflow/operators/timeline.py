@@ -42,6 +42,8 @@ def hourly_series(hourly: DataFrame, weather: DataFrame, holidays: DataFrame) ->
     """Member and casual rides with conditions for every hour of the period, also when nobody rode."""
     hours = (
         every_date(hourly)
+        # The dates come from a single row, and one wrong year can make them millions.
+        .repartition(hourly.sparkSession.sparkContext.defaultParallelism)
         .selectExpr("trip_date", "explode(sequence(0, 23)) AS hour_of_day")
         .selectExpr("CAST(trip_date AS TIMESTAMP_NTZ) + INTERVAL '1' HOUR * hour_of_day AS trip_hour")
     )
