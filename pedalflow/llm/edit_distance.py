@@ -44,8 +44,9 @@ def _banded_distance(a: str, b: str, limit: int) -> int:
     distance = abs(len(a) - len(b))
     for column, character in enumerate(b):
         top = column - limit
-        matches = sum(1 << row - top for row in range(max(top, 0), min(column + limit + 1, len(a))) if a[row] == character)
-        level = ((matches & rises_down) + rises_down ^ rises_down | matches | falls_down) & band
+        rows = range(max(top, 0), min(column + limit + 1, len(a)))
+        matches = sum(1 << (row - top) for row in rows if a[row] == character)
+        level = ((((matches & rises_down) + rises_down) ^ rises_down) | matches | falls_down) & band
         distance += not level & final_diagonal
         if distance > limit:
             break

@@ -108,18 +108,22 @@ def _label_by_neighbours(blocks: list[Block], labels: list[Label], edge: Label,
     that follows it.
     """
     labels = [
-        (Label.CONTENT if Label.CONTENT in (before, after, edge) else Label.BOILERPLATE) if label is Label.LIKELY else label
+        _verdict(Label.CONTENT in (before, after, edge)) if label is Label.LIKELY else label
         for label, before, after in _with_neighbours(labels, edge)
     ]
     settled = []
     for block, (label, before, after) in zip(blocks, _with_neighbours(labels, edge), strict=True):
         if label is Label.UNSURE:
             sides = [before is Label.CONTENT or block.is_heading, after is Label.CONTENT]
-            label = Label.CONTENT if (any if in_article else all)(sides) else Label.BOILERPLATE
+            label = _verdict(any(sides) if in_article else all(sides))
         settled.append(label)
     return settled
 
 
+def _verdict(is_content: bool) -> Label:
+    return Label.CONTENT if is_content else Label.BOILERPLATE
+
+
 def _with_neighbours(labels: list[Label], edge: Label) -> Iterator[tuple[Label, Label, Label]]:
     """Each label with the nearest decided label before and after it."""
 

@@ -116,7 +116,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
-def _page_member(page_id: int | None, url: str, payload: bytes, digest: bytes, original: int | None, date: str) -> bytes:
+def _page_member(
+    page_id: int | None, url: str, payload: bytes, digest: bytes, original: int | None, date: str
+) -> bytes:
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest.hex()),

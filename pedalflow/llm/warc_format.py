@@ -25,7 +25,8 @@ class Record(NamedTuple):
 
 def encode_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """One gzip member with the headers, the block's length and digest, and the block."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     return gzip_member(head.encode() + _BLANK_LINE + block + _BLANK_LINE)
 
