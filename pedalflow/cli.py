@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.period import NoTripsError
-from pedalflow.plans import build, corrections, history, load, run
+from pedalflow.plans import build, catalog, corrections, history, load, run
 from pedalflow.plans.models import BY_MONTH, LAYERS, Models
 from pedalflow.plans.refresh import Services
 from pedalflow.quality.checks import Report
@@ -35,6 +35,8 @@ STREAMS = {
     "settled-hours": settled.publish_settled_hours,
     "alerts": alerts.watch_loads,
 }
+# How often a running stream looks for files that Spark hides.
+RELAY_SECONDS = 60
 
 # How a query's own parameters are read from the command line, by their annotation.
 _PARAMETER_OPTIONS = {
@@ -106,6 +108,11 @@ def _build(warehouse: Warehouse, args: Namespace) -> None:
     build.build_models(_models(warehouse, args), args.layers)
 
 
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """List the stored marts in a schema of the catalog."""
+    catalog.publish_marts(warehouse, args.schema)
+
+
 def _test(warehouse: Warehouse, args: Namespace) -> int:
     """Run the data tests and add their results to the history."""
     return _conclude(warehouse, build.check_models(build.ready_for_tests(_models(warehouse, args))))
@@ -123,13 +130,23 @@ def _restate(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{mart.where('restated').count()} rows of the daily mart restated")
 
 
+def _withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Take the rows of faulty files back out, and correct the clean trips and marts."""
+    raw_trips = warehouse.trip_loads.read()
+    corrections.withdraw_loads(warehouse, raw_trips.where(raw_trips.source_file.isin(args.files)))
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current as trips land in a folder."""
+    relay = warehouse.log(f"hidden_files_of_{args.job}")
     if args.trips:
-        trips = arrivals.trip_file_stream(warehouse.spark, args.trips)
+        trips = arrivals.trip_file_stream(args.trips, relay)
     else:
         trips = arrivals.raw_trip_stream(warehouse.spark, args.raw_trips)
-    STREAMS[args.job](trips, warehouse, interval=args.interval).awaitTermination()
+    job = STREAMS[args.job](trips, warehouse, interval=args.interval)
+    while not job.awaitTermination(RELAY_SECONDS):
+        if args.trips:
+            arrivals.relay_hidden_files(args.trips, relay)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -186,6 +203,14 @@ def _month_option(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=month, required=True, help="as yyyy-MM")
 
 
+def _schema_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema", required=True, help="schema of the catalog, created if absent")
+
+
+def _files_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--files", required=True, nargs="+", help="paths below the trip folder, as they were loaded")
+
+
 def _restate_options(parser: ArgumentParser) -> None:
     parser.add_argument("--since", type=date.fromisoformat, required=True, help="first date of the responses to use")
     parser.add_argument("--responses", help="folder that holds weather_responses, if not the warehouse")
@@ -207,9 +232,11 @@ _WAREHOUSE_COMMANDS = {
     "quarantine": (_quarantine, _csv_options),
     "refresh": (_refresh, _response_options, _retry_options),
     "build": (_build, _raw_option, _layer_option),
+    "publish": (_publish, _schema_option),
     "test": (_test, _raw_option),
     "backfill": (_backfill, _month_option, _raw_option),
     "restate": (_restate, _restate_options),
+    "withdraw": (_withdraw, _files_option),
     "stream": (_stream, _stream_options),
 }
 
@@ -221,7 +248,7 @@ def build_parser() -> ArgumentParser:
     for name, (action, *options) in _WAREHOUSE_COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.add_argument("warehouse", help="folder of the stored tables")
-        command.add_argument("--by-month", action="store_true", help="partition new trip tables and marts by month")
+        command.add_argument("--by-month", action="store_true", help="partition clean trips and dated marts by month")
         command.set_defaults(action=action)
         for add_options in options:
             add_options(command)
@@ -249,7 +276,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "query":
             return _query(spark, args) or 0
         return args.action(Warehouse(spark, args.warehouse, BY_MONTH if args.by_month else None), args) or 0
-    except (NoTripsError, AnalysisException) as error:
+    except (NoTripsError, AnalysisException, FileNotFoundError) as error:
         parser.exit(2, f"{error}\n")
     except Exception:
         parser.exit(2, traceback.format_exc())

@@ -51,9 +51,14 @@ def utc_clock(instant: str) -> Column:
     return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
+def city_clock(utc_time: Column) -> Column:
+    """What the city's clocks show when a UTC clock shows this, which is how load times compare with trip times."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), utc_time)
+
+
 def city_now() -> Column:
-    """What the city's clocks show now, which is how load times compare with trip times."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(TIME_ZONE), utc_clock("current_timestamp()"))
+    """What the city's clocks show now."""
+    return city_clock(utc_clock("current_timestamp()"))
 
 
 def minute_text(time: str) -> Column:

@@ -45,10 +45,15 @@ def trip_date_range(raw_trips: DataFrame) -> DataFrame:
 
 def loaded_period(raw_trips: DataFrame) -> Period:
     """The two dates of `start_span`, or a `NoTripsError`."""
-    span = start_span(raw_trips).first()
-    if not span.readable_rows:
+    return period_of(start_span(raw_trips))
+
+
+def period_of(spans: DataFrame) -> Period:
+    """The period that covers all rows of start_date and end_date, or a `NoTripsError` if they hold no date."""
+    start, end = spans.agg(F.min("start_date"), F.max("end_date")).first()
+    if start is None:
         raise NoTripsError(NO_TRIPS_MESSAGE)
-    return Period(span.start_date, span.end_date)
+    return Period(start, end)
 
 
 def distinct_dates(rows: DataFrame, column: str = "trip_date") -> list[date]:

@@ -7,14 +7,12 @@ stores hourly_rides, the counts that three of the four marts are made from.
 
 import logging
 from collections.abc import Collection
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
-from pedalflow.operators.conditions import attach_both
 from pedalflow.plans.models import DATED_MARTS, LAYERS, Models
 from pedalflow.quality.checks import Report, run_checks
 from pedalflow.sources.warehouse import Layout, Warehouse
@@ -25,30 +23,30 @@ _STORED = LAYERS | {"intermediate": ("hourly_rides",)}
 
 
 def build_models(models: Models, layers: Collection[str] = tuple(LAYERS)) -> None:
-    """Build the chosen layers in dependency order."""
+    """Build the chosen layers in dependency order. Stale models of the layers before them are rebuilt first."""
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {list(LAYERS)}.")
+    remaining = set(layers)
     for layer, names in _STORED.items():
-        if layer in layers:
-            store_models(models, names)
-            log.info("Built %s: %s", layer, ", ".join(names))
+        if due := [name for name in names if layer in remaining or remaining and models.is_stale(name)]:
+            store_models(models, due)
+            log.info("Built %s: %s", layer, ", ".join(due))
+        remaining.discard(layer)
 
 
-def store_models(models: Models, names: Collection[str], layout: Layout = Layout.WHOLE) -> None:
-    """Replace the named models, of which none may be an input of another, all at the same time."""
-    together(models.spark, lambda name: models.warehouse.table(name, layout).replace(models.derive(name)), names)
+def store_models(models: Models, names: Collection[str], layout: Layout | None = None) -> None:
+    """Replace the named models, of which none may be an input of another, all at the same time.
 
+    A warehouse that takes loads of its own gets its clean trips by date, so that merging a later load rewrites only
+    the dates that it touches.
+    """
 
-def rewrite_dates(models: Models, hourly: DataFrame, dates: Collection[date]) -> None:
-    """Replace these dates in the dated marts that are stored. `hourly` is the hourly_rides of just these dates."""
-    of_these_dates = models.using(hourly_rides=hourly)
+    def store(name: str) -> None:
+        takes_merges = name == "stg_trips" and models.warehouse.trip_loads.count()
+        stamp = models.stamp(name)
+        models.warehouse.table(name, Layout.DAY if takes_merges else layout).replace(models.derive(name), stamp)
 
-    def rewrite(name: str) -> None:
-        mart = models.warehouse.table(name)
-        if dates and mart.exists():
-            mart.replace_dates(of_these_dates[name], dates)
-
-    together(models.spark, rewrite, DATED_MARTS)
+    together(models.spark, store, names)
 
 
 def register_views(models: Models) -> None:
@@ -62,10 +60,10 @@ def ready_for_tests(models: Models) -> Models:
     """Models that are not built, with the trips cleaned just once, in the columns that the tests depend on."""
     if models.is_built("stg_trips"):
         return models
-    times = ("started_at", "ended_at", "trip_date", "trip_hour", "is_weekend")
-    trips = models.stored("stg_trips", "ride_id", "member_casual", *times)
-    enriched = attach_both(trips, models["stg_weather"], models["stg_holidays"])
-    return models.using(stg_trips=trips, int_trips_enriched=enriched)
+    tested = ("ride_id", "member_casual", "started_at", "ended_at", "trip_date", "trip_hour", "is_weekend")
+    untested = (field for field in models["stg_trips"].schema if field.name not in tested)
+    blanks = {field.name: F.lit(None).cast(field.dataType) for field in untested}
+    return models.using(stg_trips=models.stored("stg_trips", *tested).withColumns(blanks))
 
 
 def check_models(models: Models, warehouse: Warehouse | None = None) -> Report:
@@ -79,13 +77,19 @@ def check_models(models: Models, warehouse: Warehouse | None = None) -> Report:
     return report
 
 
-def model_sizes(models: Models) -> DataFrame:
-    """layer, table_name and row_count of every published model, and for a mart the rides that it accounts for."""
+def model_sizes(models: Models, with_weather: bool = False) -> DataFrame:
+    """layer, table_name and row_count of every published model, and for a mart the rides that it accounts for.
+
+    `with_weather` adds weather_rows: for a model with temperatures, the rows that have one.
+    """
 
     def size(layer: str, name: str) -> DataFrame:
+        rows, unknown = models[name], F.lit(None).cast("long")
         counted = "total_rides" if name == "fct_rider_summary" else "rides"
-        rides = F.coalesce(F.sum(counted), F.lit(0)) if layer == "marts" else F.lit(None).cast("long")
-        return models[name].agg(F.lit(layer), F.lit(name), F.count("*"), rides)
+        rides = F.coalesce(F.sum(counted), F.lit(0)) if layer == "marts" else unknown
+        weather = next((F.count(column) for column in ("temp_c", "avg_temp_c") if column in rows.columns), unknown)
+        return rows.agg(F.lit(layer), F.lit(name), F.count("*"), rides, weather)
 
     sizes = (size(layer, name) for layer, names in LAYERS.items() for name in names)
-    return reduce(DataFrame.union, sizes).toDF("layer", "table_name", "row_count", "rides")
+    stacked = reduce(DataFrame.union, sizes).toDF("layer", "table_name", "row_count", "rides", "weather_rows")
+    return stacked if with_weather else stacked.drop("weather_rows")

@@ -1,39 +1,48 @@
 """What a batch of raw trips changes: the old and the new chosen copy of every ride that it affects.
 
 A late copy can displace a ride's chosen copy, and so move the ride to another date or remove it. Each batch is
-therefore first turned into its changes, and these are stored in the log ride_changes before anything else is
-touched. Tables are then updated from the stored changes, so a batch that failed half-way is completed by
-applying it again under the same number.
-
-Batches are numbered in rising order. One job owns a warehouse's log; give a second job a warehouse of its own.
+therefore first turned into its changes, and these are stored before anything else is touched. Tables are then
+updated from the stored changes, so a batch that failed half-way is completed by applying it again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.period import distinct_dates
-from pedalflow.operators.trips import packed_copy, trip_defect, type_trips, unpack_copy, with_derived_columns
-from pedalflow.sources.scratch import materialized
-from pedalflow.sources.warehouse import BatchLog, Warehouse
+from pedalflow.operators.trips import (
+    packed_copy,
+    trip_defect,
+    type_trips,
+    unpack_copy,
+    valid_trips,
+    with_derived_columns,
+)
+from pedalflow.sources.warehouse import Table, Warehouse
 
 _SIDES = ("old", "new")
 
 
 @dataclass
 class Changes:
-    """One batch's changes. `rides` has ride_id, `old` and `new` as packed copies, old_valid and new_valid."""
+    """The step from the state stamped `before`, or from nothing, to the state stamped `after`.
+
+    `rides` has ride_id, `old` and `new` as packed copies, old_valid and new_valid. `all_trips` gives every clean
+    trip after the step, for a table that cannot take it.
+    """
 
-    batch_id: int
-    previous_id: int | None
+    before: str | None
+    after: str
     rides: DataFrame
+    all_trips: Callable[[], DataFrame]
 
-    @property
-    def is_first(self) -> bool:
-        return self.previous_id is None
+    def follow(self, table: Table) -> bool:
+        """Whether the table is in the state from which these changes start."""
+        return self.before is not None and table.stamp == self.before
 
     @cached_property
     def gained(self) -> DataFrame:
@@ -62,49 +71,70 @@ class Changes:
         return visible.select("ride_id", change_type.alias("change_type"), *before_and_after)
 
 
-def record_changes(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int, since: int = 0) -> Changes | None:
-    """Log and return a batch's changes against the batches before it, counting from batch `since`.
-
-    Invalid copies are logged too, since they keep later, valid copies of their ride out. A batch that is
-    already logged keeps its changes, and one that later batches have overtaken gives None.
-    """
-    log = warehouse.log("ride_changes")
-    logged = [batch for batch in log.batches() if batch >= since]
-    if logged and logged[-1] > batch_id:
-        return None
-    earlier = [batch for batch in logged if batch < batch_id]
-    if batch_id not in logged:
-        _log_batch(log, batch_id, raw_trips, earlier)
-    return Changes(batch_id, max(earlier, default=None), log.read_batch(batch_id))
-
-
-def _log_batch(log: BatchLog, batch_id: int, raw_trips: DataFrame, earlier: list[int]) -> None:
-    """Let the batch's copies compete with those logged in the `earlier` batches, and log the outcome.
+class ChangeLog:
+    """One job's memory: the changes of its latest batch, and an index of the copies that earlier batches chose.
 
-    Most rides of a batch are new. So the log is searched by its id column alone, and full copies are read only
-    from the batches that hold one of the few rides sent again.
+    Invalid copies are remembered too, since they keep later, valid copies of their ride out.
     """
-    copies = type_trips(raw_trips).select("ride_id", packed_copy().alias("copy"), F.lit(False).alias("logged"))
-    if not earlier:
-        log.put(batch_id, _displacements(copies))
-        return
-    wanted, seen = F.expr("ride_id <=> wanted_id"), Observation()
-    matches = (
-        log.read(earlier)
-        .join(raw_trips.selectExpr("ride_id AS wanted_id").distinct(), wanted, "left_semi")
-        .selectExpr("ride_id AS wanted_id", "batch_id")
-        .observe(seen, F.collect_set("batch_id").alias("batches"))
-    )
-    with materialized(matches) as sent_again:
-        held = log.read(seen.get["batches"]).join(sent_again, wanted, "left_semi")
-        log.put(batch_id, _displacements(held.selectExpr("ride_id", "new AS copy", "true AS logged").union(copies)))
 
+    def __init__(self, warehouse: Warehouse, job: str):
+        self._job = job
+        self._latest = warehouse.table(f"{job}_changes")
+        self._index = warehouse.ride_index(job)
 
-def _displacements(copies: DataFrame) -> DataFrame:
-    """The rides whose smallest copy is not a logged one."""
+    @property
+    def stamp(self) -> str | None:
+        """The state that the latest batch leads to."""
+        return self._position()[2]
+
+    def record_batch(self, raw_trips: DataFrame, batch_id: int) -> Changes | None:
+        """`record` for batches with rising numbers. One that later batches have overtaken gives None."""
+        if self.stamp and batch_id < int(self.stamp.rpartition(".")[2]):
+            return None
+        return self.record(raw_trips, f"{self._job}.{batch_id}")
+
+    def record(self, raw_trips: DataFrame, stamp: str, afresh: bool = False) -> Changes:
+        """Store and return the changes that lead to the state `stamp`. Recording the latest batch again adds nothing.
+
+        With `afresh`, all earlier batches are forgotten.
+        """
+        batches, _, reached = self._position()
+        if stamp != reached:
+            batches, reached = (0, None) if afresh else (batches, reached)
+            copies = packed_copies(raw_trips, was=False, stays=True)
+            if batches:
+                self._index.add(batches, self._latest_copies())
+                copies = copies.union(self._index.lookup(batches, raw_trips).selectExpr("*", "true", "true"))
+            self._latest.replace(displacements(copies), f"{batches + 1}~{reached or ''}~{stamp}")
+        batches, before, after = self._position()
+        return Changes(before, after, self._latest.read(), partial(self._all_trips, batches))
+
+    def _position(self) -> tuple[int, str | None, str | None]:
+        """The number of batches so far, and the states before and after the latest."""
+        batches, before, after = (self._latest.stamp or "0~~").split("~")
+        return int(batches), before or None, after or None
+
+    def _latest_copies(self) -> DataFrame:
+        return self._latest.read().selectExpr("ride_id", "new AS copy")
+
+    def _all_trips(self, batches: int) -> DataFrame:
+        chosen = self._latest_copies()
+        if batches > 1:
+            chosen = chosen.union(self._index.read(batches - 1)).groupBy("ride_id").agg(F.min("copy").alias("copy"))
+        return valid_trips(unpack_copy(chosen, "copy"))
+
+
+def packed_copies(raw_trips: DataFrame, was: bool, stays: bool) -> DataFrame:
+    """Each row as a packed `copy` of its ride, marked with whether it counts before and after a change."""
+    marks = (F.lit(was).alias("was"), F.lit(stays).alias("stays"))
+    return type_trips(raw_trips).select("ride_id", packed_copy().alias("copy"), *marks)
+
+
+def displacements(copies: DataFrame) -> DataFrame:
+    """From `packed_copies`, the rides whose smallest copy changes, in the form of `Changes.rides`."""
     return (
         copies.groupBy("ride_id")
-        .agg(F.min(F.when(F.col("logged"), F.col("copy"))).alias("old"), F.min("copy").alias("new"))
+        .agg(F.expr("min(if(was, copy, NULL)) AS old"), F.expr("min(if(stays, copy, NULL)) AS new"))
         .where("NOT old <=> new")
         .withColumns({f"{side}_valid": trip_defect(f"{side}.").isNull() for side in _SIDES})
     )

@@ -1,42 +1,59 @@
-"""Correcting stored tables after the fact: late trips, revised weather, files loaded twice."""
+"""Correcting stored tables after the fact: late trips, revised weather, faulty loads, files loaded twice."""
 
 import calendar
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.concurrency import together
 from pedalflow.functions.clock import midnight, on_dates
 from pedalflow.functions.parsing import parse_time
 from pedalflow.operators import marts
 from pedalflow.operators.period import distinct_dates
-from pedalflow.operators.trips import clean_trips_between
-from pedalflow.plans.build import rewrite_dates
-from pedalflow.plans.models import Models
+from pedalflow.operators.trips import clean_trips, clean_trips_between
+from pedalflow.plans.build import build_models
+from pedalflow.plans.changes import Changes, displacements, packed_copies
+from pedalflow.plans.incremental import apply_changes
+from pedalflow.plans.models import DATED_MARTS, Models
 from pedalflow.schemas import LOAD_KEY, WEATHER_METRICS
 from pedalflow.sources.responses import latest_weather, weather_entries
-from pedalflow.sources.scratch import materialize, materialized
+from pedalflow.sources.scratch import lookup_table, materialize, materialized
+from pedalflow.sources.trip_loads import LOAD_COLUMN, Load
 from pedalflow.sources.warehouse import Warehouse
 
+WITHDRAWN = "withdrawn_trips"
+
 
 def _require_built(models: Models, *names: str) -> None:
     if missing := [name for name in names if not models.warehouse.holds(name)]:
         raise ValueError(f"There is nothing to correct: build {' and '.join(missing)} first.")
 
 
+def _rewrite_dates(of_these_dates: Models, dates: Collection[date]) -> None:
+    """Replace these dates in the dated marts that are stored, from models whose hourly_rides has just these dates."""
+
+    def rewrite(name: str) -> None:
+        mart = of_these_dates.warehouse.table(name)
+        if dates and mart.exists():
+            mart.replace_dates(of_these_dates[name], dates)
+
+    together(of_these_dates.spark, rewrite, DATED_MARTS)
+
+
 def backfill_month(models: Models, month: date) -> None:
     """Rebuild the month that holds the date `month` in the stored dated marts. Other months keep their rows.
 
-    Copies are chosen from the whole raw table, because one in an earlier month can claim a ride.
+    Copies are chosen from the whole raw table, because one in an earlier month can claim a ride. Stored clean trips
+    that lack the late ones are stale, so no later build or query uses them.
     """
     _require_built(models, "fct_daily_demand")
     _, length = calendar.monthrange(month.year, month.month)
     dates = [month.replace(day=day + 1) for day in range(length)]
     trips = clean_trips_between(models["raw_trips"], dates[0], dates[-1] + timedelta(days=1))
     with materialized(marts.hourly_rides(trips)) as hourly:
-        if models.warehouse.holds("hourly_rides"):
-            models.warehouse.table("hourly_rides").replace_dates(hourly, dates)
-        rewrite_dates(models, hourly, dates)
+        _rewrite_dates(models.using(hourly_rides=hourly), dates)
 
 
 def weather_revisions(responses: DataFrame, since: date) -> DataFrame:
@@ -57,13 +74,38 @@ def restate_weather(models: Models, revisions: DataFrame) -> DataFrame:
     mart, measures = models.warehouse.table("fct_daily_demand"), F.struct(*marts.DAILY_WEATHER)
     before = materialize(mart.read_dates(dates).select("trip_date", measures.alias("before")).distinct())
 
-    models.warehouse.table("stg_weather").merge(revisions, revisions.select("weather_hour"), dates)
-    rewrite_dates(models, models["hourly_rides"].where(on_dates("trip_date", dates)), dates)
+    weather = models.warehouse.table("stg_weather")
+    weather.merge(revisions, revisions.select("weather_hour"), dates)
+    with materialized(models["hourly_rides"].where(on_dates("trip_date", dates))) as hourly:
+        _rewrite_dates(models.using(hourly_rides=hourly, stg_weather=weather.read()), dates)
 
     restated = F.isnotnull("before") & ~measures.eqNullSafe(F.col("before"))
     return mart.read().join(before, "trip_date", "left").withColumn("restated", restated).drop("before")
 
 
+def withdraw_loads(warehouse: Warehouse, loads: DataFrame) -> None:
+    """Move the rows of the given loads from raw_trips to withdrawn_trips, and correct the clean trips and marts.
+
+    `loads` has source_file and loaded_at. Each ride with a withdrawn row is judged anew from its other copies. The
+    files stay on record, so that a later run does not load them again.
+    """
+    stored, apart = warehouse.trip_loads, warehouse.log(WITHDRAWN)
+    version = stored.editions.current()
+    faulty = lookup_table(loads.select(*LOAD_KEY, F.lit(True).alias("faulty")).distinct())
+    lines = stored.lines().drop(LOAD_COLUMN).join(faulty, list(LOAD_KEY), "left")
+    leaves = F.expr("faulty IS NOT NULL AND reason IS NULL")
+    if apart.put(version.edition, lines.where(leaves).drop("faulty", "line_text", "reason")):
+        withdrawn = apart.read_batch(version.edition)
+        stored.replace([Load(lines.where(~leaves).drop("faulty"), stored.files())])
+        affected = lookup_table(withdrawn.selectExpr("ride_id AS affected_id").distinct())
+        others = stored.read().join(affected, F.expr("ride_id <=> affected_id"), "semi")
+        copies = packed_copies(withdrawn, was=True, stays=False).union(packed_copies(others, was=True, stays=True))
+        with materialized(displacements(copies)) as rides:
+            changes = Changes(version.stamp, stored.stamp_after(1), rides, lambda: clean_trips(stored.read()))
+            apply_changes(warehouse, changes)
+    build_models(Models.of(warehouse), ["marts"])
+
+
 def repair_double_load(warehouse: Warehouse, raw_trips: DataFrame) -> DataFrame:
     """Store each file's earliest load as raw_trips_repaired, and audit its rows per file before and after."""
     files = materialize(

@@ -1,7 +1,8 @@
 """Keeping clean trips and marts current as batches of raw trips arrive, without rebuilding them.
 
-Each job first records the batch's `Changes` and then applies them, so any of them may be repeated. The first
-batch replaces whatever the job's tables held.
+Each job first records the batch's `Changes` and then applies them to each of its tables. A table's stamp says which
+batch it has reached. So a repeated batch is skipped, and a table that is new, half-updated or was written by another
+job in between is made anew from all the trips that this job has seen.
 """
 
 import logging
@@ -14,21 +15,17 @@ from pedalflow.concurrency import together
 from pedalflow.functions.clock import on_dates
 from pedalflow.operators import marts
 from pedalflow.operators.period import NO_TRIPS_MESSAGE, NoTripsError
-from pedalflow.plans.build import rewrite_dates, store_models
-from pedalflow.plans.changes import Changes, record_changes
-from pedalflow.plans.load import recorded_loads, trip_loads
-from pedalflow.plans.models import CONDITIONS, DATED_MARTS, DEFINITIONS, MARTS, Models
-from pedalflow.sources.warehouse import BatchLog, Layout, Warehouse
+from pedalflow.plans.build import store_models
+from pedalflow.plans.changes import ChangeLog, Changes
+from pedalflow.plans.models import CONDITIONS, DATED_MARTS, DEFINITIONS, MART_COUNTS, MARTS, Models
+from pedalflow.sources.warehouse import Layout, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The counts from which all four marts follow.
-_MART_COUNTS = ("hourly_rides", "duration_rides")
-
 
 def merge_clean_trips(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> Changes | None:
-    """Insert, update and delete rides in the stored stg_trips. Only months with a change are rewritten."""
-    changes = record_changes(warehouse, raw_trips, batch_id)
+    """Insert, update and delete rides in the stored stg_trips. Only dates with a change are rewritten."""
+    changes = ChangeLog(warehouse, "clean_trips").record_batch(raw_trips, batch_id)
     if changes:
         _merge(warehouse, changes)
     return changes
@@ -36,86 +33,84 @@ def merge_clean_trips(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int)
 
 def update_daily_counts(warehouse: Warehouse, raw_trips: DataFrame, batch_id: int) -> Changes | None:
     """Bring the stored daily_ride_counts up to date with a batch."""
-    changes = record_changes(warehouse, raw_trips, batch_id)
+    changes = ChangeLog(warehouse, "daily_counts").record_batch(raw_trips, batch_id)
     if changes:
-        counts = _running_totals(warehouse, "daily_rides", marts.daily_rides, changes)
-        warehouse.table("daily_ride_counts").replace(counts)
+        _add_up(warehouse.table("daily_ride_counts"), marts.daily_rides, changes, changes.all_trips)
     return changes
 
 
 def update_dated_marts(models: Models, raw_trips: DataFrame, batch_id: int) -> Changes | None:
     """Rewrite the dates that a batch affects in the daily and daypart marts. `models` supplies the conditions."""
-    changes = record_changes(models.warehouse, raw_trips, batch_id)
+    changes = ChangeLog(models.warehouse, "dated_marts").record_batch(raw_trips, batch_id)
+    hourly = models.warehouse.table("dated_marts_hourly_rides")
+
+    def rewrite(name: str) -> None:
+        mart = models.warehouse.table(name, Layout.DAY)
+        if changes.follow(mart):
+            of_these_dates = models.using(hourly_rides=hourly.read().where(on_dates("trip_date", changes.dates)))
+            mart.replace_dates(of_these_dates[name], changes.dates, changes.after)
+        elif mart.stamp != changes.after:
+            mart.replace(models.using(hourly_rides=hourly.read())[name], changes.after)
+
     if changes:
-        hourly = _running_totals(models.warehouse, "hourly_rides", marts.hourly_rides, changes)
-        if changes.is_first:
-            store_models(models.using(hourly_rides=hourly), DATED_MARTS, Layout.DAY)
-        else:
-            rewrite_dates(models, hourly.where(on_dates("trip_date", changes.dates)), changes.dates)
+        _add_up(hourly, marts.hourly_rides, changes, changes.all_trips)
+        together(models.spark, rewrite, DATED_MARTS)
     return changes
 
 
 def update_models(warehouse: Warehouse) -> None:
-    """Bring every model up to date with the raw tables, reading only the trip loads not applied before.
+    """Bring every model up to date with the raw tables, reading only the trip loads not seen before.
 
-    Each load is a batch. The marts and conditions, whose size the calendar sets, are replaced whole.
+    Loads that a full build has already cleaned are only added to the change log. The marts and conditions, whose
+    size the calendar sets, are replaced whole.
     """
-    loads = recorded_loads(warehouse)
-    if not loads:
+    loads, change_log = warehouse.trip_loads, ChangeLog(warehouse, "loads")
+    if not loads.count():
         raise NoTripsError(NO_TRIPS_MESSAGE)
-    applied = set.intersection(*(set(_totals(warehouse, name).batches()) for name in _MART_COUNTS))
-    for load_id in loads:
-        if load_id not in applied:
-            raw_trips = trip_loads(warehouse).read_batch(load_id)
-            _apply_load(warehouse, record_changes(warehouse, raw_trips, load_id, since=loads[0]))
-            log.info("Merged load %d into the clean trips and their counts", load_id)
-
-    counts = {name: _totals(warehouse, name).read_batch(loads[-1]) for name in _MART_COUNTS}
+    logged, built = loads.load_behind(change_log.stamp), loads.load_behind(warehouse.table("stg_trips").stamp)
+    for last in sorted({logged, max(logged, built), loads.count()} - {0}):
+        raw_trips = loads.read(range(logged + 1, last + 1))
+        changes = change_log.record(raw_trips, loads.stamp_after(last), afresh=not logged)
+        if last >= built:
+            apply_changes(warehouse, changes)
+            log.info("The clean trips and their counts have reached load %d", last)
+        logged = last
+
     models = Models.of(warehouse)
     store_models(models, CONDITIONS)
-    warehouse.table("hourly_rides").replace(counts["hourly_rides"])
-    store_models(models.using(**counts), MARTS)
+    store_models(models, MARTS)
 
 
-def _apply_load(warehouse: Warehouse, changes: Changes) -> None:
-    """The totals come last, because having them is what marks a load as applied."""
+def apply_changes(warehouse: Warehouse, changes: Changes) -> None:
+    """Bring the stored clean trips, and the counts from which the marts follow, to the state after the changes."""
 
     def add_up(name: str) -> None:
-        _running_totals(warehouse, name, DEFINITIONS[name].compute, changes)
+        _add_up(warehouse.table(name), DEFINITIONS[name].compute, changes, warehouse.table("stg_trips").read)
 
     _merge(warehouse, changes)
-    together(warehouse.spark, add_up, _MART_COUNTS)
+    together(warehouse.spark, add_up, MART_COUNTS)
 
 
 def _merge(warehouse: Warehouse, changes: Changes) -> None:
-    table = warehouse.table("stg_trips", Layout.MONTH)
-    if changes.is_first:
-        table.replace(changes.gained)
-    else:
-        table.merge(changes.gained, changes.rides.select("ride_id"), changes.dates)
-
-
-def _totals(warehouse: Warehouse, name: str) -> BatchLog:
-    return warehouse.log(f"{name}_by_batch")
-
-
-def _running_totals(
-    warehouse: Warehouse, name: str, count: Callable[[DataFrame], DataFrame], changes: Changes
-) -> DataFrame:
-    """Store and return what `count` gives over all clean trips so far: the totals before, plus the changes.
-
-    Each batch writes its own version of the totals, so repeating it cannot count a ride twice.
-    """
-    versions, totals = _totals(warehouse, name), count(changes.gained)
-    if not changes.is_first:
-        keys = [column for column in totals.columns if column != "rides"]
-        totals = (
-            totals.union(count(changes.lost).withColumn("rides", -F.col("rides")))
-            .union(versions.read_batch(changes.previous_id))
-            .groupBy(*keys)
+    table = warehouse.table("stg_trips", Layout.DAY)
+    if changes.follow(table):
+        table.merge(changes.gained, changes.lost.select("ride_id"), changes.dates, changes.after)
+    elif table.stamp != changes.after:
+        table.replace(changes.all_trips(), changes.after)
+
+
+def _add_up(
+    table: Table, count: Callable[[DataFrame], DataFrame], changes: Changes, all_trips: Callable[[], DataFrame]
+) -> None:
+    """Make the table what `count` gives over all clean trips: its totals so far, plus and minus the changes."""
+    if changes.follow(table):
+        totals = table.read()
+        corrected = (
+            totals.union(count(changes.gained))
+            .union(count(changes.lost).withColumn("rides", -F.col("rides")))
+            .groupBy(*totals.drop("rides").columns)
             .agg(F.sum("rides").alias("rides"))
-            .where("rides != 0")
-            .select(*totals.columns)
         )
-    versions.put(changes.batch_id, totals)
-    return versions.read_batch(changes.batch_id)
+        table.replace(corrected.where("rides != 0").select(*totals.columns), changes.after)
+    elif table.stamp != changes.after:
+        table.replace(count(all_trips()), changes.after)

@@ -1,19 +1,23 @@
-"""Loading CSV folders into the raw tables. Malformed lines are skipped and counted; values stay text."""
+"""Loading CSV folders into the raw tables. Malformed lines are set aside and counted; values stay text."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import chain, islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
 from pedalflow.functions.clock import city_now
 from pedalflow.schemas import HOLIDAY_FIELDS, TRIP_FIELDS, WEATHER_FIELDS
 from pedalflow.sources import csv_files
+from pedalflow.sources.csv_files import CsvFolder
+from pedalflow.sources.folders import File
 from pedalflow.sources.tables import read_input, small_table
-from pedalflow.sources.warehouse import BatchLog, Warehouse
+from pedalflow.sources.trip_loads import Load
+from pedalflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,87 +39,91 @@ class Loaded(NamedTuple):
     rejected: int = 0
 
 
-def _load(warehouse: Warehouse, kind: str, paths: list[str], store: Callable[[DataFrame], int]) -> Loaded:
-    """Store the accepted lines of the files, counting the rejected ones in the same pass."""
-    seen = Observation()
-    lines = csv_files.read_files(warehouse.spark, paths, FIELDS[kind])
-    rows = store(csv_files.accepted(lines.observe(seen, F.count("reason").alias("rejected"))))
-    loaded = Loaded(len(paths), rows, seen.get["rejected"])
-    log.info("Loaded %s: %d files, %d rows, %d lines rejected", kind, *loaded)
-    return loaded
+class _Tally:
+    """Counts files and lines while they are being stored."""
 
+    def __init__(self, kind: str):
+        self._kind = kind
+        self._parts: list[tuple[int, Observation]] = []
 
-def trip_loads(warehouse: Warehouse) -> BatchLog:
-    """The table raw_trips, which has one batch per load."""
-    return warehouse.log("raw_trips", "load_id")
+    def lines(self, source: CsvFolder, files: list[File]) -> DataFrame:
+        self._parts.append((len(files), seen := Observation()))
+        return source.read(files).observe(seen, F.count("*").alias("lines"), F.count("reason").alias("rejected"))
 
+    def total(self) -> Loaded:
+        lines, rejected = (sum(seen.get[name] for _, seen in self._parts) for name in ("lines", "rejected"))
+        loaded = Loaded(sum(files for files, _ in self._parts), lines - rejected, rejected)
+        log.info("Loaded %s: %d files, %d rows, %d lines rejected", self._kind, *loaded)
+        return loaded
 
-def _loaded_files(warehouse: Warehouse) -> BatchLog:
-    return warehouse.log("loaded_files", "load_id")
 
+def load_new_trips(warehouse: Warehouse, folder: str, files_per_load: int = FILES_PER_LOAD) -> Loaded:
+    """Append to raw_trips the files, at any depth, whose paths below the folder were not loaded before.
 
-def recorded_loads(warehouse: Warehouse) -> list[int]:
-    """The numbers of the loads whose files are recorded in loaded_files, in rising order."""
-    record = _loaded_files(warehouse)
-    loads = record.read().select("load_id").distinct().collect() if record.exists() else []
-    return sorted(row.load_id for row in loads)
+    Files are committed in numbered loads, so a stop loses the work of one load at most and loads no file twice.
+    """
+    stored, source, tally = warehouse.trip_loads, CsvFolder(warehouse.spark, folder, TRIP_FIELDS), _Tally("trips")
+    if stored.count():
+        groups = _groups(_unrecorded(source.files(), stored.files()), files_per_load)
+    else:
+        groups = _at_least_one(_groups(source.files(), files_per_load))
+    for files in groups:
+        stored.append(_trip_load(tally, source, files))
+    return tally.total()
 
 
-def load_new_trips(warehouse: Warehouse, folder: str, files_per_load: int = FILES_PER_LOAD) -> Loaded:
-    """Append to raw_trips the files whose names are not yet in the table loaded_files.
+def reload_trips(warehouse: Warehouse, folder: str, files_per_load: int = FILES_PER_LOAD) -> Loaded:
+    """Replace raw_trips by the whole folder. Until that is done, and if it fails, readers see the earlier rows."""
+    source, tally = CsvFolder(warehouse.spark, folder, TRIP_FIELDS), _Tally("trips")
+    groups = _at_least_one(_groups(source.files(), files_per_load))
+    warehouse.trip_loads.replace(_trip_load(tally, source, files) for files in groups)
+    return tally.total()
 
-    Files are committed in numbered loads, so a stop loses the work of one load at most. A load's rows are
-    stored before its files are recorded. If the job stops in between, the next load takes the same number and
-    replaces those rows, so no file is ever loaded twice.
-    """
-    pending, record = csv_files.list_files(warehouse.spark, folder), _loaded_files(warehouse)
-    if record.exists():
-        pending = pending.join(record.read(), "source_file", "left_anti")
-    files = sorted(pending.collect())
-    if not files and record.exists() and record.batches() == trip_loads(warehouse).batches():
-        return Loaded()
-    # A load without files still creates the table, or clears the rows of a load that was never recorded.
-    groups = [files[first : first + files_per_load] for first in range(0, len(files), files_per_load)] or [[]]
-    loads = [_commit_load(warehouse, group) for group in groups]
-    return Loaded(*map(sum, zip(*loads, strict=True)))
-
-
-def reload_trips(warehouse: Warehouse, folder: str) -> Loaded:
-    """Replace raw_trips by the whole folder, as one load.
-
-    The earlier loads are emptied last. So a reload that stops loses no row, and is finished by reloading again.
-    """
-    earlier = _loaded_files(warehouse).batches()
-    loaded = _commit_load(warehouse, csv_files.list_files(warehouse.spark, folder).collect())
-    _loaded_files(warehouse).empty(earlier)
-    trip_loads(warehouse).empty(earlier)
-    return loaded
 
+def _groups(files: Iterable[File], size: int) -> Iterator[list[File]]:
+    remaining = iter(files)
+    return iter(lambda: list(islice(remaining, size)), [])
 
-def _commit_load(warehouse: Warehouse, files: list[Row]) -> Loaded:
-    record = _loaded_files(warehouse)
-    load_id = max(record.batches(), default=0) + 1
 
-    def store(rows: DataFrame) -> int:
-        stamped = rows.select(*TRIP_FIELDS, "source_file", city_now().alias("loaded_at"))
-        return trip_loads(warehouse).put(load_id, stamped)
+def _at_least_one(groups: Iterator[list[File]]) -> Iterator[list[File]]:
+    """A load without files still creates the table."""
+    return chain([next(groups, [])], groups)
 
-    loaded = _load(warehouse, "trips", [file.path for file in files], store)
-    names = small_table(warehouse.spark, [(file.source_file,) for file in files], "source_file string")
-    record.put(load_id, names.coalesce(1))
-    return loaded
+
+def _unrecorded(files: Iterable[File], record: DataFrame) -> Iterator[File]:
+    """The files that are not in the record. The listing is checked piece by piece and never held whole."""
+    for group in _groups(files, FILES_PER_LOAD):
+        listed = small_table(record.sparkSession, group, "source_file string, modified_ms bigint")
+        yield from sorted(File(*row) for row in listed.join(record, "source_file", "anti").collect())
+
+
+def _trip_load(tally: _Tally, source: CsvFolder, files: list[File]) -> Load:
+    fields = (f"if(reason IS NULL, {field}, NULL) AS {field}" for field in TRIP_FIELDS)
+    lines = tally.lines(source, files).withColumn("loaded_at", city_now())
+    return Load(
+        lines.selectExpr(*fields, "source_file", "loaded_at", "nvl2(reason, line_text, NULL) AS line_text", "reason"),
+        small_table(source.spark, [(file.name,) for file in files], "source_file string").coalesce(1),
+    )
 
 
 def loaded_file_counts(warehouse: Warehouse) -> DataFrame:
-    """Each file with rows in raw_trips: the load that brought it, its rows, and its distinct rides."""
-    files = trip_loads(warehouse).read().groupBy("source_file", "load_id")
-    return files.agg(F.count("*").alias("rows_loaded"), F.count_distinct("ride_id").alias("distinct_rides"))
+    """Each loaded trip file, also one without data: its load, its stored and rejected lines, and its distinct rides."""
+    counts = warehouse.trip_loads.lines().groupBy("source_file", "load_id")
+    measures = {
+        "rows_loaded": F.count_if(F.isnull("reason")),
+        "rows_rejected": F.count("reason"),
+        "distinct_rides": F.count_distinct("ride_id"),
+    }
+    counted = counts.agg(*(measure.alias(name) for name, measure in measures.items()))
+    files = warehouse.trip_loads.files().select("source_file", "load_id")
+    return files.join(counted, files.columns, "left").fillna(0, list(measures))
 
 
 def _reload(warehouse: Warehouse, kind: str, folder: str, *extra_columns: str) -> Loaded:
-    paths = [file.path for file in csv_files.list_files(warehouse.spark, folder).collect()]
-    table = warehouse.table(f"raw_{kind}")
-    return _load(warehouse, kind, paths, lambda rows: table.replace(rows.selectExpr(*FIELDS[kind], *extra_columns)))
+    source, tally = CsvFolder(warehouse.spark, folder, FIELDS[kind]), _Tally(kind)
+    rows = csv_files.accepted(tally.lines(source, list(source.files())))
+    warehouse.table(f"raw_{kind}").replace(rows.selectExpr(*FIELDS[kind], *extra_columns))
+    return tally.total()
 
 
 def reload_weather(warehouse: Warehouse, folder: str) -> Loaded:
@@ -157,7 +165,7 @@ def quarantine_rejects(warehouse: Warehouse, folders: CsvFolders) -> DataFrame:
     """Store the lines that the loads reject in the table quarantine. Returns them with their file's total."""
     spark = warehouse.spark
     rejects = (
-        csv_files.rejected(csv_files.read_files(spark, [folder], FIELDS[kind])).selectExpr(
+        csv_files.rejected(CsvFolder(spark, folder, FIELDS[kind]).read()).selectExpr(
             f"'{kind}' AS folder", "source_file AS file_name", "line_text", "reason"
         )
         for kind, folder in folders._asdict().items()

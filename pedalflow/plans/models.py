@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalflow.operators import conditions, durations, marts, trips
 from pedalflow.schemas import INPUT_SCHEMAS
 from pedalflow.sources.scratch import materialize
-from pedalflow.sources.tables import read_input
+from pedalflow.sources.tables import input_stamp, read_input
 from pedalflow.sources.warehouse import Layout, Warehouse
 
 
@@ -33,11 +33,13 @@ DEFINITIONS = {
 CONDITIONS = ("stg_weather", "stg_holidays")
 DATED_MARTS = ("fct_daily_demand", "fct_daypart_demand")
 MARTS = (*DATED_MARTS, "fct_hourly_pattern", "fct_rider_summary")
+# The counts from which all four marts follow.
+MART_COUNTS = ("hourly_rides", "duration_rides")
 
 # The published models of each layer. A layer reads only the layers before it.
 LAYERS = {"staging": ("stg_trips", *CONDITIONS), "intermediate": ("int_trips_enriched",), "marts": MARTS}
 
-# Layouts for a warehouse that others read by date. They cost each build a second shuffle of the trips.
+# Layouts for a small city, whose days would make too many tiny files.
 BY_MONTH = dict.fromkeys(("stg_trips", *DATED_MARTS), Layout.MONTH)
 
 
@@ -47,6 +49,9 @@ class Models:
     Input tables come from `folder`. A model that has been built is read from `warehouse`, which is that same
     folder unless given, and any other is derived lazily. So queries over a built warehouse do not clean the
     trips again.
+
+    Marts change only when they are built. Every other model always reflects the raw tables: once these change, its
+    stored rows are stale and it is derived again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: Warehouse | None = None):
@@ -54,7 +59,7 @@ class Models:
         self.folder = folder
         self.warehouse = warehouse or Warehouse(spark, folder)
         self._given: dict[str, DataFrame] = {}
-        self._derived: dict[str, DataFrame] = {}
+        self._derived: dict[str, tuple[tuple, DataFrame]] = {}
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "Models":
@@ -71,20 +76,35 @@ class Models:
         if name in self._given:
             return self._given[name]
         if name in INPUT_SCHEMAS:
-            return read_input(self.spark, self.folder, name)
+            return self._remembered(name, (self.stamp(name),), lambda _: read_input(self.spark, self.folder, name))
         if self.is_built(name):
             return self.warehouse.read(name)
-        if name not in self._derived:
-            self._derived[name] = self.derive(name)
-        return self._derived[name]
+        compute, inputs = DEFINITIONS[name]
+        return self._remembered(name, tuple(self[needed] for needed in inputs), compute)
 
     def derive(self, name: str) -> DataFrame:
         """The model as its inputs now give it, whether or not an earlier version is stored."""
         compute, inputs = DEFINITIONS[name]
         return compute(*(self[needed] for needed in inputs))
 
+    def stamp(self, name: str) -> str | None:
+        """The stamps of the raw tables behind a model. Without those tables, the stored model's own is trusted."""
+        if self._follows_from_given(name):
+            return None
+        if name in INPUT_SCHEMAS:
+            return input_stamp(self.spark, self.folder, name)
+        stamps = [self.stamp(needed) for needed in DEFINITIONS[name].inputs]
+        return "+".join(stamps) if all(stamps) else self.warehouse.table(name).stamp
+
     def is_built(self, name: str) -> bool:
-        return not self._follows_from_given(name) and self.warehouse.holds(name)
+        """Whether the model is read from the warehouse."""
+        if self._follows_from_given(name) or not (stored := self.warehouse.table(name).stamp):
+            return False
+        return name in MARTS or stored == self.stamp(name)
+
+    def is_stale(self, name: str) -> bool:
+        """Whether the warehouse holds rows of the model that can no longer be used."""
+        return self.warehouse.holds(name) and not self.is_built(name)
 
     def movements(self) -> DataFrame:
         """stg_trips for a query that needs neither coordinates nor rider type, which is cheaper to derive."""
@@ -96,6 +116,12 @@ class Models:
         rows = self[name].select(*columns) if columns else self[name]
         return rows if self.is_built(name) else materialize(rows)
 
+    def _remembered(self, name: str, inputs: tuple, make: Callable[..., DataFrame]) -> DataFrame:
+        """`make(*inputs)`, planned anew only when the inputs are others than last time."""
+        if name not in self._derived or self._derived[name][0] != inputs:
+            self._derived[name] = inputs, make(*inputs)
+        return self._derived[name][1]
+
     def _follows_from_given(self, name: str) -> bool:
         inputs = DEFINITIONS[name].inputs if name in DEFINITIONS else ()
         return name in self._given or any(map(self._follows_from_given, inputs))

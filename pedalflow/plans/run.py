@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
-from pedalflow.operators.period import NoTripsError, Period, loaded_period
+from pedalflow.operators.period import NoTripsError, Period, loaded_period, period_of
 from pedalflow.plans.build import build_models, check_models, model_sizes
 from pedalflow.plans.incremental import update_models
 from pedalflow.plans.load import FILES_PER_LOAD, CsvFolders, load_new_trips, raw_row_counts, reload_raw
@@ -79,8 +79,10 @@ def rebuild_from_files(warehouse: Warehouse, folders: CsvFolders, retries: Retri
 
 
 def stored_period(warehouse: Warehouse) -> Period:
-    """The dates that the warehouse's raw trips span."""
-    return loaded_period(Models.of(warehouse)["raw_trips"])
+    """The dates that the warehouse's raw trips span. Its own loads recorded theirs, so their trips are not read."""
+    if not warehouse.trip_loads.count():
+        return loaded_period(Models.of(warehouse)["raw_trips"])
+    return period_of(warehouse.trip_loads.files())
 
 
 def refresh_conditions(

@@ -23,6 +23,8 @@ def build_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
             builder.master(f"local[{local_cores}]")
             .config("spark.driver.memory", memory)
             .config("spark.sql.shuffle.partitions", local_cores)
+            # Listing a local folder is quicker than starting a task to do it.
+            .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
             # Short tasks spend much of their time claiming fresh memory, so keep what they use small and reuse it.
             .config("spark.buffer.pageSize", "4m")
             .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m")

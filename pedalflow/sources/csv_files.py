@@ -5,41 +5,119 @@ as malformed. Here files are read as text, which still splits a large file over
 either accepted or given the reason for its rejection.
 """
 
+import io
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.functions.clock import utc_clock
+from pedalflow.sources.folders import File, locate, qualified, walk_files
 from pedalflow.sources.tables import small_table
 
 NULL_MARKER = r"\N"
+LINE_SCHEMA = "line_text string, source_file string, modified timestamp"
 
 # A quoted field, in which two quotes stand for one, or a bare field that does not begin with a quote.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+# Paths that Spark's readers pass over, and paths that belong to Hadoop's unfinished writes and checksums.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^=/]*(/|$))")
+_NOT_DATA = re.compile(r"(^|/)(_temporary/|\.[^/]*\.crc$)|\._COPYING_$")
 
-# Spark reports file names percent-encoded.
-_FILE_NAME = """
-    if(contains(_metadata.file_name, '%'),
-       url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name) AS source_file
-"""
 
+class CsvFolder:
+    """The CSV files at any depth of a folder, whatever their names. A file is known by its path below the folder.
+
+    Lines end at a line feed, with or without a carriage return before it. Any other carriage return is data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str]):
+        self.spark = spark
+        self.path = qualified(spark, path)
+        self.fields = fields
+
+    def files(self) -> Iterator[File]:
+        """Every non-empty file. No content is read."""
+        return (file for file in walk_files(self.spark, f"{self.path}/") if not _NOT_DATA.search(file.name))
+
+    def read(self, files: Sequence[File] | None = None) -> DataFrame:
+        """`parse_lines` over the given files or all."""
+        files = list(self.files()) if files is None else files
+        paths = [literal_path(f"{self.path}/{file.name}") for file in files if not is_hidden(file)]
+        lines = self.data_lines(self.spark.read.text(paths, lineSep="\n"))
+        if hidden := list(filter(is_hidden, files)):
+            lines = lines.union(self.hidden_lines(hidden).where("line_text != ''"))
+        return parse_lines(lines, self.fields)
+
+    def data_lines(self, text: DataFrame) -> DataFrame:
+        """`LINE_SCHEMA` from a batch or streaming text source in this folder, without first and empty lines.
+
+        Text sources have no line numbers, but a task reads its blocks one after another and in order. So a first
+        line is the row at which the task enters the block that begins a file. Only a number and a flag per line
+        pass through Python to find it; the text stays in the JVM and is not shuffled.
+        """
+
+        @F.pandas_udf("boolean")
+        def is_data(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            previous = 0
+            for block, has_text in batches:
+                yield has_text & ((block == 0) | (block == block.shift(fill_value=previous)))
+                previous = block.iloc[-1]
+
+        lines = text.select(
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+            self._name_below(F.col("_metadata.file_path")).alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+            F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening"),
+        )
+        return lines.where(is_data.asNondeterministic()("opening", F.col("line_text") != "")).drop("opening")
+
+    def hidden_lines(self, files: Sequence[File]) -> DataFrame:
+        """`LINE_SCHEMA` from files that Spark hides, which tasks open through PyArrow. First lines come out empty."""
+        folder_uri = quote(self.path, "/:@").replace("s3a://", "s3://", 1)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                stream = file_system.open_input_stream(f"{folder}/{file['name']}")
+                with io.TextIOWrapper(stream, "utf-8", "replace", newline="\n") as text:
+                    text.readline()
+                    lines = [""]
+                    while lines:
+                        yield pa.RecordBatch.from_pylist([file | {"line": line} for line in lines])
+                        lines = [line.removesuffix("\n").removesuffix("\r") for line in islice(text, 10_000)]
+
+        listed = small_table(self.spark, files, "name string, modified_ms bigint").repartition(len(files))
+        return listed.mapInArrow(read, "name string, modified_ms bigint, line string").selectExpr(
+            "line AS line_text", "name AS source_file", "timestamp_millis(modified_ms) AS modified"
+        )
+
+    def _name_below(self, uri: Column) -> Column:
+        """A file's path below the folder, from the percent-encoded URI that Spark reports."""
+        own = locate(self.spark, f"{self.path}/")[1].toUri()
+        prefix = f"{own.getRawAuthority() or ''}{own.getRawPath().rstrip('/')}/"
+        name = F.substr(uri, F.instr(uri, prefix) + len(prefix))
+        return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file and path of every non-empty file in the folder. No content is read."""
-    return spark.read.format("binaryFile").load(folder).selectExpr(_FILE_NAME, "path")
 
+def is_hidden(file: File) -> bool:
+    """Whether Spark's readers pass over the file because of an underscore or dot that begins a part of its path."""
+    return bool(_HIDDEN.search(file.name))
 
-def read_files(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """`parse_lines` over the given files or folders."""
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
-    return parse_lines(spark.read.text(literal_paths), fields)
 
+def literal_path(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
-def parse_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Split the lines of a batch or streaming text source, skipping first lines and empty lines.
+
+def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Split the data lines of `LINE_SCHEMA`.
 
     Returns the fields as text, then source_file, landed_at (the file's modification time in UTC), line_text
     and reason. The reason is null for an accepted line; the fields of a rejected line mean nothing.
@@ -54,9 +132,8 @@ def parse_lines(text: DataFrame, fields: Sequence[str]) -> DataFrame:
              WHEN size(cells) != {len(fields)} THEN 'expected {len(fields)} fields, found ' || size(cells) END
     """
     return (
-        _data_lines(text)
         # A generator splits each line once; a plain column would be recomputed inside later filters.
-        .selectExpr("*", f"explode(array({cells})) AS cells")
+        lines.selectExpr("*", f"explode(array({cells})) AS cells")
         .select(
             *(_cell_value(position).alias(field) for position, field in enumerate(fields)),
             "source_file",
@@ -85,33 +162,8 @@ def _cell_value(position: int) -> Column:
     """)
 
 
-def _data_lines(text: DataFrame) -> DataFrame:
-    """Drop empty lines and each file's first line, whatever it holds, without a shuffle.
-
-    Text sources have no line numbers, but a task reads its blocks one after another and in order. So a first
-    line is the row at which the task enters the block that begins a file. Only a number and a flag per line
-    pass through Python to find it; the text stays in the JVM.
-    """
-
-    @F.pandas_udf("boolean")
-    def is_data(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        previous = 0
-        for block, has_text in batches:
-            yield has_text & ((block == 0) | (block == block.shift(fill_value=previous)))
-            previous = block.iloc[-1]
-
-    opening_block = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)")
-    lines = text.select(
-        F.col("value").alias("line_text"),
-        F.expr(_FILE_NAME),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        opening_block.alias("opening_block"),
-    )
-    return lines.where(is_data.asNondeterministic()("opening_block", F.col("line_text") != "")).drop("opening_block")
-
-
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder by one sorted CSV file with a header, in the dialect that `read_files` loads.
+    """Replace the folder by one sorted CSV file with a header, in the dialect that `CsvFolder` loads.
 
     It is meant for small tables of text. Spark's CSV writer cannot be made to quote just the null marker.
     """

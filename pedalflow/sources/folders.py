@@ -1,19 +1,76 @@
 """Folder access through Hadoop's file system layer, so that any path Spark can read will do."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path below the folder that was searched, and its modification time in milliseconds since 1970."""
+
+    name: str
+    modified_ms: int
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path as a Hadoop object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in a folder, without those that Spark hides. A missing folder has none."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, as a catalog or another machine needs it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists, so that it can be read while it has no files."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str]:
+    """The names in a folder that match a glob; by default those that Spark does not hide. A missing folder has none."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    matching = file_system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+def walk_files(spark: SparkSession, folder: str) -> Iterator[File]:
+    """The non-empty files at any depth, whatever their names. One folder is listed at a time, in order of name."""
+    file_system, root = locate(spark, folder)
+    if not file_system.isDirectory(root):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+
+    def walk(location: JavaObject, prefix: str) -> Iterator[File]:
+        children = {status.getPath().getName(): status for status in file_system.listStatus(location)}
+        for name, status in sorted(children.items()):
+            if status.isDirectory():
+                yield from walk(status.getPath(), f"{prefix}{name}/")
+            elif status.getLen():
+                yield File(prefix + name, status.getModificationTime())
+
+    return walk(root, "")
+
+
+def content_stamp(spark: SparkSession, path: str) -> str | None:
+    """Text that changes when a file, or the files of a folder, are replaced or added to. None for a missing path."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{content.getFileCount():x}.{content.getLength():x}.{status.getModificationTime():x}"
+
+
+def leave_marker(spark: SparkSession, path: str, replacing: str | None = None) -> None:
+    """Make an empty file whose name is a message, in one step, by renaming the marker it replaces if there is one."""
+    file_system, location = locate(spark, path)
+    if replacing is None:
+        file_system.create(location).close()
+    elif not file_system.rename(locate(spark, replacing)[1], location):
+        raise OSError(f"Could not write {path}. Is another job writing to the same table?")

@@ -8,6 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pedalflow.schemas import INPUT_SCHEMAS
+from pedalflow.sources.editions import Editions
+from pedalflow.sources.folders import content_stamp
+from pedalflow.sources.trip_loads import LOAD_COLUMN, TripLoads
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,8 +20,18 @@ def table_path(folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of `INPUT_SCHEMAS` with its declared columns. The folder may be a warehouse."""
-    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
-    return spark.read.schema(schema).parquet(table_path(folder, name)).selectExpr(*schema.names)
+    schema, editions = StructType.fromDDL(INPUT_SCHEMAS[name]), Editions(spark, table_path(folder, name))
+    version = editions.current()
+    if version and version.partition_column == LOAD_COLUMN:
+        return TripLoads(spark, editions.path).read().selectExpr(*schema.names)
+    path = editions.folder(version.edition) if version else editions.path
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def input_stamp(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Text that changes whenever an input table does. None if the folder has no such table."""
+    version = Editions(spark, table_path(folder, name)).current()
+    return version.stamp if version else content_stamp(spark, table_path(folder, name))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

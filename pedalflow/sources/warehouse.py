@@ -1,9 +1,4 @@
-"""Stored tables: plain Parquet folders that any tool can read.
-
-Every write uses Spark's dynamic partition overwrite, which writes to a hidden folder and swaps whole
-partitions in once all tasks have succeeded. A job that fails while computing leaves the table as it was, and
-a job may read the partitions that it replaces. One job at a time may write to a table.
-"""
+"""Stored tables in Parquet folders. One job at a time may write to a table."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
@@ -11,208 +6,259 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalflow.functions.clock import date_of, on_dates
-from pedalflow.sources.folders import child_names
+from pedalflow.sources.editions import Editions, Version, new_stamp
+from pedalflow.sources.folders import child_names, qualified
+from pedalflow.sources.ride_index import RideIndex
 from pedalflow.sources.scratch import scratch_folder
 from pedalflow.sources.tables import small_table, table_path
+from pedalflow.sources.trip_loads import TripLoads
 
 # The column that dates a table's rows, where it is not trip_date.
 DATE_COLUMNS = {"stg_weather": "weather_hour", "station_hourly_departures": "trip_hour"}
-_ONLY_PARTITION = "current"
+# The tables that have only a few rows for each date.
+CALENDAR_SIZED = ("fct_daily_demand", "fct_daypart_demand")
+# The stamp of a table while some of its partitions are being replaced.
+UNFINISHED = "unfinished"
 
 
 class Layout(Enum):
-    """How a table is partitioned, and so how much an update rewrites. Values name the partition column.
-
-    MONTH suits tables of any size. DAY is for marts, whose days have a few rows each.
-    """
+    """How a table is partitioned, and so how much an update rewrites. Values name the partition column."""
 
-    WHOLE = "edition"
+    WHOLE = "none"
     MONTH = "month"
     DAY = "day"
 
     def partition_of(self, day: date) -> str:
-        return {Layout.MONTH: day.isoformat()[:7], Layout.DAY: day.isoformat()}.get(self, _ONLY_PARTITION)
+        return day.isoformat()[:7] if self is Layout.MONTH else day.isoformat()
 
     def label(self, rows: DataFrame, date_column: str) -> DataFrame:
         """Add each row's month or day."""
         day = date_of(date_column).cast("string")
         return rows.withColumn(self.value, day.substr(1, 7) if self is Layout.MONTH else day)
 
-    def arrange(self, labelled: DataFrame) -> DataFrame:
-        """Spread the rows over tasks so that a partition gets few files."""
-        if self is Layout.MONTH:
-            # Unlike a repartition, this splits a very full month over many tasks.
-            return labelled.hint("rebalance", self.value)
-        # Opening a file costs more than writing a day's rows, so all cores take a share of the days.
-        return labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism, self.value)
 
+def _write_nothing(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """Give a partition no rows. It keeps its columns, so that an empty table can still be read."""
+    small_table(spark, [], schema.toDDL()).write.parquet(folder, "overwrite")
 
-class _PartitionedFolder:
-    """A Parquet table with one partition column. It remembers the columns that it last wrote."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        self.spark = spark
-        self.path = path
-        self.column = column
-        self._schema = None
 
-    def exists(self) -> bool:
-        return self._schema is not None or bool(self._partitions())
-
-    def _partitions(self) -> set[str]:
-        return {name.partition("=")[2] for name in child_names(self.spark, self.path)}
-
-    def _read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema:
-            reader = reader.schema(self._schema)
-        if partitions:
-            return reader.parquet(*(f"{self.path}/{self.column}={value}" for value in sorted(partitions)))
-        everything = reader.parquet(self.path)
-        return everything if partitions is None else everything.limit(0)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.column).parquet(self.path)
-        self._schema = rows.drop(self.column).schema
-
-    def _overwrite_one(self, partition: str | int, rows: DataFrame) -> int:
-        """Make the rows the content of one partition and return their number."""
-        seen = Observation()
-        # The partition is added last, where Spark sees that it is constant and does not sort the rows by it.
-        self._overwrite(rows.observe(seen, F.count("*").alias("rows")).withColumn(self.column, F.lit(partition)))
-        if not seen.get["rows"]:
-            self.empty([partition])
-        return seen.get["rows"]
+class Table:
+    """A table that is replaced as a whole, by date or by key.
 
-    def empty(self, partitions: Collection[str | int]) -> None:
-        """Give the partitions no rows. They keep their columns, so that an empty table can still be read."""
-        for value in partitions:
-            nothing = small_table(self.spark, [], (self._schema or self._read().drop(self.column).schema).toDDL())
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={value}")
+    A whole replacement is one visible step. So is any update of a table without partitions. Otherwise an update
+    swaps partitions in one by one, and the table bears the stamp `UNFINISHED` until all are in.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.name = name
+        self.editions = Editions(spark, table_path(root, name))
+        self.date_column = DATE_COLUMNS.get(name, "trip_date")
+        self.wanted_layout: Layout | None = None
+        self._schemas: dict[Version, StructType] = {}
+        self._reads: dict[Version, DataFrame] = {}
 
-class Table(_PartitionedFolder):
-    """A table that is replaced as a whole, by date or by key."""
+    def exists(self) -> bool:
+        return self.editions.current() is not None
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, date_column: str):
-        stored = {name.partition("=")[0] for name in child_names(spark, path)}
-        if len(stored) > 1 or stored - {known.value for known in Layout}:
-            raise ValueError(f"{path} holds files that are not a warehouse table; choose another folder.")
-        self._was_stored = bool(stored)
-        self.layout = Layout(*stored) if stored else layout
-        self.date_column = date_column
-        super().__init__(spark, path, self.layout.value)
+    @property
+    def stamp(self) -> str | None:
+        """What the last writer called the state of the rows. None if there is no table."""
+        version = self.editions.current()
+        return version and version.stamp
 
     @property
-    def layout_is_fixed(self) -> bool:
-        return self._was_stored or self._schema is not None
+    def location(self) -> str:
+        """The plain Parquet folder that holds the current rows."""
+        return self.editions.folder(self._version().edition)
 
     def read(self) -> DataFrame:
-        return self._read().drop(self.column)
+        version = self._version()
+        rows = self._reads.get(version)
+        if rows is None:
+            rows = self._read([self.editions.folder(version.edition)])
+            self._reads = {version: rows}
+        return rows
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of these dates. Other partitions are not even listed."""
-        return self._read(self._stored_partitions(dates)).drop(self.column).where(on_dates(self.date_column, dates))
+        return self._read_around(dates).where(on_dates(self.date_column, dates))
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, stamp: str | None = None) -> int:
         """Make the rows the whole content of the table and return their number."""
-        return self._store(rows, self._partitions())
-
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make the rows, which must lie on these dates, the table's whole content for these dates."""
-        touched, kept = self._stored_partitions(dates), None
-        if touched and self.layout is not Layout.DAY:
-            kept = self._read(touched).drop(self.column).where(~on_dates(self.date_column, dates))
-        self._store(rows, touched, kept)
+        edition, layout, seen = self.editions.next_edition(), self.wanted_layout or self._layout(), Observation()
+        folder, counted = self.editions.folder(edition), F.count("*").alias("rows")
+        if layout is Layout.WHOLE:
+            rows.observe(seen, counted).write.parquet(folder, "overwrite")
+        else:
+            writer = self._arranged(rows, layout).observe(seen, counted).write
+            writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", layout.value)
+            if not seen.get["rows"]:
+                _write_nothing(self.spark, rows.schema, f"{folder}/{layout.value}={layout.partition_of(date.max)}")
+        self._schemas = {self.editions.publish(edition, layout.value, stamp or new_stamp()): rows.schema}
+        return seen.get["rows"]
 
-    def merge(self, rows: DataFrame, keys: DataFrame, dates: Collection[date]) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any. Unlike the other writes, this adds them again if it is repeated."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        version, layout = self._version(), self._layout()
+        self.editions.publish(version.edition, layout.value, UNFINISHED)
+        if layout is Layout.WHOLE:
+            rows.write.parquet(self.location, "append")
+        else:
+            self._arranged(rows, layout).write.parquet(self.location, "append", layout.value)
+        self._schemas = {self.editions.publish(version.edition, layout.value, new_stamp()): rows.schema}
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], stamp: str | None = None) -> None:
+        """Make the rows, which must lie on these dates, the table's whole content for these dates.
+
+        Without a `stamp` the table keeps the one it has.
+        """
+        if not self.exists():
+            self.replace(rows, stamp)
+        elif self._layout() is Layout.DAY:
+            self._update(rows, None, dates, stamp)
+        else:
+            self._update(rows, self._read_around(dates).where(~on_dates(self.date_column, dates)), dates, stamp)
+
+    def merge(self, rows: DataFrame, keys: DataFrame, dates: Collection[date], stamp: str | None = None) -> None:
         """Drop the stored rows whose key is in the one-column frame `keys`, null included, and add `rows`.
 
         `dates` must hold the date of every row that is dropped or added.
         """
-        touched, kept = self._stored_partitions(dates), None
-        if touched:
-            (key,) = keys.columns
-            same_key = F.col(key).eqNullSafe(F.col("merged_key"))
-            kept = self._read(touched).drop(self.column).join(keys.toDF("merged_key"), same_key, "left_anti")
-        self._store(rows, touched, kept)
-
-    def _stored_partitions(self, dates: Collection[date]) -> set[str]:
-        return {self.layout.partition_of(day) for day in dates} & self._partitions()
-
-    def _store(self, rows: DataFrame, partitions: Collection[str], kept: DataFrame | None = None) -> int:
-        """Store new and `kept` rows, empty those of `partitions` that receive none, and return the number stored.
-
-        Kept rows come from the few partitions being replaced, so only the new ones need arranging.
-        """
-        if self.layout is Layout.WHOLE:
-            return self._overwrite_one(_ONLY_PARTITION, rows if kept is None else rows.unionByName(kept))
-        arranged = self.layout.arrange(self.layout.label(rows, self.date_column))
+        (key,) = keys.columns
+        same_key = F.col(key).eqNullSafe(F.col("merged_key"))
+        self._update(rows, self._read_around(dates).join(keys.toDF("merged_key"), same_key, "anti"), dates, stamp)
+
+    def _version(self) -> Version:
+        if version := self.editions.current():
+            return version
+        raise FileNotFoundError(f"There is no table at {self.editions.path}.")
+
+    def _layout(self) -> Layout:
+        version = self.editions.current()
+        return Layout(version.partition_column) if version else Layout.WHOLE
+
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        version = self._version()
+        reader = self.spark.read.option("basePath", self.editions.folder(version.edition))
+        if schema := self._schemas.get(version):
+            reader = reader.schema(schema)
+        return reader.parquet(*folders).drop(version.partition_column)
+
+    def _partition_folders(self, dates: Collection[date]) -> dict[str, str]:
+        """The folder of each stored partition in which one of the dates lies."""
+        layout, location = self._layout(), self.location
+        stored = {name.partition("=")[2]: f"{location}/{name}" for name in child_names(self.spark, location)}
+        return {value: stored[value] for value in sorted(stored.keys() & map(layout.partition_of, dates))}
+
+    def _read_around(self, dates: Collection[date]) -> DataFrame:
+        if self._layout() is Layout.WHOLE:
+            return self.read()
+        folders = self._partition_folders(dates)
+        return self._read(folders.values()) if folders else self.read().limit(0)
+
+    def _arranged(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Label the rows and spread them over tasks so that a partition gets few files."""
+        labelled = layout.label(rows, self.date_column)
+        if self.name in CALENDAR_SIZED:
+            # Opening a file costs more than writing a day's rows, so all cores take a share of the days.
+            return labelled.repartition(self.spark.sparkContext.defaultParallelism, layout.value)
+        # Unlike a repartition, this splits a very full day or month over many tasks.
+        return labelled.hint("rebalance", layout.value)
+
+    def _update(self, rows: DataFrame, kept: DataFrame | None, dates: Collection[date], stamp: str | None) -> None:
+        """Make new and `kept` rows the content of the dates' partitions. The kept ones need no arranging."""
+        version, layout = self._version(), self._layout()
+        if layout is Layout.WHOLE:
+            self.replace(rows.unionByName(kept), stamp or version.stamp)
+            return
+        touched, arranged, seen = self._partition_folders(dates), self._arranged(rows, layout), Observation()
         if kept is not None:
-            arranged = arranged.unionByName(self.layout.label(kept, self.date_column))
-        seen = Observation()
-        self._overwrite(arranged.observe(seen, F.count("*").alias("rows"), F.collect_set(self.column).alias("filled")))
-        self.empty(set(partitions) - set(seen.get["filled"]))
-        if not seen.get["rows"] and not self._partitions():
-            self.empty([self.layout.partition_of(date.max)])
-        return seen.get["rows"]
+            arranged = arranged.unionByName(layout.label(kept, self.date_column))
+        writer = arranged.observe(seen, F.collect_set(layout.value).alias("filled")).write
+        self.editions.publish(version.edition, layout.value, UNFINISHED)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", layout.value)
+        for emptied in touched.keys() - seen.get["filled"]:
+            _write_nothing(self.spark, rows.schema, touched[emptied])
+        self._schemas = {self.editions.publish(version.edition, layout.value, stamp or version.stamp): rows.schema}
+
 
+class BatchLog:
+    """A table that grows by numbered batches. A batch appears whole, and storing it again replaces it."""
 
-class BatchLog(_PartitionedFolder):
-    """A table that grows by numbered batches. Storing a batch again replaces it, so retries add nothing."""
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        self.spark = spark
+        self.path = path
+        self.column = column
+        self._schema = None
 
     def batches(self) -> list[int]:
-        return sorted(map(int, self._partitions()))
+        return sorted(int(name.partition("=")[2]) for name in child_names(self.spark, self.path))
 
-    def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        """All batches or the given ones, with the batch number as the last column."""
-        return self._read(None if batches is None else [str(batch) for batch in batches])
+    def read(self) -> DataFrame:
+        """All batches, with the batch number as the last column."""
+        return self._read(self.path)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch as they were put."""
-        return self.read([batch]).drop(self.column)
+        return self._read(f"{self.path}/{self.column}={batch}")
 
     def put(self, batch: int, rows: DataFrame) -> int:
         """Store one batch and return its number of rows."""
-        return self._overwrite_one(batch, rows)
+        seen = Observation()
+        # The partition is added last, where Spark sees that it is constant and does not sort the rows by it.
+        writer = rows.observe(seen, F.count("*").alias("rows")).withColumn(self.column, F.lit(batch)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", self.column)
+        if not seen.get["rows"]:
+            _write_nothing(self.spark, rows.schema, f"{self.path}/{self.column}={batch}")
+        self._schema = rows.schema
+        return seen.get["rows"]
+
+    def _read(self, folder: str) -> DataFrame:
+        return (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(folder)
 
 
 class Warehouse:
     """A folder of named tables. Without a `root` it is a scratch folder that ends with the application.
 
-    `layouts` says how to partition tables that do not exist yet. A stored table keeps the layout it has.
+    `layouts` says how to partition tables from their next replacement on, whatever a job would choose.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, layouts: Mapping[str, Layout] | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
+        self.trip_loads = TripLoads(spark, table_path(self.root, "raw_trips"))
         self._layouts = layouts or {}
         self._tables: dict[str, Table] = {}
         self._logs: dict[str, BatchLog] = {}
 
-    def table(self, name: str, layout: Layout = Layout.WHOLE) -> Table:
-        """The named table. If it is new and the warehouse names no layout for it, it gets `layout`."""
-        table = self._tables.get(name)
-        if table is None or not table.layout_is_fixed:
-            layout, date_column = self._layouts.get(name, layout), DATE_COLUMNS.get(name, "trip_date")
-            table = self._tables[name] = Table(self.spark, table_path(self.root, name), layout, date_column)
+    def table(self, name: str, layout: Layout | None = None) -> Table:
+        """The named table. Its next replacement has the given layout, or else the one it has now."""
+        table = self._tables.setdefault(name, Table(self.spark, self.root, name))
+        table.wanted_layout = self._layouts.get(name) or layout or table.wanted_layout
         return table
 
     def log(self, name: str, column: str = "batch_id") -> BatchLog:
         """The named log, whose batch numbers are in `column`."""
         return self._logs.setdefault(name, BatchLog(self.spark, table_path(self.root, name), column))
 
+    def ride_index(self, job: str) -> RideIndex:
+        """The index in which one job remembers its rides."""
+        return RideIndex(self.spark, f"{qualified(self.spark, self.root)}/ride_indexes/{job}")
+
     def holds(self, name: str) -> bool:
         return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, layout: Layout = Layout.WHOLE) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace the named table and return it as stored."""
         table = self.table(name, layout)
         table.replace(rows)

@@ -3,11 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from pedalflow.functions.clock import city_clock
 from pedalflow.schemas import INPUT_SCHEMAS, TRIP_FIELDS
 from pedalflow.sources import csv_files
-from pedalflow.sources.warehouse import Warehouse
+from pedalflow.sources.csv_files import CsvFolder
+from pedalflow.sources.folders import File, make_folder
+from pedalflow.sources.tables import small_table
+from pedalflow.sources.warehouse import BatchLog, Warehouse
 
 
 def _new_files(spark: SparkSession) -> DataStreamReader:
@@ -15,17 +20,37 @@ def _new_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFileAge="100000d", recursiveFileLookup=True)
 
 
-def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The well-formed lines of the trip CSV files that land in a folder, oldest file first, as raw trips."""
-    reader = _new_files(spark)
+def trip_file_stream(folder: str, relay: BatchLog, files_per_batch: int | None = None) -> DataFrame:
+    """The well-formed lines of the trip CSV files that land in a folder, oldest file first, as raw trips.
+
+    Files that Spark hides reach the stream through `relay`, a log of the job's own. Those that land while the job
+    runs wait for the next `relay_hidden_files`.
+    """
+    spark = relay.spark
+    source, reader = CsvFolder(spark, folder, TRIP_FIELDS), _new_files(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = csv_files.parse_lines(reader.text(folder), TRIP_FIELDS)
-    return csv_files.accepted(lines).withColumnRenamed("landed_at", "loaded_at")
+    relay_hidden_files(folder, relay)
+    visible = source.data_lines(reader.text(csv_files.literal_path(source.path), lineSep="\n"))
+    hidden = _new_files(spark).schema(csv_files.LINE_SCHEMA).parquet(relay.path).where("line_text != ''")
+    trips = csv_files.accepted(csv_files.parse_lines(visible.union(hidden), TRIP_FIELDS))
+    return trips.withColumn("loaded_at", city_clock(F.col("landed_at"))).drop("landed_at")
+
+
+def relay_hidden_files(folder: str, relay: BatchLog) -> None:
+    """Add to the log the lines of the folder's hidden files that it does not have yet."""
+    source, relayed = CsvFolder(relay.spark, folder, TRIP_FIELDS), relay.batches()
+    make_folder(relay.spark, relay.path)
+    files = list(filter(csv_files.is_hidden, source.files()))
+    if files and relayed:
+        listed = small_table(relay.spark, files, "source_file string, modified_ms bigint")
+        files = [File(*row) for row in listed.join(relay.read(), "source_file", "anti").collect()]
+    if files:
+        relay.put(len(relayed), source.hidden_lines(files))
 
 
 def raw_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw trips that land in a Parquet folder, such as a warehouse's raw_trips.
+    """The raw trips that land in a Parquet folder.
 
     A batch takes all files that have landed, so loads that appear whole and in order are never split.
     """

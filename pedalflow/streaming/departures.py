@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.concurrency import together
-from pedalflow.functions.clock import on_dates
 from pedalflow.operators.trips import TYPED_COLUMNS, has_station, type_trips, valid_trips
 from pedalflow.schemas import LOAD_KEY
+from pedalflow.sources.scratch import materialized
 from pedalflow.sources.warehouse import Layout, Warehouse
 from pedalflow.streaming.arrivals import start
 
 COUNTS = "station_hourly_departures"
+DEPARTURES = "counted_departures"
 LATE_ROWS = "late_departures"
 _STATION_HOUR = ("start_station_id", "trip_hour")
 
@@ -25,26 +26,27 @@ def count_departures(
 ) -> StreamingQuery:
     """Keep exact counts of distinct rides per station and hour, and set rows for closed hours aside.
 
-    Each batch is read once, into a log of departures, and its dates are then recounted from that log. A closed
-    date never receives another departure, so it is never counted again.
+    Departures are appended to a table with a partition per date, and a batch recounts only the dates that it adds to.
+    A closed date gets no more departures and is never read again. Rides are counted once however often they were
+    appended, so a repeated batch changes nothing.
     """
-    log = warehouse.log("departures_by_batch")
+    stored = warehouse.table(DEPARTURES, Layout.DAY)
     on_time = F.isnull("late_row")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
         open_dates = F.collect_set(F.when(on_time, F.col("trip_date"))).alias("dates")
-        log.put(batch_id, _departures(batch, open_days).observe(seen, open_dates))
-        dates = seen.get["dates"]
 
-        def recount() -> None:
-            counts = _distinct_rides(log.read().where(on_time & on_dates("trip_date", dates)))
-            warehouse.table(COUNTS, Layout.MONTH).replace_dates(counts, dates)
+        def recount(rows: DataFrame) -> None:
+            stored.append(rows.where(on_time).drop("late_row"))
+            dates = seen.get["dates"]
+            warehouse.table(COUNTS, Layout.DAY).replace_dates(_distinct_rides(stored.read_dates(dates)), dates)
 
-        def set_aside() -> None:
-            warehouse.log(LATE_ROWS).put(batch_id, log.read_batch(batch_id).where(~on_time).select("late_row.*"))
+        def set_aside(rows: DataFrame) -> None:
+            warehouse.log(LATE_ROWS).put(batch_id, rows.where(~on_time).select("late_row.*"))
 
-        together(warehouse.spark, lambda step: step(), (recount, set_aside))
+        with materialized(_departures(batch, open_days).observe(seen, open_dates)) as departures:
+            together(warehouse.spark, lambda step: step(departures), (recount, set_aside))
 
     return start(raw_trips, warehouse, COUNTS, count, interval)
 

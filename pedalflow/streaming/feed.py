@@ -30,10 +30,10 @@ def publish_enriched_trips(
 ) -> StreamingQuery:
     """Append each ride to the feed once, as its first valid copy to arrive. Later copies are ignored.
 
-    The feed is its own memory: a batch is checked against the id column of what is already published. Weather
-    and holidays are those of `conditions`, or else the warehouse's own as they stand at each batch.
+    A batch is checked against an index of the published ids, so only its own rides are shuffled. Weather and
+    holidays are those of `conditions`, or else the warehouse's own as they stand at each batch.
     """
-    feed = warehouse.log(FEED)
+    feed, index = warehouse.log(FEED), warehouse.ride_index(FEED)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = feed.batches()
@@ -41,7 +41,8 @@ def publish_enriched_trips(
             return
         rides = first_valid_copies(batch)
         if published:
-            rides = rides.join(feed.read(), "ride_id", "left_anti")
+            index.add(len(published), feed.read_batch(published[-1]).select("ride_id"))
+            rides = rides.join(index.lookup(len(published), batch), "ride_id", "anti")
         models = conditions or Models.of(warehouse)
         feed.put(batch_id, enrich_trips(rides, models["stg_weather"], models["stg_holidays"], "loaded_at"))
 

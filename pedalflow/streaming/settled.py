@@ -1,19 +1,25 @@
 """Hourly ride counts that are published once, when they can no longer change.
 
-A watermark releases an hour's rides from Spark's state store as soon as the hour is published, so neither the
-state nor the work per batch grows with history. On a cluster, use the RocksDB state store.
+The watermark is kept with the job's own tables and not by Spark, which would discard late rows without a trace and
+hide the open hours. Only the rides of open hours are stored, so the work per batch does not grow with history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.functions import clock
-from pedalflow.operators.trips import type_trips, valid_trips
-from pedalflow.sources.warehouse import Warehouse
+from pedalflow.operators.trips import TYPED_COLUMNS, type_trips, valid_trips
+from pedalflow.schemas import LOAD_KEY
+from pedalflow.sources.scratch import materialized
+from pedalflow.sources.warehouse import Table, Warehouse
 from pedalflow.streaming.arrivals import start
 
 SETTLED = "settled_hourly_rides"
+OPEN_RIDES = "open_hour_rides"
+EXCLUDED = "unsettled_rows"
+_HOUR = ("trip_hour", "member_casual")
+_BEFORE_ALL_HOURS = -(2**31)
 
 
 def publish_settled_hours(
@@ -21,26 +27,51 @@ def publish_settled_hours(
 ) -> StreamingQuery:
     """Append each hour's distinct rides per rider type once a trip has started `open_days` after its end.
 
-    Counted are the valid rows with a ride id that were loaded no earlier than their start and at most
-    `open_days` later. So a start dated in the future cannot close hours early, and as long as rows arrive in
-    loaded_at order, the watermark discards none that counts.
+    Every valid row ends up in a settled hour, in an open hour, or with a reason in the table unsettled_rows: it has
+    no ride id, or an earlier batch settled its hour. A row that starts after it was loaded counts, but settles nothing.
     """
-    counted = f"ride_id IS NOT NULL AND loaded_at BETWEEN started_at AND started_at + INTERVAL '{open_days}' DAY"
-    hours = (
-        valid_trips(type_trips(raw_trips, "loaded_at"), "loaded_at")
-        .where(counted)
-        # A watermark needs an instant. Reading the wall clock as UTC keeps clock changes out of it.
-        .withColumn("instant", F.timestamp_seconds(clock.second_number("started_at")))
-        .withWatermark("instant", f"{open_days} days")
-        # Unlike dropDuplicates, an aggregation merges a ride's copies before it shuffles them.
-        .groupBy(F.window("instant", "1 hour"), "member_casual", "ride_id")
-        .count()
-        .groupBy("window", "member_casual")
-        .agg(F.count("*").alias("rides"))
-        .select(clock.utc_clock("window.start").alias("trip_hour"), "member_casual", "rides")
-    )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.log(SETTLED).put(batch_id, batch)
-
-    return start(hours, warehouse, SETTLED, append, interval)
+    state = warehouse.table(OPEN_RIDES)
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        last_batch, first_open = _progress(state)
+        if batch_id <= last_batch:
+            return
+        seen = Observation()
+        latest = F.max(F.when(F.expr("reason IS NULL AND started_at <= loaded_at"), _hour())).alias("latest")
+        with materialized(_judged(batch, first_open).observe(seen, latest)) as rows:
+            if seen.get["latest"] is not None:
+                first_open = max(first_open, seen.get["latest"] - 24 * open_days)
+            rides = rows.where("reason IS NULL").select(*_HOUR, "ride_id")
+            rides = (rides.union(state.read()) if state.exists() else rides).distinct()
+            warehouse.log(EXCLUDED).put(batch_id, rows.where("reason IS NOT NULL"))
+            warehouse.log(SETTLED).put(batch_id, _counts(rides.where(_hour() < first_open)))
+            state.replace(rides.where(_hour() >= first_open), f"{batch_id}.{first_open}")
+
+    return start(raw_trips, warehouse, SETTLED, settle, interval)
+
+
+def hourly_rides_so_far(warehouse: Warehouse) -> DataFrame:
+    """The rides of every hour as of the last finished batch. Where `settled` is false the count may still rise."""
+    state = warehouse.table(OPEN_RIDES)
+    published = warehouse.log(SETTLED).read().where(F.col("batch_id") <= _progress(state)[0]).drop("batch_id")
+    return published.withColumn("settled", F.lit(True)).union(_counts(state.read()).withColumn("settled", F.lit(False)))
+
+
+def _hour() -> Column:
+    return clock.hour_number("trip_hour")
+
+
+def _progress(state: Table) -> tuple[int, int]:
+    """The last finished batch and the number of the first hour that it left open."""
+    last_batch, first_open = (state.stamp or f"-1.{_BEFORE_ALL_HOURS}").split(".")
+    return int(last_batch), int(first_open)
+
+
+def _judged(raw_trips: DataFrame, first_open: int) -> DataFrame:
+    reason = F.when(F.isnull("ride_id"), "no_ride_id").when(_hour() < first_open, "hour_settled")
+    trips = valid_trips(type_trips(raw_trips, *LOAD_KEY), *LOAD_KEY)
+    return trips.select(*TYPED_COLUMNS, *LOAD_KEY, "trip_hour", reason.alias("reason"))
+
+
+def _counts(rides: DataFrame) -> DataFrame:
+    return rides.groupBy(*_HOUR).agg(F.count("*").alias("rides"))

@@ -3,18 +3,21 @@
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pedalflow.queries.sql import statement
 from pedalflow.schemas import INPUT_SCHEMAS, TRIP_FIELDS
+from pedalflow.sources.editions import Editions
+from pedalflow.sources.warehouse import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -93,7 +96,7 @@ def csv_line(row: Mapping, fields: Sequence[str] = TRIP_FIELDS) -> str:
 def write_csv(path: Path, rows: Iterable[Mapping | str], fields: Sequence[str] = TRIP_FIELDS) -> None:
     """Write a CSV file with a header. A row given as text is written as it is."""
     lines = [",".join(fields), *(row if isinstance(row, str) else csv_line(row, fields) for row in rows)]
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines) + "\n", "utf-8")
 
 
@@ -111,9 +114,32 @@ def expected_rows(folder: str, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
-def data_files(table_path: str) -> dict[str, set[str]]:
+def data_files(table: Table) -> dict[str, set[str]]:
     """The Parquet files of each partition. Their names change whenever the partition is written."""
-    return {part.name: {file.name for file in part.glob("*.parquet")} for part in Path(table_path).glob("*=*")}
+    return {part.name: {file.name for file in part.glob("*.parquet")} for part in Path(table.location).glob("*=*")}
+
+
+def stops(monkeypatch: pytest.MonkeyPatch, job: Callable[[], object]) -> Iterator[None]:
+    """Stop the job after its first storage call, then after its second, and so on, yielding after each stop."""
+    calls = ((DataFrameWriter, "parquet"), (DataFrameWriter, "saveAsTable"), (Editions, "publish"))
+
+    def stopping(call: Callable, countdown: Iterator[int]) -> Callable:
+        def call_and_stop(*args, **options):
+            result = call(*args, **options)
+            if next(countdown) <= 0:
+                raise InterruptedError
+            return result
+
+        return call_and_stop
+
+    for allowed in count():
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            remaining = count(allowed, -1)
+            for owner, name in calls:
+                patch.setattr(owner, name, stopping(getattr(owner, name), remaining))
+            job()
+            return
+        yield
 
 
 @contextmanager

@@ -24,7 +24,7 @@ REJECTED = ["x", "x,y,z", "x,y,", " ", '"x,y', 'x,"y', '"x"z,y', '"x" ,y', 'x,"y
 
 
 def read(spark, folder):
-    return csv_files.read_files(spark, [str(folder)], FIELDS)
+    return csv_files.CsvFolder(spark, str(folder), FIELDS).read()
 
 
 def test_each_line_is_accepted_or_rejected_on_its_own(spark, tmp_path):
@@ -45,13 +45,19 @@ def test_only_first_lines_are_skipped_however_files_are_split_or_packed(spark, t
     assert counts == [("blank.csv", 200), ("data.csv", 200), ("header.csv", 200)]
 
 
-def test_odd_names_compression_and_carriage_returns(spark, tmp_path):
-    (tmp_path / "a b+[1]%20é.csv").write_bytes(b"a,b\r\n1,2\r\n")
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a,b\n3,4\n"))
-    files = csv_files.list_files(spark, str(tmp_path)).collect()
-    lines = csv_files.read_files(spark, [file.path for file in files], FIELDS)
-    assert rows_of(lines, "source_file", "a", "b") == [("a b+[1]%20é.csv", "1", "2"), ("packed.csv.gz", "3", "4")]
-    assert sorted(file.source_file for file in files) == ["a b+[1]%20é.csv", "packed.csv.gz"]
+@pytest.mark.parametrize("prefix", ["", "_", ".", "_in/", "year=2022/_a=1/"])
+def test_odd_names_compression_and_carriage_returns(spark, tmp_path, prefix):
+    folder, odd, packed = tmp_path / "all [trips] 100%", f"{prefix}a b+[1]%20é.csv", f"{prefix}packed.csv.gz"
+    (folder / odd).parent.mkdir(parents=True)
+    (folder / odd).write_bytes(b'a,b\r\n\r\n"1\r",2\r\n')
+    (folder / packed).write_bytes(gzip.compress(b"a,b\n3,4\n"))
+    assert rows_of(read(spark, folder), "source_file", "a", "b") == [(odd, "1\r", "2"), (packed, "3", "4")]
+
+
+def test_unfinished_copies_are_not_files_yet(spark, tmp_path):
+    for name in ("a.csv", "b.csv._COPYING_", "_temporary/0/c.csv"):
+        write_csv(tmp_path / name, ["1,2"], FIELDS)
+    assert [file.name for file in csv_files.CsvFolder(spark, str(tmp_path), FIELDS).files()] == ["a.csv"]
 
 
 def test_an_export_loads_as_it_was_written(spark, tmp_path):

@@ -2,15 +2,17 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from pedalflow.plans import load
 from pedalflow.plans.models import Models
 from pedalflow.schemas import WEATHER_FIELDS
-from pedalflow.sources.warehouse import BatchLog, Warehouse
-from tests.support import reading, rows_of, trip, write_csv
+from pedalflow.sources.editions import Editions
+from pedalflow.sources.warehouse import Warehouse
+from pedalflow.streaming import arrivals
+from tests.support import reading, rows_of, stops, trip, write_csv
 
 
 def stored_rides(warehouse):
@@ -35,23 +37,28 @@ def test_files_load_once_by_name(warehouse, tmp_path):
     assert load_afresh(warehouse, folder) == (1, 1, 0)
     assert load_afresh(warehouse, folder) == (0, 0, 0)
     assert stored_rides(warehouse) == [("a.csv", "1"), ("b.csv", "1")]
-    assert rows_of(load.loaded_file_counts(warehouse)) == [("a.csv", 2, 1, 1), ("b.csv", 3, 1, 1)]
+    assert rows_of(load.loaded_file_counts(warehouse)) == [
+        ("a.csv", 2, 1, 1, 1),
+        ("b.csv", 3, 1, 0, 1),
+        ("header only.csv", 2, 0, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("recorded_loads", [0, 1])
 def test_a_stop_between_storing_and_recording_loads_nothing_twice(warehouse, tmp_path, monkeypatch, recorded_loads):
     for name in "abc":
         write_csv(tmp_path / "trips" / f"{name}.csv", [trip(name)])
-    put = BatchLog.put
+    publish = Editions.publish
 
-    def put_or_stop(log, batch, rows):
-        if "loaded_files" in log.path and batch > recorded_loads:
+    def publish_or_stop(*version):
+        if warehouse.trip_loads.count() == recorded_loads:
             raise InterruptedError
-        return put(log, batch, rows)
+        return publish(*version)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchLog, "put", put_or_stop)
+        patch.setattr(Editions, "publish", publish_or_stop)
         load_afresh(warehouse, tmp_path / "trips", files_per_load=1)
+    assert not recorded_loads or stored_rides(warehouse) == [("a.csv", "a")]
     assert load_afresh(warehouse, tmp_path / "trips").files == 3 - recorded_loads
     assert stored_rides(warehouse) == [("a.csv", "a"), ("b.csv", "b"), ("c.csv", "c")]
 
@@ -70,13 +77,41 @@ def test_reload_replaces_earlier_loads_and_later_loads_carry_on(warehouse, tmp_p
 def test_a_failed_reload_costs_no_rows_even_if_their_files_are_gone(warehouse, tmp_path):
     write_csv(tmp_path / "archived" / "a.csv", [trip("a")])
     load_afresh(warehouse, tmp_path / "archived")
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="misspelled"):
         load.reload_trips(warehouse, str(tmp_path / "misspelled"))
     write_csv(tmp_path / "trips" / "b.csv", [trip("b")])
     load_afresh(warehouse, tmp_path / "trips")
     assert stored_rides(warehouse) == [("a.csv", "a"), ("b.csv", "b")]
 
 
+def test_wherever_a_reload_stops_readers_see_all_old_or_all_new_rows(warehouse, tmp_path, monkeypatch):
+    for age in ("old", "new"):
+        for name in "ab":
+            write_csv(tmp_path / age / f"{name}.csv", [trip(age)])
+    load_afresh(warehouse, tmp_path / "old", files_per_load=1)
+    stopped = stops(monkeypatch, lambda: load.reload_trips(warehouse, str(tmp_path / "new"), files_per_load=1))
+    old, new = ([("a.csv", age), ("b.csv", age)] for age in ("old", "new"))
+    assert [stored_rides(warehouse) for _ in stopped] == [old] * 4 + [new]
+
+
+def test_load_quarantine_and_stream_agree_on_subfolders_hidden_names_and_carriage_returns(warehouse, csv_folders):
+    names = ["2022/01/trips.csv", "2022/02/_trips.csv", "2022/02/trips.csv"]
+    relay, streamed = warehouse.log("relay"), warehouse.log("streamed")
+    for name in [*names, names[1]]:
+        write_csv(Path(csv_folders.trips, name), [trip(name, start_station_name="North,\rGate"), "too,short"])
+        load_afresh(warehouse, csv_folders.trips)
+        trips = arrivals.trip_file_stream(csv_folders.trips, relay)
+        arrivals.start(trips, warehouse, "copy", lambda rows, batch: streamed.put(batch, rows), None).awaitTermination()
+
+    for rows in (warehouse.trip_loads.read(), streamed.read()):
+        found = rows_of(rows.where("source_file != 'january.csv'"), "source_file", "ride_id", "start_station_name")
+        assert found == [(name, name, "North,\rGate") for name in names]
+    rejects = rows_of(warehouse.trip_loads.rejects(), "source_file", "line_text")
+    quarantined = load.quarantine_rejects(warehouse, csv_folders).where("folder = 'trips'")
+    assert rejects[:3] == [(name, "too,short") for name in names]
+    assert rejects == rows_of(quarantined, "file_name", "line_text")
+
+
 def test_every_line_is_either_loaded_or_quarantined(warehouse, csv_folders):
     for _ in range(2):
         audit = load.reload_raw(warehouse, csv_folders)

@@ -1,7 +1,9 @@
 """Incremental updates, corrections and the test history."""
 
+import shutil
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,21 @@ from pedalflow.plans import build, corrections, history, incremental
 from pedalflow.plans.models import BY_MONTH, DATED_MARTS, Models
 from pedalflow.quality import checks
 from pedalflow.quality.duplicates import repeated_uploads
+from pedalflow.schemas import INPUT_SCHEMAS
 from pedalflow.sources.tables import small_table
 from pedalflow.sources.warehouse import Warehouse
-from tests.support import assert_same, data_files, frame, reading, rows_of, trip, trip_on, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same,
+    data_files,
+    frame,
+    reading,
+    rows_of,
+    stops,
+    trip,
+    trip_on,
+    write_inputs,
+)
 
 
 def test_batches_in_any_order_and_repeated_equal_a_full_build(spark, warehouse, awkward):
@@ -31,13 +45,13 @@ def test_a_late_copy_rewrites_just_the_date_it_leaves_and_the_date_it_joins(spar
     models = Models(spark, write_inputs(tmp_path / "inputs"), warehouse)
     first = frame(spark, "raw_trips", [trip_on("moves", "2022-01-05"), trip_on("stays", "2022-01-06")])
     incremental.update_dated_marts(models, first, 0)
-    before = {name: data_files(warehouse.table(name).path) for name in DATED_MARTS}
+    before = {name: data_files(warehouse.table(name)) for name in DATED_MARTS}
 
     changes = incremental.update_dated_marts(models, frame(spark, "raw_trips", [trip_on("moves", "2022-01-04")]), 1)
     assert changes.dates == [date(2022, 1, 4), date(2022, 1, 5)]
     for name in DATED_MARTS:
         assert rows_of(warehouse.read(name), "trip_date", "rides") == [(date(2022, 1, 4), 1), (date(2022, 1, 6), 1)]
-        assert data_files(warehouse.table(name).path)["day=2022-01-06"] == before[name]["day=2022-01-06"]
+        assert data_files(warehouse.table(name))["day=2022-01-06"] == before[name]["day=2022-01-06"]
 
 
 def test_merge_reports_inserts_updates_and_deletes(spark, warehouse):
@@ -50,6 +64,24 @@ def test_merge_reports_inserts_updates_and_deletes(spark, warehouse):
     assert rows_of(warehouse.read("stg_trips"), "ride_id") == [("kept",), ("new",), (None,)]
 
 
+def test_a_merge_that_stops_anywhere_is_completed_by_repeating_it(spark, warehouse, monkeypatch):
+    first = [trip("stays"), trip("moves"), trip_on("goes", "2022-01-06")]
+    later = frame(spark, "raw_trips", [trip_on("moves", "2022-01-04"), trip("goes", "2022-01-01", None)])
+    incremental.merge_clean_trips(warehouse, frame(spark, "raw_trips", first), 0)
+    copies = []
+
+    def merge_into_a_copy():
+        copies.append(shutil.copytree(warehouse.root, f"{warehouse.root}-{len(copies)}"))
+        incremental.merge_clean_trips(Warehouse(spark, copies[-1]), later, 1)
+
+    for _ in stops(monkeypatch, merge_into_a_copy):
+        restarted = Warehouse(spark, copies[-1])
+        incremental.merge_clean_trips(restarted, later, 1)
+        merged = rows_of(restarted.read("stg_trips"), "ride_id", "trip_date")
+        assert merged == [("moves", date(2022, 1, 4)), ("stays", date(2022, 1, 5))]
+    assert len(copies) > 5
+
+
 def test_backfill_changes_one_month_and_a_restatement_keeps_its_rides(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), BY_MONTH)
     trips = [trip_on("february", "2022-02-28"), trip_on("claimed", "2022-03-01"), trip_on("march", "2022-03-31")]
@@ -59,9 +91,9 @@ def test_backfill_changes_one_month_and_a_restatement_keeps_its_rides(spark, tmp
     with pytest.raises(ValueError, match="build fct_daily_demand first"):
         corrections.backfill_month(models, date(2022, 3, 1))
     build.build_models(models)
-    february = data_files(warehouse.table("fct_daily_demand").path)["month=2022-02"]
+    february = data_files(warehouse.table("fct_daily_demand"))["month=2022-02"]
 
-    models = Models(spark, write_inputs(tmp_path / "now", raw_trips=trips + late), warehouse)
+    pq.write_table(arrow_table(trips + late, INPUT_SCHEMAS["raw_trips"]), f"{models.folder}/raw_trips.parquet")
     columns = models["stg_weather"].schema.toDDL()
     revision = small_table(spark, [(datetime(2022, 3, 31, 8), 25.0, None, 1.0, 1.0)], columns)
     for changes_weather in (True, False):
@@ -73,7 +105,7 @@ def test_backfill_changes_one_month_and_a_restatement_keeps_its_rides(spark, tmp
             (date(2022, 2, 28), 1, 10.0, "none"),
             (date(2022, 3, 31), 2, 25.0, "heavy"),
         ]
-    assert data_files(warehouse.table("fct_daily_demand").path)["month=2022-02"] == february
+    assert data_files(warehouse.table("fct_daily_demand"))["month=2022-02"] == february
 
 
 def test_repairing_again_removes_nothing(spark, warehouse, awkward):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pedalflow.cli import QUERIES
 from pedalflow.plans.models import MARTS, Models
 from pedalflow.queries import estimates, ingest, staging
-from tests.support import assert_same, expected_rows, settings
+from pedalflow.sources.tables import small_table
+from tests.support import assert_same, expected_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -56,6 +57,20 @@ def test_joins_also_work_when_nothing_is_small_enough_to_broadcast(spark, awkwar
         assert_same(rows, expected_rows(awkward, name))
 
 
+def test_looking_rides_up_shuffles_no_history_and_reads_few_segments(spark, warehouse, explain):
+    def rides(*ids):
+        return small_table(spark, [(ride_id,) for ride_id in ids], "ride_id string")
+
+    index = warehouse.ride_index("job")
+    for number, ride_id in enumerate([*"abcde", None], start=1):
+        index.add(number, rides(ride_id))
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        found = index.lookup(6, rides("a", "e", "e", "new", None))
+        history_sides = re.findall(r"ShuffledHashJoin.*?Bucketed: true", explain(found), re.DOTALL)
+        assert len(history_sides) == 2 and not re.search("Exchange|Sort", "".join(history_sides))
+        assert rows_of(found) == [("a",), ("e",), (None,)]
+
+
 @pytest.mark.parametrize("name", ["typed_trips", "clean_trips_in_period", "enriched_trips", "clock_change_rides"])
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, city, explain, name):
     with settings(spark, {"adaptive.enabled": "false"}):

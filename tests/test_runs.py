@@ -8,9 +8,10 @@ from urllib.error import HTTPError
 import pytest
 
 from pedalflow.operators.period import NoTripsError, Period
-from pedalflow.plans import build, incremental, load, refresh, run
+from pedalflow.plans import build, catalog, corrections, incremental, load, refresh, run
 from pedalflow.plans.models import LAYERS, MARTS, Models
 from pedalflow.queries import gold, ingest, insights
+from pedalflow.sources.scratch import materialize
 from pedalflow.sources.warehouse import Warehouse
 from tests.support import assert_same, data_files, rows_of, trip, trip_on, write_csv, write_inputs
 
@@ -53,16 +54,16 @@ def test_incremental_runs_equal_a_full_build_through_a_failure_and_a_reload(
 
     write_csv(Path(csv_folders.trips) / "march.csv", [trip_on("untouched", "2022-03-01")])
     run_incrementally(csv_folders.trips)
-    march = data_files(warehouse.table("stg_trips").path)["month=2022-03"]
+    march = data_files(warehouse.table("stg_trips"))["day=2022-03-01"]
 
     write_csv(Path(csv_folders.trips) / "late.csv", [trip_on("a", "2022-01-01", member_casual="casual")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "_running_totals", fail)
+        patch.setattr(incremental, "_add_up", fail)
         run_incrementally(csv_folders.trips)
     write_csv(Path(csv_folders.trips) / "later.csv", [trip("b", "2022-01-02", None), trip_on("c", "2022-02-21")])
     run_incrementally(csv_folders.trips)
     assert_same_models(warehouse, from_raw_tables(warehouse))
-    assert data_files(warehouse.table("stg_trips").path)["month=2022-03"] == march
+    assert data_files(warehouse.table("stg_trips"))["day=2022-03-01"] == march
 
     write_csv(tmp_path / "other" / "only.csv", [trip_on("a", "2022-02-21")])
     load.reload_trips(warehouse, str(tmp_path / "other"))
@@ -70,6 +71,70 @@ def test_incremental_runs_equal_a_full_build_through_a_failure_and_a_reload(
     assert_same_models(warehouse, from_raw_tables(warehouse))
 
 
+def test_after_a_full_build_a_late_ride_rewrites_only_its_old_and_new_dates(warehouse, csv_folders, services):
+    write_csv(Path(csv_folders.trips) / "more.csv", [trip_on("c", "2022-01-06"), trip_on("d", "2022-02-21")])
+    run.run_all(warehouse, csv_folders.trips, services, NO_RETRIES)
+    before = data_files(warehouse.table("stg_trips"))
+    write_csv(Path(csv_folders.trips) / "late.csv", [trip_on("a", "2022-01-04")])
+    run.run_all(warehouse, csv_folders.trips, services, NO_RETRIES, incremental=True)
+    after = data_files(warehouse.table("stg_trips"))
+    assert {day for day in after if after[day] != before.get(day)} == {"day=2022-01-04", "day=2022-01-05"}
+    assert_same_models(warehouse, from_raw_tables(warehouse))
+
+
+def test_three_jobs_on_one_warehouse_each_match_a_full_build(warehouse, csv_folders, services):
+    for batch_id in range(2):
+        write_csv(Path(csv_folders.trips) / f"{batch_id}.csv", [trip_on("a", f"2022-01-0{4 - batch_id}"), trip("c")])
+        run.run_all(warehouse, csv_folders.trips, services, NO_RETRIES, incremental=True)
+        assert_same_models(warehouse, from_raw_tables(warehouse))
+        batch = warehouse.trip_loads.read(range(batch_id + 1, batch_id + 2))
+        for part, rides in enumerate(("ride_id = 'a'", "ride_id != 'a'")):
+            incremental.merge_clean_trips(warehouse, batch.where(rides), 2 * batch_id + part)
+        incremental.update_daily_counts(warehouse, batch, batch_id)
+        assert_same(warehouse.read("stg_trips"), from_raw_tables(warehouse)["stg_trips"])
+        assert rows_of(warehouse.read("daily_ride_counts"), "rides") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(("backfill", "layers"), [(False, ["marts"]), (True, ["intermediate", "marts"])])
+def test_no_mart_is_built_from_a_stale_model(warehouse, csv_folders, backfill, layers):
+    run.rebuild_from_files(warehouse, csv_folders, NO_RETRIES)
+    write_csv(Path(csv_folders.trips) / "late.csv", [trip("c"), trip("d")])
+    load.load_new_trips(warehouse, csv_folders.trips)
+    models = Models.of(warehouse)
+    assert (models["int_trips_enriched"].count(), rows_of(models["fct_daily_demand"], "rides")) == (4, [(2,)])
+    assert rows_of(gold.daily_demand(warehouse.spark, warehouse.root), "rides") == [(4,)]
+    if backfill:
+        corrections.backfill_month(models, date(2022, 1, 1))
+    build.build_models(models, layers)
+    assert_same_models(warehouse, from_raw_tables(warehouse))
+
+
+def test_rides_of_a_withdrawn_load_fall_back_on_their_other_copies(warehouse, csv_folders):
+    faulty = [trip_on("a", "2022-01-04"), trip("b", "2022-01-01", None), *[trip_on(None, "2022-01-09")] * 2]
+    write_csv(Path(csv_folders.trips) / "faulty.csv", faulty)
+    run.rebuild_from_files(warehouse, csv_folders, NO_RETRIES)
+    loads = materialize(warehouse.trip_loads.read().where("source_file = 'faulty.csv'"))
+    for _ in range(2):
+        corrections.withdraw_loads(warehouse, loads)
+        assert rows_of(warehouse.read("fct_daily_demand"), "trip_date", "rides") == [(date(2022, 1, 5), 2)]
+        assert warehouse.log(corrections.WITHDRAWN).read().count() == len(faulty)
+    assert load.load_new_trips(warehouse, csv_folders.trips).files == 0
+    assert_same_models(warehouse, from_raw_tables(warehouse))
+
+
+def test_another_session_finds_the_marts_by_name_as_last_published(spark, warehouse, csv_folders):
+    def rides_by_name():
+        return rows_of(spark.newSession().table("dashboards.fct_rider_summary"), "total_rides")
+
+    run.rebuild_from_files(warehouse, csv_folders, NO_RETRIES)
+    catalog.publish_marts(warehouse, "dashboards")
+    write_csv(Path(csv_folders.trips) / "more.csv", [trip("c")])
+    run.rebuild_from_files(warehouse, csv_folders, NO_RETRIES)
+    assert rides_by_name() == [(2,)]
+    catalog.publish_marts(warehouse, "dashboards")
+    assert rides_by_name() == [(3,)]
+
+
 def test_failed_tests_mark_the_run_but_hold_back_no_mart(warehouse, csv_folders):
     write_csv(Path(csv_folders.trips) / "old labels.csv", [trip("c", member_casual="Subscriber")])
     report = run.rebuild_from_files(warehouse, csv_folders, NO_RETRIES)

@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, each of which first repeats a batch whose end was never recorded."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,12 +83,35 @@ def test_departures_count_distinct_rides_until_their_hour_closes(warehouse, land
     assert rows_of(warehouse.log(departures.LATE_ROWS).read(), "ride_id") == [("late",)]
 
 
-def test_an_hour_is_published_once_it_is_settled_and_a_future_start_settles_nothing(warehouse, land):
-    land(settled.publish_settled_hours, trip("a"), trip_on("dated far ahead", "2030-01-01"))
+def test_a_batch_of_departures_reads_only_its_own_dates(warehouse, land):
+    land(departures.count_departures, trip("a"), trip_on("b", "2022-01-20"))
+    for file in Path(warehouse.table(departures.DEPARTURES).location).glob("day=2022-01-05/*.parquet"):
+        file.write_text("damage made up for the test, which any read of this date would meet")
+    land(departures.count_departures, trip_on("c", "2022-01-20"))
+    assert rows_of(warehouse.read(departures.COUNTS), "rides") == [(1,), (2,)]
+
+
+def test_every_valid_row_is_in_a_settled_hour_an_open_hour_or_set_aside(warehouse, land):
+    january, february, far_ahead = datetime(2022, 1, 5, 8), datetime(2022, 2, 19, 9), datetime(2030, 1, 1, 8)
+    land(settled.publish_settled_hours, trip("a"), trip_on("dated far ahead", "2030-01-01"), trip(None))
     assert warehouse.log(settled.SETTLED).read().isEmpty()
-    later = [trip("a"), trip("b"), trip("late", **MARCH), trip_on("closes the hour", "2022-02-19", 9, **MARCH)]
+    later = [trip("a"), trip("b"), trip("slow but in time", **MARCH), trip_on("closes", "2022-02-19", 9, **MARCH)]
     land(settled.publish_settled_hours, *later)
-    assert rows_of(warehouse.log(settled.SETTLED).read().drop("batch_id")) == [(datetime(2022, 1, 5, 8), "member", 2)]
+    land(settled.publish_settled_hours, trip("too late", **MARCH))
+    assert rows_of(settled.hourly_rides_so_far(warehouse), "trip_hour", "rides", "settled") == [
+        (january, 3, True),
+        (february, 1, False),
+        (far_ahead, 1, False),
+    ]
+    excluded = rows_of(warehouse.log(settled.EXCLUDED).read(), "ride_id", "reason")
+    assert excluded == [("too late", "hour_settled"), (None, "no_ride_id")]
+
+
+def test_historical_files_copied_today_are_counted_in_full(warehouse, tmp_path):
+    write_csv(tmp_path / "trips" / "old.csv", [trip("a"), trip("b"), trip_on("c", "2022-06-01")])
+    trips = arrivals.trip_file_stream(str(tmp_path / "trips"), warehouse.log("relay"))
+    settled.publish_settled_hours(trips, warehouse).awaitTermination()
+    assert rows_of(settled.hourly_rides_so_far(warehouse), "rides", "settled") == [(1, False), (2, True)]
 
 
 def test_a_load_that_spans_batches_has_one_result_and_at_most_one_alert(warehouse, land):
@@ -101,10 +125,11 @@ def test_a_load_that_spans_batches_has_one_result_and_at_most_one_alert(warehous
     assert rows_of(warehouse.read(alerts.ALERTS), "loaded_at") == [(MARCH["loaded_at"],)]
 
 
-def test_a_running_job_picks_up_csv_files_as_they_land(spark, warehouse, tmp_path):
+def test_a_running_job_picks_up_csv_files_as_they_land(warehouse, tmp_path):
     folder = tmp_path / "trips"
     write_csv(folder / "first.csv", [trip("a"), trip("b"), "too,short"])
-    job = corrected.keep_clean_trips(arrivals.trip_file_stream(spark, str(folder)), warehouse, "100 milliseconds")
+    trips = arrivals.trip_file_stream(str(folder), warehouse.log("relay"))
+    job = corrected.keep_clean_trips(trips, warehouse, "100 milliseconds")
     try:
         job.processAllAvailable()
         write_csv(tmp_path / "second.csv", [trip("a", "2022-01-01", None), trip_on("b", "2021-12-31")])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pedalflow.sources import scratch
 from pedalflow.sources.tables import small_table
 from pedalflow.sources.warehouse import Layout, Warehouse
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, stops
 
 JAN_5, JAN_6, FEB_1 = date(2022, 1, 5), date(2022, 1, 6), date(2022, 2, 1)
 
@@ -39,10 +39,10 @@ def test_replace_dates_keeps_other_dates_and_empties_those_without_rows(spark, w
 def test_merge_matches_null_keys_and_rewrites_only_touched_months(spark, warehouse):
     table = warehouse.table("t", Layout.MONTH)
     table.replace(dated(spark, (JAN_5, "a"), (JAN_5, None), (JAN_6, "b"), (FEB_1, "c")))
-    february = data_files(table.path)["month=2022-02"]
+    february = data_files(table)["month=2022-02"]
     table.merge(dated(spark, (JAN_6, None)), small_table(spark, [("a",), (None,)], "ride_id string"), [JAN_5, JAN_6])
     assert rows_of(table.read()) == [(JAN_6, "b"), (JAN_6, None), (FEB_1, "c")]
-    assert data_files(table.path)["month=2022-02"] == february
+    assert data_files(table)["month=2022-02"] == february
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
@@ -52,6 +52,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     assert rows_of(Warehouse(spark, warehouse.root).read("t")) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_wherever_a_replacement_stops_readers_see_all_old_or_all_new_rows(spark, warehouse, monkeypatch, layout):
+    old, new = [(JAN_5, "a"), (FEB_1, "b")], [(JAN_5, "c"), (JAN_6, "d")]
+    earlier_reader = warehouse.publish("t", dated(spark, *old), layout)
+    seen = []
+    for _ in stops(monkeypatch, lambda: Warehouse(spark, warehouse.root).publish("t", dated(spark, *new))):
+        seen.append(rows_of(Warehouse(spark, warehouse.root).read("t")))
+        assert rows_of(earlier_reader) == old
+    assert seen == [old, new]
+
+
 def test_a_folder_with_other_content_is_never_written_to(spark, warehouse):
     spark.range(2).write.parquet(f"{warehouse.root}/t.parquet")
     with pytest.raises(ValueError, match="not a warehouse table"):
