@@ -1,9 +1,7 @@
-import os
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def corpus():
-    """A thousand documents with their pages, labels and benchmark."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def corpus(city):
+    """A thousand documents with their pages, labels and benchmark. They lie beside the city's tables."""
+    return city
