@@ -7,8 +7,7 @@ without any text. Only the first copy of each line that shares a key is then fet
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice, pairwise
-from operator import itemgetter
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,12 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.arrays import run_heads, text_slices
 from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, texts, with_computed
-from pedalflow.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
+from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA, group_sizes, has_crowds, later_copies, regroup_crowds
 from pedalflow.llm.segments import SegmentKeys, Tolerance
 from pedalflow.sources.scratch import materialize
 
 DEFAULT_TOLERANCE = Tolerance()
 LINES_PER_SHARD = 100_000
-LINES_PER_BLOCK = 1024
 
 # The seed of Spark's xxhash64, so that a line has one digest inside and outside the JVM.
 _DIGEST_SEED = 42
@@ -67,7 +65,7 @@ def _lines_of(text: str) -> Column:
 def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each input `row` with its `lines`, the numbers of the `removed` ones, and the remaining `text`."""
     rows = boxed(docs)
-    places = _repeated_places(docs, rows, tolerance).select("place.*")
+    places = _repeated_places(docs, rows, tolerance)
     removals = places.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
     split = with_computed(
         rows.join(removals, KEY, "left"),
@@ -84,13 +82,13 @@ def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The `place` (rank, variant, line_no) of every line to remove, some more than once."""
+    """The rank, variant and line_no of every line to remove, some more than once."""
     occurrences = materialize(
         keyed(docs)
         .select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .select(
-            F.struct(*KEY, "line_no").alias("place"),
+            F.struct(*PLACE).alias("place"),
             F.xxhash64("line").alias("digest"),
             F.hash("line").alias("checksum"),
         )
@@ -100,15 +98,13 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
     suspects = materialize(mentions.groupBy("digest").count().where("count > 1").select("digest"))
     involved = materialize(occurrences.join(suspects, "digest", "semi"))
     firsts = materialize(involved.groupBy("digest", "checksum").agg(F.min("place").alias("first")))
-    copies = involved.join(firsts, ["digest", "checksum"]).where("place > first").select("place")
-    return copies.union(_edited_copies(rows, firsts.join(keys, "digest"), tolerance))
+    copies = involved.join(firsts, ["digest", "checksum"]).where("place > first").select("place.*")
+    members = _with_lines(rows, firsts.join(keys, "digest"))
+    return copies.union(later_copies(regroup_crowds(members, tolerance) if has_crowds(keys) else members, tolerance))
 
 
 def _contested_keys(docs: DataFrame, tolerance: Tolerance, shards: int) -> DataFrame:
-    """(key, digest, blocks) for the keys that index one line and are held by another.
-
-    `blocks` is the number of parts into which the lines of that key must be split for verification.
-    """
+    """(key, digest, size) for the keys that index one line and are held by another, `size` lines in all."""
     shared = materialize(
         texts(docs)
         .select("text")
@@ -118,36 +114,15 @@ def _contested_keys(docs: DataFrame, tolerance: Tolerance, shards: int) -> DataF
         .groupBy("key", "digest")
         .agg(F.bool_or("indexed").alias("indexed"))
     )
-    sizes = shared.groupBy("key").agg(
-        F.ceil(F.count("*") / LINES_PER_BLOCK).alias("blocks"), F.bool_or("indexed").alias("contested")
-    )
-    return materialize(shared.join(materialize(sizes.where("contested")), "key").select("key", "digest", "blocks"))
+    return materialize(shared.join(group_sizes(shared, "key"), "key").drop("indexed"))
 
 
-def _edited_copies(rows: DataFrame, candidates: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The places of the candidates that are within the tolerance of an earlier line under one of their keys.
-
-    The lines of a crowded key are split into blocks, and each pair of blocks is verified as a tile of its own.
-    """
-    wanted = F.struct("first.line_no", "key", "blocks", F.pmod("digest", "blocks").alias("block"))
-    by_document = candidates.groupBy("first.rank", "first.variant").agg(F.collect_list(wanted).alias("wanted"))
-    fetched = (
-        rows.join(by_document, KEY)
-        .select(*KEY, "row.text", "wanted")
-        .mapInArrow(_fetch_batches, "rank long, variant long, line_no int, key long, blocks long, block long, line string")
-    )
-    tiled = fetched.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        *KEY,
-        "line_no",
-        "line",
-    )
-    return (
-        tiled.repartition("tile")
-        .sortWithinPartitions("tile", *KEY, "line_no")
-        .mapInArrow(partial(_verify_batches, tolerance=tolerance), "rank long, variant long, line_no int")
-        .select(F.struct(*KEY, "line_no").alias("place"))
-    )
+def _with_lines(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The place, key, size and text of each group member, fetched from its `first` place."""
+    wanted = F.struct("first.line_no", "key", "size")
+    by_document = members.groupBy("first.rank", "first.variant").agg(F.collect_list(wanted).alias("wanted"))
+    holders = rows.join(by_document, KEY).select(*KEY, "row.text", "wanted")
+    return holders.mapInArrow(_fetch_batches, f"{PLACE_SCHEMA}, key long, size long, line string")
 
 
 def _held_by_several(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +155,7 @@ def _entry_batches(batches: Iterator[pa.RecordBatch], tolerance: Tolerance, shar
         heads, shared = _held_by_several(entries)
         entries["key"] |= shared * _SHARED
 
-        homes = np.where(heads, entries["key"] >> _FLAG_BITS, entries["digest"]) % np.uint64(shards)
+        homes = np.where(shared & ~heads, entries["digest"], entries["key"] >> _FLAG_BITS) % np.uint64(shards)
         order = np.argsort(homes, kind="stable")
         entries, homes = entries[order], homes[order].astype(np.int64)
         cuts = np.flatnonzero(run_heads(homes))
@@ -209,23 +184,3 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = lines.values.take(lines.offsets.to_numpy()[rows] + wanted["line_no"].to_numpy())
         columns = {name: batch[name].take(rows) for name in KEY} | {name: wanted[name] for name in wanted.column_names}
         yield pa.record_batch(columns | {"line": found})
-
-
-def _verify_batches(batches: Iterator[pa.RecordBatch], tolerance: Tolerance) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
-    tiles = ({tuple(row[1:4]): row[4] for row in tile} for _, tile in groupby(rows, itemgetter(0)))
-    places = chain.from_iterable(_later_copies(tile, tolerance) for tile in tiles)
-    while some := list(islice(places, 10_000)):
-        ranks, variants, numbers = np.array(some, np.int64).T
-        yield pa.record_batch({"rank": ranks, "variant": variants, "line_no": numbers.astype(np.int32)})
-
-
-def _later_copies(tile: dict[tuple, str], tolerance: Tolerance) -> Iterator[tuple]:
-    """The places in a tile whose line is close to one before it. A line is settled by its first match."""
-    lines = list(tile.values())
-    sketches = np.array([bigram_sketch(line) for line in lines], np.uint64)
-    for index, (place, line) in enumerate(islice(tile.items(), 1, None), 1):
-        flipped = np.bitwise_count(sketches[:index] ^ sketches[index])
-        earlier = (lines[other] for other in np.flatnonzero(flipped <= SKETCH_BITS_PER_EDIT * tolerance.max_edits))
-        if any(within_edits(line, other, tolerance.edits(min(len(line), len(other)))) for other in earlier):
-            yield place

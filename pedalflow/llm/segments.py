@@ -5,8 +5,11 @@ k + 1 segments; any k edits leave one of them whole. A line is therefore indexed
 probes the indexes of the lengths up to its own with just those substrings at which such a segment can have landed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import xxhash
 
 _CHARACTER_BYTES = 4
@@ -32,10 +35,14 @@ class Tolerance:
 
 
 class SegmentKeys:
-    """Gives lines their join keys. Two lines within the tolerance always share a key that one is indexed under."""
+    """Gives lines their join keys. Two lines within the tolerance always share a key that one is indexed under.
 
-    def __init__(self, tolerance: Tolerance) -> None:
+    Segments are of even length, unless `cuts[k]` says where to cut a line that is allowed k edits.
+    """
+
+    def __init__(self, tolerance: Tolerance, cuts: Sequence[Sequence[int]] = ()) -> None:
         self._tolerance = tolerance
+        self._cuts = cuts
         self._plans: dict[int, tuple[list[tuple[slice, int]], list[bool]]] = {}
 
     def __call__(self, line: str) -> tuple[list[int], list[bool]]:
@@ -54,8 +61,7 @@ class SegmentKeys:
             edits = self._tolerance.edits(shorter)
             if edits < max(surplus, 1):
                 continue
-            for segment in range(edits + 1):
-                start, end = (shorter * cut // (edits + 1) for cut in (segment, segment + 1))
+            for segment, (start, end) in enumerate(pairwise(self._bounds(shorter, edits))):
                 # Some whole segment has at most `segment` edits before it and `edits - segment` after it.
                 after = edits - segment
                 for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
@@ -63,3 +69,20 @@ class SegmentKeys:
                     substrings.append((part, shorter * (self._tolerance.max_edits + 1) + segment))
                     indexed.append(surplus == shift == 0)
         return substrings, indexed
+
+    def _bounds(self, length: int, edits: int) -> list[int]:
+        """The ends of the segments, none of which is empty."""
+        bounds = [0]
+        for done in range(edits):
+            wanted = self._cuts[edits][done] if self._cuts else length * (done + 1) // (edits + 1)
+            bounds.append(min(max(wanted, bounds[-1] + 1), length - (edits - done)))
+        return [*bounds, length]
+
+
+def telling_cuts(lines: Sequence[str], max_edits: int) -> list[list[int]]:
+    """For each number of edits, the cuts that give every segment an equal share of the lines' differences."""
+    length = min(map(len, lines))
+    characters = (np.frombuffer(line[:length].encode("utf-32-le"), "<u4") for line in lines)
+    differences = np.cumsum(sum((a != b for a, b in pairwise(characters)), np.zeros(length)))
+    shares = (np.arange(1, edits + 1) / (edits + 1) for edits in range(max_edits + 1))
+    return [(np.searchsorted(differences, differences[-1] * share) + 1).tolist() for share in shares]

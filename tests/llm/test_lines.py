@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pedalflow.llm import lines, queries
+from pedalflow.llm import line_groups, lines, queries
 from pedalflow.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
 from pedalflow.llm.segments import SegmentKeys, Tolerance
 from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, words
@@ -36,9 +36,17 @@ def test_banded_distance_and_sketch_agree_with_the_full_table(a, b, limit):
     assert int(bigram_sketch(a) ^ bigram_sketch(b)).bit_count() <= SKETCH_BITS_PER_EDIT * levenshtein(a, b)
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(4, 2), Tolerance(3, 7)])
-def test_close_lines_always_share_an_indexed_key(tolerance):
-    random, keys_of = Random(1), SegmentKeys(tolerance)
+@pytest.mark.parametrize(
+    ("tolerance", "cuts"),
+    [
+        (Tolerance(), ()),
+        (Tolerance(4, 2), ()),
+        (Tolerance(3, 7), ()),
+        (Tolerance(3, 7), ((), (99,), (0, 0), (1, 30, 31))),
+    ],
+)
+def test_close_lines_always_share_an_indexed_key(tolerance, cuts):
+    random, keys_of = Random(1), SegmentKeys(tolerance, cuts)
     for seed in range(1500):
         line = prose(seed, random.randint(1, 10))
         short, long = sorted([line, edited(random, line, random.randint(1, 4))], key=len)
@@ -48,7 +56,7 @@ def test_close_lines_always_share_an_indexed_key(tolerance):
 
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(0), Tolerance(3, 8)])
 def test_lines_go_exactly_when_an_earlier_one_is_close(spark, monkeypatch, tolerance):
-    monkeypatch.setattr(lines, "LINES_PER_BLOCK", 4)
+    monkeypatch.setattr(line_groups, "LINES_PER_BLOCK", 4)
     monkeypatch.setattr(lines, "LINES_PER_SHARD", 30)
     random = Random(2)
     originals = ["", " ", *(prose(seed, seed) for seed in (1, 4, 5, 8, 9))]
@@ -66,6 +74,27 @@ def test_lines_go_exactly_when_an_earlier_one_is_close(spark, monkeypatch, toler
     assert bag(lines.deduplicate_lines(docs, tolerance), "doc_id", "text", "n_removed") == expected
 
 
+def test_thousands_of_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    random, compared = Random(3), []
+    codes = [random.randbytes(9).hex() for _ in range(6000)]
+    filled_in = [f"{prose(1, 30)} {code} {prose(2, 9)}" for code in codes]
+    with_typos = [edited(random, line, 2) for line in filled_in[:200]]
+
+    def recording(members, tolerance):
+        compared.append(members.groupBy().sum("size").first()[0])
+        return line_groups.later_copies(members, tolerance)
+
+    monkeypatch.setattr(lines, "later_copies", recording)
+    kept = lines.without_repeated_lines(documents(spark, list(enumerate(filled_in + with_typos))))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(codes)))
+    assert compared[0] < 10 * len(codes)
+
+
+def test_lines_in_different_tasks_match_on_a_segment_that_equals_its_own_shifts(spark):
+    ruled = [documents(spark, [(number, f"{edge}{'-' * 70}{edge}")]) for number, edge in enumerate("+|")]
+    assert bag(lines.deduplicate_lines(ruled[0].union(ruled[1])), "doc_id", "n_removed") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     later = [(40, prose(20, 60_000)[1:] + "!"), (41, f"one\n \n{prose(41, 9)}\none"), (None, prose(22, 80))]
     docs = documents(spark, odd_rows() + later)
