@@ -40,15 +40,17 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark):
     random, items = Random(1), [(number, prose(100 + number, 20 + 10 * number)) for number in range(4)]
 
     def reworded(text, rate):
-        changes = ([word] if random.random() > rate else random.choice([[], ["zz"], [word, "zz"]]) for word in words(text))
-        return " ".join(word for change in changes for word in change)
+        changed = (w if random.random() > rate else random.choice(["", "zz", f"{w} zz"]) for w in words(text))
+        return " ".join(changed)
 
     rows = [(n, f"{prose(n, 60)} {reworded(items[n % 4][1], n % 7 / 20)} {prose(n + 500, n)}") for n in range(50)]
     rows += [(50, prose(50, 300)), (51, " ".join(words(items[3][1])[:8])), (52, " ".join(words(items[3][1])[::-1]))]
-    scores = ((n, i, full_table_score(words(item), words(text)), len(words(item))) for n, text in rows for i, item in items)
+    pairs = ((n, i, words(text), words(item)) for n, text in rows for i, item in items)
+    scores = ((n, i, full_table_score(item, text), len(item)) for n, i, text, item in pairs)
     expected = {(n, i, score) for n, i, score, size in scores if score >= 2 * size * DEFAULT_SENSITIVITY.min_similarity}
     assert len(expected) > 45
-    assert set(bag(find_leaks(documents(spark, rows), benchmark(spark, items)), "doc_id", "item_id", "score")) == expected
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert set(bag(leaks, "doc_id", "item_id", "score")) == expected
 
 
 def test_an_item_in_most_documents_is_still_found_despite_case_and_punctuation(spark):
@@ -60,13 +62,15 @@ def test_an_item_in_most_documents_is_still_found_despite_case_and_punctuation(s
 
 def test_odd_rows(spark):
     deep_inside = " ".join(words(prose(20, 60_000))[-40:])
-    items = [(1, None), (2, ""), (3, "one"), (None, prose(21, 30)), (5, prose(23, 30)), (6, deep_inside), (7, deep_inside)]
-    docs, tests = documents(spark, odd_rows()), benchmark(spark, items + [(8, prose(25, 30))] * 2)
+    items = [(1, None), (2, ""), (3, "one"), (None, prose(21, 30)), (5, prose(23, 30))]
+    items += [(6, deep_inside), (7, deep_inside), *[(8, prose(25, 30))] * 2]
+    docs, tests = documents(spark, odd_rows()), benchmark(spark, items)
     assert bag(find_leaks(docs, tests), "doc_id", "item_id") == dict.fromkeys(
         [(None, None), (30, 5), (20, 6), (20, 7), (31, 8)], 1
     )
     leaking = {prose(20, 60_000), *(prose(seed, 80) for seed in (21, 23, 25))}
-    assert bag(decontaminate(docs, tests)) == bag(documents(spark, [row for row in odd_rows() if row[1] not in leaking]))
+    clean = documents(spark, [row for row in odd_rows() if row[1] not in leaking])
+    assert bag(decontaminate(docs, tests)) == bag(clean)
     assert bag(decontaminate(docs, tests.limit(0))) == bag(docs)
     assert find_leaks(docs.limit(0), tests).isEmpty()
 

@@ -37,7 +37,8 @@ def test_encoding_word_by_word_changes_no_id(file, monkeypatch):
     path, random = Path(os.environ["TOKENIZER_DIR"], file), Random(1)
     parts = [*"ab1é.,'  \n\n\t\r  \x1c\x85!", "'s", "'ll", "...", " the", "\U0001f6b2", "<|endoftext|>"]
     plain, batched = Tokenizer.from_file(str(path)), tokenizing.BatchTokenizer(path.read_text("utf-8"))
-    for texts in ([""], ODD_TEXTS[1:], *([ "".join(random.choices(parts, k=20)) for _ in range(500)] for _ in range(8))):
+    jumbles = (["".join(random.choices(parts, k=20)) for _ in range(500)] for _ in range(8))
+    for texts in ([""], ODD_TEXTS[1:], *jumbles):
         ids, bounds = batched.encode(pa.array(texts))
         expected = [each.ids for each in plain.encode_batch(texts, add_special_tokens=False)]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
@@ -70,7 +71,8 @@ def test_odd_rows_come_back_from_their_sequences_whatever_the_partitioning(spark
     pieces = placed.collect()
     assert Counter((p.doc_id, p.start, p.doc_tokens, p.ids) for p in pieces) == Counter(direct_pieces(odd_rows(), 96))
     assert max(gapless_fills(pieces)) == 96
-    assert bag(packing.pack_documents(docs.repartition(5), queries.default_tokenizer_path(), capacity=96)) == bag(placed)
+    dealt_otherwise = packing.pack_documents(docs.repartition(5), queries.default_tokenizer_path(), capacity=96)
+    assert bag(dealt_otherwise) == bag(placed)
 
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 96, pad_id=7).collect()}
     assert all(sequences[p.sequence_id].ids[4 * p.offset :].startswith(p.ids) for p in pieces)

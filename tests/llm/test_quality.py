@@ -51,7 +51,8 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
     ablations = quality.rule_ablations(ledger, quality.PROSE_POLICY).where("n_failed > 0")
     assert set(bag(ablations)) == {("2", "too_short", True, 2, 2, 24, 0), ("2", "shouting", False, 2, 1, 72, 0)}
     changes = quality.policy_changes(ledger, quality.PROSE_POLICY, quality.CURRENT_POLICY)
-    assert set(bag(changes, "kept_before", "kept_after", "n_docs")) == {(True, True, 1), (False, False, 2), (True, False, 1)}
+    moves = set(bag(changes, "kept_before", "kept_after", "n_docs"))
+    assert moves == {(True, True, 1), (False, False, 2), (True, False, 1)}
 
 
 def test_filter_keeps_whole_rows_and_copes_with_an_empty_table(spark):

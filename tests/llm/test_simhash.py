@@ -63,7 +63,8 @@ def test_every_link_is_found_once_also_in_crowded_buckets(spark, max_distance):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c = (prose(seed, 90) for seed in range(3))
-    docs = documents(spark, [(5, a), (2, a.upper()), (None, a), (7, b), (7, b), (None, c), (None, c), (8, ""), (9, None)])
+    rows = [(5, a), (2, a.upper()), (None, a), (7, b), (7, b), (None, c), (None, c), (8, ""), (9, None)]
+    docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(2, a.upper()), (7, b), (None, c), (8, "")])

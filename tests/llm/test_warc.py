@@ -69,7 +69,8 @@ def test_base_32_payload_digests_are_verified(body, error):
 @pytest.mark.parametrize("whole_file_bytes", [0, warc.WHOLE_FILE_BYTES])
 def test_pages_come_back_with_later_copies_as_revisits(spark, tmp_path, whole_file_bytes):
     enough, too_small, huge = "é" * 50, "x" * 99, "\r\n\r\n\0" * 4_000_000
-    rows = [(9, "u", enough, 3), (3, "a b\r\nWARC-Type: x", enough, None), (3, "u", enough, None), (None, "u", enough, 3)]
+    rows = [(9, "u", enough, 3), (3, "a b\r\nWARC-Type: x", enough, None)]
+    rows += [(3, "u", enough, None), (None, "u", enough, 3)]
     rows += [(4, None, too_small, None), (5, "u", too_small, None), (6, "u", None, None), (7, "u", huge, None)]
     folder = tmp_path / "web archives"
     warc.write_archives(pages(spark, [row[:3] for row in rows]), str(folder), records_per_archive=2)
