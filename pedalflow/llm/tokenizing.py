@@ -1,17 +1,20 @@
 """Token ids of many texts at once, equal to the tokenizer's own but encoding each distinct word only once."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pedalflow.llm.arrays import as_bytes, bounds_of, list_column
 
 CACHED_WORDS = 1 << 20
 WORDS_PER_CALL = 4096
+WORDS_PER_PHRASE = 64
 
 
 class BatchTokenizer:
@@ -22,10 +25,14 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark already runs a task per core, and each thread of the library would keep a cache of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _is_plain_byte_level(json.loads(definition))
+        parts = json.loads(definition)
+        self._splits_words = _is_plain_byte_level(parts)
+        self._token_bytes = _token_bytes(parts) if self._splits_words else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +54,21 @@ class BatchTokenizer:
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
-        calls = (self._encode(new.slice(first, WORDS_PER_CALL)) for first in range(0, len(new), WORDS_PER_CALL))
+        encode = self._encode_in_phrases if self._splits_words else self._encode
+        calls = (encode(new.slice(first, WORDS_PER_CALL)) for first in range(0, len(new), WORDS_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *calls])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(slots)
 
+    def _encode_in_phrases(self, words: pa.Array) -> pa.ListArray:
+        """Save calls by joining words where no token can span the joint, and part their ids again by byte counts."""
+        joinable = pc.match_substring_regex(words, "^ [!-~]").to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(~joinable | (np.arange(len(words)) % WORDS_PER_PHRASE == 0))
+        phrases = pc.binary_join(list_column(np.append(firsts, len(words)), words), pa.scalar("", words.type))
+        ids = self._encode(phrases).flatten().to_numpy()
+        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
+        return list_column(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds), ids)
+
     def _encode(self, words: pa.Array) -> pa.ListArray:
         ids = [each.ids for each in self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64)
@@ -59,12 +76,15 @@ class BatchTokenizer:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
             for token in definition.get("added_tokens", [])
@@ -72,6 +92,13 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens", [])}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where no token can span the cut; return the pieces and the index of each text's first piece."""
     data = b"".join(as_bytes(texts))
