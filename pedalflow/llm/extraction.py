@@ -4,11 +4,13 @@ After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora"
 block by itself, from its stop-word density, length and link density. The second gives each block that is still in
 doubt the label of its nearest decided neighbours, because both prose and boilerplate come in runs.
 
-Markup is evidence too, where a page has any: furniture such as a footer is boilerplate, and the edges of a marked
-article count as decided neighbours, which keeps an article of verse, code or tables.
+Markup is evidence too, where a page has any. Furniture such as a footer is boilerplate. If an element sets the
+article apart, by its name or by holding the prose, its edges count as decided neighbours. That keeps an article of
+verse, code or tables, and leaves out the reader comments below it, which read just like content.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
@@ -26,13 +28,19 @@ from pedalflow.llm.word_lists import STOP_WORDS
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The limits of the first pass. Densities are shares of a block's characters (links) or words (stop words)."""
+    """The limits of the first pass. Densities are shares of a block's characters (links) or words (stop words).
+
+    Text counts `markup_weight` times where it is marked as the article or starts within `headline_reach` blocks of
+    a top-level heading.
+    """
 
     max_link_density: float = 0.33
     short_chars: int = 70
     long_chars: int = 200
     low_stop_density: float = 0.1
     high_stop_density: float = 0.18
+    markup_weight: int = 4
+    headline_reach: int = 4
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -61,8 +69,12 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
 def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     """The content blocks of one page, in order and separated by blank lines."""
-    blocks, in_article = _candidates(page_blocks(html), rules)
-    labels = [_label_alone(block, rules, in_article) for block in blocks]
+    blocks = page_blocks(html)
+    marked = _marked_blocks(blocks, rules)
+    article = _main_column(marked or blocks, rules) or marked
+    blocks, in_article = article or blocks, bool(article)
+    set_in_paragraphs = 2 * _length(block for block in blocks if block.tag == "p") > _length(blocks)
+    labels = [_label_alone(block, rules, in_article, set_in_paragraphs) for block in blocks]
     edge = Label.CONTENT if in_article or Label.CONTENT not in labels else Label.BOILERPLATE
     labels = _label_by_neighbours(blocks, labels, edge, in_article)
     return "\n\n".join(block.text for block, label in zip(blocks, labels, strict=True) if label is Label.CONTENT)
@@ -74,31 +86,60 @@ def _text_batches(batches: Iterator[pa.RecordBatch], rules: BlockRules) -> Itera
         yield batch.drop_columns("text").append_column("text", extracted)
 
 
-def _candidates(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], bool]:
-    """The blocks of the marked article, or all blocks if more prose lies outside the marks than text inside."""
+def _length(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _marked_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks that the markup most clearly calls the article. A mark that misses most of the prose is ignored."""
     for marking in (Region.ARTICLE, Region.MAIN, Region.NAMED_AS_ARTICLE):
         inside = [block for block in blocks if marking <= block.region <= Region.ARTICLE]
-        outside = (block for block in blocks if block.region < marking)
-        prose = (block for block in outside if _label_alone(block, rules, in_article=False) is Label.CONTENT)
-        if inside and sum(len(block.text) for block in inside) >= sum(len(block.text) for block in prose) / 4:
-            return inside, True
-    return blocks, False
+        missed = (block for block in blocks if block.region < marking and _label_alone(block, rules) is Label.CONTENT)
+        if inside and _length(inside) * rules.markup_weight >= _length(missed):
+            return inside
+    return []
+
 
+def _main_column(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks from the headline to the end of the frame with the most prose, unless that is the whole page.
 
-def _label_alone(block: Block, rules: BlockRules, in_article: bool) -> Label:
+    The article goes on into the following frames as long as they are styled like that one and hold content.
+    """
+    columns, labels = [block.column() for block in blocks], [_label_alone(block, rules) for block in blocks]
+    prose, headlines, headline = Counter(), {}, None
+    for index, (block, column, label) in enumerate(zip(blocks, columns, labels, strict=True)):
+        if label in (Label.CONTENT, Label.LIKELY) or label is Label.UNSURE and block.tag == "p":
+            prose[column] += len(block.text)
+            if headline is not None and index - headline <= rules.headline_reach:
+                headlines.setdefault(column, headline)
+        if label is not Label.UNSURE or block.tag == "h1":
+            headline = index if label is Label.UNSURE else None
+    main = max(prose, key=lambda frame: prose[frame] * (rules.markup_weight if frame in headlines else 1), default=None)
+    if main is None or main.parent is None:
+        return []
+    with_content = {column for column, label in zip(columns, labels, strict=True) if label is Label.CONTENT}
+    end = len(columns) - columns[::-1].index(main)
+    while end < len(columns) and columns[end].style == main.style and columns[end] in with_content:
+        end += 1
+    return blocks[min(columns.index(main), headlines.get(main, end)) : end]
+
+
+def _label_alone(block: Block, rules: BlockRules, in_article: bool = False, set_in_paragraphs: bool = False) -> Label:
+    """The first pass. Where the text is set in paragraph elements, a short bare `div` among them is an insert."""
     if block.region is Region.FURNITURE or block.link_density > rules.max_link_density * (2 if in_article else 1):
         return Label.BOILERPLATE
-    if not in_article and "©" in block.text and len(block.text) < rules.long_chars:
+    is_long = len(block.text) >= rules.long_chars
+    if not is_long and (set_in_paragraphs and block.tag == "div" or not in_article and "©" in block.text):
         return Label.BOILERPLATE
+    is_paragraph = block.tag == "p" and (in_article or set_in_paragraphs)
     if len(block.text) < rules.short_chars or block.is_heading:
-        return Label.UNSURE
+        return Label.LIKELY if is_paragraph else Label.UNSURE
     words = block.text.lower().split()
     stop_density = sum(word.strip(punctuation) in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_chars:
+    if stop_density >= rules.high_stop_density and is_long:
         return Label.CONTENT
-    if stop_density >= rules.low_stop_density or in_article or len(block.text) >= rules.long_chars:
-        return Label.LIKELY
-    return Label.BOILERPLATE
+    is_plausible = stop_density >= rules.low_stop_density or in_article or is_paragraph or is_long
+    return Label.LIKELY if is_plausible else Label.BOILERPLATE
 
 
 def _label_by_neighbours(blocks: list[Block], labels: list[Label], edge: Label, in_article: bool) -> list[Label]:

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -17,6 +18,8 @@ SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that lay a page out, as opposed to those that structure a text.
+FRAME_TAGS = frozenset("article aside center div footer form header main nav section td".split())
 # Elements, ARIA roles, and words in class names and ids that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -48,21 +51,44 @@ class Region(IntEnum):
     SILENT = 5
 
 
+@dataclass(eq=False)
+class Frame:
+    """A layout element. Frames with equal `style` have the same tags and classes all the way up."""
+
+    parent: "Frame | None" = None
+    style: int = 0
+    n_blocks: int = 0
+    has_own_text: bool = False
+
+
 class Block(NamedTuple):
-    """A paragraph, heading, list item or cell."""
+    """A paragraph, heading, list item or cell, with the tag of its element and the frame around it."""
 
     text: str
     link_density: float
     region: Region
-    is_heading: bool
+    tag: str
+    frame: Frame
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in HEADING_TAGS
+
+    def column(self) -> Frame:
+        """The nearest frame that the block shares with another, or else the page."""
+        frame = self.frame
+        while frame.n_blocks == 1 and frame.parent and self.region is not Region.ARTICLE:
+            frame = frame.parent
+        return frame
 
 
 class _Element(NamedTuple):
     tag: str
     region: Region
-    in_link: bool
-    in_heading: bool
-    in_form: bool
+    block_tag: str
+    frame: Frame
+    in_link: bool = False
+    in_form: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -96,13 +122,21 @@ def _own_region(tag: str, attributes: dict[str, str], around: Region) -> Region:
     return Region.NAMED_AS_ARTICLE if names & ARTICLE_NAMES else Region.UNMARKED
 
 
+def _frame_of(tag: str, classes: str, parent: _Element) -> Frame:
+    """A marked article is one frame, and a section or table that follows text belongs to that text."""
+    continues_text = tag in ("section", "td") and parent.frame.has_own_text
+    if tag not in FRAME_TAGS or parent.region is Region.ARTICLE or continues_text:
+        return parent.frame
+    return Frame(parent.frame, hash((parent.frame.style, tag, classes)))
+
+
 class _BlockReader(HTMLParser):
     """Follows the open elements, forgiving unclosed and stray tags as a browser does."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", Region.UNMARKED, False, False, False)]
+        self._open = [_Element("", Region.UNMARKED, "body", Frame())]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -119,21 +153,21 @@ class _BlockReader(HTMLParser):
         if tag == "a" or tag == self._open[-1].tag in ("dd", "dt", "li", "td", "th", "tr"):
             self.handle_endtag(tag)
         parent = self._open[-1]
-        own = _own_region(tag, {name: value or "" for name, value in attrs}, parent.region)
+        attributes = {name: value or "" for name, value in attrs}
+        own = _own_region(tag, attributes, parent.region)
         # Some sites wrap the whole page in a form, so an article inside one is not part of it.
         in_form = tag == "form" or parent.in_form and not Region.NAMED_AS_ARTICLE <= own <= Region.ARTICLE
-        is_link = tag == "a" and any(name == "href" for name, _ in attrs)
-        in_heading = tag in HEADING_TAGS or parent.in_heading and tag not in BLOCK_TAGS
-        self._open.append(_Element(tag, max(own, parent.region), parent.in_link or is_link, in_heading, in_form))
+        is_link = tag == "a" and "href" in attributes
+        block_tag = tag if tag in BLOCK_TAGS else parent.block_tag
+        frame = _frame_of(tag, attributes.get("class", ""), parent)
+        self._open.append(_Element(tag, max(own, parent.region), block_tag, frame, parent.in_link or is_link, in_form))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-        closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+        while self._open_tags[tag] and self._close_innermost() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -152,6 +186,15 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        while len(self._open) > 1:
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        element = self._open.pop()
+        self._open_tags[element.tag] -= 1
+        if element.frame is not self._open[-1].frame:
+            element.frame.parent.n_blocks += element.frame.n_blocks
+        return element.tag
 
     def _break_line(self) -> None:
         """One line break is white space; two in a row end the block."""
@@ -164,5 +207,7 @@ class _BlockReader(HTMLParser):
         if home := self._home:
             text = " ".join("".join(self._pieces).split())
             region = Region.FURNITURE if home.in_form else home.region
-            self.blocks.append(Block(text, self._link_chars / len(text), region, home.in_heading))
+            self.blocks.append(Block(text, self._link_chars / len(text), region, home.block_tag, home.frame))
+            home.frame.n_blocks += 1
+            home.frame.has_own_text = True
         self._pieces, self._link_chars, self._home = [], 0, None

@@ -40,6 +40,21 @@ def test_furniture_goes_even_if_it_reads_like_prose(wrapper):
     assert blocks_of(page) == ["Title", FIRST, SECOND]
 
 
+@pytest.mark.parametrize("frame", ["div", "td", "section", "article"])
+def test_the_frame_that_holds_the_prose_is_the_article_whatever_it_is_called(frame):
+    comments = f"<div><b>A reader</b><p>{COMMENT}</div>" * 3
+    page = f"""<div class=a>{prose(4, 20)}</div><{frame} class=b><h3>About</h3><p>{COMMENT}</{frame}>
+        <{frame} class=c><h1>Title</h1><p>Short.<p>{FIRST}<div class=d>Buy the bell of the year</div>
+        <section><h2>Part</h2><p>{SECOND}</section><p>End.</{frame}><{frame} class=e>{comments}</{frame}>"""
+    assert blocks_of(page) == ["Title", "Short.", FIRST, "Part", SECOND, "End."]
+
+
+def test_an_article_runs_from_its_headline_through_frames_of_one_style():
+    parts = "".join(f"<div class=part><h2>Part</h2><p>{text}</div>" for text in (FIRST, SECOND))
+    page = f"{MENU}<h1>Title</h1>{parts}<div><p>{COMMENT}<p>{COMMENT}</div>"
+    assert blocks_of(page) == ["Title", "Part", FIRST, "Part", SECOND]
+
+
 def test_an_article_keeps_blocks_without_stop_words_but_not_link_lists():
     page = f"<form><article><header><h1>T</h1></header><p>{KEYWORDS}<ul><li>a<li>b</ul>{MENU}<p>End.</article></form>"
     assert blocks_of(page) == ["T", KEYWORDS, "a", "b", "End."]
