@@ -39,13 +39,15 @@ from pedalflow.sources.scratch import lookup_table, materialize
 class Sensitivity:
     """What makes a seed, and what makes a leak.
 
-    A seed is `seed_words` words that chance would bring together less than once in 2**`seed_bits` places. The rarer
-    half of an item's n-grams are seeds in any case. An alignment is a leak if it earns `min_similarity` of the
-    item's perfect score, or the score of `long_match_words` words in a row.
+    A seed is `seed_words` words that chance would bring together less than once in 2**`seed_bits` places, and that
+    are not part of a template, which is anything in more than `template_items` items. The rarer half of an item's
+    n-grams are seeds in any case. An alignment is a leak if it earns `min_similarity` of the item's perfect score,
+    or the score of `long_match_words` words in a row.
     """
 
     seed_words: int = 3
     seed_bits: float = 28.0
+    template_items: int = 8
     min_similarity: float = 0.45
     long_match_words: int = 25
 
@@ -130,13 +132,16 @@ def _seeds(items: DataFrame, rows: DataFrame, sensitivity: Sensitivity) -> DataF
 
     word_bits = F.log2((corpus_words + 1) / (F.coalesce("uses", F.lit(0)) + 1))
     following = Window.partitionBy("item").orderBy("item_position").rowsBetween(0, sensitivity.seed_words - 1)
-    rarest_first = Window.partitionBy("item").orderBy(F.desc("bits"))
+    rarest_first = Window.partitionBy("item").orderBy("in_template", F.desc("bits"))
+    spread = item_words.groupBy("gram").agg(
+        (F.count_distinct("item") > sensitivity.template_items).alias("in_template")
+    )
     return (
         item_words.join(counts, "word", "left")
         .withColumn("bits", F.sum(word_bits).over(following))
-        .where("gram IS NOT NULL")
+        .join(spread, "gram")
         .withColumn("rarer_half", F.percent_rank().over(rarest_first) <= 0.5)
-        .where((F.col("bits") >= sensitivity.seed_bits) | F.col("rarer_half"))
+        .where((F.col("bits") >= sensitivity.seed_bits) & ~F.col("in_template") | F.col("rarer_half"))
         .select("gram", "item", "item_position")
     )
 
