@@ -124,10 +124,11 @@ def _segment_links(fingerprints: DataFrame, shift: int, radius: int, max_distanc
     close = F.expr("bit_count(a ^ b)") <= max_distance
     found = [probes.join(table.join(crowded, "bucket", "anti"), "bucket").where(once & close)]
     if not crowded.isEmpty():
+        balls = F.array(*(_ball(max_distance - spent) for spent in range(radius + 1)))
         other_flips = F.shiftleft("rest", SEGMENT_BITS - shift)
         listed = (
             probes.join(crowded, "bucket", "semi")
-            .withColumn("rest", F.explode(_ball(max_distance)))
+            .withColumn("rest", F.explode(balls[F.bit_count("flips")]))
             .withColumn("b", F.col("a").bitwiseXOR(F.shiftleft("flips", shift)).bitwiseXOR(other_flips))
         )
         found.append(listed.where(once & close).join(table.select("b"), "b", "semi"))
