@@ -4,17 +4,20 @@ The cheap row-by-row filter comes first. Shared lines go before near duplicates
 cannot make unrelated documents look alike, and benchmark items are sought in the text that will be trained on.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.corpus import read_corpus_table
 from pedalflow.llm.decontamination import decontaminate
 from pedalflow.llm.lines import without_repeated_lines
-from pedalflow.llm.packing import pack_documents
+from pedalflow.llm.packing import assemble_sequences, pack_documents
 from pedalflow.llm.quality import passing_documents
 from pedalflow.llm.queries import default_tokenizer_path
 from pedalflow.llm.simhash import drop_near_duplicates
-from pedalflow.sources.scratch import materialize
+from pedalflow.session import build_session
+from pedalflow.sources.scratch import Passes
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +59,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the padded sequences."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("sequences", help="new folder for the training sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(args.local), args.corpus)).write.parquet(args.sequences)
+
+
+if __name__ == "__main__":
+    main()
