@@ -64,8 +64,12 @@ def _with_station_leaning(trips: DataFrame) -> DataFrame:
     city_share = stations.agg(F.try_divide(F.sum("casual"), F.sum("labelled"))).first()[0] or 0.0
     others = "labelled - int(train_label IS NOT NULL)"
     surplus = f"casual - coalesce(train_label, 0) - ({others}) * {city_share}D"
+    # Trips from the kerb would all meet in one task of the join, and find nothing there.
+    docked = has_station("start_station_id").eqNullSafe(True)
     return (
-        trips.join(stations, "start_station_id", "left")
+        trips.where(docked)
+        .join(stations, "start_station_id")
+        .unionByName(trips.where(~docked), allowMissingColumns=True)
         .withColumn("leaning", F.expr(f"({surplus}) / ({others} + {LEANING_PRIOR_TRIPS})"))
         .withColumn("leaning", band("leaning", LEANING_LIMITS))
     )

@@ -62,7 +62,7 @@ def _candidates(directory: DataFrame, grid: _Grid) -> DataFrame:
 def fill_nearest_station(trips: DataFrame, directory: DataFrame, radius_m: float = 250) -> DataFrame:
     """For each trip without a station name, the nearest station within the radius, if there is one."""
     grid = _Grid(radius_m)
-    located = ~F.col("geo_bad")
+    located = F.col("geo_bad").eqNullSafe(False)
     row, column = grid.cell("start_lat", "start_lng")
     starts = trips.where("station_missing").withColumns(
         {"cell_y": F.when(located, row), "cell_x": F.when(located, column)}
@@ -70,7 +70,9 @@ def fill_nearest_station(trips: DataFrame, directory: DataFrame, radius_m: float
     centimetres = F.floor(distance_km("start_lat", "start_lng", "lat", "lng") * 100_000 + 0.5)
     outcome = F.when(F.isnotnull("nearest"), "matched").when(located, "too_far").otherwise("no_position")
     return (
-        starts.join(_candidates(directory, grid), _CELL, "left")
+        starts.where(located)
+        .join(_candidates(directory, grid), _CELL, "left")
+        .unionByName(starts.where(~located).drop(*_CELL), allowMissingColumns=True)
         .withColumn("distance_m", centimetres / 100)
         .groupBy("ride_id", "geo_bad")
         .agg(F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "station"))).alias("nearest"))
