@@ -1,7 +1,7 @@
 """Zones of stations that keep most trips inside, found by raising modularity.
 
 Every station starts as a zone of its own. Passes of joins then move stations to the zone that they are most tied to,
-and merge pairs of zones that prefer each other. The driver sees two numbers per pass.
+and merge pairs of zones that prefer each other. Only the modularity of each pass is collected.
 """
 
 from itertools import count
