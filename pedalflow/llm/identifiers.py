@@ -27,34 +27,36 @@ def find_identifiers(rows: DataFrame, context_chars: int) -> DataFrame:
         )
     )
     searched = rows.where(text.rlike("[@0-9]")).select(*KEY, F.inline(searches))
-    promising = searched.where(F.exists("search.values", lambda value: _is_valid(F.col("kind"), value)))
-    return located(promising, context_chars).where(_is_valid(F.col("kind"), F.col("value")))
+    valid = F.transform("search.values", lambda value, index: F.when(_is_valid(F.col("kind"), value), index))
+    return located(with_computed(searched, wanted=F.array_compact(valid)), context_chars)
 
 
 def search(pattern: str) -> Column:
     """The matches of a pattern in `text` as `values`, and the `gaps` before, between and after them."""
-    return F.struct(F.regexp_extract_all("text", F.lit(pattern), 0).alias("values"), F.split("text", pattern).alias("gaps"))
+    values = F.regexp_extract_all("text", F.lit(pattern), 0)
+    return F.struct(values.alias("values"), F.split("text", pattern).alias("gaps"))
 
 
 def located(searched: DataFrame, context_chars: int = 0) -> DataFrame:
-    """One row per match of each (rank, variant, kind, search), given once for a document that is repeated.
+    """One row per match of each (rank, variant, kind, search) whose index is in the ascending array `wanted`.
 
-    Adds value, start and end in code points, and up to `context_chars` of the gaps `before` and `after` it.
+    Adds value, start and end in code points, and up to `context_chars` of the gaps `before` and `after` it. The
+    matches of a repeated document are given once.
     """
-    gaps = F.col("search.gaps")
+    values, gaps = F.col("search.values"), F.col("search.gaps")
 
-    def described(value: Column, index: Column) -> Column:
+    def described(index: Column, turn: Column) -> Column:
+        previous = F.coalesce(F.get("wanted", turn - 1), F.lit(-1))
+        passed = F.concat_ws("", *(F.slice(pieces, previous + 2, index - previous) for pieces in (values, gaps)))
         return F.struct(
             index.alias("index"),
-            value.alias("value"),
-            (F.length(gaps[index]) + F.length(value)).alias("advance"),
+            values[index].alias("value"),
+            F.length(passed).alias("advance"),
             F.right(gaps[index], F.lit(context_chars)).alias("before"),
             F.left(gaps[index + 1], F.lit(context_chars)).alias("after"),
         )
 
-    matches = with_computed(searched, matches=F.transform("search.values", described)).select(
-        *KEY, "kind", F.inline("matches")
-    )
+    matches = searched.select(*KEY, "kind", F.inline(F.transform("wanted", described)))
     so_far = Window.partitionBy(*KEY, "kind").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     return (
         matches.distinct()

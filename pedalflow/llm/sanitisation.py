@@ -128,12 +128,13 @@ def _term_spans(rows: DataFrame, disclosures: DataFrame) -> DataFrame:
     """Every place of a revealing term. Offsets are worked out only in the documents that have one."""
     actions = lookup_table(disclosures.select("term", "kind"))
     holders = lookup_table(
-        rows.select(*KEY, F.explode(_distinct_terms(F.col("text"))).alias("term"))
+        rows.select(*KEY, F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("index", "term"))
+        .withColumn("term", F.lower("term"))
         .join(actions, "term", "semi")
-        .select(*KEY)
-        .distinct()
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("index")).alias("wanted"))
     )
-    searched = with_computed(rows.join(holders, KEY, "semi"), kind=F.lit("term"), search=search(TERM))
+    searched = with_computed(rows.join(holders, KEY), kind=F.lit("term"), search=search(TERM))
     places = located(searched).select(*KEY, "start", "end", F.lower("value").alias("term"))
     return places.join(actions, "term").drop("term")
 
