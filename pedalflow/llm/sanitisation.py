@@ -6,8 +6,8 @@ identifier is a protected entity e, and a term t discloses the share PMI(e; t) /
 
     IC(e) = -log p(e)        PMI(e; t) = log p(e | t) - log p(e)
 
-with probabilities counted over all documents. Terms that disclose too much are generalised or removed wherever they
-occur, also in documents that hold no identifier themselves.
+with probabilities counted over all documents. Terms that disclose too much are generalised or removed, and once
+the link is well attested also in documents that hold no identifier themselves.
 """
 
 from dataclasses import dataclass
@@ -23,6 +23,8 @@ from pedalflow.sources.scratch import lookup_table, materialize
 TERM = r"(?<![\pL\pM\pN])(?<![\pL\pM\pN][.@_%+])\pL[\pL\pM\pN]*+(?![.@_%+][\pL\pM\pN])"
 # What takes the place of each kind of span. Spans that start together are listed in this order.
 REPLACEMENTS = {kind: f"[{kind.upper()}]" for kind in PATTERNS} | {"generalised": "[TERM]", "removed": ""}
+# At most this many of the commonest short terms are broadcast, so that no frequent term is ever a join key.
+COMMON_TERMS, SHORT_TERM_BYTES = 1 << 19, 24
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
 
 
@@ -30,8 +32,8 @@ _SPANS = "array<struct<start: long, end: long, kind: string>>"
 class DisclosureLimits:
     """When a term gives an entity away.
 
-    The two co-occur if at most `context_chars` lie between the entity and the far end of the term. They must do so
-    in `min_support` different texts, since every word that is used only once seems to reveal its neighbours.
+    The two co-occur if at most `context_chars` lie between the entity and the far end of the term. Unless they do so
+    in `min_support` different texts it may be chance, and the term is sanitised only beside the entity.
     """
 
     generalise_from: float = 0.9
@@ -52,7 +54,7 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> Data
     """
     rows = keyed(docs)
     identifiers = materialize(find_identifiers(rows, limits.context_chars))
-    terms = _term_spans(rows, _disclosures(rows, identifiers, limits))
+    terms = _term_spans(rows, identifiers, limits)
     earlier = Window.partitionBy(*KEY).orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
     by_document = (
         identifiers.select(terms.columns)
@@ -71,42 +73,52 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> Data
 
 
 def revealing_terms(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> DataFrame:
-    """The lower-case terms that `sanitise` acts on: term, its largest `disclosure`, and the `kind` of action."""
+    """The lower-case terms that `sanitise` acts on everywhere: term, largest `disclosure`, and `kind` of action."""
     rows = keyed(docs)
-    return _disclosures(rows, materialize(find_identifiers(rows, limits.context_chars)), limits)
+    identifiers = materialize(find_identifiers(rows, limits.context_chars))
+    attested = _attested(_disclosing_neighbours(rows, identifiers, _term_counts(rows), limits), limits)
+    return attested.withColumn("kind", _action(F.col("disclosure"), limits))
+
 
+def _terms() -> Column:
+    return F.transform(F.regexp_extract_all("text", F.lit(TERM), 0), lambda term: F.lower(term))
 
-def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term)))
 
+def _term_counts(rows: DataFrame) -> DataFrame:
+    terms = rows.select(F.explode(F.array_distinct(_terms())).alias("term"))
+    return materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
 
-def _disclosures(rows: DataFrame, identifiers: DataFrame, limits: DisclosureLimits) -> DataFrame:
+
+def _disclosing_neighbours(
+    rows: DataFrame, identifiers: DataFrame, term_counts: DataFrame, limits: DisclosureLimits
+) -> DataFrame:
+    """The places where a term stands beside an entity that it gives away, with its `disclosure` and `support`."""
     mentions = identifiers.withColumn("entity", _entity(F.col("kind"), F.col("value")))
     entities = mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("with_entity"))
-    together = materialize(
-        mentions.select("entity", *KEY, F.explode(_distinct_terms(_context(limits.context_chars))).alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("variant").alias("support"))
-        .where(F.col("support") >= limits.min_support)
-    )
-    terms = (
-        rows.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        .join(lookup_table(together.select("term").distinct()), "term", "semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
+    neighbours = materialize(_neighbours(mentions, limits.context_chars))
     # One imagined document that has the term but not the entity keeps small counts from looking certain.
     information = F.log((rows.count() + 1) / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / (F.col("with_term") + 1)) + information
-    return (
-        together.join(materialize(terms), "term")
+    disclosing = materialize(
+        neighbours.groupBy("entity", "term", "variant")
+        .agg(F.count_distinct("rank").alias("copies"))
+        .groupBy("entity", "term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+        .join(term_counts, "term")
         .join(entities, "entity")
-        .groupBy("term")
-        .agg(F.max(mutual_information / information).alias("disclosure"))
+        .select("entity", "term", "support", (mutual_information / information).alias("disclosure"))
         .where(F.col("disclosure") >= limits.generalise_from)
-        .withColumn("kind", F.when(F.col("disclosure") >= limits.remove_from, "removed").otherwise("generalised"))
     )
+    return neighbours.join(disclosing, ["entity", "term"])
+
+
+def _attested(disclosing: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    supported = disclosing.where(F.col("support") >= limits.min_support)
+    return supported.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _action(disclosure: Column, limits: DisclosureLimits) -> Column:
+    return F.when(disclosure >= limits.remove_from, "removed").otherwise("generalised")
 
 
 def _entity(kind: Column, value: Column) -> Column:
@@ -115,28 +127,46 @@ def _entity(kind: Column, value: Column) -> Column:
     return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
 
 
-def _context(chars: int) -> Column:
-    """The text `before` and `after` a mention, without the words that the limit cut through."""
+def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
+    """Each term `before` and `after` a mention, with its start and end. Words that the limit cut are left out."""
 
     def whole_words(side: str, cut_word: str) -> Column:
-        return F.when(F.length(side) < chars, F.col(side)).otherwise(F.regexp_replace(side, cut_word, ""))
+        return F.when(F.length(side) < context_chars, F.col(side)).otherwise(F.regexp_replace(side, cut_word, ""))
+
+    before, after = whole_words("before", r"^\S+"), whole_words("after", r"\S+\z")
+    sides = F.stack(F.lit(2), before, F.col("start") - F.length(before), after, F.col("end")).alias("text", "origin")
+    so_far = (F.slice(f"search.{pieces}", 1, F.col("index") + 1) for pieces in ("values", "gaps"))
+    return (
+        with_computed(mentions.select("entity", *KEY, sides), search=search(TERM))
+        .select("*", F.posexplode("search.values").alias("index", "value"))
+        .withColumn("end", F.col("origin") + F.length(F.concat_ws("", *so_far)))
+        .selectExpr("entity", *KEY, "lower(value) AS term", "end - length(value) AS start", "end")
+    )
+
 
-    return F.concat_ws(" ", whole_words("before", r"^\S+"), whole_words("after", r"\S+\z"))
+def _term_spans(rows: DataFrame, identifiers: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The disclosing terms beside their entities, and the attested ones wherever they are."""
+    term_counts, columns = _term_counts(rows), [*KEY, "start", "end", "disclosure"]
+    beside = _disclosing_neighbours(rows, identifiers, term_counts, limits)
+    anywhere = _places_of(lookup_table(_attested(beside, limits)), rows, term_counts)
+    places = beside.select(columns).union(anywhere.select(columns))
+    return places.groupBy(*KEY, "start", "end").agg(_action(F.max("disclosure"), limits).alias("kind"))
 
 
-def _term_spans(rows: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """Every place of a revealing term. Offsets are worked out only in the documents that have one."""
-    actions = lookup_table(disclosures.select("term", "kind"))
+def _places_of(sought: DataFrame, rows: DataFrame, term_counts: DataFrame) -> DataFrame:
+    """Every place of a sought term. Offsets are worked out only in the documents that have one."""
+    all_uses = term_counts.select(F.sum("with_term")).first()[0] or 0
+    is_common = (F.col("with_term") > max(all_uses / COMMON_TERMS, 1)) & (F.octet_length("term") <= SHORT_TERM_BYTES)
+    harmless = F.broadcast(term_counts.where(is_common).join(sought, "term", "anti").select("term"))
     holders = lookup_table(
-        rows.select(*KEY, F.posexplode(F.regexp_extract_all("text", F.lit(TERM), 0)).alias("index", "term"))
-        .withColumn("term", F.lower("term"))
-        .join(actions, "term", "semi")
+        rows.select(*KEY, F.posexplode(_terms()).alias("index", "term"))
+        .join(harmless, "term", "anti")
+        .join(sought, "term", "semi")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("index")).alias("wanted"))
     )
     searched = with_computed(rows.join(holders, KEY), kind=F.lit("term"), search=search(TERM))
-    places = located(searched).select(*KEY, "start", "end", F.lower("value").alias("term"))
-    return places.join(actions, "term").drop("term")
+    return located(searched).withColumn("term", F.lower("value")).join(sought, "term")
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

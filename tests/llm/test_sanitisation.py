@@ -53,10 +53,11 @@ def test_very_long_runs_and_very_many_matches(spark):
 
 
 def test_terms_that_give_an_identifier_away_go_also_where_it_is_absent(spark):
-    rows = [(n, f"the {prose(n, 20)}") for n in range(1000)]
+    rows = [(-n, f"the {prose(n, 20)}") for n in range(2500)]
     rows += [(1000 + n, f"the Quillon wrote{n} from jq@example.org") for n in range(60)]
     rows += [(2000 + n, f"Harbourside called{n} +1 555 010 9999 the") for n in range(3)]
     rows += [(3000, "Ask QUILLON about the Quillons."), (3001, "onlyonce 10.0.0.1, 1.2.3.4@example.org")]
+    rows += [(3002, "Vantry 10.0.0.2"), (3003, "10.0.0.2 Vantry"), (3004, "Vantry alone")]
     docs = documents(spark, rows)
 
     def disclosure(with_both, with_term):
@@ -71,5 +72,6 @@ def test_terms_that_give_an_identifier_away_go_also_where_it_is_absent(spark):
     cleaned = dict(bag(sanitise(docs), "doc_id", "text").keys())
     assert cleaned[2000] == "[TERM] called0 [PHONE] the"
     assert cleaned[3000] == "Ask  about the Quillons."
-    assert cleaned[3001] == "onlyonce [IP], [EMAIL]"
-    assert all(cleaned[doc_id] == text for doc_id, text in rows[:1000])
+    assert cleaned[3001] == "[TERM] [IP], [EMAIL]"
+    assert (cleaned[3002], cleaned[3004]) == ("[TERM] [IP]", "Vantry alone")
+    assert all(cleaned[doc_id] == text for doc_id, text in rows[:2500])
