@@ -21,6 +21,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         cuts = np.flatnonzero(run_heads(ends // limit)).tolist()
         for first, last in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, last - first)
+    # A worker outlives its task, and would otherwise hold its peak memory while other stages run.
+    pa.default_memory_pool().release_unused()
 
 
 def run_heads(*columns: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.arrays import GOLDEN, as_bytes, bounds_of, piece_sums, ranges, run_heads, text_slices
+from pedalflow.llm.arrays import GOLDEN, as_bytes, bounds_of, piece_sums, run_heads, text_slices
 from pedalflow.llm.context_mixing import (
     MAX_COUNT,
     MAX_ORDER,
@@ -30,10 +30,11 @@ from pedalflow.llm.context_mixing import (
 from pedalflow.sources.scratch import materialize
 
 GRAMS_PER_TASK = 1 << 18
-_HELD_GRAMS = 1 << 21
+_HELD_GRAMS = 1 << 20
 _MAX_TURNS = 4096
 _BLOCK_BITS = 16
 _CACHE_BITS = 22
+_CHUNK_GRAMS = 1 << 19
 _TALLY = np.dtype([("counter", "<u4"), ("uses", "<i8")])
 
 
@@ -54,7 +55,10 @@ class TextPricer:
 
     def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text costs, and its bytes as the model reads them."""
-        grams, bounds = text_grams(strings)
+        chunks, bounds = text_grams(strings)
+        return piece_sums(np.concatenate(list(map(self._costs_of, chunks))), bounds), np.diff(bounds)
+
+    def _costs_of(self, grams: np.ndarray) -> np.ndarray:
         places = self._places(grams)
         costs = self._costs[places]
         missed = np.flatnonzero(self._grams[places] != grams)
@@ -66,15 +70,15 @@ class TextPricer:
         self._grams[new_places] = new_grams
         won = self._grams[new_places] == new_grams
         self._costs[new_places[won]] = new_costs[won]
-        return piece_sums(costs, bounds), np.diff(bounds)
+        return costs
 
     @staticmethod
     def _places(grams: np.ndarray) -> np.ndarray:
         return (grams * np.uint64(GOLDEN) >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
 
 
-def text_grams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram at every byte of the texts, and each text's bounds among them.
+def text_grams(strings: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray]:
+    """The gram at every byte of the texts, in chunks of bounded size, and each text's bounds among them.
 
     A text is read with A-Z in lower case, one space between words, and a line feed for its end. Line feeds are also
     the context of its first bytes.
@@ -84,8 +88,11 @@ def text_grams(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lead = b"\n" * 7
     data = lead + lead.join(spelled)
     eights = np.ndarray(len(data) - len(lead), ">u8", data, strides=(1,))
-    in_leads = ranges(bounds_of(lengths + len(lead))[1:-1] - len(lead), np.full(max(len(spelled) - 1, 0), len(lead)))
-    return np.delete(eights & np.uint64(256 ** (MAX_ORDER + 1) - 1), in_leads), bounds_of(lengths)
+    in_text = np.ones(len(eights), bool)
+    in_text[bounds_of(lengths + len(lead))[1:-1, None] - np.arange(1, len(lead) + 1)] = False
+    chunks = (slice(first, first + _CHUNK_GRAMS) for first in range(0, len(eights), _CHUNK_GRAMS))
+    gram_mask = np.uint64(256 ** (MAX_ORDER + 1) - 1)
+    return ((eights[chunk] & gram_mask)[in_text[chunk]] for chunk in chunks), bounds_of(lengths)
 
 
 def train_byte_model(training: DataFrame) -> ByteModel:
@@ -106,8 +113,8 @@ def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     grams = uses = nothing = np.zeros(0, np.int64)
-    for batch in text_slices(batches):
-        new_grams, new_uses = np.unique(text_grams(batch["text"])[0].view(np.int64), return_counts=True)
+    for chunk in (chunk for batch in text_slices(batches) for chunk in text_grams(batch["text"])[0]):
+        new_grams, new_uses = np.unique(chunk.view(np.int64), return_counts=True)
         grams, uses = _summed(np.append(grams, new_grams), np.append(uses, new_uses))
         if len(grams) > _HELD_GRAMS:
             yield pa.record_batch({"gram": grams, "uses": uses})
@@ -163,8 +170,8 @@ def _train_mixer(grams: DataFrame, tables: Broadcast, streams: int, mean_uses: f
     """Frequent grams take many turns with a share of their uses each, so that every stream resembles the corpus."""
     turns = F.least(F.ceil(F.col("uses") / mean_uses), F.lit(_MAX_TURNS))
     dealt = (
-        grams.select("gram", (F.col("uses") / turns).alias("uses"), F.explode(F.sequence(F.lit(1), turns)).alias("turn"))
-        .withColumn("turn", F.xxhash64("gram", "turn"))
+        grams.withColumn("turn", F.explode(F.sequence(F.lit(1), turns)))
+        .withColumns({"uses": F.col("uses") / turns, "turn": F.xxhash64("gram", "turn")})
         .withColumn("stream", F.pmod("turn", F.lit(streams)).cast("int"))
     )
     learned = (

@@ -38,11 +38,12 @@ def score_documents(docs: DataFrame, training: DataFrame, common_word_bytes: int
     )
     ends = training.count()
     distinct_words, word_uses, common_from = _census(vocabulary, common_word_bytes)
-    common = vocabulary.where(F.col("uses") >= common_from).toArrow().combine_chunks()
+    common_words = vocabulary.where(F.col("uses") >= common_from).toArrow().combine_chunks()
+    common = docs.sparkSession.sparkContext.broadcast(common_words)
     scored = materialize(
         texts(docs)
         .mapInArrow(
-            partial(_score_batches, model=train_byte_model(training), common=docs.sparkSession.sparkContext.broadcast(common)),
+            partial(_score_batches, model=train_byte_model(training), common=common),
             "doc_id long, n_words long, log_uses double, others array<string>, bits double, n_bytes long",
         )
         .withColumns({"row_id": F.monotonically_increasing_id(), "n_others": F.size("others")})
@@ -85,14 +86,14 @@ def _census(vocabulary: DataFrame, common_word_bytes: int) -> tuple[int, int, in
 
 
 def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 8 << 20):
+    for batch in text_slices(batches):
         words = split_words(pc.ascii_lower(batch["text"]))
         yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], model: ByteModel, common: Broadcast) -> Iterator[pa.RecordBatch]:
     price = None
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, 1 << 20):
         price = price or TextPricer(model)
         words = split_words(pc.ascii_lower(batch["text"]))
         places = pc.index_in(common.value["word"], value_set=words.vocabulary).fill_null(-1).to_numpy()

@@ -30,7 +30,7 @@ def bits_per_byte(model, texts):
 
 
 def test_a_text_is_read_as_lower_case_words_and_an_end():
-    grams, bounds = byte_model.text_grams(pa.array([" A\t b\n", "", "c"]))
+    (grams,), bounds = byte_model.text_grams(pa.array([" A\t b\n", "", "c"]))
     spelled = [int(gram).to_bytes(6, "big").decode().lstrip("\n") for gram in grams]
     assert (spelled, bounds.tolist()) == (["a", "a ", "a b", "a b\n", "", "c", "c\n"], [0, 4, 5, 7])
 
