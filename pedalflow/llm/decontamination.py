@@ -49,7 +49,7 @@ class Sensitivity:
     seed_bits: float = 28.0
     template_items: int = 8
     min_similarity: float = 0.45
-    long_match_words: int = 25
+    long_match_words: int = 13
 
 
 DEFAULT_SENSITIVITY = Sensitivity()

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from pedalflow.llm import queries
 from pedalflow.llm.alignment import align
-from pedalflow.llm.decontamination import DEFAULT_SENSITIVITY, decontaminate, find_leaks
+from pedalflow.llm.decontamination import decontaminate, find_leaks
 from pedalflow.sources.tables import small_table
 from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, with_clashes, words
 
@@ -47,12 +47,18 @@ def test_edited_copies_get_the_score_of_a_full_alignment(spark):
     rows += [(50, prose(50, 300)), (51, " ".join(words(items[3][1])[:8])), (52, " ".join(words(items[3][1])[::-1]))]
     pairs = ((n, i, words(text), words(item)) for n, text in rows for i, item in items)
     scores = ((n, i, full_table_score(item, text), len(item)) for n, i, text, item in pairs)
-    expected = {(n, i, score) for n, i, score, size in scores if score >= 2 * size * DEFAULT_SENSITIVITY.min_similarity}
+    expected = {(n, i, score) for n, i, score, size in scores if score >= 2 * min(0.45 * size, 13)}
     assert len(expected) > 45
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
     assert set(bag(leaks, "doc_id", "item_id", "score")) == expected
 
 
+def test_thirteen_words_of_a_long_item_are_a_leak_and_twelve_are_not(spark):
+    item = words(prose(900, 200))
+    rows = [(size, " ".join(["before", *item[50 : 50 + size], "after"])) for size in (12, 13)]
+    assert bag(find_leaks(documents(spark, rows), benchmark(spark, [(1, " ".join(item))])), "doc_id") == {(13,): 1}
+
+
 def test_an_item_in_most_documents_is_still_found_despite_case_and_punctuation(spark):
     item = prose(900, 30)
     rows = [(n, f"{prose(n, 5)} - {item.upper().replace(' ', ', ')}.") for n in range(200)]
