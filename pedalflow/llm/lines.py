@@ -108,7 +108,8 @@ def _contested_keys(docs: DataFrame, tolerance: Tolerance, shards: int) -> DataF
     shared = materialize(
         texts(docs)
         .select("text")
-        .mapInArrow(partial(_entry_batches, tolerance=tolerance, shards=shards), "shard long, entries binary")
+        .mapInArrow(partial(_entry_batches, tolerance=tolerance, shards=shards), "shard int, entries binary")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(_shared_entries, "key long, digest long, indexed boolean")
         .groupBy("key", "digest")
@@ -121,8 +122,8 @@ def _with_lines(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The place, key, size and text of each group member, fetched from its `first` place."""
     wanted = F.struct("first.line_no", "key", "size")
     by_document = members.groupBy("first.rank", "first.variant").agg(F.collect_list(wanted).alias("wanted"))
-    holders = rows.join(by_document, KEY).select(*KEY, "row.text", "wanted")
-    return holders.mapInArrow(_fetch_batches, f"{PLACE_SCHEMA}, key long, size long, line string")
+    # Asking for the whole row, as the later rewriting does, lets Spark shuffle the documents once for both.
+    return rows.join(by_document, KEY).mapInArrow(_fetch_batches, f"{PLACE_SCHEMA}, key long, size long, line string")
 
 
 def _held_by_several(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +158,7 @@ def _entry_batches(batches: Iterator[pa.RecordBatch], tolerance: Tolerance, shar
 
         homes = np.where(shared & ~heads, entries["digest"], entries["key"] >> _FLAG_BITS) % np.uint64(shards)
         order = np.argsort(homes, kind="stable")
-        entries, homes = entries[order], homes[order].astype(np.int64)
+        entries, homes = entries[order], homes[order].astype(np.int32)
         cuts = np.flatnonzero(run_heads(homes))
         packed = [entries[first:last].tobytes() for first, last in pairwise([*cuts, len(entries)])]
         yield pa.record_batch({"shard": homes[cuts], "entries": pa.array(packed, pa.binary())})
@@ -176,8 +177,12 @@ def _shared_entries(shard: pa.Table) -> pa.Table:
     )
 
 
+def _texts_in(rows: pa.StructArray) -> pa.Array:
+    return rows.field([field.name.lower() for field in rows.type].index("text"))
+
+
 def _fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(whole.append_column("text", _texts_in(whole["row"])) for whole in batches):
         wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
         lines = pc.split_pattern(batch["text"], "\n")
