@@ -1,7 +1,7 @@
 """Removing long passages that already occur in an earlier document.
 
 Comparing a fingerprint of every window would shuffle several times the corpus. Instead, recompression gives each
-window an anchor, and consecutive windows with one anchor travel as one row, a stretch. Three rounds of grouping then
+window an anchor, and consecutive windows with one anchor travel as one row, a stretch. Three groupings then
 narrow the work down without losing a repeat:
 
 1. By anchor. A stretch whose anchor no other document has holds no repeat.
@@ -55,11 +55,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     rows = keyed(docs)
     stretches = _shared_stretches(rows, window)
     windows = rows.join(_spans_by_document(stretches.where("NOT copied")), KEY).mapInArrow(
-        partial(_window_batches, window=window), f"{_SPAN_SCHEMA}, edges int, content long, copied boolean"
+        partial(_window_batches, window=window),
+        "rank long, variant long, content long, edges int, copied boolean, spans array<struct<start: int, end: int>>",
     )
     earliest = F.min("rank").over(Window.partitionBy("content", "edges"))
-    repeated = windows.withColumn("copied", F.col("copied") | (F.col("rank") > earliest))
-    spans = stretches.where("copied").select(*_SPAN).union(repeated.where("copied").select(*_SPAN))
+    repeated = windows.withColumn("copied", F.col("copied") | (F.col("rank") > earliest)).where("copied")
+    spans = stretches.where("copied").select(*_SPAN).union(repeated.select(*KEY, F.inline("spans")))
     return rows.join(_spans_by_document(spans), KEY, "left").mapInArrow(
         _cut_batches,
         "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>",
@@ -126,7 +127,8 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
 def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Fingerprint the windows inside `spans`, settling at once those that an earlier row of the slice has too.
 
-    Settled windows are merged and get a random content, so a slice sends only one document to any window's group.
+    A document sends one row per distinct window, and one under a content of its own for all that are settled. So a
+    window's group gets one row from a slice, however common the window is.
     """
     for batch in text_slices(batches):
         words = split_words(batch["text"])
@@ -140,14 +142,26 @@ def _window_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         np.minimum.at(earliest, groups, ranks)
         copied = ranks > earliest[groups]
 
-        firsts, lasts = _consecutive(windows, rows, np.where(copied, 0, contents))
-        salts = scrambled(contents[firsts] + ranks[firsts].view(np.uint64))
-        verdicts = {
-            "edges": (hashes[windows[firsts]] ^ scrambled(hashes[windows[firsts] + window - 1])).astype(np.int32),
-            "content": np.where(copied[firsts], salts, contents[firsts]).view(np.int64),
-            "copied": copied[firsts],
-        }
-        yield pa.record_batch(_span_columns(batch, words, windows[firsts], windows[lasts] + window) | verdicts)
+        labels = rows * (len(groups) + 1) + np.where(copied, len(groups), groups)
+        firsts, lasts = _consecutive(windows, labels)
+        order = np.argsort(labels[firsts], kind="stable")
+        firsts, lasts = firsts[order], lasts[order]
+        spans = _span_columns(batch, words, windows[firsts], windows[lasts] + window)
+        heads = np.flatnonzero(run_heads(labels[firsts]))
+        sent, variants = firsts[heads], spans["variant"].take(heads)
+        yield pa.record_batch(
+            {
+                "rank": ranks[sent],
+                "variant": variants,
+                "content": np.where(copied[sent], variants.to_numpy() + ranks[sent], contents[sent].view(np.int64)),
+                "edges": (hashes[windows[sent]] ^ scrambled(hashes[windows[sent] + window - 1])).astype(np.int32),
+                "copied": copied[sent],
+                "spans": list_column(
+                    np.append(heads, len(firsts)),
+                    pa.StructArray.from_arrays([spans["start"], spans["end"]], ["start", "end"]),
+                ),
+            }
+        )
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
