@@ -1,6 +1,6 @@
 """Recompression of a word sequence, and the anchor symbol that it gives each window.
 
-Following Jeż, "Recompression: a Simple and Powerful Technique for Word Equations" (2016), each round replaces the
+Following Jeż, "Recompression: a Simple and Powerful Technique for Word Equations" (2016), each level replaces the
 maximal runs of a symbol, then every left symbol followed by a right one, by new symbols. A new symbol is named by a
 hash of what it replaces, and a hash bit makes it left or right. All tasks thus use the same names, as if they shared
 a dictionary, and equal substrings get equal symbols except near their ends.
@@ -16,6 +16,11 @@ import numpy as np
 
 from pedalflow.llm.arrays import GOLDEN, run_heads, scrambled
 
+# Symbols of this many words are rarely shared by chance. Not preferring still longer ones lets an anchor last.
+SPECIFIC_WORDS = 8
+# An anchor depends on its window alone, so a text of any length can be worked through in overlapping parts.
+WINDOWS_AT_ONCE = 1 << 15
+
 
 class Symbols(NamedTuple):
     """A sequence at one level: each symbol's name, its number of words, and the ends of its context."""
@@ -32,8 +37,12 @@ class Symbols(NamedTuple):
 
 def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window of `width` word hashes at each start. Equal windows always have equal anchors."""
-    if len(words) < width:
-        return np.zeros(0, np.uint64)
+    starts = range(0, len(words) - width + 1, WINDOWS_AT_ONCE)
+    parts = (_anchors(words[start : start + WINDOWS_AT_ONCE + width - 1], width) for start in starts)
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _anchors(words: np.ndarray, width: int) -> np.ndarray:
     positions = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, np.ones_like(positions), positions, positions + 1)
     best = _BestPerWindow(len(words), width)
@@ -74,7 +83,8 @@ def _merge_pairs(symbols: Symbols, n_words: int, level: int) -> tuple[Symbols, n
 
 def _context(symbols: Symbols, firsts: np.ndarray, lasts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The joint context of each range of symbols. One that looks past either end of the words fits no window."""
-    starts, ends = np.append(symbols.context_starts, np.int32(-1)), np.append(symbols.context_ends, np.int32(n_words + 1))
+    starts = np.append(symbols.context_starts, np.int32(-1))
+    ends = np.append(symbols.context_ends, np.int32(n_words + 1))
     return starts[firsts], ends[lasts]
 
 
@@ -91,7 +101,8 @@ class _BestPerWindow:
 
     def offer(self, symbols: Symbols) -> None:
         fitting = symbols.subset(np.flatnonzero(symbols.context_ends - symbols.context_starts <= self._width))
-        merits = np.minimum(fitting.lengths, 255).astype(np.uint64) << np.uint64(56) | fitting.names >> np.uint64(8)
+        lengths = np.minimum(fitting.lengths, SPECIFIC_WORDS).astype(np.uint64)
+        merits = lengths << np.uint64(56) | fitting.names >> np.uint64(8)
         firsts, stops = fitting.context_ends, fitting.context_starts + self._width + 1
         levels = np.frexp(stops - firsts)[1].astype(np.int64) - 1
         rows = levels * self._blocks.shape[1]
@@ -103,4 +114,4 @@ class _BestPerWindow:
             blocks, halves, half = self._blocks[level], self._blocks[level - 1], 1 << level - 1
             np.maximum(halves, blocks, out=halves)
             np.maximum(halves[half:], blocks[:-half], out=halves[half:])
-        return self._blocks[0, self._width : self._n_words + 1]
+        return self._blocks[0, self._width : self._n_words + 1].copy()
