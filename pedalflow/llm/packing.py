@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pedalflow.llm.arrays import bounds_of, ranges, text_slices
 from pedalflow.llm.corpus import texts
@@ -94,15 +93,24 @@ def place_pieces(pieces: DataFrame, streams: int, capacity: int = SEQUENCE_TOKEN
     its gaps, and the hash breaks ties. The result thus depends neither on the partitioning nor on retried tasks.
     Sequence ids are unique but not consecutive.
     """
-    rows = pieces.drop("sequence_id", "offset")
+
+    @F.arrow_udf("sequence long, offset long")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packer = SumOfSquaresPacker(capacity)
+        for lengths in batches:
+            places = np.array([packer.place(length) for length in lengths.to_pylist()], np.int64).reshape(-1, 2)
+            yield pa.StructArray.from_arrays(list(places.T), ["sequence", "offset"])
+
     turn = F.xxhash64("piece")
-    dealt = rows.select(F.struct("*").alias("piece")).select(F.pmod(turn, F.lit(streams)).alias("stream"), "piece")
-    placed = StructType([dealt.schema["piece"], *StructType.fromDDL("sequence_id long, offset long")])
+    stream = F.pmod(turn, F.lit(streams)).cast("int")
+    # A partition holds one stream in order. Only its lengths pass through Python; the ids stay in the JVM.
     return (
-        dealt.repartitionById(streams, F.col("stream").cast("int"))
+        pieces.drop("sequence_id", "offset")
+        .select(F.struct("*").alias("piece"))
+        .repartitionById(streams, stream)
         .sortWithinPartitions(F.desc("piece.length"), turn)
-        .mapInArrow(partial(_place_batches, streams=streams, capacity=capacity), placed)
-        .select("piece.*", "sequence_id", "offset")
+        .withColumn("at", place.asNondeterministic()("piece.length"))
+        .select("piece.*", (F.col("at.sequence") * streams + stream).alias("sequence_id"), "at.offset")
     )
 
 
@@ -147,13 +155,3 @@ def _cut_batches(
                 "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
             }
         )
-
-
-def _place_batches(batches: Iterator[pa.RecordBatch], streams: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """Pack a partition, which holds one stream in order."""
-    packer = SumOfSquaresPacker(capacity)
-    for batch in batches:
-        places = [packer.place(length) for length in batch["piece"].field("length").to_pylist()]
-        sequences, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        sequence_ids = sequences * streams + batch["stream"].to_numpy()
-        yield pa.record_batch({"piece": batch["piece"], "sequence_id": sequence_ids, "offset": offsets})

@@ -73,6 +73,7 @@ def test_odd_rows_come_back_from_their_sequences_whatever_the_partitioning(spark
     assert max(gapless_fills(pieces)) == 96
     dealt_otherwise = packing.pack_documents(docs.repartition(5), queries.default_tokenizer_path(), capacity=96)
     assert bag(dealt_otherwise) == bag(placed)
+    assert bag(placed.where("doc_id = 31"), "offset") == Counter((p.offset,) for p in pieces if p.doc_id == 31)
 
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 96, pad_id=7).collect()}
     assert all(sequences[p.sequence_id].ids[4 * p.offset :].startswith(p.ids) for p in pieces)
