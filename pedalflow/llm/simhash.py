@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pedalflow.graphs.components import label_components
 from pedalflow.llm.arrays import as_bytes, text_slices
 from pedalflow.llm.corpus import KEY, boxed, keyed
-from pedalflow.sources.scratch import materialize
+from pedalflow.sources.scratch import lookup_table, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -58,11 +58,16 @@ def drop_near_duplicates(
 
     Rows that tie are ordered by a hash of their text and then by their other columns.
     """
-    _, groups = _grouped(docs, shingle_words, max_distance)
-    leaders = groups.where("fingerprint = component").select("leader.rank", "leader.variant")
-    copies = Window.partitionBy(*KEY).orderBy(F.to_json(F.col("row").dropFields("text")))
-    single = boxed(docs).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return single.join(leaders, KEY, "semi").select("row.*")
+    prints, groups = _grouped(docs, shingle_words, max_distance)
+    leads = F.expr("rank = leader.rank AND variant = leader.variant AS leads")
+    stored_times = prints.join(groups, "fingerprint").groupBy(*KEY, leads).count()
+    surplus, rows = lookup_table(stored_times.where("NOT leads OR count > 1").drop("count")), boxed(docs)
+    kept = rows.join(surplus, KEY, "anti")
+    if not surplus.where("leads").isEmpty():
+        copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.to_json(F.col("row").dropFields("text"))))
+        repeated = rows.join(surplus.where("leads"), KEY, "semi").withColumn("copy", copy)
+        kept = kept.union(repeated.where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
