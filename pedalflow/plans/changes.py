@@ -8,7 +8,7 @@ updated from the stored changes, so a batch that failed half-way is completed by
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pedalflow.operators.trips import (
     valid_trips,
     with_derived_columns,
 )
+from pedalflow.sources.ride_index import RideIndex
 from pedalflow.sources.warehouse import Table, Warehouse
 
 _SIDES = ("old", "new")
@@ -72,7 +73,7 @@ class Changes:
 
 
 class ChangeLog:
-    """One job's memory: the changes of its latest batch, and an index of the copies that earlier batches chose.
+    """One job's memory: the changes of its latest batch, and an index of the copies that its batches chose.
 
     Invalid copies are remembered too, since they keep later, valid copies of their ride out.
     """
@@ -80,12 +81,12 @@ class ChangeLog:
     def __init__(self, warehouse: Warehouse, job: str):
         self._job = job
         self._latest = warehouse.table(f"{job}_changes")
-        self._index = warehouse.ride_index(job)
+        self._index = RideIndex(warehouse, job)
 
     @property
     def stamp(self) -> str | None:
         """The state that the latest batch leads to."""
-        return self._position()[2]
+        return self._states()[1]
 
     def record_batch(self, raw_trips: DataFrame, batch_id: int) -> Changes | None:
         """`record` for batches with rising numbers. One that later batches have overtaken gives None."""
@@ -98,29 +99,32 @@ class ChangeLog:
 
         With `afresh`, all earlier batches are forgotten.
         """
-        batches, _, reached = self._position()
-        if stamp != reached:
-            batches, reached = (0, None) if afresh else (batches, reached)
+        if stamp != self.stamp:
+            before = None if afresh else self.stamp
             copies = packed_copies(raw_trips, was=False, stays=True)
-            if batches:
-                self._index.add(batches, self._latest_copies())
-                copies = copies.union(self._index.lookup(batches, raw_trips).selectExpr("*", "true", "true"))
-            self._latest.replace(displacements(copies), f"{batches + 1}~{reached or ''}~{stamp}")
-        batches, before, after = self._position()
-        return Changes(before, after, self._latest.read(), partial(self._all_trips, batches))
-
-    def _position(self) -> tuple[int, str | None, str | None]:
-        """The number of batches so far, and the states before and after the latest."""
-        batches, before, after = (self._latest.stamp or "0~~").split("~")
-        return int(batches), before or None, after or None
+            if before:
+                self.index_latest()
+                copies = copies.union(self._index.lookup(raw_trips).selectExpr("*", "true", "true"))
+            self._latest.replace(displacements(copies), f"{before or ''}~{stamp}")
+        return Changes(*self._states(), self._latest.read(), self._all_trips)
+
+    def index_latest(self) -> None:
+        """Add the latest batch to the index. The next batch does so first, unless it has been done ahead."""
+        before, after = self._states()
+        self._index.add(after, self._latest_copies(), afresh=not before)
 
     def _latest_copies(self) -> DataFrame:
         return self._latest.read().selectExpr("ride_id", "new AS copy")
 
-    def _all_trips(self, batches: int) -> DataFrame:
+    def _states(self) -> tuple[str | None, str | None]:
+        """The states before and after the latest batch."""
+        before, after = (self._latest.stamp or "~").split("~")
+        return before or None, after or None
+
+    def _all_trips(self) -> DataFrame:
         chosen = self._latest_copies()
-        if batches > 1:
-            chosen = chosen.union(self._index.read(batches - 1)).groupBy("ride_id").agg(F.min("copy").alias("copy"))
+        if self._states()[0]:
+            chosen = chosen.union(self._index.read()).groupBy("ride_id").agg(F.min("copy").alias("copy"))
         return valid_trips(unpack_copy(chosen, "copy"))
 
 

@@ -13,10 +13,10 @@ from pedalflow.functions.parsing import parse_time
 from pedalflow.operators import marts
 from pedalflow.operators.period import distinct_dates
 from pedalflow.operators.trips import clean_trips, clean_trips_between
-from pedalflow.plans.build import build_models
+from pedalflow.plans.build import build_models, store_models
 from pedalflow.plans.changes import Changes, displacements, packed_copies
 from pedalflow.plans.incremental import apply_changes
-from pedalflow.plans.models import DATED_MARTS, Models
+from pedalflow.plans.models import CONDITIONS, DATED_MARTS, Models
 from pedalflow.schemas import LOAD_KEY, WEATHER_METRICS
 from pedalflow.sources.responses import latest_weather, weather_entries
 from pedalflow.sources.scratch import lookup_table, materialize, materialized
@@ -74,6 +74,7 @@ def restate_weather(models: Models, revisions: DataFrame) -> DataFrame:
     mart, measures = models.warehouse.table("fct_daily_demand"), F.struct(*marts.DAILY_WEATHER)
     before = materialize(mart.read_dates(dates).select("trip_date", measures.alias("before")).distinct())
 
+    store_models(models, list(filter(models.is_stale, CONDITIONS)))
     weather = models.warehouse.table("stg_weather")
     weather.merge(revisions, revisions.select("weather_hour"), dates)
     with materialized(models["hourly_rides"].where(on_dates("trip_date", dates))) as hourly:

@@ -7,6 +7,7 @@ job in between is made anew from all the trips that this job has seen.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from pedalflow.concurrency import together
 from pedalflow.functions.clock import on_dates
 from pedalflow.operators import marts
-from pedalflow.operators.period import NO_TRIPS_MESSAGE, NoTripsError
+from pedalflow.operators.period import NO_TRIPS_MESSAGE, NoTripsError, distinct_dates
 from pedalflow.plans.build import store_models
 from pedalflow.plans.changes import ChangeLog, Changes
 from pedalflow.plans.models import CONDITIONS, DATED_MARTS, DEFINITIONS, MART_COUNTS, MARTS, Models
-from pedalflow.sources.warehouse import Layout, Table, Warehouse
+from pedalflow.sources.warehouse import UNFINISHED, Layout, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +73,8 @@ def update_models(warehouse: Warehouse) -> None:
         raw_trips = loads.read(range(logged + 1, last + 1))
         changes = change_log.record(raw_trips, loads.stamp_after(last), afresh=not logged)
         if last >= built:
-            apply_changes(warehouse, changes)
+            steps = (partial(apply_changes, warehouse, changes), change_log.index_latest)
+            together(warehouse.spark, lambda step: step(), steps)
             log.info("The clean trips and their counts have reached load %d", last)
         logged = last
 
@@ -84,17 +86,27 @@ def update_models(warehouse: Warehouse) -> None:
 def apply_changes(warehouse: Warehouse, changes: Changes) -> None:
     """Bring the stored clean trips, and the counts from which the marts follow, to the state after the changes."""
 
-    def add_up(name: str) -> None:
-        _add_up(warehouse.table(name), DEFINITIONS[name].compute, changes, warehouse.table("stg_trips").read)
+    def update(name: str) -> None:
+        if name == "stg_trips":
+            _merge(warehouse, changes)
+        else:
+            _add_up(warehouse.table(name), DEFINITIONS[name].compute, changes, warehouse.table("stg_trips").read)
 
-    _merge(warehouse, changes)
-    together(warehouse.spark, add_up, MART_COUNTS)
+    # Counts that cannot take the changes are recounted from the clean trips, and so have to wait for them.
+    waiting = [name for name in MART_COUNTS if not changes.follow(warehouse.table(name))]
+    together(warehouse.spark, update, [name for name in ("stg_trips", *MART_COUNTS) if name not in waiting])
+    together(warehouse.spark, update, waiting)
 
 
 def _merge(warehouse: Warehouse, changes: Changes) -> None:
+    """Rewrite the dates that lose a ride. Those that only gain rides, as most do, just get another file."""
     table = warehouse.table("stg_trips", Layout.DAY)
     if changes.follow(table):
-        table.merge(changes.gained, changes.lost.select("ride_id"), changes.dates, changes.after)
+        losing = distinct_dates(changes.lost)
+        rewritten = on_dates("trip_date", losing)
+        if losing:
+            table.merge(changes.gained.where(rewritten), changes.lost.select("ride_id"), losing, UNFINISHED)
+        table.append(changes.gained.where(~rewritten), changes.after)
     elif table.stamp != changes.after:
         table.replace(changes.all_trips(), changes.after)
 

@@ -9,7 +9,7 @@ from pedalflow.operators import conditions, durations, marts, trips
 from pedalflow.schemas import INPUT_SCHEMAS
 from pedalflow.sources.scratch import materialize
 from pedalflow.sources.tables import input_stamp, read_input
-from pedalflow.sources.warehouse import Layout, Warehouse
+from pedalflow.sources.warehouse import UNFINISHED, Layout, Warehouse
 
 
 class Definition(NamedTuple):
@@ -100,7 +100,7 @@ class Models:
         """Whether the model is read from the warehouse."""
         if self._follows_from_given(name) or not (stored := self.warehouse.table(name).stamp):
             return False
-        return name in MARTS or stored == self.stamp(name)
+        return name in MARTS or stored == self.stamp(name) != UNFINISHED
 
     def is_stale(self, name: str) -> bool:
         """Whether the warehouse holds rows of the model that can no longer be used."""

@@ -4,72 +4,92 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.sources.folders import child_names, leave_marker
+from pedalflow.sources.folders import qualified
+from pedalflow.sources.tables import small_table
+from pedalflow.sources.warehouse import Warehouse
 
 ROWS_PER_BUCKET = 5_000_000
 _KEY = "ride_hash"
 
 
+class _Segment(NamedTuple):
+    slot: int
+    buckets: int
+    rows: int
+
+
 class RideIndex:
     """Rows with a ride_id, in Parquet segments that are bucketed by a hash of it.
 
-    Segments are compacted like the digits of a binary counter: segment k holds 2**k batches, and is in use if bit k
-    of the number of batches is set. So n batches lie in at most log2(n) + 1 segments, and adding one writes only to
-    a segment that is not in use, which makes it safe to stop and to repeat.
+    A new batch absorbs the segments that are at most twice its size. So there are few segments, and a large one is
+    rewritten only once half as much has been added. A batch is written to a slot that is not in use, and then a
+    small table is replaced that lists the segments in use, which makes adding safe to stop and to repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def add(self, number: int, rows: DataFrame) -> None:
-        """Store the rows of the batch with this number, counted from 1. All earlier ones must have been added."""
-        level = (number & -number).bit_length() - 1
-        merged = reduce(DataFrame.unionByName, map(self._segment, range(level)), rows).withColumn(_KEY, _hash())
-        buckets = max(merged.count() // ROWS_PER_BUCKET, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+    def __init__(self, warehouse: Warehouse, job: str):
+        self.spark = warehouse.spark
+        self.path = f"{qualified(self.spark, warehouse.root)}/ride_indexes/{job}"
+        self._listing = warehouse.table(f"{job}_segments")
+
+    def add(self, batch: str, rows: DataFrame, afresh: bool = False) -> None:
+        """Store the rows of the named batch, unless it was the last one added. `afresh` forgets all earlier ones."""
+        if batch == self._listing.stamp:
+            return
+        segments = self._segments()
+        slot = min(set(range(len(segments) + 1)) - {segment.slot for segment in segments})
+        segments, size = [] if afresh else segments, rows.count()
+        while segments and segments[-1].rows <= 2 * size:
+            absorbed = segments.pop()
+            rows, size = rows.unionByName(self._read(absorbed)), size + absorbed.rows
+        buckets = max(size // ROWS_PER_BUCKET, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         with self._table_name() as name:
-            writer = merged.repartition(buckets, _KEY).write.bucketBy(buckets, _KEY)
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(level))
-        leave_marker(self.spark, f"{self._folder(level)}/_buckets-{buckets}")
+            writer = rows.withColumn(_KEY, _hash()).repartition(buckets, _KEY).write.bucketBy(buckets, _KEY)
+            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(slot))
+        in_use = small_table(self.spark, [*segments, (slot, buckets, size)], "slot int, buckets int, rows bigint")
+        self._listing.replace(in_use.coalesce(1), batch)
 
-    def read(self, batches: int) -> DataFrame:
-        """All rows of the batches added so far, whose number the caller keeps."""
-        return reduce(DataFrame.union, map(self._segment, _levels(batches)))
+    def read(self) -> DataFrame:
+        """All rows of the batches added so far."""
+        return reduce(DataFrame.union, map(self._read, self._segments()))
 
-    def lookup(self, batches: int, rides: DataFrame) -> DataFrame:
+    def lookup(self, rides: DataFrame) -> DataFrame:
         """The rows of `read` for the given rides, null included, and very rarely one for another ride.
 
         The given rides are sent to the buckets. The stored rows are neither shuffled nor sorted.
         """
         wanted = rides.select(_hash().alias(_KEY)).distinct()
 
-        def matches(level: int) -> DataFrame:
-            segment, buckets = self._bucketed(level)
-            return segment.join(wanted.repartition(buckets, _KEY).hint("shuffle_hash"), _KEY, "semi").drop(_KEY)
+        def matches(segment: _Segment) -> DataFrame:
+            dealt = wanted.repartition(segment.buckets, _KEY).hint("shuffle_hash")
+            return self._bucketed(segment).join(dealt, _KEY, "semi").drop(_KEY)
 
-        return reduce(DataFrame.union, map(matches, _levels(batches)))
+        return reduce(DataFrame.union, map(matches, self._segments()))
 
-    def _folder(self, level: int) -> str:
-        return f"{self.path}/segment={level}"
+    def _segments(self) -> list[_Segment]:
+        """The segments in use, from the oldest and largest on."""
+        listed = self._listing.read().collect() if self._listing.exists() else []
+        return sorted((_Segment(*row) for row in listed), key=lambda segment: -segment.rows)
 
-    def _segment(self, level: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(level)).drop(_KEY)
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/slot={slot}"
 
-    def _bucketed(self, level: int) -> tuple[DataFrame, int]:
-        folder = self._folder(level)
-        (marker,) = child_names(self.spark, folder, "_buckets-*")
-        buckets, columns = int(marker.partition("-")[2]), self.spark.read.parquet(folder).schema.toDDL()
+    def _read(self, segment: _Segment) -> DataFrame:
+        return self.spark.read.parquet(self._folder(segment.slot)).drop(_KEY)
+
+    def _bucketed(self, segment: _Segment) -> DataFrame:
+        folder = self._folder(segment.slot)
         with self._table_name() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({_KEY}) INTO {buckets} BUCKETS"
-                " LOCATION {folder}",
+                f"CREATE TABLE {name} ({self.spark.read.parquet(folder).schema.toDDL()}) USING parquet"
+                f" CLUSTERED BY ({_KEY}) INTO {segment.buckets} BUCKETS LOCATION {{folder}}",
                 folder=folder,
             )
-            return self.spark.table(name), buckets
+            return self.spark.table(name)
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
@@ -83,7 +103,3 @@ class RideIndex:
 
 def _hash() -> Column:
     return F.xxhash64("ride_id")
-
-
-def _levels(batches: int) -> list[int]:
-    return [level for level in range(batches.bit_length()) if batches >> level & 1]

@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from pedalflow.functions.clock import date_of, on_dates
 from pedalflow.sources.editions import Editions, Version, new_stamp
-from pedalflow.sources.folders import child_names, qualified
-from pedalflow.sources.ride_index import RideIndex
+from pedalflow.sources.folders import child_names
 from pedalflow.sources.scratch import scratch_folder
 from pedalflow.sources.tables import small_table, table_path
 from pedalflow.sources.trip_loads import TripLoads
@@ -101,10 +100,10 @@ class Table:
         self._schemas = {self.editions.publish(edition, layout.value, stamp or new_stamp()): rows.schema}
         return seen.get["rows"]
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, stamp: str | None = None) -> None:
         """Add rows without rewriting any. Unlike the other writes, this adds them again if it is repeated."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, stamp)
             return
         version, layout = self._version(), self._layout()
         self.editions.publish(version.edition, layout.value, UNFINISHED)
@@ -112,7 +111,7 @@ class Table:
             rows.write.parquet(self.location, "append")
         else:
             self._arranged(rows, layout).write.parquet(self.location, "append", layout.value)
-        self._schemas = {self.editions.publish(version.edition, layout.value, new_stamp()): rows.schema}
+        self._schemas = {self.editions.publish(version.edition, layout.value, stamp or new_stamp()): rows.schema}
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], stamp: str | None = None) -> None:
         """Make the rows, which must lie on these dates, the table's whole content for these dates.
@@ -248,10 +247,6 @@ class Warehouse:
         """The named log, whose batch numbers are in `column`."""
         return self._logs.setdefault(name, BatchLog(self.spark, table_path(self.root, name), column))
 
-    def ride_index(self, job: str) -> RideIndex:
-        """The index in which one job remembers its rides."""
-        return RideIndex(self.spark, f"{qualified(self.spark, self.root)}/ride_indexes/{job}")
-
     def holds(self, name: str) -> bool:
         return self.table(name).exists()
 

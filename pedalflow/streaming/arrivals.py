@@ -10,6 +10,7 @@ from pedalflow.functions.clock import city_clock
 from pedalflow.schemas import INPUT_SCHEMAS, TRIP_FIELDS
 from pedalflow.sources import csv_files
 from pedalflow.sources.csv_files import CsvFolder
+from pedalflow.sources.editions import Editions
 from pedalflow.sources.folders import File, make_folder
 from pedalflow.sources.tables import small_table
 from pedalflow.sources.warehouse import BatchLog, Warehouse
@@ -54,6 +55,8 @@ def raw_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     A batch takes all files that have landed, so loads that appear whole and in order are never split.
     """
+    if Editions(spark, folder).current():
+        raise ValueError(f"{folder} is a warehouse table, which also holds files that are not current.")
     return _new_files(spark).schema(INPUT_SCHEMAS["raw_trips"]).parquet(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalflow.operators.conditions import enrich_trips
 from pedalflow.operators.trips import packed_copy, trip_defect, type_trips, unpack_copy, valid_trips
 from pedalflow.plans.models import Models
+from pedalflow.sources.ride_index import RideIndex
 from pedalflow.sources.warehouse import Warehouse
 from pedalflow.streaming.arrivals import start
 
@@ -33,7 +34,7 @@ def publish_enriched_trips(
     A batch is checked against an index of the published ids, so only its own rides are shuffled. Weather and
     holidays are those of `conditions`, or else the warehouse's own as they stand at each batch.
     """
-    feed, index = warehouse.log(FEED), warehouse.ride_index(FEED)
+    feed, index = warehouse.log(FEED), RideIndex(warehouse, FEED)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         published = feed.batches()
@@ -41,8 +42,8 @@ def publish_enriched_trips(
             return
         rides = first_valid_copies(batch)
         if published:
-            index.add(len(published), feed.read_batch(published[-1]).select("ride_id"))
-            rides = rides.join(index.lookup(len(published), batch), "ride_id", "anti")
+            index.add(str(published[-1]), feed.read_batch(published[-1]).select("ride_id"))
+            rides = rides.join(index.lookup(batch), "ride_id", "anti")
         models = conditions or Models.of(warehouse)
         feed.put(batch_id, enrich_trips(rides, models["stg_weather"], models["stg_holidays"], "loaded_at"))
 

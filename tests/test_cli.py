@@ -30,6 +30,8 @@ def test_steps_can_be_run_one_by_one(warehouse, csv_folders):
         ["load", "--trips", csv_folders.trips],
         ["build", "--by-month"],
         ["backfill", "--month", "2022-01"],
+        ["withdraw", "--files", "never loaded.csv"],
+        ["publish", "--schema", "step_by_step"],
         ["stream", "alerts", "--trips", csv_folders.trips],
         ["test"],
     ]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pedalflow.cli import QUERIES
 from pedalflow.plans.models import MARTS, Models
 from pedalflow.queries import estimates, ingest, staging
+from pedalflow.sources.ride_index import RideIndex
 from pedalflow.sources.tables import small_table
 from tests.support import assert_same, expected_rows, rows_of, settings
 
@@ -61,11 +62,11 @@ def test_looking_rides_up_shuffles_no_history_and_reads_few_segments(spark, ware
     def rides(*ids):
         return small_table(spark, [(ride_id,) for ride_id in ids], "ride_id string")
 
-    index = warehouse.ride_index("job")
-    for number, ride_id in enumerate([*"abcde", None], start=1):
-        index.add(number, rides(ride_id))
+    index = RideIndex(warehouse, "job")
+    for batch, ride_id in enumerate([*"abcde", None]):
+        index.add(str(batch), rides(ride_id))
     with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
-        found = index.lookup(6, rides("a", "e", "e", "new", None))
+        found = index.lookup(rides("a", "e", "e", "new", None))
         history_sides = re.findall(r"ShuffledHashJoin.*?Bucketed: true", explain(found), re.DOTALL)
         assert len(history_sides) == 2 and not re.search("Exchange|Sort", "".join(history_sides))
         assert rows_of(found) == [("a",), ("e",), (None,)]

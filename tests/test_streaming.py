@@ -125,6 +125,12 @@ def test_a_load_that_spans_batches_has_one_result_and_at_most_one_alert(warehous
     assert rows_of(warehouse.read(alerts.ALERTS), "loaded_at") == [(MARCH["loaded_at"],)]
 
 
+def test_a_warehouse_table_is_refused_as_a_stream(spark, warehouse):
+    warehouse.publish("t", spark.range(1))
+    with pytest.raises(ValueError, match="not current"):
+        arrivals.raw_trip_stream(spark, warehouse.table("t").editions.path)
+
+
 def test_a_running_job_picks_up_csv_files_as_they_land(warehouse, tmp_path):
     folder = tmp_path / "trips"
     write_csv(folder / "first.csv", [trip("a"), trip("b"), "too,short"])
