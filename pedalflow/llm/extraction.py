@@ -59,10 +59,10 @@ class Label(Enum):
 def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> DataFrame:
     """One row per input row of page_id, url and html: page_id, url, the main `text`, and its n_chars.
 
-    A null html, or one without content, gives an empty text. Null and repeated ids and urls pass through. Other
-    columns are ignored, and nothing is shuffled.
+    A null html, or one without content, gives an empty text. Bytes that are not UTF-8 become replacement characters.
+    Null and repeated ids and urls pass through. Other columns are ignored, and nothing is shuffled.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("text"))
+    rows = pages.select("page_id", "url", F.coalesce(F.make_valid_utf8("html"), F.lit("")).alias("text"))
     extracted = rows.mapInArrow(partial(_text_batches, rules=rules), rows.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

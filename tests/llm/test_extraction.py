@@ -88,6 +88,8 @@ def test_odd_rows(spark):
         (4, "u", long_text, len(long_text)): 1,
     }
     assert extract_main_text(pages.limit(0)).isEmpty()
+    misencoded = spark.sql("SELECT 1L AS page_id, 'u' AS url, string(x'41E9') AS html")
+    assert extract_main_text(misencoded).first().text == "A\ufffd"
 
 
 def test_corpus(spark, corpus):
