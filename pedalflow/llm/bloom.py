@@ -25,6 +25,6 @@ def might_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The indices of the hashes that pass the filter. Every hash that it was built from does."""
     passing = np.arange(len(hashes))
     for shift in _SHIFTS:
-        bits = (hashes[passing] >> np.uint64(shift)).astype(np.int64) & FILTER_BITS - 1
-        passing = passing[table[bits >> 3] >> (bits & 7) & 1 > 0]
+        bits = (hashes[passing] >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1)
+        passing = passing[((table[bits >> 3] >> (bits & 7)) & 1) > 0]
     return passing

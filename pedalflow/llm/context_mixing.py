@@ -50,14 +50,14 @@ class Mixer(NamedTuple):
 def decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each gram's eight decisions: the bits before it behind a leading one, and the bit itself."""
     marked = (grams & np.uint64(255)).astype(np.int64)[:, None] | 256
-    return marked >> 8 - _DEPTHS, marked >> 7 - _DEPTHS & 1
+    return marked >> (8 - _DEPTHS), (marked >> (7 - _DEPTHS)) & 1
 
 
 def slots(grams: np.ndarray, prefixes: np.ndarray, order: int) -> np.ndarray:
     """Where the table of one order counts each decision. A context's slots lie together, to share cache lines."""
-    contexts = grams >> np.uint64(8) & np.uint64(256**order - 1)
+    contexts = (grams >> np.uint64(8)) & np.uint64(256**order - 1)
     homes = (scrambled(contexts) >> np.uint64(64 - TABLE_BITS[order])).astype(np.int64)
-    return homes[:, None] + prefixes & (1 << TABLE_BITS[order]) - 1
+    return (homes[:, None] + prefixes) & ((1 << TABLE_BITS[order]) - 1)
 
 
 def learn_mixer(tables: list[np.ndarray], grams: np.ndarray, uses: np.ndarray) -> Mixer:
@@ -71,7 +71,7 @@ def learn_mixer(tables: list[np.ndarray], grams: np.ndarray, uses: np.ndarray) -
     squares = np.full(mixer.weights.shape, np.mean(uses) ** 2)
     for first in range(0, len(grams), _STEP_GRAMS):
         step = slice(first, first + _STEP_GRAMS)
-        inputs, gates, prefixes, bits = _predictions(tables, grams[step], leave_out=1)
+        inputs, gates, prefixes, bits = _predictions(tables, grams[step], leave_one_out=True)
         emphasis = np.repeat(uses[step], 8)
         mixed = np.einsum("ij,ji->i", weights[gates], inputs)
         errors = (bits - _squash(mixed)) * emphasis
@@ -92,7 +92,7 @@ def gram_bits(tables: list[np.ndarray], mixer: Mixer, grams: np.ndarray) -> np.n
     costs = np.empty(len(grams), np.float32)
     for first in range(0, len(grams), _CHUNK_GRAMS):
         chunk = slice(first, first + _CHUNK_GRAMS)
-        inputs, gates, prefixes, bits = _predictions(tables, grams[chunk], leave_out=0)
+        inputs, gates, prefixes, bits = _predictions(tables, grams[chunk], leave_one_out=False)
         mixed = sum(column * chosen for column, chosen in zip(inputs, weights[gates].T, strict=True)).astype(np.float64)
         refined = sum(refinements[cells] * share for cells, share in _map_cells(prefixes, mixed))
         one = (_squash(mixed) + refined) / 2
@@ -104,7 +104,7 @@ def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -_MAP_REACH, _MAP_REACH)))
 
 
-def _predictions(tables: list[np.ndarray], grams: np.ndarray, leave_out: int) -> tuple[np.ndarray, ...]:
+def _predictions(tables: list[np.ndarray], grams: np.ndarray, leave_one_out: bool) -> tuple[np.ndarray, ...]:
     """Per decision: every predictor's log-odds and a bias, the gate, the bits so far, and the bit to predict.
 
     The gate is the bit's position and how much evidence the two longest contexts have.
@@ -116,11 +116,12 @@ def _predictions(tables: list[np.ndarray], grams: np.ndarray, leave_out: int) ->
     for order, table, log_odds in zip(TABLE_BITS, tables, inputs, strict=False):
         pairs = table.view(np.uint32).ravel()[slots(grams, prefixes, order).ravel()]
         zeros, ones = np.ascontiguousarray(pairs.view(np.uint16).reshape(-1, 2).T, np.float32)
-        if leave_out:
-            zeros, ones = np.maximum(zeros - (1 - bits) * leave_out, 0), np.maximum(ones - bits * leave_out, 0)
+        if leave_one_out:
+            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT), out=log_odds)
         if order >= MAX_ORDER - 1:
-            gates = gates * _CONFIDENCES + np.minimum(np.frexp(zeros + ones)[1] + 1 >> 1, _CONFIDENCES - 1)
+            _, binary_digits = np.frexp(zeros + ones)
+            gates = gates * _CONFIDENCES + np.minimum((binary_digits + 1) >> 1, _CONFIDENCES - 1)
     return inputs, gates, prefixes.ravel(), bits
 
 

@@ -12,7 +12,7 @@ SKETCH_BITS_PER_EDIT = 4
 def bigram_sketch(line: str) -> np.uint64:
     """The parity of the line's character pairs in 64 hash bins. An edit flips at most `SKETCH_BITS_PER_EDIT`."""
     characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    bins = scrambled(characters[:-1] << np.uint64(32) | characters[1:]) >> np.uint64(58)
+    bins = scrambled((characters[:-1] << np.uint64(32)) | characters[1:]) >> np.uint64(58)
     return np.bitwise_xor.reduce(np.uint64(1) << bins)
 
 
@@ -37,21 +37,21 @@ def _banded_distance(a: str, b: str, limit: int) -> int:
     Levenshtein and Damerau Edit Distances" (2003). In column j, bit t stands for row j - limit + t, and the vectors
     say where the distance rises or falls from the cell above or to the left.
     """
-    band = (1 << 2 * limit + 1) - 1
+    band = (1 << (2 * limit + 1)) - 1
     falls_down = (1 << limit) - 1
     rises_down = band ^ falls_down
-    final_diagonal = 1 << limit + len(a) - len(b)
+    final_diagonal = 1 << (limit + len(a) - len(b))
     distance = abs(len(a) - len(b))
     for column, character in enumerate(b):
         top = column - limit
         rows = range(max(top, 0), min(column + limit + 1, len(a)))
         matches = sum(1 << (row - top) for row in rows if a[row] == character)
         level = ((((matches & rises_down) + rises_down) ^ rises_down) | matches | falls_down) & band
-        distance += not level & final_diagonal
+        distance += not (level & final_diagonal)
         if distance > limit:
             break
         rises_across = falls_down | ~(level | rises_down)
         falls_across = level & rises_down
-        rises_down = (falls_across | ~(level >> 1 | rises_across)) & band
-        falls_down = level >> 1 & rises_across
+        rises_down = (falls_across | ~((level >> 1) | rises_across)) & band
+        falls_down = (level >> 1) & rises_across
     return distance

@@ -108,7 +108,7 @@ def _main_column(blocks: list[Block], rules: BlockRules) -> list[Block]:
     columns, labels = [block.column() for block in blocks], [_label_alone(block, rules) for block in blocks]
     prose, headlines, headline = Counter(), {}, None
     for index, (block, column, label) in enumerate(zip(blocks, columns, labels, strict=True)):
-        if label in (Label.CONTENT, Label.LIKELY) or label is Label.UNSURE and block.tag == "p":
+        if label in (Label.CONTENT, Label.LIKELY) or (label is Label.UNSURE and block.tag == "p"):
             prose[column] += len(block.text)
             if headline is not None and index - headline <= rules.headline_reach:
                 headlines.setdefault(column, headline)
@@ -129,7 +129,7 @@ def _label_alone(block: Block, rules: BlockRules, in_article: bool = False, set_
     if block.region is Region.FURNITURE or block.link_density > rules.max_link_density * (2 if in_article else 1):
         return Label.BOILERPLATE
     is_long = len(block.text) >= rules.long_chars
-    if not is_long and (set_in_paragraphs and block.tag == "div" or not in_article and "©" in block.text):
+    if not is_long and ((set_in_paragraphs and block.tag == "div") or (not in_article and "©" in block.text)):
         return Label.BOILERPLATE
     is_paragraph = block.tag == "p" and (in_article or set_in_paragraphs)
     if len(block.text) < rules.short_chars or block.is_heading:

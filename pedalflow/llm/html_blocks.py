@@ -17,6 +17,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SILENT_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Elements that the next one of their kind closes.
+SELF_CLOSING_SIBLINGS = frozenset("dd dt li td th tr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that lay a page out, as opposed to those that structure a text.
 FRAME_TAGS = frozenset("article aside center div footer form header main nav section td".split())
@@ -150,13 +152,13 @@ class _BlockReader(HTMLParser):
             self.handle_endtag("p")
         if tag in VOID_TAGS:
             return
-        if tag == "a" or tag == self._open[-1].tag in ("dd", "dt", "li", "td", "th", "tr"):
+        if tag == "a" or (tag in SELF_CLOSING_SIBLINGS and tag == self._open[-1].tag):
             self.handle_endtag(tag)
         parent = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         own = _own_region(tag, attributes, parent.region)
         # Some sites wrap the whole page in a form, so an article inside one is not part of it.
-        in_form = tag == "form" or parent.in_form and not Region.NAMED_AS_ARTICLE <= own <= Region.ARTICLE
+        in_form = tag == "form" or (parent.in_form and not Region.NAMED_AS_ARTICLE <= own <= Region.ARTICLE)
         is_link = tag == "a" and "href" in attributes
         block_tag = tag if tag in BLOCK_TAGS else parent.block_tag
         frame = _frame_of(tag, attributes.get("class", ""), parent)

@@ -150,7 +150,7 @@ def _entry_batches(batches: Iterator[pa.RecordBatch], tolerance: Tolerance, shar
             indexed.extend(line_indexed)
             digests.extend([xxhash.xxh64_intdigest(line.encode(), _DIGEST_SEED)] * len(line_keys))
         entries = np.empty(len(keys), _ENTRY)
-        entries["key"] = np.array(keys, np.uint64) << _FLAG_BITS | np.array(indexed, bool) * _INDEXED
+        entries["key"] = (np.array(keys, np.uint64) << _FLAG_BITS) | (np.array(indexed, bool) * _INDEXED)
         entries["digest"] = digests
         entries = entries[np.argsort(entries["key"], kind="stable")]
         heads, shared = _held_by_several(entries)
@@ -167,12 +167,12 @@ def _entry_batches(batches: Iterator[pa.RecordBatch], tolerance: Tolerance, shar
 def _shared_entries(shard: pa.Table) -> pa.Table:
     entries = np.frombuffer(b"".join(shard["entries"].to_pylist()), _ENTRY)
     entries = entries[np.argsort(entries["key"])]
-    entries = entries[_held_by_several(entries)[1] | (entries["key"] & _SHARED > 0)]
+    entries = entries[_held_by_several(entries)[1] | ((entries["key"] & _SHARED) > 0)]
     return pa.table(
         {
             "key": (entries["key"] >> _FLAG_BITS).astype(np.int64),
             "digest": entries["digest"].astype(np.int64),
-            "indexed": entries["key"] & _INDEXED > 0,
+            "indexed": (entries["key"] & _INDEXED) > 0,
         }
     )
 

@@ -70,7 +70,7 @@ def _merge_runs(symbols: Symbols, n_words: int) -> tuple[Symbols, np.ndarray]:
 
 def _merge_pairs(symbols: Symbols, n_words: int, level: int) -> tuple[Symbols, np.ndarray]:
     """Replace each left-right pair by one symbol. A left symbol looks to its right, and a right one to its left."""
-    left = (symbols.names & np.uint64(1 << level % 64)) > 0
+    left = (symbols.names & np.uint64(1 << (level % 64))) > 0
     opens = np.append(left[:-1] & ~left[1:], False)
     firsts = np.flatnonzero(~np.roll(opens, 1))
     new = np.flatnonzero(opens[firsts])
@@ -102,7 +102,7 @@ class _BestPerWindow:
     def offer(self, symbols: Symbols) -> None:
         fitting = symbols.subset(np.flatnonzero(symbols.context_ends - symbols.context_starts <= self._width))
         lengths = np.minimum(fitting.lengths, SPECIFIC_WORDS).astype(np.uint64)
-        merits = lengths << np.uint64(56) | fitting.names >> np.uint64(8)
+        merits = (lengths << np.uint64(56)) | (fitting.names >> np.uint64(8))
         firsts, stops = fitting.context_ends, fitting.context_starts + self._width + 1
         levels = np.frexp(stops - firsts)[1].astype(np.int64) - 1
         rows = levels * self._blocks.shape[1]
@@ -111,7 +111,7 @@ class _BestPerWindow:
 
     def anchors(self) -> np.ndarray:
         for level in range(len(self._blocks) - 1, 0, -1):
-            blocks, halves, half = self._blocks[level], self._blocks[level - 1], 1 << level - 1
+            blocks, halves, half = self._blocks[level], self._blocks[level - 1], 1 << (level - 1)
             np.maximum(halves, blocks, out=halves)
             np.maximum(halves[half:], blocks[:-half], out=halves[half:])
         return self._blocks[0, self._width : self._n_words + 1].copy()

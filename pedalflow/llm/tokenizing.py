@@ -108,7 +108,7 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     space, newline, stop = codes == ord(" "), codes == ord("\n"), (codes == ord(".")) | (codes == ord(","))
 
     cuts = np.zeros(len(codes) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & stop[1:]
+    cuts[1:-1] = (visible[:-1] & (space | newline)[1:]) | (letter[:-1] & stop[1:])
     cuts[:-2] |= space[:-1] & visible[1:]
     cuts[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
     text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
