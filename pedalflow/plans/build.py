@@ -28,7 +28,7 @@ def build_models(models: Models, layers: Collection[str] = tuple(LAYERS)) -> Non
         raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {list(LAYERS)}.")
     remaining = set(layers)
     for layer, names in _STORED.items():
-        if due := [name for name in names if layer in remaining or remaining and models.is_stale(name)]:
+        if due := [name for name in names if layer in remaining or (remaining and models.is_stale(name))]:
             store_models(models, due)
             log.info("Built %s: %s", layer, ", ".join(due))
         remaining.discard(layer)

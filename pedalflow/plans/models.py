@@ -100,7 +100,7 @@ class Models:
         """Whether the model is read from the warehouse."""
         if self._follows_from_given(name) or not (stored := self.warehouse.table(name).stamp):
             return False
-        return name in MARTS or stored == self.stamp(name) != UNFINISHED
+        return name in MARTS or (stored != UNFINISHED and stored == self.stamp(name))
 
     def is_stale(self, name: str) -> bool:
         """Whether the warehouse holds rows of the model that can no longer be used."""
