@@ -47,10 +47,9 @@ class RideIndex:
             absorbed = segments.pop()
             rows, size = rows.unionByName(self._read(absorbed)), size + absorbed.rows
         buckets = max(size // ROWS_PER_BUCKET, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        with self._table_name() as name:
-            writer = rows.withColumn(_KEY, _hash()).repartition(buckets, _KEY).write.bucketBy(buckets, _KEY)
-            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(slot))
-        in_use = small_table(self.spark, [*segments, (slot, buckets, size)], "slot int, buckets int, rows bigint")
+        segments.append(_Segment(slot, buckets, size))
+        self._write(segments[-1], rows.withColumn(_KEY, _hash()))
+        in_use = small_table(self.spark, segments, "slot int, buckets int, rows bigint")
         self._listing.replace(in_use.coalesce(1), batch)
 
     def read(self) -> DataFrame:
@@ -65,6 +64,8 @@ class RideIndex:
         wanted = rides.select(_hash().alias(_KEY)).distinct()
 
         def matches(segment: _Segment) -> DataFrame:
+            if not segment.rows:
+                return self._read(segment)
             dealt = wanted.repartition(segment.buckets, _KEY).hint("shuffle_hash")
             return self._bucketed(segment).join(dealt, _KEY, "semi").drop(_KEY)
 
@@ -78,6 +79,15 @@ class RideIndex:
     def _folder(self, slot: int) -> str:
         return f"{self.path}/slot={slot}"
 
+    def _write(self, segment: _Segment, rows: DataFrame) -> None:
+        """A segment without rows gets no buckets, since it would then have no file to tell its columns."""
+        if not segment.rows:
+            rows.write.parquet(self._folder(segment.slot), "overwrite")
+            return
+        with self._table_name() as name:
+            writer = rows.repartition(segment.buckets, _KEY).write.bucketBy(segment.buckets, _KEY)
+            writer.saveAsTable(name, "parquet", "overwrite", path=self._folder(segment.slot))
+
     def _read(self, segment: _Segment) -> DataFrame:
         return self.spark.read.parquet(self._folder(segment.slot)).drop(_KEY)
 
