@@ -1,4 +1,4 @@
-"""Analyses on a few trips whose results are worked out by hand, each with a tie, a null and a boundary."""
+"""Analyses on a few trips whose results are worked out by hand, around ties, nulls and boundaries."""
 
 from datetime import date, datetime, timedelta
 
@@ -152,3 +152,90 @@ def test_conflicting_copies(answer):
         ("midnight", 2, 2, 1, "started_at", True),
         ("null", 3, 2, 2, "end_lat,started_at", False),
     ]
+
+
+def test_rolling_week(answer):
+    trips = [*morning_rides({"01-01": 1, "01-07": 1, "01-08": 3}), ride("01-14 08:00", member_casual=None)]
+    found = {(day.day, rider): tuple(rest) for day, rider, *rest in answer(insights.rolling_week, trips)}
+    assert (len(found), found[14, "casual"]) == (28, (0, 0, None, 0.0, 0))
+    assert [found[day, "member"] for day in (6, 7, 8, 14)] == [
+        (0, None, None, None, 1),
+        (1, 2, None, 1.0, 2),
+        (3, 4, None, 1.0, 5),
+        (0, 3, 1.5, 1.0, 5),
+    ]
+
+
+def test_calendar_effect(answer):
+    trips = [*morning_rides({"01-03": 1, "01-04": 3, "01-08": 2, "01-09": 1}), ride("01-09 08:00", member_casual=None)]
+    assert answer(insights.calendar_effect, trips, raw_holidays=[holiday("01-08", "On a Saturday")]) == [
+        ("member", "holiday", 1, 2, 2.0, 1.0),
+        ("member", "weekend", 1, 1, 1.0, 0.5),
+        ("member", "workday", 2, 4, 2.0, 1.0),
+        (None, "weekend", 1, 1, 1.0, None),
+    ]
+
+
+def test_peak_hours_and_hourly_share(answer):
+    friday = [ride(f"01-07 {time}") for time in ("07:00", "08:59:59", "17:00", "17:30", "23:59:59")]
+    trips = [*friday, *[ride("01-08 00:00")] * 3, ride("01-08 00:00", member_casual=None)]
+    assert answer(insights.peak_hours, trips) == [
+        ("member", False, 1, 17, 2),
+        ("member", False, 2, 7, 1),
+        ("member", False, 3, 8, 1),
+        ("member", True, 1, 0, 3),
+        (None, True, 1, 0, 1),
+    ]
+    assert answer(insights.hourly_share, trips)[:3] == [
+        (0, "member", True, 3, 1.0, 3 / 8),
+        (0, None, True, 1, 1.0, 1.0),
+        (7, "member", False, 1, 1 / 5, 1 / 8),
+    ]
+
+
+def test_duration_skew(answer):
+    members = [ride("01-05 08:00", 60 * minutes) for minutes in (1, 1, 2, 4, 12)]
+    unknown = [ride("01-05 08:00", 60 * minutes, member_casual=None) for minutes in (1, 4, 4)]
+    assert answer(insights.duration_skew, members + unknown) == [
+        ("member", 5, 4.0, 2.0, 2.0, 20.0),
+        (None, 3, 3.0, 4.0, -1.0, 200 / 3),
+    ]
+
+
+def test_station_directory(answer):
+    nowhere = {"end_station_name": "", "end_lat": None}
+    starts = [("08:00", "B", "41.9"), ("09:00", "A", "42.1"), ("10:00", None, "42.100001")]
+    trips = [ride(f"01-05 {time}", start_station_name=name, start_lat=lat, **nowhere) for time, name, lat in starts]
+    assert answer(network.station_directory, trips) == [
+        ("s1", "A", 42.0, -87.63, 3, 0, datetime(2022, 1, 5, 8), datetime(2022, 1, 5, 10)),
+        ("s2", None, None, None, 0, 3, datetime(2022, 1, 5, 8, 20), datetime(2022, 1, 5, 10, 20)),
+    ]
+
+
+def test_weather_coverage(answer):
+    weather = [reading("2022-01-05T08:00", None, None), reading("2022-01-05T09:30")]
+    trips = [ride(start) for start in ("01-05 08:59:59", "01-05 09:00", "01-05 09:30", "01-06 00:00")]
+    assert answer(audits.weather_coverage, trips, raw_weather=weather) == [
+        (datetime(2022, 1, 5, 9), 2, 0.5, False),
+        (datetime(2022, 1, 6), 1, 0.25, True),
+    ]
+
+
+def test_double_loads(answer):
+    files = {"once.csv": "aaA", "twice.csv": "aabbccc"}
+    trips = [trip(ride_id, source_file=name) for name, ids in files.items() for ride_id in ids]
+    assert answer(audits.double_loads, trips) == [
+        ("once.csv", 1, 1, False),
+        ("once.csv", 2, 1, False),
+        ("twice.csv", 2, 2, True),
+        ("twice.csv", 3, 1, True),
+    ]
+
+
+def test_late_arrivals(answer):
+    in_february = [ride(start, loaded_at=datetime(2022, 2, 1)) for start in ("01-31 23:59", *["01-05 08:00"] * 2)]
+    trips = [*in_february, ride("01-05 08:00", loaded_at=datetime(2021, 12, 31, 23)), trip("unreadable", None)]
+    assert answer(audits.late_arrivals, trips) == [
+        (JANUARY[1], date(2021, 12, 1), 1, -5, 0.25),
+        (JANUARY[1], date(2022, 2, 1), 3, 27, 1.0),
+    ]
