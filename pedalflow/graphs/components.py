@@ -7,6 +7,7 @@ passes even for a long chain, never adds edges, and never gathers a node's neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.operators.skew import salted_join
 from pedalflow.sources.scratch import Passes
 
 
@@ -17,8 +18,9 @@ def label_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """
     passes = Passes()
     edges = passes.advance(_downhill(links.toDF("a", "b")))
-    while not _forms_stars(edges):
-        edges = passes.advance(_small_star(_large_star(edges)))
+    while not (hubs := passes.store(_hubs(edges))).where("lowest IS NOT NULL").isEmpty():
+        edges = passes.advance(_small_star(_large_star(edges, hubs)))
+    passes.keep_only(edges)
     roots = edges.toDF(key, "component")
     return nodes.join(roots, key, "left").withColumn("component", F.coalesce("component", key))
 
@@ -32,9 +34,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges), F.expr("low = node"), "left")
+    joined = salted_join(edges, hubs.withColumnRenamed("node", "low"), ["low"], "degree", "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
@@ -44,8 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    tangled = F.expr("bool_or(points_down) AND count(*) > 1 AS tangled")
-    return ends.groupBy("node").agg(tangled).where("tangled").isEmpty()
+def _hubs(edges: DataFrame) -> DataFrame:
+    """The nodes with several edges, and the `lowest` smaller neighbour of each. Once all are stars, none has one."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    return ends.groupBy("node").agg(F.min("smaller").alias("lowest"), F.count("*").alias("degree")).where("degree > 1")

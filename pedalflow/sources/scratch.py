@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pedalflow.sources.folders import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 16 << 20
 
+_SCOPE: ContextVar["Passes"] = ContextVar("scratch_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -37,13 +41,17 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _owner() -> "Passes":
+    return _SCOPE.get(Passes())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them from a scratch table.
+    """Compute the rows once and return them from a table that lasts as long as the `scratch_scope` or application.
 
     This cuts the lineage and gives Spark the true size of the rows, so a later join broadcasts them only if
     they are below the session's broadcast threshold and shuffles them otherwise.
     """
-    return _written(rows, scratch_folder(rows.sparkSession))
+    return _owner().store(rows)
 
 
 def lookup_table(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -83,6 +91,30 @@ class Passes:
         return latest
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a block, every table that this thread has made with `materialize` inside it."""
+    tables = Passes()
+    outer = _SCOPE.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        tables.keep_only()
+
+
+def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step so that its result is materialized and the tables that it made on the way are freed."""
+
+    @wraps(step)
+    def stored(*args, **kwargs) -> DataFrame:
+        owner = _owner()
+        with scratch_scope():
+            return owner.store(step(*args, **kwargs))
+
+    return stored
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream does not pile up a table per batch."""

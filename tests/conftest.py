@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from pedalflow.operators import skew
 from pedalflow.plans.load import CsvFolders
 from pedalflow.plans.refresh import Services
 from pedalflow.schemas import HOLIDAY_FIELDS, WEATHER_FIELDS, WEATHER_METRICS
@@ -50,6 +51,18 @@ def awkward(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def all_keys_hot(spark, monkeypatch):
+    """Salt every key with more than two rows, in joins that Spark neither broadcasts nor rebalances by itself."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 2)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
