@@ -20,7 +20,8 @@ from pedalflow.llm.arrays import run_heads, text_slices
 from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, texts, with_computed
 from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA, group_sizes, has_crowds, later_copies, regroup_crowds
 from pedalflow.llm.segments import SegmentKeys, Tolerance
-from pedalflow.sources.scratch import materialize
+from pedalflow.operators.skew import salted_join
+from pedalflow.sources.scratch import keeps_only_result, materialize
 
 DEFAULT_TOLERANCE = Tolerance()
 LINES_PER_SHARD = 100_000
@@ -95,14 +96,16 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
     )
     keys = _contested_keys(docs, tolerance, shards=occurrences.count() // LINES_PER_SHARD + 1)
     mentions = occurrences.select("digest").union(keys.select("digest"))
-    suspects = materialize(mentions.groupBy("digest").count().where("count > 1").select("digest"))
-    involved = materialize(occurrences.join(suspects, "digest", "semi"))
-    firsts = materialize(involved.groupBy("digest", "checksum").agg(F.min("place").alias("first")))
-    copies = involved.join(firsts, ["digest", "checksum"]).where("place > first").select("place.*")
+    uses = F.count("*").alias("uses")
+    suspects = materialize(mentions.groupBy("digest").agg(uses).where("uses > 1"))
+    involved = materialize(salted_join(occurrences, suspects, ["digest"], "uses", "semi"))
+    firsts = materialize(involved.groupBy("digest", "checksum").agg(F.min("place").alias("first"), uses))
+    copies = salted_join(involved, firsts, ["digest", "checksum"], "uses").where("place > first").select("place.*")
     members = _with_lines(rows, firsts.join(keys, "digest"))
     return copies.union(later_copies(regroup_crowds(members, tolerance) if has_crowds(keys) else members, tolerance))
 
 
+@keeps_only_result
 def _contested_keys(docs: DataFrame, tolerance: Tolerance, shards: int) -> DataFrame:
     """(key, digest, size) for the keys that index one line and are held by another, `size` lines in all."""
     shared = materialize(
@@ -115,7 +118,7 @@ def _contested_keys(docs: DataFrame, tolerance: Tolerance, shards: int) -> DataF
         .groupBy("key", "digest")
         .agg(F.bool_or("indexed").alias("indexed"))
     )
-    return materialize(shared.join(group_sizes(shared, "key"), "key").drop("indexed"))
+    return salted_join(shared, group_sizes(shared, "key"), ["key"], "size").drop("indexed")
 
 
 def _with_lines(rows: DataFrame, members: DataFrame) -> DataFrame:

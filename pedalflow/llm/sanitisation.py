@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.corpus import KEY, keyed, with_computed
 from pedalflow.llm.identifiers import PATTERNS, find_identifiers, located, search
+from pedalflow.operators.skew import salted_join
 from pedalflow.sources.scratch import lookup_table, materialize
 
 # A run of letters and digits that is not glued to another by the punctuation of an address or number.
@@ -77,7 +78,7 @@ def revealing_terms(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS)
     rows = keyed(docs)
     identifiers = materialize(find_identifiers(rows, limits.context_chars))
     attested = _attested(_disclosing_neighbours(rows, identifiers, _term_counts(rows), limits), limits)
-    return attested.withColumn("kind", _action(F.col("disclosure"), limits))
+    return attested.select("term", "disclosure", _action(F.col("disclosure"), limits).alias("kind"))
 
 
 def _terms() -> Column:
@@ -94,27 +95,28 @@ def _disclosing_neighbours(
 ) -> DataFrame:
     """The places where a term stands beside an entity that it gives away, with its `disclosure` and `support`."""
     mentions = identifiers.withColumn("entity", _entity(F.col("kind"), F.col("value")))
-    entities = mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("with_entity"))
+    entities = materialize(mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("with_entity")))
     neighbours = materialize(_neighbours(mentions, limits.context_chars))
     # One imagined document that has the term but not the entity keeps small counts from looking certain.
     information = F.log((rows.count() + 1) / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / (F.col("with_term") + 1)) + information
-    disclosing = materialize(
+    pairs = (
         neighbours.groupBy("entity", "term", "variant")
         .agg(F.count_distinct("rank").alias("copies"))
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
-        .join(term_counts, "term")
-        .join(entities, "entity")
-        .select("entity", "term", "support", (mutual_information / information).alias("disclosure"))
+    )
+    disclosing = materialize(
+        salted_join(salted_join(pairs, term_counts, ["term"], "with_term"), entities, ["entity"], "with_entity")
+        .withColumn("disclosure", mutual_information / information)
         .where(F.col("disclosure") >= limits.generalise_from)
     )
-    return neighbours.join(disclosing, ["entity", "term"])
+    return salted_join(neighbours, disclosing, ["entity", "term"], "with_both")
 
 
 def _attested(disclosing: DataFrame, limits: DisclosureLimits) -> DataFrame:
     supported = disclosing.where(F.col("support") >= limits.min_support)
-    return supported.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    return supported.groupBy("term", "with_term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _action(disclosure: Column, limits: DisclosureLimits) -> Column:
@@ -158,15 +160,14 @@ def _places_of(sought: DataFrame, rows: DataFrame, term_counts: DataFrame) -> Da
     all_uses = term_counts.select(F.sum("with_term")).first()[0] or 0
     is_common = (F.col("with_term") > max(all_uses / COMMON_TERMS, 1)) & (F.octet_length("term") <= SHORT_TERM_BYTES)
     harmless = F.broadcast(term_counts.where(is_common).join(sought, "term", "anti").select("term"))
+    uses = rows.select(*KEY, F.posexplode(_terms()).alias("index", "term")).join(harmless, "term", "anti")
     holders = lookup_table(
-        rows.select(*KEY, F.posexplode(_terms()).alias("index", "term"))
-        .join(harmless, "term", "anti")
-        .join(sought, "term", "semi")
+        salted_join(uses, sought, ["term"], "with_term", "semi")
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("index")).alias("wanted"))
     )
     searched = with_computed(rows.join(holders, KEY), kind=F.lit("term"), search=search(TERM))
-    return located(searched).withColumn("term", F.lower("value")).join(sought, "term")
+    return salted_join(located(searched).withColumn("term", F.lower("value")), sought, ["term"], "with_term")
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

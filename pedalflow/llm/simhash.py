@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pedalflow.graphs.components import label_components
 from pedalflow.llm.arrays import as_bytes, text_slices
 from pedalflow.llm.corpus import KEY, boxed, keyed
-from pedalflow.sources.scratch import lookup_table, materialize
+from pedalflow.operators.skew import salted_join
+from pedalflow.sources.scratch import keeps_only_result, lookup_table, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -47,8 +48,8 @@ def near_duplicate_groups(
     empty texts have fingerprint zero and link like any other. A null id links too but never names a component,
     which is null only if all its ids are. Rows that repeat an id are judged each by its own text.
     """
-    prints, groups = _grouped(docs, shingle_words, max_distance)
-    return prints.join(groups, "fingerprint").selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
+    members = _with_leaders(docs, shingle_words, max_distance)
+    return members.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -58,9 +59,8 @@ def drop_near_duplicates(
 
     Rows that tie are ordered by a hash of their text and then by their other columns.
     """
-    prints, groups = _grouped(docs, shingle_words, max_distance)
     leads = F.expr("rank = leader.rank AND variant = leader.variant AS leads")
-    stored_times = prints.join(groups, "fingerprint").groupBy(*KEY, leads).count()
+    stored_times = _with_leaders(docs, shingle_words, max_distance).groupBy(*KEY, leads).count()
     surplus, rows = lookup_table(stored_times.where("NOT leads OR count > 1").drop("count")), boxed(docs)
     kept = rows.join(surplus, KEY, "anti")
     if not surplus.where("leads").isEmpty():
@@ -88,18 +88,25 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int)
         yield batch.drop_columns("text").append_column("fingerprint", pa.array(prints.view(np.int64)))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint, and each distinct fingerprint's component with the first document in it."""
+def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's fingerprint and its `leader`, the first document of its component."""
     prints = materialize(
         keyed(docs).mapInArrow(
             partial(_fingerprint_batches, shingle_words=shingle_words),
             "doc_id long, rank long, variant long, fingerprint long",
         )
     )
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
+    return salted_join(prints, _leaders(prints, max_distance), ["fingerprint"], "copies")
+
+
+@keeps_only_result
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with its number of `copies` and its `leader`. Copies are linked as one node."""
+    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
     labelled = materialize(label_components(distinct, "fingerprint", hamming_links(distinct, max_distance)))
-    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    return prints, labelled.join(leaders, "component").select("fingerprint", "component", "leader")
+    leaders = materialize(labelled.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("size")))
+    return salted_join(labelled, leaders, ["component"], "size").select("fingerprint", "copies", "leader")
 
 
 def _segment(value: Column, shift: int) -> Column:

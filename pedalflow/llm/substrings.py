@@ -34,7 +34,8 @@ from pedalflow.llm.arrays import (
 )
 from pedalflow.llm.corpus import KEY, keyed
 from pedalflow.llm.recompression import window_anchors
-from pedalflow.sources.scratch import materialize
+from pedalflow.operators.skew import salted_join
+from pedalflow.sources.scratch import keeps_only_result, materialize
 
 WINDOW_WORDS = 50
 _SPAN = [*KEY, "start", "end"]
@@ -67,6 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     )
 
 
+@keeps_only_result
 def _shared_stretches(rows: DataFrame, window: int) -> DataFrame:
     """The stretches that may hold a repeat; `copied` marks those that an earlier document has in full."""
     stretches = materialize(
@@ -74,15 +76,19 @@ def _shared_stretches(rows: DataFrame, window: int) -> DataFrame:
             partial(_stretch_batches, window=window), f"{_SPAN_SCHEMA}, anchor long, content long"
         )
     )
-    shared = (
+    first, uses = F.min("rank").alias("first"), F.count("*").alias("uses")
+    anchors = materialize(
         stretches.groupBy("anchor")
-        .agg(F.expr("min(rank) < max(rank) AS shared"), F.expr("min(content) < max(content) AS varied"))
-        .where("shared")
+        .agg(first, uses, F.max("rank").alias("last"), F.expr("min(content) < max(content) AS varied"))
+        .where("first < last")
+        .drop("last")
     )
-    candidates = materialize(stretches.join(materialize(shared.select("anchor", "varied")), "anchor"))
-    firsts = materialize(candidates.groupBy("anchor", "content").agg(F.min("rank").alias("first")))
-    judged = candidates.join(firsts, ["anchor", "content"]).withColumn("copied", F.expr("rank > first"))
-    return materialize(judged.where("copied OR varied").select(*_SPAN, "copied"))
+    candidates = materialize(salted_join(stretches, anchors, ["anchor"], "uses").drop("uses"))
+    # Where all stretches of an anchor are alike, as inside a copied text, the anchor's first document settles them.
+    alike, varied = candidates.where("NOT varied AND rank > first"), candidates.where("varied").drop("first")
+    contents = materialize(varied.groupBy("anchor", "content").agg(first, uses))
+    verdict = [*_SPAN, F.expr("rank > first AS copied")]
+    return alike.select(verdict).union(salted_join(varied, contents, ["anchor", "content"], "uses").select(verdict))
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:

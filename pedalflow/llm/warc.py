@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pedalflow.llm.corpus import LAST_RANK
 from pedalflow.llm.warc_format import encode_record, gzip_member, read_records
+from pedalflow.operators.skew import salted_join
 from pedalflow.sources.scratch import lookup_table
 
 MIN_REVISIT_BYTES = 100
@@ -62,12 +63,12 @@ def write_archives(
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .drop("copies")
     )
     is_later = F.coalesce("page_id", F.lit(LAST_RANK)) > F.col("original")
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = (
-        rows.join(originals, "digest", "left")
+        salted_join(rows, originals, ["digest"], "copies", "left")
+        .drop("copies")
         .withColumn("original", F.when(is_later, F.col("original")))
         .mapInArrow(partial(_member_batches, date=date), "member binary")
     )
