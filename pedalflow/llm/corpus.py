@@ -2,7 +2,8 @@
 
 Document ids may be null or repeated, so operators address a document by `KEY`: its `rank`, which is its id with
 null after all others, and its `variant`, a hash of its text. Rows that agree in both are one document that was
-stored several times, and each of them gets that document's result. A null text is an empty text.
+stored several times, and each of them gets that document's result. A null text is an empty text, and bytes that are
+not UTF-8 are read as replacement characters.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,23 +21,24 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+def readable(column: str = "text", default: str = "") -> Column:
+    """A string that is neither null nor misencoded. Parquet readers check no encoding, but Python's decoder does."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(default))
 
 
 def _key() -> list[Column]:
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK))
-    return [rank.alias("rank"), F.xxhash64(_text()).alias("variant")]
+    return [rank.alias("rank"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("variant")]
 
 
 def texts(docs: DataFrame) -> DataFrame:
     """Just doc_id and a text that is never null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable().alias("text"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     """`texts` with the columns of `KEY`."""
-    return texts(docs).select("doc_id", *_key(), "text")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_key(), readable().alias("text"))
 
 
 def boxed(docs: DataFrame) -> DataFrame:

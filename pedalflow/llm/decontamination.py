@@ -31,7 +31,7 @@ from pedalflow.llm.arrays import (
     text_slices,
 )
 from pedalflow.llm.bloom import broadcast_filter, might_contain
-from pedalflow.llm.corpus import KEY, boxed, keyed
+from pedalflow.llm.corpus import KEY, boxed, keyed, readable
 from pedalflow.sources.scratch import lookup_table, materialize
 
 
@@ -76,7 +76,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivit
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     rows = keyed(docs)
-    named = benchmark.where("text IS NOT NULL").select("item_id", F.xxhash64("text").alias("item"), "text")
+    named = benchmark.select("item_id", F.xxhash64(readable()).alias("item"), readable().alias("text"))
     items = materialize(
         named.select("item", "text")
         .distinct()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.arrays import text_slices
+from pedalflow.llm.corpus import readable
 from pedalflow.llm.html_blocks import Block, Region, page_blocks
 from pedalflow.llm.word_lists import STOP_WORDS
 
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
     A null html, or one without content, gives an empty text. Bytes that are not UTF-8 become replacement characters.
     Null and repeated ids and urls pass through. Other columns are ignored, and nothing is shuffled.
     """
-    rows = pages.select("page_id", "url", F.coalesce(F.make_valid_utf8("html"), F.lit("")).alias("text"))
+    rows = pages.select("page_id", "url", readable("html").alias("text"))
     extracted = rows.mapInArrow(partial(_text_batches, rules=rules), rows.schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

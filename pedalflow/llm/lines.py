@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.arrays import run_heads, text_slices
-from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, texts, with_computed
+from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, readable, texts, with_computed
 from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA, group_sizes, has_crowds, later_copies, regroup_crowds
 from pedalflow.llm.segments import SegmentKeys, Tolerance
 from pedalflow.operators.skew import salted_join
@@ -59,10 +59,6 @@ def without_repeated_lines(docs: DataFrame, tolerance: Tolerance = DEFAULT_TOLER
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _lines_of(text: str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
-
-
 def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each input `row` with its `lines`, the numbers of the `removed` ones, and the remaining `text`."""
     rows = boxed(docs)
@@ -70,7 +66,7 @@ def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     removals = places.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
     split = with_computed(
         rows.join(removals, KEY, "left"),
-        lines=_lines_of("row.text"),
+        lines=F.split(readable("row.text"), "\n"),
         removed=F.coalesce("numbers", F.array().cast("array<int>")),
     )
     between_removed = F.zip_with(
@@ -86,7 +82,7 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
     """The rank, variant and line_no of every line to remove, some more than once."""
     occurrences = materialize(
         keyed(docs)
-        .select(*KEY, F.posexplode(_lines_of("text")).alias("line_no", "line"))
+        .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .select(
             F.struct(*PLACE).alias("place"),
@@ -126,7 +122,8 @@ def _with_lines(rows: DataFrame, members: DataFrame) -> DataFrame:
     wanted = F.struct("first.line_no", "key", "size")
     by_document = members.groupBy("first.rank", "first.variant").agg(F.collect_list(wanted).alias("wanted"))
     # Asking for the whole row, as the later rewriting does, lets Spark shuffle the documents once for both.
-    return rows.join(by_document, KEY).mapInArrow(_fetch_batches, f"{PLACE_SCHEMA}, key long, size long, line string")
+    found = rows.join(by_document, KEY).mapInArrow(_fetch_batches, f"{PLACE_SCHEMA}, key long, size long, line string")
+    return found.withColumn("line", readable("line"))
 
 
 def _held_by_several(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

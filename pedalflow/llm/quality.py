@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.corpus import WORD, texts, total, with_computed, words_of
+from pedalflow.llm.corpus import WORD, readable, texts, total, with_computed, words_of
 from pedalflow.llm.word_lists import INSULTS, STOP_WORDS
 
 REPEAT_WINDOW = 3
@@ -73,7 +73,7 @@ def passing_documents(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, blocked_words: Collection[str] = INSULTS
 ) -> DataFrame:
     """The rows that the policy keeps, with all their columns. Each row is judged on its own text."""
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), readable().alias("text"))
     return _with_ledger(rows, blocked_words).where(policy.keeps()).select("row.*")
 
 

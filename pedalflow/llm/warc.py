@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pedalflow.llm.corpus import LAST_RANK
+from pedalflow.llm.corpus import LAST_RANK, readable
 from pedalflow.llm.warc_format import encode_record, gzip_member, read_records
 from pedalflow.operators.skew import salted_join
 from pedalflow.sources.scratch import lookup_table
@@ -46,7 +46,7 @@ def write_archives(
 
     Of equal payloads of at least `min_revisit_bytes`, that with the smallest id is a response and the others are
     revisits of it. A null id comes last, and rows that tie for the smallest are all responses. A null html is an
-    empty payload and a null url is `about:blank`. Other columns are ignored.
+    empty payload, a misencoded one keeps its bytes, and a null url is `about:blank`. Other columns are ignored.
 
     The files are multi-member gzip, though named like the output of Spark's text writer. Using that writer lets
     them go to any file system, and keeps failed and repeated tasks from leaving partial or double archives.
@@ -54,7 +54,7 @@ def write_archives(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        readable("url", "about:blank").alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     )
