@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pedalflow.functions.bands import DAYPARTS
 from pedalflow.schemas import RIDER_TYPES
+from pedalflow.sources.scratch import materialized
 from pedalflow.sources.tables import small_table
 
 CHECK_KEY = ("model", "column_name", "test")
+# Up to this many repeated digests, 6 MB, are broadcast to pick out the values behind them.
+BROADCAST_DIGESTS = 1 << 19
 
 
 class Tables(Protocol):
@@ -98,10 +101,10 @@ RAW_KEYS = (
 )
 
 
-def _offences(tables: Tables, checks: Sequence[Check]) -> DataFrame:
-    """check_no, offending_value and row_count. Rows carry the check's position instead of its three names."""
+def _suspects(tables: Tables, checks: Sequence[Check]) -> DataFrame:
+    """check_no and offending_value of each suspect row. Rows carry the check's position instead of its three names."""
 
-    def suspects(model: str) -> DataFrame:
+    def of_model(model: str) -> DataFrame:
         probes = []
         for number, check in enumerate(checks):
             if check.model == model:
@@ -110,31 +113,54 @@ def _offences(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         pairs = F.stack(F.lit(len(probes) // 2), *probes).alias("check_no", "offending_value")
         return tables[model].select(pairs)
 
-    must_repeat = F.col("check_no").isin([number for number, check in enumerate(checks) if check.test == "unique"])
-    return (
-        reduce(DataFrame.union, map(suspects, dict.fromkeys(check.model for check in checks)))
-        .where("check_no IS NOT NULL")
-        .groupBy("check_no", "offending_value")
-        .agg(F.count("*").alias("row_count"))
-        .where((F.col("row_count") > 1) | ~must_repeat)
-    )
+    models = dict.fromkeys(check.model for check in checks)
+    return reduce(DataFrame.union, map(of_model, models)).where("check_no IS NOT NULL")
+
+
+def _must_repeat(checks: Sequence[Check]) -> Column:
+    return F.col("check_no").isin([number for number, check in enumerate(checks) if check.test == "unique"])
+
+
+def _offences(suspects: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The distinct suspects that do break their check, with their row_count."""
+    counted = suspects.groupBy(suspects.columns).agg(F.count("*").alias("row_count"))
+    return counted.where((F.col("row_count") > 1) | ~_must_repeat(checks))
+
+
+def _failure_counts(checks: Sequence[Check]) -> Column:
+    """An aggregate of offences: the array of each check's failures."""
+    weights = ("row_count" if check.test == "not_null" else "1" for check in checks)
+    sums = (f"coalesce(sum(if(check_no = {number}, {weight}, 0)), 0)" for number, weight in enumerate(weights))
+    return F.expr(f"array({', '.join(sums)}) AS failures")
+
+
+def _count_failures(suspects: DataFrame, checks: Sequence[Check]) -> list[int]:
+    """Keys are shuffled as 64-bit digests. Only those whose digest repeats are read again and compared in full."""
+    must_repeat, value, seen = _must_repeat(checks), F.col("offending_value"), Observation()
+    digested = suspects.withColumn("digest", F.when(must_repeat, F.xxhash64(value)))
+    screened = _offences(digested.withColumn("offending_value", F.when(~must_repeat, value)), checks)
+    with materialized(screened.observe(seen, _failure_counts(checks), F.count("digest").alias("repeats"))) as stored:
+        if not seen.get["repeats"]:
+            return seen.get["failures"]
+        keys = digested.where(must_repeat)
+        if seen.get["repeats"] <= BROADCAST_DIGESTS:
+            keys = keys.join(F.broadcast(stored.where(must_repeat)), ["check_no", "digest"], "semi")
+        verified = stored.where(~must_repeat).unionByName(_offences(keys, checks))
+        return verified.select(_failure_counts(checks)).first()[0]
 
 
 def offending_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Each value that breaks a check, as text, with the number of rows that hold it."""
     names = (F.lit([getattr(check, name) for check in checks])[F.col("check_no")].alias(name) for name in CHECK_KEY)
-    return _offences(tables, checks).select(*names, "offending_value", "row_count")
+    return _offences(_suspects(tables, checks), checks).select(*names, "offending_value", "row_count")
 
 
 def run_checks(tables: Tables, checks: Sequence[Check] = SUITE) -> Report:
-    """Run all the checks in one job. A failing check is reported like any other and stops nothing."""
-    offences = _offences(tables, checks)
-    failures = [0] * len(checks)
-    for number, values, rows in offences.groupBy("check_no").agg(F.count("*"), F.sum("row_count")).collect():
-        failures[number] = rows if checks[number].test == "not_null" else values
-    outcomes = list(zip(checks, failures, strict=True))
+    """Run all the checks together. A failing check is reported like any other and stops nothing."""
+    suspects = _suspects(tables, checks)
+    outcomes = list(zip(checks, _count_failures(suspects, checks), strict=True))
     results = small_table(
-        offences.sparkSession,
+        suspects.sparkSession,
         [(check.model, check.column_name, check.test, count, count == 0) for check, count in outcomes],
         "model string, column_name string, test string, failures bigint, passed boolean",
     )
