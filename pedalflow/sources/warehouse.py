@@ -16,7 +16,12 @@ from pedalflow.sources.tables import small_table, table_path
 from pedalflow.sources.trip_loads import TripLoads
 
 # The column that dates a table's rows, where it is not trip_date.
-DATE_COLUMNS = {"stg_weather": "weather_hour", "station_hourly_departures": "trip_hour"}
+DATE_COLUMNS = {
+    "stg_weather": "weather_hour",
+    "station_hourly_departures": "trip_hour",
+    "load_checks": "loaded_at",
+    "load_alerts": "loaded_at",
+}
 # The tables that have only a few rows for each date.
 CALENDAR_SIZED = ("fct_daily_demand", "fct_daypart_demand")
 # The stamp of a table while some of its partitions are being replaced.

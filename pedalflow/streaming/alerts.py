@@ -2,11 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pedalflow.functions.clock import date_of
 from pedalflow.quality.completeness import load_health
-from pedalflow.sources.warehouse import Warehouse
+from pedalflow.schemas import LOAD_KEY
+from pedalflow.sources.scratch import materialized
+from pedalflow.sources.warehouse import Layout, Warehouse
 from pedalflow.streaming.arrivals import start
 
 log = logging.getLogger(__name__)
@@ -18,12 +22,20 @@ ALERTS = "load_alerts"
 def watch_loads(raw_trips: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep one row of check results per load, and one alert per load with too many broken rows.
 
-    Spark's state store holds the running counts, one row per load, so a load may span batches and restarts.
+    Spark's state store holds the running counts, one row per load, so a load may span batches and restarts. A batch
+    rewrites only the months of the loads that it adds to, and warns only of those loads.
     """
-
-    def store(loads: DataFrame, batch_id: int) -> None:
-        failing = warehouse.publish(CHECKS, loads).where("alert").drop("alert")
-        if alerts := warehouse.table(ALERTS).replace(failing):
-            log.warning("After batch %d, %d loads have too many broken rows", batch_id, alerts)
-
-    return start(load_health(raw_trips), warehouse, CHECKS, store, interval, output_mode="complete")
+    checks, alerts = warehouse.table(CHECKS, Layout.MONTH), warehouse.table(ALERTS, Layout.MONTH)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        summary = F.collect_set(date_of("loaded_at")).alias("dates"), F.count_if("alert").alias("failing")
+        with materialized(batch.observe(seen, *summary)) as loads:
+            dates = seen.get["dates"]
+            others = checks.read_dates(dates).join(loads, list(LOAD_KEY), "anti") if checks.exists() else loads.limit(0)
+            checks.replace_dates(loads.unionByName(others), dates)
+        alerts.replace_dates(checks.read_dates(dates).where("alert").drop("alert"), dates)
+        if failing := seen.get["failing"]:
+            log.warning("In batch %d, %d loads have too many broken rows", batch_id, failing)
+
+    return start(load_health(raw_trips), warehouse, CHECKS, store, interval, output_mode="update")

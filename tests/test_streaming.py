@@ -125,6 +125,16 @@ def test_a_load_that_spans_batches_has_one_result_and_at_most_one_alert(warehous
     assert rows_of(warehouse.read(alerts.ALERTS), "loaded_at") == [(MARCH["loaded_at"],)]
 
 
+def test_a_batch_leaves_other_loads_results_alone_and_does_not_warn_of_them_again(warehouse, land, caplog):
+    land(alerts.watch_loads, trip("a", ended_at=None, **FEBRUARY), trip("b", ended_at=None, **MARCH))
+    february = {file for file in warehouse.read(alerts.CHECKS).inputFiles() if "month=2022-02" in file}
+    assert february and "2 loads have too many broken rows" in caplog.text
+    caplog.clear()
+    land(alerts.watch_loads, trip("c", source_file="other.csv", **MARCH))
+    assert february < set(warehouse.read(alerts.CHECKS).inputFiles()) and "broken rows" not in caplog.text
+    assert (warehouse.read(alerts.CHECKS).count(), warehouse.read(alerts.ALERTS).count()) == (3, 2)
+
+
 def test_a_warehouse_table_is_refused_as_a_stream(spark, warehouse):
     warehouse.publish("t", spark.range(1))
     with pytest.raises(ValueError, match="not current"):
