@@ -7,6 +7,7 @@ import numpy as np
 from pedalflow.llm.arrays import scrambled
 
 SKETCH_BITS_PER_EDIT = 4
+_NARROWEST_BAND = 64
 
 
 def bigram_sketch(line: str) -> np.uint64:
@@ -23,6 +24,12 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in ("prefix", "suffix"):
         shared = _shared_prefix(a, b)
         a, b = a[shared:][::-1], b[shared:][::-1]
+    # A column costs as much as the band is wide, so narrow bands are tried first.
+    narrow = _NARROWEST_BAND
+    while 4 * narrow < limit:
+        if abs(len(a) - len(b)) <= narrow and _banded_distance(a, b, narrow) <= narrow:
+            return True
+        narrow *= 4
     return _banded_distance(a, b, limit) <= limit
 
 
@@ -42,10 +49,17 @@ def _banded_distance(a: str, b: str, limit: int) -> int:
     rises_down = band ^ falls_down
     final_diagonal = 1 << (limit + len(a) - len(b))
     distance = abs(len(a) - len(b))
-    for column, character in enumerate(b):
-        top = column - limit
-        rows = range(max(top, 0), min(column + limit + 1, len(a)))
-        matches = sum(1 << (row - top) for row in rows if a[row] == character)
+    # For each character, the last column in which it entered the band, and the band's rows that had it then.
+    entered: dict[str, tuple[int, int]] = {}
+    bottom = 1 << (2 * limit)
+    for column in range(-limit, len(b)):
+        if column + limit < len(a):
+            since, rows = entered.get(a[column + limit], (column, 0))
+            entered[a[column + limit]] = column, (rows >> (column - since)) | bottom
+        if column < 0:
+            continue
+        since, rows = entered.get(b[column], (column, 0))
+        matches = rows >> (column - since)
         level = ((((matches & rises_down) + rises_down) ^ rises_down) | matches | falls_down) & band
         distance += not (level & final_diagonal)
         if distance > limit:

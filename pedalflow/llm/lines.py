@@ -1,11 +1,13 @@
-"""Removing lines that repeat an earlier line exactly or within a few edits.
+"""Removing lines that repeat an earlier line exactly or within a number of edits that grows with their length.
 
 Equal lines meet by digest. Unequal ones meet by the keys of a segment-partition edit join, which are exchanged
-without any text. Only the first copy of each line that shares a key is then fetched and verified.
+without any text. Only the first copy of each line that shares a key is then fetched and verified. Lines that are
+allowed more than `KEYED_EDITS` have too many keys for that, and meet in `long_lines`.
 """
 
 from array import array
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import chain, pairwise
 
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 from pedalflow.llm.arrays import run_heads, text_slices
 from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, readable, texts, with_computed
 from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA, group_sizes, has_crowds, later_copies, regroup_crowds
+from pedalflow.llm.long_lines import later_long_copies
 from pedalflow.llm.segments import SegmentKeys, Tolerance
-from pedalflow.operators.skew import salted_join
+from pedalflow.operators.skew import MAX_HOT_KEYS, salted_join
 from pedalflow.sources.scratch import keeps_only_result, materialize
 
 DEFAULT_TOLERANCE = Tolerance()
 LINES_PER_SHARD = 100_000
+KEYED_EDITS = 2
 
 # The seed of Spark's xxhash64, so that a line has one digest inside and outside the JVM.
 _DIGEST_SEED = 42
@@ -80,7 +84,7 @@ def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The rank, variant and line_no of every line to remove, some more than once."""
-    occurrences = materialize(
+    lines = (
         keyed(docs)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
@@ -88,9 +92,16 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
             F.struct(*PLACE).alias("place"),
             F.xxhash64("line").alias("digest"),
             F.hash("line").alias("checksum"),
+            F.length("line").alias("length"),
+            "line",
         )
     )
-    keys = _contested_keys(docs, tolerance, shards=occurrences.count() // LINES_PER_SHARD + 1)
+    occurrences = materialize(lines.drop("line"))
+    n_lines, long_from = occurrences.count(), (KEYED_EDITS + 1) * tolerance.characters_per_edit
+    few_edits = replace(tolerance, max_edits=min(tolerance.max_edits, KEYED_EDITS))
+    # The shorter line of a pair decides which join finds it, and its partner may be longer by its edits.
+    short = docs if few_edits == tolerance else _with_lines_under(docs, long_from + KEYED_EDITS)
+    keys = _contested_keys(short, few_edits, shards=n_lines // LINES_PER_SHARD + 1)
     mentions = occurrences.select("digest").union(keys.select("digest"))
     uses = F.count("*").alias("uses")
     suspects = materialize(mentions.groupBy("digest").agg(uses).where("uses > 1"))
@@ -98,7 +109,24 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
     firsts = materialize(involved.groupBy("digest", "checksum").agg(F.min("place").alias("first"), uses))
     copies = salted_join(involved, firsts, ["digest", "checksum"], "uses").where("place > first").select("place.*")
     members = _with_lines(rows, firsts.join(keys, "digest"))
-    return copies.union(later_copies(regroup_crowds(members, tolerance) if has_crowds(keys) else members, tolerance))
+    places = copies.union(later_copies(regroup_crowds(members, few_edits) if has_crowds(keys) else members, few_edits))
+    if few_edits == tolerance:
+        return places
+
+    # Later copies of a common line are settled already, and would all land in the same tasks.
+    common = F.broadcast(firsts.where(F.col("uses") > max(n_lines // MAX_HOT_KEYS, 1)))
+    long_lines, lengths = (
+        table.where(F.col("length") >= long_from)
+        .join(common, ["digest", "checksum"], "left")
+        .where("first IS NULL OR place = first")
+        for table in (lines, occurrences)
+    )
+    return places.union(materialize(later_long_copies(long_lines, lengths, tolerance)))
+
+
+def _with_lines_under(docs: DataFrame, length: int) -> DataFrame:
+    short = F.filter(F.split("text", "\n"), lambda line: F.length(line) < length)
+    return texts(docs).withColumn("text", F.array_join(short, "\n"))
 
 
 @keeps_only_result

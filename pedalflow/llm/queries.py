@@ -92,7 +92,7 @@ def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line exactly or within two edits."""
+    """Each document without the lines that repeat an earlier line exactly or within an edit per 20 characters."""
     return deduplicate_lines(read_corpus_table(spark, folder, "documents"))
 
 

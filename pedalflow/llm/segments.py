@@ -5,6 +5,7 @@ k + 1 segments; any k edits leave one of them whole. A line is therefore indexed
 probes the indexes of the lengths up to its own with just those substrings at which such a segment can have landed.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,12 +18,12 @@ _CHARACTER_BYTES = 4
 
 @dataclass(frozen=True)
 class Tolerance:
-    """How far two lines may differ: an edit per `characters_per_edit` of the shorter one, up to `max_edits`.
+    """How far two lines may differ: an edit per `characters_per_edit` of the shorter one, up to `max_edits` if given.
 
     Short lines must thus be equal, since any two of them are only a few edits apart.
     """
 
-    max_edits: int = 2
+    max_edits: int = sys.maxsize
     characters_per_edit: int = 20
 
     def __post_init__(self) -> None:
@@ -56,7 +57,7 @@ class SegmentKeys:
     def _plan(self, length: int) -> tuple[list[tuple[slice, int]], list[bool]]:
         """The byte ranges that a line of this length looks up, each with the number of the index to look in."""
         substrings, indexed = [], []
-        for surplus in range(self._tolerance.max_edits + 1):
+        for surplus in range(self._tolerance.edits(length) + 1):
             shorter = length - surplus
             edits = self._tolerance.edits(shorter)
             if edits < max(surplus, 1):
@@ -66,7 +67,7 @@ class SegmentKeys:
                 after = edits - segment
                 for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
                     part = slice((start + shift) * _CHARACTER_BYTES, (end + shift) * _CHARACTER_BYTES)
-                    substrings.append((part, shorter * (self._tolerance.max_edits + 1) + segment))
+                    substrings.append((part, (shorter << 32) + segment))
                     indexed.append(surplus == shift == 0)
         return substrings, indexed
 

@@ -3,11 +3,12 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pedalflow.llm import line_groups, lines, queries
+from pedalflow.llm import line_groups, lines, long_lines, queries
 from pedalflow.llm.edit_distance import SKETCH_BITS_PER_EDIT, bigram_sketch, within_edits
 from pedalflow.llm.segments import SegmentKeys, Tolerance
 from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, words
@@ -74,6 +75,35 @@ def test_lines_go_exactly_when_an_earlier_one_is_close(spark, monkeypatch, toler
     assert bag(lines.deduplicate_lines(docs, tolerance), "doc_id", "text", "n_removed") == expected
 
 
+def test_a_long_line_goes_with_a_replaced_word_and_up_to_an_edit_per_twenty_characters(spark):
+    rows, expected = [prose(1, 30), prose(1, 30).replace(words(prose(1, 30))[9], "WORD", 1)], [0, 1]
+    for length in (39, 40, 59, 60, 61, 79, 80, 199, 1000, 12_000):
+        for surplus in (0, 1):
+            marked, padded = (prose(4 * length + 2 * surplus + n, length)[:length] for n in (0, 1))
+            edits = length // 20 + surplus
+            marks = {n * length // edits for n in range(edits)}
+            rows += [marked, "".join("#" if at in marks else c for at, c in enumerate(marked))]
+            rows += ["#" * edits + padded, padded]
+            expected += [0, 1 - surplus] * 2
+    found = lines.deduplicate_lines(documents(spark, list(enumerate(rows))))
+    assert bag(found, "doc_id", "n_removed") == Counter(enumerate(expected))
+
+
+@pytest.mark.parametrize("block", [1500, long_lines.CHARACTERS_PER_BLOCK])
+def test_long_lines_match_across_bands_and_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(long_lines, "CHARACTERS_PER_BLOCK", block)
+    random, rows, expected = Random(4), [], []
+    for seed in range(40):
+        line = prose(seed, 10 + seed // 2) if seed % 20 else "ab " * (21 + seed)
+        family = [edited(random, line, random.randrange(len(line) // 14)) for _ in range(7)]
+        rows += family
+        expected += [
+            any(levenshtein(a, b) <= min(len(a), len(b)) // 20 for b in family[:at]) for at, a in enumerate(family)
+        ]
+    found = lines.deduplicate_lines(documents(spark, list(enumerate(rows))))
+    assert bag(found, "doc_id", "n_removed") == Counter(enumerate(expected))
+
+
 def test_thousands_of_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
     random, compared = Random(3), []
     codes = [random.randbytes(9).hex() for _ in range(6000)]
@@ -85,7 +115,7 @@ def test_thousands_of_lines_from_one_template_are_not_all_compared(spark, monkey
         return line_groups.later_copies(members, tolerance)
 
     monkeypatch.setattr(lines, "later_copies", recording)
-    kept = lines.without_repeated_lines(documents(spark, list(enumerate(filled_in + with_typos))))
+    kept = lines.without_repeated_lines(documents(spark, list(enumerate(filled_in + with_typos))), Tolerance(2))
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(len(codes)))
     assert compared[0] < 10 * len(codes)
 
@@ -105,11 +135,14 @@ def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
 
 
 def test_corpus(spark, corpus):
-    tolerance, by_length, expected = Tolerance(), {}, {}
+    tolerance, by_length, expected, tallies = Tolerance(), {}, {}, {}
     for doc_id, text in sorted(stored_rows(corpus, "documents", "doc_id", "text")):
         expected[doc_id] = []
         for number, line in enumerate(text.split("\n")):
-            near = (other for length in range(len(line) - 2, len(line) + 3) for other in by_length.get(length, ()))
+            reach = tolerance.edits(len(line))
+            tallies[line] = np.bincount([ord(character) % 128 for character in line], minlength=128)
+            alike = (o for length in range(len(line) - reach, len(line) + reach + 1) for o in by_length.get(length, ()))
+            near = (other for other in alike if np.abs(tallies[line] - tallies[other]).sum() <= 2 * reach)
             if words(line) and any(within_edits(line, o, tolerance.edits(min(len(line), len(o)))) for o in near):
                 expected[doc_id].append(number)
             by_length.setdefault(len(line), set()).add(line)
