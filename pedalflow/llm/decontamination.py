@@ -39,16 +39,15 @@ from pedalflow.sources.scratch import lookup_table, materialize
 class Sensitivity:
     """What makes a seed, and what makes a leak.
 
-    A seed is `seed_words` words that chance would bring together less than once in 2**`seed_bits` places, and that
-    are not part of a template, which is anything in more than `template_items` items. The rarest of any
-    `seed_spacing` n-grams in a row is a seed too, so no part of an item lacks one. An alignment is a leak if it earns
-    `min_similarity` of the item's perfect score, or the score of `long_match_words` words in a row.
+    A seed is `seed_words` words that chance would bring together less than once in 2**`seed_bits` places, however
+    many items share them. The rarest of any `seed_spacing` n-grams in a row is a seed too, so no part of an item
+    lacks one. An alignment is a leak if it earns `min_similarity` of the item's perfect score, or the score of
+    `long_match_words` words in a row.
     """
 
     seed_words: int = 3
     seed_bits: float = 28.0
     seed_spacing: int = 3
-    template_items: int = 8
     min_similarity: float = 0.45
     long_match_words: int = 13
 
@@ -133,22 +132,17 @@ def _seeds(items: DataFrame, rows: DataFrame, sensitivity: Sensitivity) -> DataF
 
     word_bits = F.log2((corpus_words + 1) / (F.coalesce("uses", F.lit(0)) + 1))
     in_order = Window.partitionBy("item").orderBy("item_position")
-    spread = item_words.groupBy("gram").agg(F.count_distinct("item").alias("items"))
     grams = (
         item_words.join(counts, "word", "left")
         .withColumn("bits", F.sum(word_bits).over(in_order.rowsBetween(0, sensitivity.seed_words - 1)))
-        .join(spread, "gram")
     )
 
     reach, bits = sensitivity.seed_spacing - 1, F.col("bits")
     opens_run = F.lead("gram", reach).over(in_order).isNotNull() | (F.col("item_position") == 0)
     rarest_of_a_run = bits >= F.min("run_bits").over(in_order.rowsBetween(-reach, 0))
-    # An item that is mostly template has to be sought by its template.
-    in_template = F.col("items") > sensitivity.template_items
-    is_telling = ~in_template | (F.avg(in_template.cast("int")).over(Window.partitionBy("item")) > 0.75)
     return (
         grams.withColumn("run_bits", F.when(opens_run, F.max(bits).over(in_order.rowsBetween(0, reach))))
-        .withColumn("is_seed", ((bits >= sensitivity.seed_bits) | rarest_of_a_run) & is_telling)
+        .withColumn("is_seed", (bits >= sensitivity.seed_bits) | rarest_of_a_run)
         .where("is_seed")
         .select("gram", "item", "item_position")
     )

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,6 +67,14 @@ def test_an_item_in_most_documents_is_still_found_despite_case_and_punctuation(s
     assert bag(leaks, "similarity", "start", "end") == {(1.0, 5, 35): 200}
 
 
+@pytest.mark.parametrize("sharing", [9, 60])
+def test_a_passage_that_many_items_share_leaks_them_all(spark, sharing):
+    passage = prose(900, 40)
+    items = benchmark(spark, [(n, f"{passage} {prose(1000 + n, 20)}") for n in range(sharing)])
+    docs = documents(spark, [(1, f"{prose(1, 50)} {passage}"), (2, prose(2, 90))])
+    assert bag(find_leaks(docs, items), "doc_id", "item_id", "score") == {(1, n, 80): 1 for n in range(sharing)}
+
+
 def test_odd_rows(spark):
     deep_inside = " ".join(words(prose(20, 60_000))[-40:])
     items = [(1, None), (2, ""), (3, "one"), (None, prose(21, 30)), (5, prose(23, 30))]
