@@ -1,55 +1,55 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Seed and extend: an item's rare word n-grams are its seeds, a passage of a document that holds a seed is joined to
-the item, and Smith-Waterman alignment scores the pair. Only those passages are shuffled, never the corpus.
+Seed and extend: an item's rare word pairs are its seeds, and Smith-Waterman alignment scores each passage that holds
+enough of them to be a leak. The seeds are broadcast a shard of the benchmark at a time; the corpus is never shuffled.
 
-An n-gram's rarity comes from the corpus frequencies of its words and not from its own count, because the n-grams of
-an item that leaked into thousands of documents are frequent and must still be seeds.
+A pair's rarity comes from the corpus frequencies of its words and not from its own count, because the pairs of an
+item that leaked into thousands of documents are frequent and are still its best seeds.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.alignment import MATCH, align
-from pedalflow.llm.arrays import (
-    Words,
-    bounds_of,
-    list_column,
-    owners,
-    range_hashes,
-    ranges,
-    run_heads,
-    split_words,
-    text_slices,
-)
+from pedalflow.llm.arrays import Words, bounds_of, list_column, split_words, text_slices
 from pedalflow.llm.bloom import broadcast_filter, might_contain
 from pedalflow.llm.corpus import KEY, boxed, keyed, readable
+from pedalflow.llm.seeds import SeedIndex
 from pedalflow.sources.scratch import lookup_table, materialize
 
+ITEM_WORDS_PER_SHARD = 250_000
+
 
 @dataclass(frozen=True)
 class Sensitivity:
-    """What makes a seed, and what makes a leak.
+    """What makes a leak.
 
-    A seed is `seed_words` words that chance would bring together less than once in 2**`seed_bits` places, however
-    many items share them. The rarest of any `seed_spacing` n-grams in a row is a seed too, so no part of an item
-    lacks one. An alignment is a leak if it earns `min_similarity` of the item's perfect score, or the score of
-    `long_match_words` words in a row.
+    An alignment is a leak if it earns `min_similarity` of the item's perfect score, or the score of
+    `long_match_words` words in a row. Less than the score of `short_match_words` in a row is never one, or any two
+    words of a tiny item would condemn a document.
     """
 
-    seed_words: int = 3
-    seed_bits: float = 28.0
-    seed_spacing: int = 3
     min_similarity: float = 0.45
     long_match_words: int = 13
+    short_match_words: int = 3
+
+    def __post_init__(self) -> None:
+        if self.short_match_words < 2:
+            raise ValueError("short_match_words must be at least 2.")
+
+    def least_score(self, item_words: int) -> int:
+        """The score from which an item of this length has leaked."""
+        scores = range(MATCH * self.short_match_words, MATCH * self.long_match_words)
+        similar = (score for score in scores if score / (MATCH * item_words) >= self.min_similarity)
+        return next(similar, max(scores.start, scores.stop))
 
 
 DEFAULT_SENSITIVITY = Sensitivity()
@@ -61,8 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity =
     `benchmark` has item_id and text. Words are compared in lower case and without punctuation; start and end count
     such words of the document. Of several places the best is given, and the first among equals.
 
-    Null and empty texts, and items shorter than a seed, match nothing. Null ids pass through. Rows equal in id and
-    text are reported once. Other columns are ignored.
+    Null and empty texts, and items under `short_match_words`, match nothing. Null ids pass through. Rows equal in id
+    and text are reported once. Other columns are ignored.
     """
     return _leaks(docs, benchmark, sensitivity).drop(*KEY)
 
@@ -76,40 +76,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivit
 def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     rows = keyed(docs)
     named = benchmark.select("item_id", F.xxhash64(readable()).alias("item"), readable().alias("text"))
-    items = materialize(
-        named.select("item", "text")
-        .distinct()
-        .mapInArrow(
-            partial(_item_batches, seed_words=sensitivity.seed_words), "item long, words array<long>, grams array<long>"
-        )
-    )
-    seeds = lookup_table(_seeds(items, rows, sensitivity))
-    longest_item = items.select(F.max(F.size("words"))).first()[0] or 0
-    passages = materialize(
-        rows.mapInArrow(
-            partial(
-                _passage_batches,
-                seeds=broadcast_filter(seeds.select("gram")),
-                seed_words=sensitivity.seed_words,
-                reach=2 * longest_item,
-            ),
-            "doc_id long, rank long, variant long, origin long, passage array<long>,"
-            " hits array<struct<gram: long, position: long>>",
-        ).withColumn("passage_id", F.monotonically_increasing_id())
-    )
-    pairs = (
-        passages.select("passage_id", F.inline("hits"))
-        .join(seeds, "gram")
-        .groupBy("passage_id", "item")
-        .agg(F.sort_array(F.collect_set(F.expr("position - item_position"))).alias("diagonals"))
-    )
-    aligned = (
-        pairs.join(lookup_table(items.select("item", "words")), "item")
-        .join(passages.drop("hits"), "passage_id")
-        .mapInArrow(
-            partial(_alignment_batches, sensitivity=sensitivity),
-            "doc_id long, rank long, variant long, item long, score long, similarity double, start long, end long",
-        )
+    distinct = named.select("item", "text").distinct()
+    items = _with_word_counts(materialize(distinct.mapInArrow(_item_batches, "item long, words array<long>")), rows)
+    shards = (items.select(F.sum(F.size("words"))).first()[0] or 0) // ITEM_WORDS_PER_SHARD + 1
+    aligned = reduce(
+        lambda some, more: some.union(more),
+        (_alignments(rows, items.where(F.pmod("item", shards) == shard), sensitivity) for shard in range(shards)),
     )
     best = F.max_by(F.struct("score", "similarity", "start", "end"), F.struct("score", -F.col("start")))
     return (
@@ -120,32 +92,38 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> D
     )
 
 
-def _seeds(items: DataFrame, rows: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """(gram, item, item_position) for the rare n-grams of every item, by word counts over the whole corpus."""
-    item_words = items.select("item", F.posexplode(F.arrays_zip("words", "grams")).alias("item_position", "at"))
-    item_words = item_words.selectExpr("item", "item_position", "at.words AS word", "at.grams AS gram")
+def _with_word_counts(items: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each item that has `words`, with the `uses` of each of them in the whole corpus."""
+    item_words = items.select("item", F.posexplode("words").alias("position", "word"))
     tallies = rows.select("text").mapInArrow(
         partial(_tally_batches, wanted=broadcast_filter(item_words.select("word"))), "word long, uses long"
     )
     counts = materialize(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
-    corpus_words = counts.select(F.sum("uses")).first()[0] or 0
-
-    word_bits = F.log2((corpus_words + 1) / (F.coalesce("uses", F.lit(0)) + 1))
-    in_order = Window.partitionBy("item").orderBy("item_position")
-    grams = (
+    return materialize(
         item_words.join(counts, "word", "left")
-        .withColumn("bits", F.sum(word_bits).over(in_order.rowsBetween(0, sensitivity.seed_words - 1)))
+        .fillna(0, "uses")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "word", "uses"))).alias("counted"))
+        .selectExpr("item", "counted.word AS words", "counted.uses AS uses")
     )
 
-    reach, bits = sensitivity.seed_spacing - 1, F.col("bits")
-    opens_run = F.lead("gram", reach).over(in_order).isNotNull() | (F.col("item_position") == 0)
-    rarest_of_a_run = bits >= F.min("run_bits").over(in_order.rowsBetween(-reach, 0))
-    return (
-        grams.withColumn("run_bits", F.when(opens_run, F.max(bits).over(in_order.rowsBetween(0, reach))))
-        .withColumn("is_seed", (bits >= sensitivity.seed_bits) | rarest_of_a_run)
-        .where("is_seed")
-        .select("gram", "item", "item_position")
+
+def _alignments(rows: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The leaks of one shard of items. A document can have several places for an item."""
+    shard = items.toArrow()
+    words, uses = (pc.list_flatten(shard[name]).to_numpy() for name in ("words", "uses"))
+    sizes = pc.list_value_length(shard["words"]).to_numpy()
+    thresholds = np.array([sensitivity.least_score(size) for size in sizes.tolist()], np.int64)
+    index = SeedIndex(words.view(np.uint64), uses, bounds_of(sizes), thresholds)
+    sought = rows.sparkSession.sparkContext.broadcast((shard["item"].to_numpy(), index))
+    aligned = materialize(
+        rows.mapInArrow(
+            partial(_alignment_batches, sought=sought),
+            "doc_id long, rank long, variant long, item long, score long, similarity double, start long, end long",
+        )
     )
+    sought.unpersist()
+    return aligned
 
 
 def _plain_words(strings: pa.Array) -> Words:
@@ -159,72 +137,31 @@ def _plain_words(strings: pa.Array) -> Words:
     return Words(vocabulary, words.codes[kept], bounds_of(kept)[words.bounds])
 
 
-def _item_batches(batches: Iterator[pa.RecordBatch], seed_words: int) -> Iterator[pa.RecordBatch]:
+def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = _plain_words(batch["text"])
-        hashes, starts = words.hashes(), words.window_starts(seed_words)
-        grams = range_hashes(hashes, starts, starts + seed_words)
-        yield pa.record_batch(
-            {
-                "item": batch["item"],
-                "words": list_column(words.bounds, hashes.view(np.int64)),
-                "grams": list_column(np.searchsorted(starts, words.bounds), grams.view(np.int64)),
-            }
-        )
+        hashes = list_column(words.bounds, words.hashes().view(np.int64))
+        yield pa.record_batch({"item": batch["item"], "words": hashes})
 
 
 def _tally_batches(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Count the wanted words, and all others together under a null word."""
     for batch in text_slices(batches):
-        words = _plain_words(batch["text"])
-        hashes = words.hashes()
+        hashes = _plain_words(batch["text"]).hashes()
         found, uses = np.unique(hashes[might_contain(wanted.value, hashes)].view(np.int64), return_counts=True)
-        with_rest = pa.concat_arrays([pa.array(found), pa.nulls(1, pa.int64())])
-        yield pa.record_batch({"word": with_rest, "uses": np.append(uses, len(hashes) - uses.sum())})
+        yield pa.record_batch({"word": found, "uses": uses})
 
 
-def _passage_batches(
-    batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int, reach: int
-) -> Iterator[pa.RecordBatch]:
-    """The words within `reach` of each possible seed, with overlapping stretches of one document merged."""
+def _alignment_batches(batches: Iterator[pa.RecordBatch], sought: Broadcast) -> Iterator[pa.RecordBatch]:
+    names, index = sought.value
     for batch in text_slices(batches):
-        words = _plain_words(batch["text"])
-        hashes, positions = words.hashes(), words.window_starts(seed_words)
-        grams = range_hashes(hashes, positions, positions + seed_words)
-        passing = might_contain(seeds.value, grams)
-        positions, grams = positions[passing], grams[passing].view(np.int64)
-        rows = owners(words.bounds, positions)
-
-        heads = run_heads(rows) | (np.diff(positions, prepend=0) > 2 * reach)
-        firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
-        rows = rows[firsts]
-        starts = np.maximum(positions[firsts] - reach, words.bounds[rows])
-        lengths = np.minimum(positions[lasts] + reach, words.bounds[rows + 1]) - starts
-        hits = pa.StructArray.from_arrays([grams, positions - starts[np.cumsum(heads) - 1]], ["gram", "position"])
-        found = {
-            "origin": starts - words.bounds[rows],
-            "passage": list_column(bounds_of(lengths), hashes[ranges(starts, lengths)].view(np.int64)),
-            "hits": list_column(np.append(firsts, len(hits)), hits),
-        }
+        words, leaks = _plain_words(batch["text"]), []
+        hashes = words.hashes()
+        for row, item, origin, stop in index.places(hashes, words.bounds):
+            score, start, end = align(index.words[index.bounds[item] : index.bounds[item + 1]], hashes[origin:stop])
+            if score >= index.thresholds[item]:
+                before = origin - words.bounds[row]
+                leaks.append((row, item, score, before + start, before + end))
+        rows, items, scores, starts, ends = np.array(leaks, np.int64).reshape(-1, 5).T
+        similarities = scores / (MATCH * np.diff(index.bounds)[items])
+        found = {"item": names[items], "score": scores, "similarity": similarities, "start": starts, "end": ends}
         yield pa.record_batch({name: batch[name].take(rows) for name in ("doc_id", *KEY)} | found)
-
-
-def _best_alignment(item: np.ndarray, passage: np.ndarray, diagonals: np.ndarray) -> tuple[int, int, int]:
-    """Align around each cluster of seeds. A seed's diagonal is where it says that the item starts in the passage."""
-    found = []
-    for cluster in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 3 * len(item)) + 1):
-        origin = max(cluster[0] - len(item), 0)
-        score, start, end = align(item, passage[origin : cluster[-1] + 2 * len(item)])
-        found.append((score, origin + start, origin + end))
-    return max(found, key=lambda alignment: alignment[0])
-
-
-def _alignment_batches(batches: Iterator[pa.RecordBatch], sensitivity: Sensitivity) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        arguments = ((cell.values.to_numpy() for cell in batch[name]) for name in ("words", "passage", "diagonals"))
-        scores, starts, ends = np.array(list(map(_best_alignment, *arguments)), np.int64).reshape(-1, 3).T
-        similarities = scores / (MATCH * batch["words"].value_lengths().to_numpy())
-        origins = batch["origin"].to_numpy()
-        found = {"score": scores, "similarity": similarities, "start": origins + starts, "end": origins + ends}
-        leaks = (similarities >= sensitivity.min_similarity) | (scores >= MATCH * sensitivity.long_match_words)
-        yield pa.record_batch({name: batch[name] for name in ("doc_id", *KEY, "item")} | found).filter(leaks)

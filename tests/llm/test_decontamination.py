@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pedalflow.llm import queries
+from pedalflow.llm import decontamination, queries, seeds
 from pedalflow.llm.alignment import align
 from pedalflow.llm.decontamination import decontaminate, find_leaks
 from pedalflow.sources.tables import small_table
@@ -75,6 +75,35 @@ def test_a_passage_that_many_items_share_leaks_them_all(spark, sharing):
     assert bag(find_leaks(docs, items), "doc_id", "item_id", "score") == {(1, n, 80): 1 for n in range(sharing)}
 
 
+@pytest.mark.parametrize("shard_words", [50, 1000])
+def test_copies_without_three_unchanged_words_in_a_row_are_found(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(decontamination, "ITEM_WORDS_PER_SHARD", shard_words)
+    short, long = words(prose(900, 24)), words(prose(901, 60))
+    copies = [
+        ["zz" if at % 3 == 2 else word for at, word in enumerate(short)],
+        [f"{word} zz" for word in short],
+        ["zz" if at % 2 else word for at, word in enumerate(long)],
+        long[::2],
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, copies))))
+    leaks = find_leaks(docs, benchmark(spark, [(0, " ".join(short)), (1, " ".join(long))]))
+    assert set(bag(leaks, "doc_id", "item_id", "score")) == {(0, 0, 25), (1, 0, 25), (2, 1, 31), (3, 1, 31)}
+
+
+def test_seeds_lead_to_the_best_alignment_whenever_it_reaches_the_threshold(monkeypatch):
+    monkeypatch.setattr(seeds, "_SLICE_HITS", 8)
+    random = np.random.default_rng(1)
+    for _ in range(2000):
+        vocabulary = random.integers(0, 2**63, random.integers(2, 25), np.uint64)
+        item, text = (random.choice(vocabulary, random.integers(3, most)) for most in (25, 120))
+        best = align(item, text).score
+        if best >= 4:
+            uses = random.integers(0, 99, len(item))
+            index = seeds.SeedIndex(item, uses, np.array([0, len(item)]), np.array([best]))
+            places = index.places(text, np.array([0, len(text)]))
+            assert max(align(item, text[start:end]).score for _, _, start, end in places) == best
+
+
 def test_odd_rows(spark):
     deep_inside = " ".join(words(prose(20, 60_000))[-40:])
     items = [(1, None), (2, ""), (3, "one"), (None, prose(21, 30)), (5, prose(23, 30))]
