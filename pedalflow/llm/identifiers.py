@@ -17,7 +17,7 @@ PATTERNS = {
 _TELLTALES = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 
 
-def find_identifiers(rows: DataFrame, context_chars: int) -> DataFrame:
+def find_identifiers(rows: DataFrame) -> DataFrame:
     """The valid leftmost, non-overlapping matches of each kind in `keyed` rows, with the columns of `located`."""
     text = F.col("text")
     searches = F.array(
@@ -28,7 +28,7 @@ def find_identifiers(rows: DataFrame, context_chars: int) -> DataFrame:
     )
     searched = rows.where(text.rlike("[@0-9]")).select(*KEY, F.inline(searches))
     valid = F.transform("search.values", lambda value, index: F.when(_is_valid(F.col("kind"), value), index))
-    return located(with_computed(searched, wanted=F.array_compact(valid)), context_chars)
+    return located(with_computed(searched, wanted=F.array_compact(valid)))
 
 
 def search(pattern: str) -> Column:
@@ -37,24 +37,17 @@ def search(pattern: str) -> Column:
     return F.struct(values.alias("values"), F.split("text", pattern).alias("gaps"))
 
 
-def located(searched: DataFrame, context_chars: int = 0) -> DataFrame:
+def located(searched: DataFrame) -> DataFrame:
     """One row per match of each (rank, variant, kind, search) whose index is in the ascending array `wanted`.
 
-    Adds value, start and end in code points, and up to `context_chars` of the gaps `before` and `after` it. The
-    matches of a repeated document are given once.
+    Adds its index, value, start and end in code points. The matches of a repeated document are given once.
     """
     values, gaps = F.col("search.values"), F.col("search.gaps")
 
     def described(index: Column, turn: Column) -> Column:
         previous = F.coalesce(F.get("wanted", turn - 1), F.lit(-1))
         passed = F.concat_ws("", *(F.slice(pieces, previous + 2, index - previous) for pieces in (values, gaps)))
-        return F.struct(
-            index.alias("index"),
-            values[index].alias("value"),
-            F.length(passed).alias("advance"),
-            F.right(gaps[index], F.lit(context_chars)).alias("before"),
-            F.left(gaps[index + 1], F.lit(context_chars)).alias("after"),
-        )
+        return F.struct(index.alias("index"), values[index].alias("value"), F.length(passed).alias("advance"))
 
     matches = searched.select(*KEY, "kind", F.inline(F.transform("wanted", described)))
     so_far = Window.partitionBy(*KEY, "kind").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
@@ -62,7 +55,7 @@ def located(searched: DataFrame, context_chars: int = 0) -> DataFrame:
         matches.distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
-        .drop("index", "advance")
+        .drop("advance")
     )
 
 

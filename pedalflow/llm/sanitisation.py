@@ -33,14 +33,13 @@ _SPANS = "array<struct<start: long, end: long, kind: string>>"
 class DisclosureLimits:
     """When a term gives an entity away.
 
-    The two co-occur if at most `context_chars` lie between the entity and the far end of the term. Unless they do so
-    in `min_support` different texts it may be chance, and the term is sanitised only beside the entity.
+    The two co-occur if one document holds both, however far apart. Unless they do so in `min_support` different
+    texts it may be chance, and the term is sanitised only in the documents that hold the entity.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.98
     min_support: int = 3
-    context_chars: int = 80
 
 
 DEFAULT_LIMITS = DisclosureLimits()
@@ -54,7 +53,7 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> Data
     with the result for its own text. Other columns are ignored.
     """
     rows = keyed(docs)
-    identifiers = materialize(find_identifiers(rows, limits.context_chars))
+    identifiers = materialize(find_identifiers(rows))
     terms = _term_spans(rows, identifiers, limits)
     earlier = Window.partitionBy(*KEY).orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
     by_document = (
@@ -76,8 +75,8 @@ def sanitise(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> Data
 def revealing_terms(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS) -> DataFrame:
     """The lower-case terms that `sanitise` acts on everywhere: term, largest `disclosure`, and `kind` of action."""
     rows = keyed(docs)
-    identifiers = materialize(find_identifiers(rows, limits.context_chars))
-    attested = _attested(_disclosing_neighbours(rows, identifiers, _term_counts(rows), limits), limits)
+    identifiers = materialize(find_identifiers(rows))
+    attested = _attested(_disclosing_terms(rows, identifiers, _term_counts(rows), limits), limits)
     return attested.select("term", "disclosure", _action(F.col("disclosure"), limits).alias("kind"))
 
 
@@ -86,32 +85,66 @@ def _terms() -> Column:
 
 
 def _term_counts(rows: DataFrame) -> DataFrame:
-    terms = rows.select(F.explode(F.array_distinct(_terms())).alias("term"))
-    return materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")))
+    """In how many documents each term is. As for entities, a document that is stored several times counts once."""
+    repeated = lookup_table(rows.groupBy(*KEY).agg(F.count("*").alias("copies")).where("copies > 1"))
+    share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
+    terms = rows.join(repeated, KEY, "left").select(share, F.explode(F.array_distinct(_terms())).alias("term"))
+    return materialize(terms.groupBy("term").agg(F.round(F.sum("share")).cast("long").alias("with_term")))
 
 
-def _disclosing_neighbours(
+def _common_terms(term_counts: DataFrame) -> DataFrame:
+    all_uses = term_counts.select(F.sum("with_term")).first()[0] or 0
+    is_short = F.octet_length("term") <= SHORT_TERM_BYTES
+    return term_counts.where((F.col("with_term") > max(all_uses / COMMON_TERMS, 1)) & is_short)
+
+
+def _disclosure(documents: int) -> Column:
+    # One imagined document that has the term but not the entity keeps small counts from looking certain.
+    information = F.log((documents + 1) / F.col("with_entity"))
+    return (F.log(F.col("with_both") / (F.col("with_term") + 1)) + information) / information
+
+
+def _holders(identifiers: DataFrame) -> DataFrame:
+    """Each document with each `entity` that it holds, and `with_entity`, the number of documents that do.
+
+    Entities that are in just the same documents are disclosed alike, so they are one: a long list of addresses is
+    then not multiplied by its terms.
+    """
+    mentions = identifiers.select(*KEY, _entity(F.col("kind"), F.col("value")).alias("name")).distinct()
+    entities = materialize(
+        mentions.groupBy("name").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64(*KEY)).alias("entity"))
+    )
+    return materialize(salted_join(mentions, entities, ["name"], "with_entity").drop("name").distinct())
+
+
+def _disclosing_terms(
     rows: DataFrame, identifiers: DataFrame, term_counts: DataFrame, limits: DisclosureLimits
 ) -> DataFrame:
-    """The places where a term stands beside an entity that it gives away, with its `disclosure` and `support`."""
-    mentions = identifiers.withColumn("entity", _entity(F.col("kind"), F.col("value")))
-    entities = materialize(mentions.groupBy("entity").agg(F.count_distinct(*KEY).alias("with_entity")))
-    neighbours = materialize(_neighbours(mentions, limits.context_chars))
-    # One imagined document that has the term but not the entity keeps small counts from looking certain.
-    information = F.log((rows.count() + 1) / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / (F.col("with_term") + 1)) + information
-    pairs = (
-        neighbours.groupBy("entity", "term", "variant")
-        .agg(F.count_distinct("rank").alias("copies"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+    """Each document's terms that give one of its entities away, with their `disclosure` and `support`."""
+    documents, holders = rows.select(*KEY).distinct().count(), _holders(identifiers)
+    # A term with more uses than this would fall short even if it were in all of the entity's documents.
+    least_share = F.pow(F.col("with_entity") / (documents + 1), 1 - limits.generalise_from)
+    most_uses = F.col("with_entity") / least_share
+    ceilings = lookup_table(holders.groupBy(*KEY).agg(F.max(most_uses).alias("ceiling")))
+    uses = (
+        rows.join(ceilings, KEY)
+        .select(*KEY, "ceiling", F.explode(F.array_distinct(_terms())).alias("term"))
+        .join(F.broadcast(_common_terms(term_counts)), "term", "left")
+        .where("with_term IS NULL OR with_term <= ceiling")
+        .drop("with_term")
     )
+    rare = salted_join(uses, term_counts, ["term"], "with_term").where("with_term <= ceiling").drop("ceiling")
+    together = materialize(rare.distinct().join(holders, KEY).where(F.col("with_term") <= most_uses))
+    pair = ["entity", "term", "with_entity", "with_term"]
     disclosing = materialize(
-        salted_join(salted_join(pairs, term_counts, ["term"], "with_term"), entities, ["entity"], "with_entity")
-        .withColumn("disclosure", mutual_information / information)
+        together.groupBy(*pair, "variant")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*pair)
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("support"))
+        .withColumn("disclosure", _disclosure(documents))
         .where(F.col("disclosure") >= limits.generalise_from)
     )
-    return salted_join(neighbours, disclosing, ["entity", "term"], "with_both")
+    return materialize(salted_join(together.select(*KEY, "entity", "term"), disclosing, pair[:2], "with_both"))
 
 
 def _attested(disclosing: DataFrame, limits: DisclosureLimits) -> DataFrame:
@@ -129,45 +162,31 @@ def _entity(kind: Column, value: Column) -> Column:
     return F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
 
 
-def _neighbours(mentions: DataFrame, context_chars: int) -> DataFrame:
-    """Each term `before` and `after` a mention, with its start and end. Words that the limit cut are left out."""
-
-    def whole_words(side: str, cut_word: str) -> Column:
-        return F.when(F.length(side) < context_chars, F.col(side)).otherwise(F.regexp_replace(side, cut_word, ""))
+def _term_spans(rows: DataFrame, identifiers: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The disclosing terms in their entities' documents, and the attested ones wherever they are."""
+    term_counts, columns = _term_counts(rows), [*KEY, "index", "disclosure"]
+    disclosing = _disclosing_terms(rows, identifiers, term_counts, limits)
+    numbered = F.posexplode(_terms()).alias("index", "term")
 
-    before, after = whole_words("before", r"^\S+"), whole_words("after", r"\S+\z")
-    sides = F.stack(F.lit(2), before, F.col("start") - F.length(before), after, F.col("end")).alias("text", "origin")
-    so_far = (F.slice(f"search.{pieces}", 1, F.col("index") + 1) for pieces in ("values", "gaps"))
-    return (
-        with_computed(mentions.select("entity", *KEY, sides), search=search(TERM))
-        .select("*", F.posexplode("search.values").alias("index", "value"))
-        .withColumn("end", F.col("origin") + F.length(F.concat_ws("", *so_far)))
-        .selectExpr("entity", *KEY, "lower(value) AS term", "end - length(value) AS start", "end")
-    )
+    own = lookup_table(disclosing.groupBy(*KEY, "term").agg(F.max("disclosure").alias("disclosure")))
+    holding = rows.join(lookup_table(disclosing.select(*KEY).distinct()), KEY, "semi")
+    beside = holding.select(*KEY, numbered).join(own, [*KEY, "term"])
 
+    attested = lookup_table(_attested(disclosing, limits))
+    harmless = F.broadcast(_common_terms(term_counts).join(attested, "term", "anti").select("term"))
+    uses = rows.select(*KEY, numbered).join(harmless, "term", "anti")
+    anywhere = salted_join(uses, attested, ["term"], "with_term")
 
-def _term_spans(rows: DataFrame, identifiers: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """The disclosing terms beside their entities, and the attested ones wherever they are."""
-    term_counts, columns = _term_counts(rows), [*KEY, "start", "end", "disclosure"]
-    beside = _disclosing_neighbours(rows, identifiers, term_counts, limits)
-    anywhere = _places_of(lookup_table(_attested(beside, limits)), rows, term_counts)
     places = beside.select(columns).union(anywhere.select(columns))
-    return places.groupBy(*KEY, "start", "end").agg(_action(F.max("disclosure"), limits).alias("kind"))
+    actions = places.groupBy(*KEY, "index").agg(_action(F.max("disclosure"), limits).alias("kind"))
+    return _with_offsets(materialize(actions), rows)
 
 
-def _places_of(sought: DataFrame, rows: DataFrame, term_counts: DataFrame) -> DataFrame:
-    """Every place of a sought term. Offsets are worked out only in the documents that have one."""
-    all_uses = term_counts.select(F.sum("with_term")).first()[0] or 0
-    is_common = (F.col("with_term") > max(all_uses / COMMON_TERMS, 1)) & (F.octet_length("term") <= SHORT_TERM_BYTES)
-    harmless = F.broadcast(term_counts.where(is_common).join(sought, "term", "anti").select("term"))
-    uses = rows.select(*KEY, F.posexplode(_terms()).alias("index", "term")).join(harmless, "term", "anti")
-    holders = lookup_table(
-        salted_join(uses, sought, ["term"], "with_term", "semi")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("index")).alias("wanted"))
-    )
-    searched = with_computed(rows.join(holders, KEY), kind=F.lit("term"), search=search(TERM))
-    return salted_join(located(searched).withColumn("term", F.lower("value")), sought, ["term"], "with_term")
+def _with_offsets(actions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replace each term's `index` by its start and end, which are worked out only in the documents concerned."""
+    wanted = lookup_table(actions.groupBy(*KEY).agg(F.sort_array(F.collect_list("index")).alias("wanted")))
+    searched = with_computed(rows.join(wanted, KEY), kind=F.lit("term"), search=search(TERM))
+    return located(searched).drop("kind").join(actions, [*KEY, "index"]).select(*KEY, "start", "end", "kind")
 
 
 def _rewritten(text: Column, spans: Column) -> Column:

@@ -52,6 +52,20 @@ def test_very_long_runs_and_very_many_matches(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
 
+def test_a_term_is_linked_to_an_identifier_anywhere_in_its_document(spark):
+    body = prose(1, 60)
+    rows = [(-n, f"{body} room") for n in range(1, 2500)]
+    rows += [(n, f"jq@example.org {body}{'!' * n} Quillon") for n in range(3)]
+    rows += [(3, "Quillon"), *[(4, "Vantry, room 12, 4111 1111 1111 1111")] * 2, (5, f"Marlowe {body} 10.0.0.1")]
+    cleaned = dict(bag(sanitise(documents(spark, rows)), "doc_id", "text").keys())
+    assert cleaned == dict(rows) | {
+        **{n: f"[EMAIL] {body}{'!' * n} [TERM]" for n in range(3)},
+        3: "[TERM]",
+        4: "[TERM], room 12, [CARD]",
+        5: f"[TERM] {body} [IP]",
+    }
+
+
 def test_terms_that_give_an_identifier_away_go_also_where_it_is_absent(spark):
     rows = [(-n, f"the {prose(n, 20)}") for n in range(2500)]
     rows += [(1000 + n, f"the Quillon wrote{n} from jq@example.org") for n in range(60)]
