@@ -22,6 +22,7 @@ from pedalflow.llm.tokenizing import BatchTokenizer
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 DOCUMENTS_PER_STREAM = 32_768
+TEXT_BYTES_PER_STREAM = 128 << 20
 ID_BYTES = 4
 
 
@@ -67,8 +68,12 @@ def pack_documents(
 
 
 def stream_count(docs: DataFrame) -> int:
-    """How many independent packers to use. Each leaves some sequences open, so each gets many documents."""
-    return docs.count() // DOCUMENTS_PER_STREAM + 1
+    """How many independent packers to use, so that neither many documents nor long ones overload a task.
+
+    Each packer leaves some sequences open, so there are no more of them than that takes.
+    """
+    documents, text_bytes = docs.select(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(documents // DOCUMENTS_PER_STREAM, (text_bytes or 0) // TEXT_BYTES_PER_STREAM) + 1
 
 
 def cut_pieces(

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pedalflow.llm import packing, queries, tokenizing
-from tests.llm.support import ODD_TEXTS, bag, documents, odd_rows, stored_rows
+from tests.llm.support import ODD_TEXTS, bag, documents, odd_rows, prose, stored_rows
 
 
 def direct_pieces(rows, capacity):
@@ -82,6 +82,16 @@ def test_odd_rows_come_back_from_their_sequences_whatever_the_partitioning(spark
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == padding
 
 
+def test_a_few_long_documents_are_spread_over_streams(spark, monkeypatch):
+    assert packing.stream_count(spark.range(300).selectExpr("repeat(string(id % 10), 1000000) AS text")) == 3
+
+    rows = [(n, prose(n, 3000)) for n in range(2)]
+    monkeypatch.setattr(packing, "TEXT_BYTES_PER_STREAM", sum(len(text) for _, text in rows) // 3)
+    pieces = packing.pack_documents(documents(spark, rows), queries.default_tokenizer_path(), capacity=96).collect()
+    assert {p.sequence_id % 4 for p in pieces} == {0, 1, 2, 3} and max(gapless_fills(pieces)) == 96
+    assert Counter((p.doc_id, p.start, p.doc_tokens, p.ids) for p in pieces) == Counter(direct_pieces(rows, 96))
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert packing.pack_documents(documents(spark, []), queries.default_tokenizer_path()).isEmpty()
 
