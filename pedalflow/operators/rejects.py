@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.operators.trips import packed_copy, trip_defect, type_trips
+from pedalflow.operators.trips import may_repeat, packed_copy, trip_defect, type_trips
 from pedalflow.sources.scratch import materialize
 
 
@@ -16,16 +16,10 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that are not clean trips, unchanged, with their outcome: duplicate or a `trip_defect`.
 
-    Most rides have a single row, which only needs checking. Just the others' rows compete for their ride.
+    Most rides have a single, sound row, which the scan drops. Just the others' rows are stored and shuffled.
     """
-    repeated, is_repeated = repeated_ids(raw), F.expr("ride_id <=> repeated_id")
-    broken_singles = (
-        type_trips(raw.withColumn("original", F.struct(*raw.columns)), "original")
-        .select("original.*", trip_defect().alias("outcome"))
-        .where("outcome IS NOT NULL")
-        .join(repeated, is_repeated, "left_anti")
-    )
-    return broken_singles.unionByName(_lost_copies(raw.join(repeated, is_repeated, "left_semi")))
+    typed = type_trips(raw.withColumn("original", F.struct(*raw.columns)), "original")
+    return _lost_copies(typed.where(may_repeat(raw) | trip_defect().isNotNull()).select("original.*"))
 
 
 def _lost_copies(copies: DataFrame) -> DataFrame:

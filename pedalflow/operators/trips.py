@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions import clock
 from pedalflow.functions.geo import in_service_area
 from pedalflow.functions.parsing import parse_number, parse_time
+from pedalflow.operators.membership import might_be_among
 from pedalflow.schemas import RIDER_TYPES
 
 # Limits of a plausible trip: clock hours crossed, and seconds for a bike that went nowhere.
@@ -50,6 +51,15 @@ def unpack_copy(rides: DataFrame, packed: str, *carried: str) -> DataFrame:
     return rides.selectExpr("ride_id", *fields, *carried)
 
 
+def may_repeat(rows: DataFrame) -> Column:
+    """True for every ride_id, null included, that more than one of the rows has, and for a few others.
+
+    The ids are counted at once, by shuffling only their hashes.
+    """
+    digest = F.xxhash64("ride_id")
+    return might_be_among(digest, rows.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"))
+
+
 def choose_copies(typed: DataFrame) -> DataFrame:
     """One row per ride_id, all null ids being one ride, with the number of copies that it stands for.
 

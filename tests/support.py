@@ -176,6 +176,24 @@ def started_ahead(request: pytest.FixtureRequest, queries: Mapping[str, Callable
         pool.shutdown(cancel_futures=True)
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle file that a local session has on disk."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes of the shuffle files that a job leaves behind when nothing is small enough to broadcast."""
+    earlier = shuffle_files(spark)
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
+        job()
+    return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last."""
     if isinstance(table, DataFrame):
