@@ -120,6 +120,13 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     return valid_trips(choose_copies(type_trips(raw)))
 
 
+def clean_trips_in_bulk(raw: DataFrame) -> DataFrame:
+    """The `clean_trips`, shuffling only the rides that `may_repeat`. That takes two more scans of the raw table."""
+    repeats = may_repeat(raw)
+    chosen = choose_copies(type_trips(raw.where(repeats))).drop("copies")
+    return valid_trips(type_trips(raw.where(~repeats)).union(chosen))
+
+
 def clean_movements(raw: DataFrame) -> DataFrame:
     """The `clean_trips` without coordinates and rider type, which are then neither read nor shuffled.
 

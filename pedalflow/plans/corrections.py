@@ -11,8 +11,9 @@ from pedalflow.concurrency import together
 from pedalflow.functions.clock import midnight, on_dates
 from pedalflow.functions.parsing import parse_time
 from pedalflow.operators import marts
+from pedalflow.operators.membership import might_be_among
 from pedalflow.operators.period import distinct_dates
-from pedalflow.operators.trips import clean_trips, clean_trips_between
+from pedalflow.operators.trips import clean_trips_between, clean_trips_in_bulk
 from pedalflow.plans.build import build_models, store_models
 from pedalflow.plans.changes import Changes, displacements, packed_copies
 from pedalflow.plans.incremental import apply_changes
@@ -98,11 +99,11 @@ def withdraw_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     if apart.put(version.edition, lines.where(leaves).drop("faulty", "line_text", "reason")):
         withdrawn = apart.read_batch(version.edition)
         stored.replace([Load(lines.where(~leaves).drop("faulty"), stored.files())])
-        affected = lookup_table(withdrawn.selectExpr("ride_id AS affected_id").distinct())
-        others = stored.read().join(affected, F.expr("ride_id <=> affected_id"), "semi")
+        # A ride that passes by chance keeps all its copies, and so does not change.
+        others = stored.read().where(might_be_among(F.col("ride_id"), withdrawn.select("ride_id")))
         copies = packed_copies(withdrawn, was=True, stays=False).union(packed_copies(others, was=True, stays=True))
         with materialized(displacements(copies)) as rides:
-            changes = Changes(version.stamp, stored.stamp_after(1), rides, lambda: clean_trips(stored.read()))
+            changes = Changes(version.stamp, stored.stamp_after(1), rides, lambda: clean_trips_in_bulk(stored.read()))
             apply_changes(warehouse, changes)
     build_models(Models.of(warehouse), ["marts"])
 

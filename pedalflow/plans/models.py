@@ -29,6 +29,8 @@ DEFINITIONS = {
     "fct_hourly_pattern": Definition(marts.hourly_pattern, ("hourly_rides",)),
     "fct_rider_summary": Definition(durations.rider_summary, ("duration_rides",)),
 }
+# How a warehouse gets the same rows with less shuffling. Unlike the definitions, these start a job when called.
+_IN_BULK = {"stg_trips": trips.clean_trips_in_bulk}
 
 CONDITIONS = ("stg_weather", "stg_holidays")
 DATED_MARTS = ("fct_daily_demand", "fct_daypart_demand")
@@ -85,7 +87,7 @@ class Models:
     def derive(self, name: str) -> DataFrame:
         """The model as its inputs now give it, whether or not an earlier version is stored."""
         compute, inputs = DEFINITIONS[name]
-        return compute(*(self[needed] for needed in inputs))
+        return _IN_BULK.get(name, compute)(*(self[needed] for needed in inputs))
 
     def stamp(self, name: str) -> str | None:
         """The stamps of the raw tables behind a model. Without those tables, the stored model's own is trusted."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pedalflow.functions.clock import date_of, on_dates
+from pedalflow.operators.membership import might_be_among
 from pedalflow.sources.editions import Editions, Version, new_stamp
 from pedalflow.sources.folders import child_names
 from pedalflow.sources.scratch import scratch_folder
@@ -133,11 +134,12 @@ class Table:
     def merge(self, rows: DataFrame, keys: DataFrame, dates: Collection[date], stamp: str | None = None) -> None:
         """Drop the stored rows whose key is in the one-column frame `keys`, null included, and add `rows`.
 
-        `dates` must hold the date of every row that is dropped or added.
+        `dates` must hold the date of every row that is dropped or added. Few of the rows that stay are shuffled.
         """
-        (key,) = keys.columns
-        same_key = F.col(key).eqNullSafe(F.col("merged_key"))
-        self._update(rows, self._read_around(dates).join(keys.toDF("merged_key"), same_key, "anti"), dates, stamp)
+        (key,), stored = keys.columns, self._read_around(dates)
+        at_risk = might_be_among(F.col(key), keys.select(F.col(key).cast(stored.schema[key].dataType)))
+        spared = stored.where(at_risk).join(keys.toDF("merged_key"), F.col(key).eqNullSafe(F.col("merged_key")), "anti")
+        self._update(rows.unionByName(spared), stored.where(~at_risk), dates, stamp)
 
     def _version(self) -> Version:
         if version := self.editions.current():

@@ -9,7 +9,12 @@ from random import Random
 import pytest
 
 from pedalflow.operators.rejects import removed_rows
-from tests.support import frame, rows_of, shuffled_bytes, trip
+from pedalflow.operators.trips import clean_trips
+from pedalflow.plans.build import build_models
+from pedalflow.plans.corrections import withdraw_loads
+from pedalflow.plans.models import Models
+from pedalflow.sources.trip_loads import Load
+from tests.support import assert_same, frame, rows_of, shuffled_bytes, trip
 
 RIDES, NAME_BYTES = 2000, 2000
 ALL_ROWS = RIDES * NAME_BYTES
@@ -34,3 +39,14 @@ def test_removed_rows_are_found_without_shuffling_the_sound_ones(spark, first_lo
     assert shuffled < ALL_ROWS / 10
     outcomes = {("endless", "missing_end"), ("r1", "duplicate"), (None, "duplicate")}
     assert set(rows_of(found[0], "ride_id", "outcome")) == outcomes and len(found[0]) == len(outcomes)
+
+
+def test_a_withdrawal_shuffles_neither_the_other_raw_rows_nor_the_trips_that_stay(
+    spark, warehouse, first_load, late_load
+):
+    warehouse.trip_loads.append(Load.of(first_load.union(late_load)))
+    for name in ("raw_weather", "raw_holidays"):
+        warehouse.publish(name, frame(spark, name, []))
+    build_models(Models.of(warehouse))
+    assert shuffled_bytes(spark, lambda: withdraw_loads(warehouse, late_load)) < ALL_ROWS / 10
+    assert_same(warehouse.read("stg_trips"), clean_trips(first_load))
