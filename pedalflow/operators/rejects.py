@@ -7,12 +7,6 @@ from pedalflow.operators.trips import may_repeat, packed_copy, trip_defect, type
 from pedalflow.sources.scratch import materialize
 
 
-def repeated_ids(raw: DataFrame) -> DataFrame:
-    """The ride ids, null included, that more than one row has, as repeated_id. Only that column is read."""
-    ids = raw.groupBy(F.col("ride_id").alias("repeated_id")).count()
-    return materialize(ids.where("count > 1").drop("count"))
-
-
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that are not clean trips, unchanged, with their outcome: duplicate or a `trip_defect`.
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.operators.rejects import repeated_ids
-from pedalflow.operators.trips import TYPED_COLUMNS, type_trips
+from pedalflow.operators.trips import TYPED_COLUMNS, may_repeat, type_trips
 from pedalflow.schemas import LOAD_KEY, TRIP_FIELDS
 from pedalflow.sources.scratch import materialize
 
@@ -49,10 +48,10 @@ def repeated_uploads(raw_trips: DataFrame) -> DataFrame:
 def conflicting_copies(raw_trips: DataFrame) -> DataFrame:
     """The rides whose typed copies disagree, and in which columns.
 
-    Repeated ids are found from that column alone, so only their rows are typed and compared.
+    Repeated ids are found from that column alone, so hardly any other rows are typed, shuffled and compared.
     """
-    copies = raw_trips.join(repeated_ids(raw_trips), F.expr("ride_id = repeated_id"), "left_semi")
-    rows = materialize(type_trips(copies, "source_file"))
+    with_id = raw_trips.where("ride_id IS NOT NULL")
+    rows = materialize(type_trips(with_id.where(may_repeat(with_id)), "source_file"))
 
     differing = ", ".join(
         f"if(min({column}) != max({column}) OR count({column}) NOT IN (0, count(*)), '{column}', NULL)"

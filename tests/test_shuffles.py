@@ -13,6 +13,7 @@ from pedalflow.operators.trips import clean_trips
 from pedalflow.plans.build import build_models
 from pedalflow.plans.corrections import withdraw_loads
 from pedalflow.plans.models import Models
+from pedalflow.quality.duplicates import conflicting_copies
 from pedalflow.sources.trip_loads import Load
 from tests.support import assert_same, frame, rows_of, shuffled_bytes, trip
 
@@ -50,3 +51,9 @@ def test_a_withdrawal_shuffles_neither_the_other_raw_rows_nor_the_trips_that_sta
     build_models(Models.of(warehouse))
     assert shuffled_bytes(spark, lambda: withdraw_loads(warehouse, late_load)) < ALL_ROWS / 10
     assert_same(warehouse.read("stg_trips"), clean_trips(first_load))
+
+
+def test_conflicts_are_found_without_shuffling_single_copies(spark, first_load, late_load):
+    raw, found = first_load.union(late_load), []
+    assert shuffled_bytes(spark, lambda: found.extend(rows_of(conflicting_copies(raw)))) < ALL_ROWS / 10
+    assert found == [("r1", 2, 2, 2, "start_station_name,started_at", False)]
