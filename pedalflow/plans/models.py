@@ -82,6 +82,8 @@ class Models:
         if self.is_built(name):
             return self.warehouse.read(name)
         compute, inputs = DEFINITIONS[name]
+        if name in _IN_BULK and self.warehouse.holds(name):
+            compute = _IN_BULK[name]
         return self._remembered(name, tuple(self[needed] for needed in inputs), compute)
 
     def derive(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from pedalflow.operators.rejects import removed_rows
 from pedalflow.operators.trips import clean_trips
-from pedalflow.plans.build import build_models
+from pedalflow.plans.build import build_models, store_models
 from pedalflow.plans.corrections import withdraw_loads
 from pedalflow.plans.models import Models
 from pedalflow.quality.duplicates import conflicting_copies
@@ -57,3 +57,14 @@ def test_conflicts_are_found_without_shuffling_single_copies(spark, first_load,
     raw, found = first_load.union(late_load), []
     assert shuffled_bytes(spark, lambda: found.extend(rows_of(conflicting_copies(raw)))) < ALL_ROWS / 10
     assert found == [("r1", 2, 2, 2, "start_station_name,started_at", False)]
+
+
+def test_a_build_shuffles_single_copies_only_by_date_and_a_stale_read_not_at_all(
+    spark, warehouse, first_load, late_load
+):
+    warehouse.trip_loads.append(Load.of(first_load))
+    assert shuffled_bytes(spark, lambda: store_models(Models.of(warehouse), ["stg_trips"])) < 1.3 * ALL_ROWS
+    warehouse.trip_loads.append(Load.of(late_load))
+    found = []
+    assert shuffled_bytes(spark, lambda: found.append(Models.of(warehouse)["stg_trips"].toArrow())) < ALL_ROWS / 10
+    assert_same(found[0], clean_trips(first_load.union(late_load)))
