@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators.period import distinct_dates
 from pedalflow.operators.trips import (
+    may_repeat,
     packed_copy,
     trip_defect,
     type_trips,
@@ -135,10 +136,16 @@ def packed_copies(raw_trips: DataFrame, was: bool, stays: bool) -> DataFrame:
 
 
 def displacements(copies: DataFrame) -> DataFrame:
-    """From `packed_copies`, the rides whose smallest copy changes, in the form of `Changes.rides`."""
+    """From `packed_copies`, the rides whose smallest copy changes, in the form of `Changes.rides`.
+
+    A ride's only copy is its smallest, so just the rides that `may_repeat` are shuffled.
+    """
+    repeats = may_repeat(copies)
+    sides = copies.selectExpr("ride_id", "if(was, copy, NULL) AS old", "if(stays, copy, NULL) AS new")
+    contested = sides.where(repeats).groupBy("ride_id").agg(*(F.min(side).alias(side) for side in _SIDES))
     return (
-        copies.groupBy("ride_id")
-        .agg(F.expr("min(if(was, copy, NULL)) AS old"), F.expr("min(if(stays, copy, NULL)) AS new"))
+        sides.where(~repeats)
+        .union(contested)
         .where("NOT old <=> new")
         .withColumns({f"{side}_valid": trip_defect(f"{side}.").isNull() for side in _SIDES})
     )

@@ -12,6 +12,7 @@ from pedalflow.operators.rejects import removed_rows
 from pedalflow.operators.trips import clean_trips
 from pedalflow.plans.build import build_models, store_models
 from pedalflow.plans.corrections import withdraw_loads
+from pedalflow.plans.incremental import merge_clean_trips
 from pedalflow.plans.models import Models
 from pedalflow.quality.duplicates import conflicting_copies
 from pedalflow.sources.trip_loads import Load
@@ -68,3 +69,9 @@ def test_a_build_shuffles_single_copies_only_by_date_and_a_stale_read_not_at_all
     found = []
     assert shuffled_bytes(spark, lambda: found.append(Models.of(warehouse)["stg_trips"].toArrow())) < ALL_ROWS / 10
     assert_same(found[0], clean_trips(first_load.union(late_load)))
+
+
+def test_a_merge_shuffles_new_rides_only_by_date(spark, warehouse, first_load, late_load):
+    merge_clean_trips(warehouse, late_load, 0)
+    assert shuffled_bytes(spark, lambda: merge_clean_trips(warehouse, first_load, 1)) < 1.3 * ALL_ROWS
+    assert_same(warehouse.read("stg_trips"), clean_trips(first_load.union(late_load)))
