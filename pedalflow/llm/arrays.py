@@ -34,6 +34,12 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. The given array is sorted in place."""
+    values.sort()
+    return values[run_heads(values)]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -74,6 +80,20 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
 
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the bytes of strings or binary values that are laid end to end."""
+    large = strings.cast(pa.large_binary())
+    _, offsets, data = large.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(large) + 1, 8 * large.offset)
+    return bounds - bounds[0], np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+
+
+def binary_column(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """The inverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def list_column(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column whose rows are consecutive pieces of the values."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

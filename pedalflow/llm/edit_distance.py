@@ -1,13 +1,18 @@
 """Deciding whether two strings are within a few edits of each other."""
 
 from bisect import bisect_left
+from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from pedalflow.llm.arrays import scrambled
 
 SKETCH_BITS_PER_EDIT = 4
 _NARROWEST_BAND = 64
+# Longer strings gain more from the shortcuts of `within_edits` than from being compared side by side.
+_LONGEST_ABREAST = 3000
+_CELLS_ABREAST = 1 << 24
 
 
 def bigram_sketch(line: str) -> np.uint64:
@@ -33,6 +38,20 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return _banded_distance(a, b, limit) <= limit
 
 
+def pairs_within_edits(a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`within_edits` for arrays of strings, which is quickest if all are of similar length."""
+    a_lengths, b_lengths = (np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b))
+    shorter, longer = np.where(a_lengths <= b_lengths, [a, b], [b, a])
+    lengths, within = np.maximum(a_lengths, b_lengths), np.abs(a_lengths - b_lengths) <= limits
+    abreast = np.flatnonzero(within & (lengths <= _LONGEST_ABREAST))
+    step = _CELLS_ABREAST // int((lengths * (2 * limits + 16))[abreast].max(initial=1)) + 1
+    for some in (abreast[first : first + step] for first in range(0, len(abreast), step)):
+        within[some] = _banded_distances(shorter[some], longer[some], limits[some]) <= limits[some]
+    for pair in np.flatnonzero(lengths > _LONGEST_ABREAST):
+        within[pair] = within_edits(a[pair], b[pair], int(limits[pair]))
+    return within
+
+
 def _shared_prefix(a: str, b: str) -> int:
     return bisect_left(range(min(len(a), len(b))), True, key=lambda last: a[: last + 1] != b[: last + 1])
 
@@ -69,3 +88,41 @@ def _banded_distance(a: str, b: str, limit: int) -> int:
         rises_down = (falls_across | ~((level >> 1) | rises_across)) & band
         falls_down = (level >> 1) & rises_across
     return distance
+
+
+def _banded_distances(shorter: Sequence[str], longer: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """`_banded_distance` for many pairs at once. Each has a lane in the vectors, whose top bit absorbs its carries.
+
+    All pairs end on the same diagonal. Both strings of a pair get the same padding, which changes no distance.
+    """
+    surplus = np.array([len(b) - len(a) for a, b in zip(shorter, longer, strict=True)])
+    columns, final = max(1, *map(len, longer)), int((limits - surplus).max()) // 2
+    width = final + int((limits + surplus).max()) // 2 + 1
+    lane = np.arange(8 * (max(width, columns.bit_length()) // 8 + 1))
+
+    def vector(bits: np.ndarray) -> int:
+        packed = np.packbits(np.broadcast_to(bits, (len(limits), len(lane))), bitorder="little")
+        return int.from_bytes(packed.tobytes(), "little")
+
+    down = _code_points([a.rjust(final + len(b)) for a, b in zip(shorter, longer, strict=True)], columns + len(lane))
+    windows = sliding_window_view(down, len(lane), axis=1).transpose(1, 0, 2)[:columns]
+    equal = np.equal(windows, _code_points(longer, columns).T[:, :, None], order="C")
+    band, final_diagonal = vector(lane < width), vector(lane == final)
+    falls_down = vector(lane < final + surplus[:, None])
+    rises_down, free_steps = band ^ falls_down, 0
+    for column in np.packbits(equal, bitorder="little").reshape(columns, -1):
+        matches = int.from_bytes(column.tobytes(), "little")
+        level = ((((matches & rises_down) + rises_down) ^ rises_down) | matches | falls_down) & band
+        free_steps += level & final_diagonal
+        rises_across, level_below = falls_down | (band ^ (level | rises_down)), (level >> 1) & band
+        rises_down = (level & rises_down) | (band ^ (level_below | rises_across))
+        falls_down = level_below & rises_across
+    counters = np.frombuffer((free_steps >> final).to_bytes(len(limits) * len(lane) // 8, "little"), np.uint8)
+    digits = counters.reshape(len(limits), -1)[:, :4]
+    return surplus + columns - digits @ 256 ** np.arange(digits.shape[1])
+
+
+def _code_points(strings: Sequence[str], length: int) -> np.ndarray:
+    """A row for each string, padded with zeros, in the narrowest type that holds them."""
+    points = np.array(strings, f"<U{length}").view("<u4").reshape(len(strings), length)
+    return points.astype(np.min_scalar_type(points.max()))

@@ -10,21 +10,22 @@ from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 from itertools import chain, pairwise
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.arrays import run_heads, text_slices
-from pedalflow.llm.corpus import KEY, WORD, boxed, keyed, readable, texts, with_computed
+from pedalflow.llm.corpus import KEY, boxed, keyed, readable, texts, with_computed
 from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA, group_sizes, has_crowds, later_copies, regroup_crowds
 from pedalflow.llm.long_lines import later_long_copies
 from pedalflow.llm.segments import SegmentKeys, Tolerance
 from pedalflow.operators.skew import MAX_HOT_KEYS, salted_join
-from pedalflow.sources.scratch import keeps_only_result, materialize
+from pedalflow.sources.scratch import keeps_only_result, materialize, shuffles_freed
 
 DEFAULT_TOLERANCE = Tolerance()
 LINES_PER_SHARD = 100_000
@@ -51,7 +52,7 @@ def deduplicate_lines(docs: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE)
     return _rewritten(docs.select("doc_id", "text"), tolerance).select(
         "row.doc_id",
         "text",
-        F.size(F.filter("lines", lambda line: line.rlike(WORD))).cast("long").alias("n_lines"),
+        F.size(F.filter("lines", _has_word)).cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
         "removed",
     )
@@ -59,14 +60,20 @@ def deduplicate_lines(docs: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE)
 
 def without_repeated_lines(docs: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """The rows with all their columns and the text of `deduplicate_lines`, less those that lose their last word."""
-    rewritten = _rewritten(docs, tolerance).where((F.size("removed") == 0) | F.col("text").rlike(WORD))
+    rewritten = _rewritten(docs, tolerance).where((F.size("removed") == 0) | _has_word(F.col("text")))
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _has_word(text: Column) -> Column:
+    """Unlike a pattern, trimming does not decode the whole text."""
+    return F.ltrim(text, F.lit(whitespace)) != ""
+
+
 def _rewritten(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each input `row` with its `lines`, the numbers of the `removed` ones, and the remaining `text`."""
     rows = boxed(docs)
-    places = _repeated_places(docs, rows, tolerance)
+    with shuffles_freed(docs.sparkSession):
+        places = _repeated_places(docs, rows, tolerance)
     removals = places.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
     split = with_computed(
         rows.join(removals, KEY, "left"),
@@ -87,7 +94,7 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
     lines = (
         keyed(docs)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(_has_word(F.col("line")))
         .select(
             F.struct(*PLACE).alias("place"),
             F.xxhash64("line").alias("digest"),
@@ -115,13 +122,12 @@ def _repeated_places(docs: DataFrame, rows: DataFrame, tolerance: Tolerance) ->
 
     # Later copies of a common line are settled already, and would all land in the same tasks.
     common = F.broadcast(firsts.where(F.col("uses") > max(n_lines // MAX_HOT_KEYS, 1)))
-    long_lines, lengths = (
-        table.where(F.col("length") >= long_from)
+    long_lines = (
+        lines.where(F.col("length") >= long_from)
         .join(common, ["digest", "checksum"], "left")
         .where("first IS NULL OR place = first")
-        for table in (lines, occurrences)
     )
-    return places.union(materialize(later_long_copies(long_lines, lengths, tolerance)))
+    return places.union(later_long_copies(long_lines, tolerance))
 
 
 def _with_lines_under(docs: DataFrame, length: int) -> DataFrame:

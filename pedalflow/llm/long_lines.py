@@ -1,12 +1,15 @@
 """The segment-partition edit join for lines that are allowed many edits.
 
-Such a line has to probe at nearly every character, so its keys would outweigh its text many times. The lines
-themselves are therefore exchanged, in overlapping bands of similar length, and a task indexes and probes its band in
-memory. A band that is too large for that is split into blocks, which tasks take two at a time.
+Such a line has to probe at nearly every character, so its keys would outweigh its text many times. The lines that
+`line_outlines` cannot rule out are therefore exchanged themselves, in overlapping bands of similar length, and a task
+indexes and probes its band in memory. A band that is too large for that is split into blocks, which tasks take two at
+a time. A crowd of lines that resemble each other without matching is handed on to several tasks.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,107 +17,166 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.arrays import GOLDEN, bounds_of, ranges, run_heads
-from pedalflow.llm.edit_distance import within_edits
+from pedalflow.llm.arrays import GOLDEN, bounds_of, distinct, ranges, run_heads
+from pedalflow.llm.edit_distance import pairs_within_edits
 from pedalflow.llm.line_groups import PLACE, PLACE_SCHEMA
+from pedalflow.llm.line_outlines import suspect_digests
+from pedalflow.llm.line_tiles import Segments, band_ratio, in_rounds
 from pedalflow.llm.segments import Tolerance
+from pedalflow.operators.membership import might_be_among
+from pedalflow.sources.scratch import keeps_only_result, materialize, scratch_scope
 from pedalflow.sources.tables import small_table
 
 CHARACTERS_PER_BLOCK = 32 << 20
+# A line that meets more entries of an index than this is part of a crowd.
+ENTRIES_PER_LINE = 1 << 11
+# A crowd gets a task for so many entries that its lines meet.
+ENTRIES_PER_SHARE = 1 << 21
 
 _SLICE_CHARACTERS = _SLICE_PAIRS = 1 << 17
 _TALLY_BINS = 96
 _LOAD_BYTES = 8
 
 
-def later_long_copies(lines: DataFrame, lengths: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The places among (place, line, length) whose line is within the tolerance of an earlier, unequal one.
-
-    `lengths` has the `length` of each line. It only decides into how many blocks a band is split.
-    """
-    sizes = lengths.select(_bands(tolerance), "length").groupBy("band").agg(F.sum("length")).collect()
-    layout, numbers = [], count()
+@keeps_only_result
+def later_long_copies(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The places among (place, digest, length, line) whose line is within the tolerance of an earlier, unequal one."""
+    with scratch_scope():
+        is_suspect = might_be_among(F.col("digest"), suspect_digests(lines, tolerance))
+    suspects = materialize(lines.where(is_suspect).select("place.*", "length", "line"))
+    sizes = suspects.select(_bands(tolerance), "length").groupBy("band").agg(F.sum("length")).collect()
+    layout, numbers, dealt = [], count(), 0
     for band, size in sorted(sizes, key=lambda row: -row[1]):
         tiles_by_block = [[] for _ in range(max(-(-size // CHARACTERS_PER_BLOCK), 2))]
         for one, other in combinations(tiles_by_block, 2):
             one.append(next(numbers))
             other.append(one[-1])
         layout.append((band, tiles_by_block))
+        dealt += size * (len(tiles_by_block) - 1)
     tiles = F.broadcast(small_table(lines.sparkSession, layout, "band long, tiles array<array<int>>"))
     own_tiles = F.get("tiles", F.pmod(F.hash("line"), F.size("tiles")))
-    return (
-        lines.select("place.*", "line", _bands(tolerance))
+    rows = (
+        suspects.select(*PLACE, "line", _bands(tolerance))
         .join(tiles, "band")
         .select(*PLACE, "line", F.explode(own_tiles).alias("tile"))
-        .repartitionById(max(next(numbers), 1), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _matched_places(tile, tolerance), PLACE_SCHEMA)
     )
+    stored = suspects.select(F.sum("length")).first()[0] or 0
+    return in_rounds(rows, next(numbers), dealt, stored, partial(_matched_places, tolerance=tolerance))
 
 
 def _bands(tolerance: Tolerance) -> Column:
-    """A line's own band and those of the shorter lines that it can match. A band is two tolerances wide."""
-    length, ratio = F.col("length"), 1 + 2 / tolerance.characters_per_edit
+    """A line's own band and those of the shorter lines that it can match."""
+    length, ratio = F.col("length"), band_ratio(tolerance)
     edits = F.least(F.floor(length / (tolerance.characters_per_edit + 1)), F.lit(tolerance.max_edits))
     return F.explode(F.sequence(*(F.floor(F.log(ratio, end)) for end in (length - edits, length)))).alias("band")
 
 
-def _matched_places(tile: pa.Table, tolerance: Tolerance) -> pa.Table:
-    order = pc.sort_indices(tile, [(name, "ascending") for name in PLACE]).to_numpy()
-    matched = _Tile(tile["line"], order, tolerance).matched()
-    return tile.select(PLACE).take(order[matched])
+def _matched_places(tiles: DataFrame, tolerance: Tolerance) -> DataFrame:
+    schema = f"{PLACE_SCHEMA}, line string, tile int, shares long, own_share long"
+    entries = ENTRIES_PER_LINE, ENTRIES_PER_SHARE
+    judged = materialize(tiles.groupBy("tile").applyInArrow(lambda tile: _judged(tile, tolerance, *entries), schema))
+    in_crowds = (
+        judged.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile", "share")
+        .groupBy("tile", "share")
+        .applyInArrow(lambda crowd: _matched_in_share(crowd, tolerance), PLACE_SCHEMA)
+    )
+    return judged.where("shares IS NULL").select(*PLACE).union(in_crowds)
+
+
+def _judged(rows: pa.Table, tolerance: Tolerance, per_line: int, per_share: int) -> pa.Table:
+    """The places of a tile's matched lines, and then the rows of its crowd if that is worth several `shares`.
+
+    Every share gets the whole crowd, and settles the lines that have it as their `own_share`.
+    """
+    tile = _Tile(rows, tolerance)
+    hits = tile.try_first_holders(np.ones(len(rows), bool))
+    is_busy = np.bincount(hits.numbers, hits.sizes, len(rows)) > per_line
+    busy = hits.where(is_busy[hits.numbers])
+    members = tile.involved_in(busy)
+    crowd = rows.take(tile.order[members])
+    shares = min(int(busy.sizes.sum()) // per_share, 4 * CHARACTERS_PER_BLOCK // max(crowd.nbytes, 1))
+    tile.try_holders(hits.where(~is_busy[hits.numbers]) if shares > 1 else hits)
+    own_shares = np.where(is_busy[members], np.arange(len(members)) % max(shares, 1), -1)
+    crowd = crowd.append_column("shares", [np.full(len(members), shares)]).append_column("own_share", [own_shares])
+    matched = rows.select(PLACE).take(tile.order[tile.matched])
+    return pa.concat_tables([matched, crowd if shares > 1 else crowd.schema.empty_table()], promote_options="default")
+
+
+def _matched_in_share(crowd: pa.Table, tolerance: Tolerance) -> pa.Table:
+    tile = _Tile(crowd, tolerance)
+    tile.try_holders(tile.try_first_holders(pc.equal(crowd["own_share"], crowd["share"]).to_numpy()[tile.order]))
+    return crowd.select(PLACE).take(tile.order[tile.matched])
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    return values[run_heads(values)]
+class _Hits(NamedTuple):
+    """Ascending line numbers, each with the start and size of a run of earlier lines' entries that it holds."""
+
+    numbers: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def where(self, chosen: np.ndarray | slice) -> "_Hits":
+        return _Hits(*(column[chosen] for column in self))
 
 
 class _Tile:
-    """Lines of similar length, numbered in the given order and indexed under one more segment than they have edits.
+    """Lines of similar length, numbered in the `order` of their places and indexed under their `Segments`.
 
-    All segments have one width. An entry of the index is a hash of a segment and its zone, above the line's number.
-    A zone is a run of segments, the longer the farther they can shift, so that a character is probed about once.
+    An entry of the index is a hash of a segment and its zone, above the line's number. `matched` says which lines
+    have been found close to an unequal one before them.
     """
 
-    def __init__(self, lines: pa.ChunkedArray, order: np.ndarray, tolerance: Tolerance) -> None:
-        self._lines = lines.to_numpy()[order]
-        self._lengths = pc.utf8_length(lines).to_numpy()[order].astype(np.int64)
-        self._edits = np.minimum(self._lengths // tolerance.characters_per_edit, tolerance.max_edits)
-        self._width = int((self._lengths // (self._edits + 1)).min())
+    def __init__(self, rows: pa.Table, tolerance: Tolerance) -> None:
+        self.order = pc.sort_indices(rows, [(name, "ascending") for name in PLACE]).to_numpy()
+        self.matched = np.zeros(len(rows), bool)
+        self._lines = rows["line"].to_numpy()[self.order]
+        self._lengths = pc.utf8_length(rows["line"]).to_numpy()[self.order].astype(np.int64)
         self._longest = int(self._lengths.max())
-        self._number_mask = np.uint64((1 << len(order).bit_length()) - 1)
-
-        segments, firsts = np.arange(self._edits.max() + 1), [0]
-        while firsts[-1] < len(segments):
-            firsts.append(min(firsts[-1] + 1 + firsts[-1] // 8, len(segments)))
-        bounds, zones = np.array(firsts), np.arange(len(firsts) - 1, dtype=np.uint64)
-        # Some whole segment has no more edits before it than it has segments before it.
-        starts = bounds[:-1] * (self._width - 1)
-        spans = np.minimum((bounds[1:] - 1) * (self._width + 1), self._longest - self._width) + 1 - starts
-        self._probes = ranges(starts, spans), np.repeat(zones, spans)
-
-        entries, own = [], (segments * self._width, np.repeat(zones, np.diff(bounds)))
-        self._tallies = np.empty((len(order), _TALLY_BINS), np.uint8)
+        segments = Segments.of(self._lengths, self._longest, tolerance)
+        self._edits, self._width, self._probes = segments.edits, segments.width, segments.probes
+        self._number_mask = np.uint64((1 << len(rows).bit_length()) - 1)
+
+        entries = []
+        self._tallies = np.empty((len(rows), _TALLY_BINS), np.uint8)
         for numbers, characters in self._slices():
-            keys = self._numbered(self._keys(characters, *own), numbers[:, None])
-            entries.append(keys[segments <= self._edits[numbers, None]])
+            keys = self._numbered(self._keys(characters, *segments.own), numbers[:, None])
+            entries.append(keys[segments.held_by(numbers)])
             bins = characters % _TALLY_BINS + np.arange(len(numbers))[:, None] * _TALLY_BINS
             tallies = np.bincount(bins.ravel(), minlength=len(numbers) * _TALLY_BINS)
             self._tallies[numbers] = tallies.reshape(-1, _TALLY_BINS)
-        self._entries = _distinct(np.concatenate(entries))
-
-    def matched(self) -> np.ndarray:
-        """Whether each line is close to an unequal one before it. A line is settled by its first match."""
-        matched = np.zeros(len(self._lines), bool)
-        for numbers, starts, sizes in self._hits():
-            # The first holder of a segment settles most of a crowd of near copies, whose pairs are then never listed.
-            for first, depth in ((starts, np.minimum(sizes, 1)), (starts + 1, sizes - 1)):
-                wanted = (depth > 0) & ~matched[numbers]
-                for later, earlier, limit in self._candidates(numbers[wanted], first[wanted], depth[wanted]):
-                    line, others = self._lines[later], zip(earlier, limit, strict=True)
-                    matched[later] = any(within_edits(line, self._lines[other], int(edits)) for other, edits in others)
-        return matched
+        self._entries = distinct(np.concatenate(entries))
+
+    def try_first_holders(self, wanted: np.ndarray) -> _Hits:
+        """Compare the wanted lines with the first holder of each segment, and return the hits that are left.
+
+        That settles most of a crowd of near copies, whose pairs are then never listed.
+        """
+        left = []
+        for hits in (found.where(wanted[found.numbers]) for found in self._hits()):
+            self.try_holders(hits._replace(sizes=np.minimum(hits.sizes, 1)))
+            left.append(hits.where((hits.sizes > 1) & ~self.matched[hits.numbers]))
+        numbers, starts, sizes = map(np.concatenate, zip(*left, strict=True))
+        return _Hits(numbers, starts + 1, sizes - 1)
+
+    def try_holders(self, hits: _Hits) -> None:
+        """Compare lines with all holders of their hits, the likeliest first and ever more at a time, until one fits."""
+        for later, earlier, limits in self._candidates(hits):
+            ranks, depth = np.arange(len(later)) - np.searchsorted(later, later), 1
+            while len(later):
+                now = ranks < depth
+                close = pairs_within_edits(self._lines[later[now]], self._lines[earlier[now]], limits[now])
+                self.matched[later[now][close]] = True
+                left = ~now & ~self.matched[later]
+                later, earlier, limits, ranks = (column[left] for column in (later, earlier, limits, ranks))
+                depth *= 8
+
+    def involved_in(self, hits: _Hits) -> np.ndarray:
+        """The numbers of the lines on either side of the hits."""
+        places = len(self._entries) + 1
+        steps = np.bincount(hits.starts, minlength=places) - np.bincount(hits.starts + hits.sizes, minlength=places)
+        holders = self._entries[np.flatnonzero(np.cumsum(steps, out=steps))] & self._number_mask
+        return distinct(np.concatenate([hits.numbers, holders.astype(np.int64)]))
 
     def _slices(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The numbers of some first copies, and the lowest byte of each of their characters in padded rows."""
@@ -139,38 +201,33 @@ class _Tile:
     def _numbered(self, keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         return (keys & ~self._number_mask) | numbers.astype(np.uint64)
 
-    def _hits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Ascending line numbers, each with the start and size of a run of earlier lines' entries that it holds."""
+    def _hits(self) -> Iterator[_Hits]:
         bits = len(self._entries).bit_length() + 3
         present, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
         present[self._entries >> shift] = True
         for numbers, characters in self._slices():
             keys = self._keys(characters, *self._probes)
             passing = np.flatnonzero(present.take((keys >> shift).view(np.int64)))
-            probes = _distinct(self._numbered(keys.take(passing), numbers[passing // keys.shape[1]]))
+            probes = distinct(self._numbered(keys.take(passing), numbers[passing // keys.shape[1]]))
             starts = np.searchsorted(self._entries, probes & ~self._number_mask)
             found = (starts < len(self._entries)) & (self._entries.take(starts, mode="clip") < probes)
             probes, starts = probes[found], starts[found]
             sizes = np.searchsorted(self._entries, probes) - starts
             probing = (probes & self._number_mask).astype(np.int64)
             order = np.argsort(probing)
-            yield probing[order], starts[order], sizes[order]
-
-    def _candidates(
-        self, numbers: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each line with the earlier ones that neither length nor character counts rule out, and the edits allowed."""
-        heads = np.flatnonzero(run_heads(numbers))
-        cuts = heads[run_heads(bounds_of(sizes)[heads] // _SLICE_PAIRS)]
-        for part in (slice(*ends) for ends in pairwise([*cuts, len(numbers)])):
-            holders = (self._entries[ranges(starts[part], sizes[part])] & self._number_mask).astype(np.int64)
-            pairs = _distinct(np.repeat(numbers[part], sizes[part]) * len(self._lines) + holders)
+            yield _Hits(probing[order], starts[order], sizes[order])
+
+    def _candidates(self, hits: _Hits) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs that neither length nor character counts rule out, by line and likelihood, and their edits."""
+        heads = np.flatnonzero(run_heads(hits.numbers))
+        cuts = heads[run_heads(bounds_of(hits.sizes)[heads] // _SLICE_PAIRS)]
+        for numbers, starts, sizes in (hits.where(slice(*ends)) for ends in pairwise([*cuts, len(hits.numbers)])):
+            holders = (self._entries[ranges(starts, sizes)] & self._number_mask).astype(np.int64)
+            pairs = distinct(np.repeat(numbers, sizes) * len(self._lines) + holders)
             later, earlier = np.divmod(pairs, len(self._lines))
             limits = np.minimum(self._edits[later], self._edits[earlier])
             # With the padding counted, an edit moves one character between bins. Overflow only shrinks a difference.
             moved = np.abs((self._tallies[later] - self._tallies[earlier]).view(np.int8)).view(np.uint8).sum(axis=1)
             possible = (np.abs(self._lengths[later] - self._lengths[earlier]) <= limits) & (moved <= 2 * limits)
-            later, earlier, limits, moved = (column[possible] for column in (later, earlier, limits, moved))
-            for first, last in pairwise([*np.flatnonzero(run_heads(later)), len(later)]):
-                likeliest = first + np.argsort(moved[first:last])
-                yield later[first], earlier[likeliest], limits[likeliest]
+            likeliest = np.flatnonzero(possible)[np.lexsort((moved[possible], later[possible]))]
+            yield later[likeliest], earlier[likeliest], limits[likeliest]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pedalflow.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BROADCAST_BYTES = 16 << 20
 
 _SCOPE: ContextVar["Passes"] = ContextVar("scratch_scope")
@@ -103,6 +104,17 @@ def scratch_scope() -> Iterator[None]:
         tables.keep_only()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in a block as it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step so that its result is materialized and the tables that it made on the way are freed."""
 
