@@ -17,7 +17,7 @@ from pedalflow.llm.quality import passing_documents
 from pedalflow.llm.queries import default_tokenizer_path
 from pedalflow.llm.simhash import drop_near_duplicates
 from pedalflow.session import build_session
-from pedalflow.sources.scratch import Passes, scratch_scope
+from pedalflow.sources.scratch import Passes, scratch_scope, shuffles_freed
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +60,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage.
 
-    Once it is written, the stage's input and intermediate tables are freed.
+    Once it is written, the stage's input, intermediate tables and shuffle files are freed.
     """
     docs, results = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), shuffles_freed(spark):
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
 

@@ -7,6 +7,7 @@ import corpus_pipeline
 from pedalflow.sources.scratch import materialize
 from pedalflow.sources.tables import small_table
 from tests.llm.support import bag, documents, odd_rows, prose
+from tests.support import shuffle_files
 
 ITEM = prose(99, 30)
 
@@ -42,3 +43,11 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path, rows, packed):
     assert bag(corpus_pipeline.run(spark, str(tmp_path)).where("start = 0"), "doc_id") == {
         (doc_id,): count for doc_id, count in packed.items()
     }
+
+
+def test_no_shuffle_outlives_the_stage_that_removes_repeated_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("line_dedup", corpus_pipeline.remove_repeated_lines)])
+    write_folder(spark, tmp_path, [(1, prose(1, 80)), (2, f"{prose(1, 80)}!"), (3, prose(3, 80))])
+    earlier = shuffle_files(spark)
+    assert bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == {(1,): 1, (3,): 1}
+    assert shuffle_files(spark).keys() <= earlier.keys()
