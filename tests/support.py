@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from itertools import count
@@ -187,11 +187,14 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
 
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The bytes of the shuffle files that a job leaves behind when nothing is small enough to broadcast."""
-    earlier = shuffle_files(spark)
-    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}):
-        job()
-    return sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+    """The bytes that a job shuffles when nothing is small enough to broadcast. Spark may free them before it ends."""
+    earlier, seen = shuffle_files(spark), {}
+    with settings(spark, {"autoBroadcastJoinThreshold": "-1"}), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.1).not_done:
+            seen |= shuffle_files(spark)
+        running.result()
+    return sum(size for path, size in (seen | shuffle_files(spark)).items() if path not in earlier)
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
