publish_marts_catalog: build each layer from the one just stored

Symptom: A build from a given DataFrame, such as the trips loaded before a date, cleaned those trips six times: for stg_trips, for hourly_rides and for each mart.
Evidence: No stamp vouches for models that follow from a given DataFrame, so the build never read back what it had stored. Its event log shows 14 scans of the raw trips, against 3 in the build from all rows.
Fix: build_models hands each layer's stored tables on to the next layer. They stay stale for every other reader, and a model that the caller gives still comes first.
Effect: at 1 GB of input CPU 995 -> 718 s, shuffle 1.39 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 3.68 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 3893 -> 2554 s, shuffle 8.01 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 58.72 -> 22.15 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 1142 -> 647 s, shuffle 1.33 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 9.73 -> 3.67 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -30,6 +30,7 @@ def build_models(models: Models, layers: Collection[str] = tuple(LAYERS)) -> Non
     for layer, names in _STORED.items():
         if due := [name for name in names if layer in remaining or (remaining and models.is_stale(name))]:
             store_models(models, due)
+            models = models.after_storing(due)
             log.info("Built %s: %s", layer, ", ".join(due))
         remaining.discard(layer)
 

@@ -1,6 +1,6 @@
 """The models: what each is computed from, and how to get at it by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,14 @@ class Models:
         models._given = self._given | given
         return models
 
+    def after_storing(self, names: Collection[str]) -> "Models":
+        """These models with the named ones, which have just been stored from them, read from the warehouse.
+
+        No stamp can vouch for a model that follows from a given DataFrame, so every use would derive it again.
+        """
+        unstamped = (name for name in names if name not in self._given and self._follows_from_given(name))
+        return self.using(**{name: self.warehouse.read(name) for name in unstamped})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
