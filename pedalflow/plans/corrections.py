@@ -4,7 +4,7 @@ import calendar
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.concurrency import together
@@ -25,6 +25,8 @@ from pedalflow.sources.trip_loads import LOAD_COLUMN, Load
 from pedalflow.sources.warehouse import Warehouse
 
 WITHDRAWN = "withdrawn_trips"
+# Beyond this many loads, their file names are too long a list to collect and to spell out in a plan.
+MAX_LISTED_LOADS = 1000
 
 
 def _require_built(models: Models, *names: str) -> None:
@@ -85,6 +87,12 @@ def restate_weather(models: Models, revisions: DataFrame) -> DataFrame:
     return mart.read().join(before, "trip_date", "left").withColumn("restated", restated).drop("before")
 
 
+def _might_be_of(loads: DataFrame) -> Column:
+    """True for at least the rows of these loads. Unlike a join, this lets Parquet skip the pages of other files."""
+    files = [load.source_file for load in loads.take(MAX_LISTED_LOADS + 1)]
+    return F.col("source_file").isin(files) if len(files) <= MAX_LISTED_LOADS else F.lit(True)
+
+
 def withdraw_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     """Move the rows of the given loads from raw_trips to withdrawn_trips, and correct the clean trips and marts.
 
@@ -96,13 +104,17 @@ def withdraw_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     faulty = lookup_table(loads.select(*LOAD_KEY, F.lit(True).alias("faulty")).distinct())
     lines = stored.lines().drop(LOAD_COLUMN).join(faulty, list(LOAD_KEY), "left")
     leaves = F.expr("faulty IS NOT NULL AND reason IS NULL")
-    if apart.put(version.edition, lines.where(leaves).drop("faulty", "line_text", "reason")):
+    if apart.put(version.edition, lines.where(_might_be_of(faulty) & leaves).drop("faulty", "line_text", "reason")):
         withdrawn = apart.read_batch(version.edition)
         stored.replace([Load(lines.where(~leaves).drop("faulty"), stored.files())])
         # A ride that passes by chance keeps all its copies, and so does not change.
-        others = stored.read().where(might_be_among(F.col("ride_id"), withdrawn.select("ride_id")))
-        copies = packed_copies(withdrawn, was=True, stays=False).union(packed_copies(others, was=True, stays=True))
-        with materialized(displacements(copies)) as rides:
+        affected = might_be_among(F.col("ride_id"), withdrawn.select("ride_id"))
+        leaving = packed_copies(withdrawn, was=True, stays=False)
+        with (
+            # The other copies are few and are read twice, so the raw table is searched for them just once.
+            materialized(stored.read().where(affected)) as others,
+            materialized(displacements(leaving.union(packed_copies(others, was=True, stays=True)))) as rides,
+        ):
             changes = Changes(version.stamp, stored.stamp_after(1), rides, lambda: clean_trips_in_bulk(stored.read()))
             apply_changes(warehouse, changes)
     build_models(Models.of(warehouse), ["marts"])

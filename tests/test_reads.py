@@ -1,13 +1,16 @@
 """Jobs reuse what they have worked out, and do not go back to their input for it."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from pedalflow.plans import corrections
 from pedalflow.plans.build import build_models, store_models
 from pedalflow.plans.models import MARTS, Models
+from pedalflow.sources.trip_loads import Load
 from pedalflow.sources.warehouse import Warehouse
 from tests.support import assert_same, frame, reading, rows_of, trip, trip_on, write_inputs
 
@@ -38,6 +41,16 @@ def inputs(tmp_path):
     return write_inputs(tmp_path / "in", raw_trips=FIRST_LOAD + LATE_LOAD, raw_weather=[reading("2022-01-05T08:00")])
 
 
+@pytest.fixture
+def built(spark, warehouse, inputs):
+    given = Models(spark, inputs)
+    warehouse.trip_loads.append(Load.of(given["raw_trips"]))
+    for name in ("raw_weather", "raw_holidays"):
+        warehouse.publish(name, given[name])
+    build_models(Models.of(warehouse))
+    return warehouse
+
+
 def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
     """The same rows, each of which adds one to `reads` whenever a job reads it."""
 
@@ -65,3 +78,31 @@ def test_a_given_model_outranks_the_one_that_a_build_stores(spark, warehouse, in
     models = Models(spark, inputs, warehouse)
     build_models(models.using(stg_trips=models["stg_trips"].where("ride_id = 'moves'")))
     assert rows_of(warehouse.read("fct_daily_demand"), "member_casual", "rides") == [("casual", 1)]
+
+
+def test_a_withdrawal_skips_other_files_and_seeks_other_copies_once(spark, built, reads, monkeypatch, capsys):
+    apart = built.log(corrections.WITHDRAWN)
+    read, put = built.trip_loads.read, apart.put
+
+    def explain_and_put(batch, rows):
+        rows.explain("formatted")
+        return put(batch, rows)
+
+    monkeypatch.setattr(built.trip_loads, "read", lambda: counted(read(), reads))
+    monkeypatch.setattr(apart, "put", explain_and_put)
+    corrections.withdraw_loads(built, frame(spark, "raw_trips", LATE_LOAD))
+    assert reads.value == len(FIRST_LOAD)
+    assert re.search(r"PushedFilters: .*source_file,late\.csv", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("listed", [corrections.MAX_LISTED_LOADS, 0], ids=["few loads", "too many to list"])
+def test_just_the_named_loads_are_withdrawn_with_their_odd_rows(spark, built, inputs, monkeypatch, listed):
+    monkeypatch.setattr(corrections, "MAX_LISTED_LOADS", listed)
+    never_loaded = [LATE | {"source_file": "trips.csv"}, LATE | {"source_file": None}]
+    for loads, withdrawn in (([], []), ([*never_loaded, LATE, LATE], LATE_LOAD)):
+        corrections.withdraw_loads(built, frame(spark, "raw_trips", loads))
+        apart = built.log(corrections.WITHDRAWN).read().select(*LATE_LOAD[0])
+        assert_same(apart, frame(spark, "raw_trips", withdrawn))
+    without = Models(spark, inputs).using(raw_trips=frame(spark, "raw_trips", FIRST_LOAD))
+    for name in ("stg_trips", *MARTS):
+        assert_same(built.read(name), without[name])
