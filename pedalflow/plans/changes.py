@@ -24,6 +24,7 @@ from pedalflow.operators.trips import (
     with_derived_columns,
 )
 from pedalflow.sources.ride_index import RideIndex
+from pedalflow.sources.scratch import materialize, scratch_scope
 from pedalflow.sources.warehouse import Table, Warehouse
 
 _SIDES = ("old", "new")
@@ -102,11 +103,15 @@ class ChangeLog:
         """
         if stamp != self.stamp:
             before = None if afresh else self.stamp
-            copies = packed_copies(raw_trips, was=False, stays=True)
-            if before:
-                self.index_latest()
-                copies = copies.union(self._index.lookup(raw_trips).selectExpr("*", "true", "true"))
-            self._latest.replace(displacements(copies), f"{before or ''}~{stamp}")
+            copies, ids = packed_copies(raw_trips, was=False, stays=True), raw_trips.select("ride_id")
+            with scratch_scope():
+                if before:
+                    self.index_latest()
+                    # The earlier copies are read twice, and each lookup scans both the batch and the whole index.
+                    earlier = materialize(self._index.lookup(raw_trips))
+                    copies = copies.union(earlier.selectExpr("*", "true", "true"))
+                    ids = ids.union(earlier.select("ride_id"))
+                self._latest.replace(displacements(copies, ids), f"{before or ''}~{stamp}")
         return Changes(*self._states(), self._latest.read(), self._all_trips)
 
     def index_latest(self) -> None:
@@ -135,12 +140,13 @@ def packed_copies(raw_trips: DataFrame, was: bool, stays: bool) -> DataFrame:
     return type_trips(raw_trips).select("ride_id", packed_copy().alias("copy"), *marks)
 
 
-def displacements(copies: DataFrame) -> DataFrame:
+def displacements(copies: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """From `packed_copies`, the rides whose smallest copy changes, in the form of `Changes.rides`.
 
-    A ride's only copy is its smallest, so just the rides that `may_repeat` are shuffled.
+    A ride's only copy is its smallest, so just the rides that `may_repeat` are shuffled. Given `ids`, the ride_id of
+    every copy, these are found without typing the copies once more.
     """
-    repeats = may_repeat(copies)
+    repeats = may_repeat(copies if ids is None else ids)
     sides = copies.selectExpr("ride_id", "if(was, copy, NULL) AS old", "if(stays, copy, NULL) AS new")
     contested = sides.where(repeats).groupBy("ride_id").agg(*(F.min(side).alias(side) for side in _SIDES))
     return (

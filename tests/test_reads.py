@@ -2,14 +2,19 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from pedalflow.operators.marts import daily_rides
 from pedalflow.plans import corrections
 from pedalflow.plans.build import build_models, store_models
+from pedalflow.plans.incremental import update_daily_counts
 from pedalflow.plans.models import MARTS, Models
+from pedalflow.sources.ride_index import RideIndex
+from pedalflow.sources.scratch import CHECKPOINT_SETTING
 from pedalflow.sources.trip_loads import Load
 from pedalflow.sources.warehouse import Warehouse
 from tests.support import assert_same, frame, reading, rows_of, trip, trip_on, write_inputs
@@ -106,3 +111,14 @@ def test_just_the_named_loads_are_withdrawn_with_their_odd_rows(spark, built, in
     without = Models(spark, inputs).using(raw_trips=frame(spark, "raw_trips", FIRST_LOAD))
     for name in ("stg_trips", *MARTS):
         assert_same(built.read(name), without[name])
+
+
+def test_a_batch_looks_its_rides_up_once_and_leaves_no_scratch_table(spark, warehouse, inputs, reads, monkeypatch):
+    lookup, scratch = RideIndex.lookup, Path(spark.conf.get(CHECKPOINT_SETTING))
+    monkeypatch.setattr(RideIndex, "lookup", lambda index, rides: counted(lookup(index, rides), reads))
+    tables = set(scratch.iterdir())
+    for batch_id, rows in enumerate([FIRST_LOAD, [], LATE_LOAD]):
+        update_daily_counts(warehouse, frame(spark, "raw_trips", rows), batch_id)
+    assert_same(warehouse.read("daily_ride_counts"), daily_rides(Models(spark, inputs)["stg_trips"]))
+    assert set(scratch.iterdir()) == tables
+    assert reads.value == len({row["ride_id"] for row in FIRST_LOAD} & {row["ride_id"] for row in LATE_LOAD})
